@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,22 @@ def _position(key: str, order: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
+def _draw_cuts(rows: DataFrame, key: str, order: Sequence[str], rate: float) -> tuple[dict, ...]:
+    """Evenly spaced positions within each hot key, ascending. The draw's size is bounded."""
+    evenly_spaced = F.filter("draws", lambda _, place: (place + 1) % DRAWS_PER_PART == 0)
+    found = (
+        rows.select(key, *order)
+        .sample(rate, seed=1)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(_position(key, order))).alias("draws"))
+        .where(F.size("draws") >= DRAWS_OF_HOT_KEY)
+        .select(key, F.to_json(evenly_spaced, _EXACT_JSON))
+        .collect()
+    )
+    found.sort(key=lambda row: (row[key] is not None, row[key]))
+    return tuple(cut for _, encoded in found for cut in json.loads(encoded))
+
+
 @dataclass(frozen=True)
 class KeyedSequence:
     """The rows of each key, ascending by the ``order`` columns with nulls last.
@@ -40,11 +56,13 @@ class KeyedSequence:
     order columns. Results keep the helper column ``hot.part``, so that steps share one shuffle.
 
     Attributes:
+        cut_by: the leading ``order`` columns that the cuts are expressed in.
         cuts: ascending positions at which the parts of the hot keys begin.
     """
 
     hot: HotKeys
     order: tuple[str, ...]
+    cut_by: tuple[str, ...] = ()
     cuts: tuple[dict, ...] = ()
 
     @classmethod
@@ -55,20 +73,14 @@ class KeyedSequence:
         rate = draw_rate(rows, row_count)
         if not rate:
             return cls(HotKeys(key), tuple(order))
-        evenly_spaced = F.filter("draws", lambda _, place: (place + 1) % DRAWS_PER_PART == 0)
-        found = (
-            rows.select(key, *order)
-            .sample(rate, seed=1)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(_position(key, order))).alias("draws"))
-            .where(F.size("draws") >= DRAWS_OF_HOT_KEY)
-            .select(key, F.to_json(evenly_spaced, _EXACT_JSON))
-            .collect()
-        )
-        found.sort(key=lambda row: (row[key] is not None, row[key]))
-        cuts = tuple(cut for _, encoded in found for cut in json.loads(encoded))
-        hot = HotKeys(key, tuple(value for value, _ in found), len(cuts) + 1)
-        return cls(hot, tuple(order), cuts)
+        # The leading column nearly always suffices, and is much cheaper to read and compare.
+        cut_by = order[:1]
+        cuts = _draw_cuts(rows, key, cut_by, rate)
+        if len(order) > 1 and any(earlier == later for earlier, later in pairwise(cuts)):
+            cut_by = order
+            cuts = _draw_cuts(rows, key, cut_by, rate)
+        hot = HotKeys(key, tuple(dict.fromkeys(cut.get(key) for cut in cuts)), len(cuts) + 1)
+        return cls(hot, tuple(order), tuple(cut_by), cuts)
 
     def position(self) -> Column:
         """A row's place in the sequence as one value that can be compared."""
@@ -178,19 +190,21 @@ class KeyedSequence:
         ]
         deal = split_ties and len(runs) < len(bounds)
         place = F.struct(
-            _position(self.hot.key, self.order).alias("position"),
+            _position(self.hot.key, self.cut_by).alias("position"),
             (F.rand(seed=1) if deal else F.lit(0.0)).alias("lot"),
         )
-        bounds_type = ArrayType(rows.select(place).schema[0].dataType)
-        sorted_bounds = F.from_json(F.lit(json.dumps(bounds)), bounds_type, _EXACT_JSON)
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(sorted_bounds, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-        part = F.aggregate(F.lit(strides), F.lit(0), advance)
-        parted = rows.withColumn(self.hot.part, F.when(self.hot.is_hot(), part).otherwise(0))
+        name = self.hot.part
+        rows = rows.withColumns({"_place": F.when(self.hot.is_hot(), place), name: F.lit(0)})
+        bounds_type = ArrayType(rows.schema["_place"].dataType)
+        # One projection per level of the search tree. A loop inside a higher-order function would
+        # be interpreted, and comparing structs there is very slow.
+        for bit in reversed(range(len(bounds).bit_length())):
+            stride = 1 << bit
+            level = F.lit(json.dumps(bounds[stride - 1 :: 2 * stride]))
+            pivot = F.get(F.from_json(level, bounds_type, _EXACT_JSON), name)
+            turn = F.when(pivot <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(name, F.col(name) * 2 + turn)
+        parted = rows.drop("_place")
         return materialize(parted) if deal else parted
 
     def _with_borrowed_edges(

@@ -17,8 +17,8 @@ MIN_HOT_ROWS = 50_000
 # A hot key holds at least this fraction of a table, which bounds the size of the draw.
 SMALLEST_HOT_SHARE = 1 / 4096
 # A key is hot when it is drawn this often, and gets one part for every few draws.
-DRAWS_OF_HOT_KEY = 32
-DRAWS_PER_PART = 4
+DRAWS_OF_HOT_KEY = 128
+DRAWS_PER_PART = 32
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -26,11 +26,11 @@ MAX_BROADCAST_ROWS = 100_000
 def draw_rate(rows: DataFrame, row_count: int | None = None) -> float:
     """The chance with which to draw each row so that hot keys show; 0 if none can be hot.
 
-    A key is hot if it would fill a quarter of an average shuffle partition on its own.
+    A key is hot if it would fill an average shuffle partition on its own.
     """
     settings = rows.sparkSession.conf
     row_count = rows.count() if row_count is None else row_count
-    share = max(0.25 / int(settings.get("spark.sql.shuffle.partitions")), SMALLEST_HOT_SHARE)
+    share = max(1 / int(settings.get("spark.sql.shuffle.partitions")), SMALLEST_HOT_SHARE)
     hot_rows = max(int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), share * row_count)
     return min(1.0, DRAWS_OF_HOT_KEY / hot_rows) if row_count > hot_rows else 0.0
 
