@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.fraud.enrichment import NEXT_OPERATION, Enricher, card_sequence, earlier_operations
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
-from fraudmart.functions.times import any_day, seconds, transaction_day
+from fraudmart.functions.times import seconds, transaction_day
 from fraudmart.functions.values import is_true
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import KeyedSequence
@@ -21,7 +21,7 @@ OPERATION = ("trans_id", "trans_date", "card_num")
 
 def expired_passports(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations made on an expired passport."""
-    expiring = enricher.holder_spans().where(F.col("passport_valid_to") <= _last_day(enricher))
+    expiring = enricher.holder_spans().where(enricher.ends_in_span("passport_valid_to"))
     return (
         enricher.by_card(enricher.dated(), expiring, "inner")
         .where(rules.expired_passport())
@@ -42,7 +42,7 @@ def blacklisted_passports(enricher: Enricher, rules: Rules = STANDARD_RULES) ->
 
 def expired_contracts(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations made after the account's contract ran out."""
-    expiring = enricher.account_spans().where(F.col("valid_to") < _last_day(enricher))
+    expiring = enricher.account_spans().where(enricher.ends_in_span("valid_to"))
     days_overdue = F.datediff(transaction_day(), "valid_to").alias("days_overdue")
     return (
         enricher.by_card(enricher.dated(), expiring, "inner")
@@ -51,11 +51,6 @@ def expired_contracts(enricher: Enricher, rules: Rules = STANDARD_RULES) -> Data
     )
 
 
-def _last_day(enricher: Enricher) -> Column:
-    """A span's last day with transactions; documents valid beyond it need not be joined."""
-    return F.least("to_dt", any_day(enricher.period.last))
-
-
 def city_changes(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations that the card's next one follows too quickly in another city."""
     located = enricher.with_city(having(enricher.dated(), "card_num"))

@@ -126,6 +126,10 @@ class Enricher:
             clients = clients.join(listed, "passport_num", "left")
         return chain_spans(self.account_spans(), clients, "client_id")
 
+    def ends_in_span(self, valid_to: str) -> Column:
+        """Whether a span's document ends early enough for a transaction to find it expired."""
+        return F.col(valid_to) <= F.least("to_dt", any_day(self.period.last))
+
     def _covers_transaction(self) -> Column | None:
         return transaction_day().between(F.col("from_dt"), F.col("to_dt"))
 

@@ -16,7 +16,7 @@ from fraudmart.functions.times import midnight, seconds, transaction_day
 from fraudmart.functions.values import all_matches, first_match
 from fraudmart.operators.frames import having
 from fraudmart.operators.versions import Period
-from fraudmart.runtime import concurrently, distinct_days, materialize, small_frame
+from fraudmart.runtime import concurrently, distinct_days, materialize
 from fraudmart.schemas import DAY, FLAG, NEVER, TEXT, TIME, schema
 from fraudmart.streaming.base import CarriedRows, StreamingJob
 from fraudmart.warehouse.table import Table
@@ -43,21 +43,18 @@ class _RuleJob(StreamingJob):
 
 
 class DocumentScreening(_RuleJob):
-    """Applies the passport and contract rules to each transaction at once, in any order.
-
-    The cards' holders are resolved once for the life of the job and shared by its micro-batches.
-    """
-
-    @cached_property
-    def _holders(self) -> DataFrame:
-        nothing_yet = small_frame(self.spark, [], schemas.TRANSACTIONS)
-        enricher = Enricher(nothing_yet, self.master, Period())
-        return materialize(enricher.holder_spans(with_blacklist=True))
+    """Applies the passport and contract rules to each transaction at once, in any order."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         enricher = Enricher(batch, self.master)
         event_type = first_match(self.rules.document_rules(known_by=F.col("update_dt")))
-        screened = enricher.by_card(enricher.dated(), self._holders, "inner").withColumns(
+        holders = enricher.holder_spans(with_blacklist=True)
+        suspects = holders.where(
+            F.isnotnull("listed_dt")
+            | enricher.ends_in_span("passport_valid_to")
+            | enricher.ends_in_span("valid_to")
+        )
+        screened = enricher.by_card(enricher.dated(), suspects, "inner").withColumns(
             {"event_type": event_type, "passport": F.col("passport_num")}
         )
         self.sink("alerts", DOCUMENT_ALERTS).write(having(screened, "event_type"), batch_id)
