@@ -16,6 +16,7 @@ from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import KeyedSequence
 from fraudmart.operators.skew import HotKeys, splittable
 from fraudmart.operators.versions import Period, chain_spans, version_order, version_spans
+from fraudmart.runtime import materialize
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
 
 
@@ -134,6 +135,9 @@ class Enricher:
         return transaction_day().between(F.col("from_dt"), F.col("to_dt"))
 
     def _attach(self, rows: DataFrame, hot: HotKeys, spans: DataFrame, how: str) -> DataFrame:
+        if how == "inner":
+            # Few spans are asked for. Stored, their true size lets Spark spare the fact a shuffle.
+            spans = materialize(spans)
         joined = hot.join(hot.salt(rows, "trans_date"), spans, how, self._covers_transaction())
         return joined.drop("from_dt", "to_dt", hot.part)
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.values import all_of
@@ -22,6 +22,15 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.isnotnull(name) for name in columns))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that a later filter on them does not compute them a second time.
+
+    The optimizer copies a projection's expressions into filters, but not those of a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def delivered_on(rows: DataFrame, day: date) -> DataFrame:
     """The batch of one ``update_dt``."""
     return rows.where(F.col("update_dt") == F.lit(day))

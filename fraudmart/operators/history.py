@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.values import first_match, has_value
+from fraudmart.functions.values import any_of, first_match, has_value, is_true
 from fraudmart.operators.frames import having
 from fraudmart.operators.skew import salted_join
 from fraudmart.operators.versions import close_runs, is_live, is_open, version_order
@@ -21,31 +21,43 @@ def change_set(history: DataFrame, snapshot: DataFrame, dimension: Dimension) ->
     whose snapshot rows differ. The struct ``delivered`` holds the snapshot's values. The two sides
     meet in aggregations and not in a join, so no key is ever gathered or multiplied.
     """
-    key = dimension.key
-    delivered = F.struct(*snapshot.drop(key, "update_dt").columns)
-    both = (
-        snapshot.select(key, *dimension.tracked, delivered.alias("delivered"))
-        .unionByName(
-            history.select(key, *dimension.tracked, is_live().alias("live")),
-            allowMissingColumns=True,
-        )
-        .where(has_value(key))
+    key, tracked = dimension.key, dimension.tracked
+    untracked = snapshot.drop(key, *tracked, "update_dt").columns
+    stored = history.select(
+        key,
+        *[F.when(is_live(), F.col(name)).alias(name) for name in tracked],
+        is_live().alias("live"),
     )
-    variants = both.groupBy(key, *dimension.tracked).agg(
-        F.min("delivered").alias("least"),
-        F.max("delivered").alias("greatest"),
-        F.max("live").alias("live"),
+    sent = F.count_if(F.isnull("live"))
+    disagree = [
+        (F.min(name) != F.max(name)) | F.count(name).between(1, sent - 1) for name in untracked
+    ]
+    # One row per key and combination of tracked values, telling which side has it.
+    variants = (
+        snapshot.unionByName(stored, allowMissingColumns=True)
+        .where(has_value(key))
+        .groupBy(key, *tracked)
+        .agg(
+            (sent > 0).alias("sent"),
+            F.max("live").alias("live"),
+            any_of([F.lit(False), *disagree]).alias("mixed"),
+            *[F.min(name).alias(name) for name in untracked],
+        )
     )
+    matches_live = F.col("sent") & is_true(F.col("live"))
     keys = variants.groupBy(key).agg(
-        F.min("least").alias("delivered"),
-        F.max("greatest").alias("greatest"),
+        F.count_if("sent").alias("variants"),
+        F.max("mixed").alias("mixed"),
         F.max("live").alias("live"),
-        F.max(F.col("live") & F.col("least").isNotNull()).alias("unchanged"),
+        F.max(matches_live).alias("unchanged"),
+        F.max(F.when(F.col("sent") & ~matches_live, F.struct(*tracked, *untracked))).alias(
+            "delivered"
+        ),
     )
-    present, live = F.col("delivered").isNotNull(), F.col("live")
+    present, live = F.col("variants") > 0, F.col("live")
     kind = first_match(
         [
-            ("conflicting", F.col("delivered") != F.col("greatest")),
+            ("conflicting", (F.col("variants") > 1) | F.col("mixed")),
             ("new", present & live.isNull()),
             ("returned", present & ~live),
             ("changed", present & ~F.col("unchanged")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudmart import schemas
 from fraudmart.functions.parsing import parse_amount, parse_time, split_fields
 from fraudmart.functions.values import all_of, first_match, is_overlong
-from fraudmart.operators.frames import having
+from fraudmart.operators.frames import having, with_columns_once
 from fraudmart.operators.skew import broadcast_if_small
 from fraudmart.sources.landing import file_date
 
@@ -30,12 +30,11 @@ FIELDS = {
 
 def _headers(lines: DataFrame) -> DataFrame:
     """For each file with a proper header: its day, and the place of every field from 1."""
-    names = F.col("names")
+    first_lines, names = lines.where(F.col("line_no") == 1), F.col("names")
     complete = all_of(F.array_contains(names, field) for field in FIELDS)
     places = [F.array_position(names, field).cast("int").alias(to) for field, to in FIELDS.items()]
     return (
-        lines.where(F.col("line_no") == 1)
-        .withColumn("names", split_fields(F.col("line_text")))
+        with_columns_once(first_lines, {"names": split_fields(F.col("line_text"))})
         .where(complete & (F.size(names) == len(FIELDS)))
         .select(
             "folder",
@@ -52,34 +51,40 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a line that can be loaded. Otherwise it is the first fault out of
     ``header``, ``field_count``, ``time``, ``amount`` and ``length``. Empty fields are valid nulls.
     """
-
-    def field(name: str) -> Column:
-        return F.nullif(F.get("fields", F.col(f"places.{name}") - 1), F.lit(""))
-
     split = (
         lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
         .withColumn("fields", split_fields(F.col("line_text")))
         .join(broadcast_if_small(_headers(lines)), ["folder", "file_name"], "left")
-        # The header's day spares all but the lines of broken files from parsing the file name.
-        .withColumn("update_dt", F.coalesce("file_dt", file_date("transactions")))
     )
-    typed = having(split, "update_dt").withColumns(
+    bound = with_columns_once(
+        split,
         {
-            **{name: field(name) for name in FIELDS.values()},
-            "trans_date": parse_time(field("trans_date")),
-            "amt": parse_amount(field("amt")),
-        }
+            **{name: _field(name) for name in FIELDS.values()},
+            # Only the lines of a file without a proper header have to parse its name themselves.
+            "update_dt": F.coalesce("file_dt", file_date("transactions")),
+        },
+    ).withColumnsRenamed({"trans_date": "time_text", "amt": "amount_text"})
+    typed = with_columns_once(
+        bound,
+        {"trans_date": parse_time(F.col("time_text")), "amt": parse_amount(F.col("amount_text"))},
     )
     reason = first_match(
         [
             ("header", F.isnull("places")),
             ("field_count", F.size("fields") != len(FIELDS)),
-            ("time", field("trans_date").isNotNull() & F.isnull("trans_date")),
-            ("amount", field("amt").isNotNull() & F.isnull("amt")),
+            ("time", F.isnotnull("time_text") & F.isnull("trans_date")),
+            ("amount", F.isnotnull("amount_text") & F.isnull("amt")),
             ("length", is_overlong(FIELDS.values())),
         ]
     )
-    return typed.select(*schemas.STAGED_TRANSACTIONS.names, "line_text", reason.alias("reason"))
+    return having(typed, "update_dt").select(
+        *schemas.STAGED_TRANSACTIONS.names, "line_text", reason.alias("reason")
+    )
+
+
+def _field(name: str) -> Column:
+    text = F.get("fields", F.col(f"places.{name}") - 1)
+    return F.when(text != "", text)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
