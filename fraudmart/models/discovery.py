@@ -43,18 +43,19 @@ CONDITIONS = (
 MIN_GAIN = 3
 
 
-def patterns(enricher: Enricher, cutoff: date, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Count the unflagged transactions of each pattern, and their verdicts either side of a day."""
-    rows = enricher.cards.shift(
-        signals(enricher), {**NEXT_OPERATION, **earlier_operations(rules.rejects)}
-    )
+def unflagged(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The transactions that no rule flags, with every column that a discovered rule can name."""
+    rows = signals(enricher, also={**NEXT_OPERATION, **earlier_operations(rules.rejects)})
     rows = enricher.by_card(rows, enricher.holder_spans(with_blacklist=True))
+    return rows.where(rules.event_type().isNull())
+
+
+def patterns(rows: DataFrame, cutoff: date) -> DataFrame:
+    """Count the ``unflagged`` rows of each pattern, and their verdicts either side of a day."""
     pattern = " + ".join(f"IF({met}, {1 << bit}L, 0L)" for bit, met in enumerate(CONDITIONS))
     early, verdict = F.col("trans_date") < midnight(cutoff), F.col("fraud_verdict")
     return materialize(
-        rows.where(rules.event_type().isNull())
-        .groupBy(F.expr(pattern).alias("pattern"))
-        .agg(
+        rows.groupBy(F.expr(pattern).alias("pattern")).agg(
             F.count("*").alias("alert_count"),
             F.count_if(early & verdict.isNotNull()).alias("train_reviewed"),
             F.count_if(early & verdict).alias("train_confirmed"),

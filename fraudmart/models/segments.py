@@ -40,6 +40,20 @@ def card_measures(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _cluster_centres(points: DataFrame, wanted: int) -> list:
+    """The k-means centres of standardised points.
+
+    MLlib fails if its start finds fewer distinct points than clusters. So there are no more
+    clusters than distinct points, and as many starting steps as clusters.
+    """
+    clusters = min(wanted, points.distinct().count())
+    if clusters < 2:
+        return [[0.0] * len(MEASURES)]
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=50, tol=0.01, seed=1)
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    return learner.fit(vectors).clusterCenters()
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """Scaling and segment centres, stored at ``path`` as one row per measure."""
@@ -54,11 +68,8 @@ class Segmentation:
             (name, mean or 0.0, 1 / deviation if (deviation or 0) > MIN_DEVIATION else 0.0)
             for name, (mean, deviation) in zip(MEASURES, spread)
         ]
-        centres = [[0.0] * len(MEASURES)]
-        if any(factor for _, _, factor in scaling):
-            point = F.array(*[(F.col(name) - mean) * factor for name, mean, factor in scaling])
-            points = cards.select(array_to_vector(point).alias("features"))
-            centres = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(points).clusterCenters()
+        point = F.array(*[(F.col(name) - mean) * factor for name, mean, factor in scaling])
+        centres = _cluster_centres(cards.select(point.alias("point")), segments)
         model = [(*scale, list(map(float, axis))) for scale, axis in zip(scaling, zip(*centres))]
         small_frame(self.spark, model, _MODEL).coalesce(1).write.parquet(self.path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,20 @@ def level_millis() -> Column:
     return (amount_level() * 1000).cast("long")
 
 
-def signals(enricher: Enricher) -> DataFrame:
+def signals(enricher: Enricher, also: Mapping[str, tuple[str, int]] | None = None) -> DataFrame:
     """Each dated transaction with its terminal and its relation to the card's earlier operations.
 
     Adds ``hour``, ``minutes_since_last``, ``recent_operations`` and ``recent_rejects`` (of the last
     three operations, those within the hour), ``city_changed``, ``amount_fell`` and ``amount_ratio``
-    (to the card's typical amount so far).
+    (to the card's typical amount so far). ``also`` names further neighbour columns that a caller
+    wants from the same sort.
     """
     terminals = enricher.terminal_spans().select(
         "terminal", "terminal_type", "terminal_city", "from_dt", "to_dt"
     )
     rows = enricher.by_terminal(enricher.dated(), terminals)
-    rows = enricher.cards.shift(
-        rows, {**earlier_operations(_LOOK_BACK), "last_city": ("terminal_city", -1)}
-    )
+    earlier = {**earlier_operations(_LOOK_BACK), "last_city": ("terminal_city", -1)}
+    rows = enricher.cards.shift(rows, {**earlier, **(also or {})})
     rows = enricher.cards.running_sum(rows, count_so_far=F.lit(1), level_so_far=level_millis())
 
     time, back = F.col("trans_date"), range(1, _LOOK_BACK + 1)

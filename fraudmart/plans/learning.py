@@ -54,5 +54,5 @@ def fraud_rule_discovery(
 ) -> DataFrame:
     """Propose short SQL rules for fraud that the four rules miss, tested on later verdicts."""
     tables = BankTables(spark, data_dir)
-    patterns = discovery.patterns(Enricher(tables.labelled_transactions(), tables), cutoff)
-    return discovery.discover_rules(patterns)
+    missed = discovery.unflagged(Enricher(tables.labelled_transactions(), tables))
+    return discovery.discover_rules(discovery.patterns(missed, cutoff))

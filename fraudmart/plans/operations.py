@@ -55,7 +55,7 @@ def daily_run(
     """Load the next pending business day from all six feeds, and return that day's fraud report."""
     run = _start(spark, data_dir, out, mark)
     days = run.run(max_days=1)
-    return run.warehouse.mart.read().where(F.col("report_dt").isin(days))
+    return run.warehouse.report().where(F.col("report_dt").isin(days))
 
 
 def daily_backlog_run(
@@ -64,7 +64,7 @@ def daily_backlog_run(
     """Catch up after an outage: run every pending day in calendar order and return the mart."""
     run = _start(spark, data_dir, out, mark)
     run.run()
-    return run.warehouse.mart.read()
+    return run.warehouse.report()
 
 
 def daily_run_restart(

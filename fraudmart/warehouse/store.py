@@ -6,7 +6,7 @@ Parquet cannot be updated in place, so two conventions make every load safe to r
 * An insert-only table gets one partition per load day, and days after its mark are not read.
 
 Marks and current generations are stored together in one small write that ends an update. A run that
-stops earlier leaves the warehouse as it was. One job at a time may write to a warehouse.
+stops earlier leaves the warehouse as it was. Each entity may have one writer at a time.
 """
 
 from __future__ import annotations
@@ -100,6 +100,10 @@ class Warehouse:
     def blacklist(self) -> DataFrame:
         return self._insert_only("passports", [self.loaded_passports], None)
 
+    def report(self) -> DataFrame:
+        """The fraud mart for all finished days."""
+        return self.mart.read().where(F.col("report_dt") <= F.lit(self.mark("transactions")))
+
     def create(self) -> None:
         """Create every table that is missing, empty and typed. Existing rows and marks stay."""
         tables = [self.loaded_transactions, self.loaded_passports, self.mart]
@@ -108,6 +112,8 @@ class Warehouse:
         histories = [partial(self.replace, each.name, self.history(each)) for each in missing]
         with self.update():
             concurrently(self.spark, [table.create for table in tables] + histories)
+            for entity in ENTITY_KEYS:
+                self.advance(entity, NEVER)
 
     def take_over(self, stored: Mapping[str, DataFrame], mark: date) -> None:
         """Copy in another warehouse's rows by column name, as loaded up to ``mark``.
@@ -145,11 +151,11 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[None]:
         """Store the marks and generations set inside the block all at once, or not at all."""
-        before = dict(self._marks), dict(self._generations)
+        before, stored = (dict(self._marks), dict(self._generations)), self._entries()
         try:
             yield
-            if (self._marks, self._generations) != before:
-                self._store_marks()
+            if changed := self._entries() - stored:
+                self._store_marks(changed)
         except BaseException:
             self._marks, self._generations = before
             raise
@@ -162,7 +168,7 @@ class Warehouse:
             "passports": self.blacklist(),
         }
         keys = {entity: rows.select(ENTITY_KEYS[entity]) for entity, rows in tables.items()}
-        counts = key_counts({**keys, "report": self.mart.read().select("passport")}, "entity")
+        counts = key_counts({**keys, "report": self.report().select("passport")}, "entity")
         marks = F.create_map(*[F.lit(item) for name in tables for item in (name, self.mark(name))])
         return counts.withColumn("max_update_dt", marks[F.col("entity")])
 
@@ -173,20 +179,23 @@ class Warehouse:
         parts = [self.generation(entity, declared), *loaded]
         return union_all(part.select(*declared.names) for part in parts)
 
+    def _entries(self) -> set[tuple[str, date, str | None]]:
+        entities = {*self._marks, *self._generations}
+        return {(entity, self.mark(entity), self._generations.get(entity)) for entity in entities}
+
     def _load_marks(self) -> None:
-        entries = self._log.read().collect() if self._log.exists() else []
+        """Read the latest entry of each entity from the log of marks."""
+        latest = F.max(F.struct("revision", "max_update_dt", "generation")).alias("latest")
+        per_entity = self._log.read().groupBy("entity").agg(latest).select("entity", "latest.*")
+        entries = per_entity.collect() if self._log.exists() else []
         self._revision = max((entry.revision for entry in entries), default=0)
-        current = [entry for entry in entries if entry.revision == self._revision]
-        self._marks = dict.fromkeys(ENTITY_KEYS, NEVER)
-        self._marks.update((entry.entity, entry.max_update_dt) for entry in current)
-        self._generations = {each.entity: each.generation for each in current if each.generation}
-
-    def _store_marks(self) -> None:
-        entries = [
-            (entity, self.mark(entity), self._generations.get(entity), self._revision + 1)
-            for entity in {**self._marks, **self._generations}
-        ]
-        self._log.append(small_frame(self.spark, entries, self._log.schema).coalesce(1))
+        self._marks = {entry.entity: entry.max_update_dt for entry in entries}
+        self._generations = {each.entity: each.generation for each in entries if each.generation}
+
+    def _store_marks(self, entries: set[tuple[str, date, str | None]]) -> None:
+        """Append to the log in a single file, which becomes visible whole or not at all."""
+        rows = [(*entry, self._revision + 1) for entry in entries]
+        self._log.append(small_frame(self.spark, rows, self._log.schema).coalesce(1))
         self._revision += 1
 
 
