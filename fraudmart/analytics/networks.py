@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.enrichment import MasterData, listed_passports
+from fraudmart.fraud.master_data import MasterData, listed_passports
 from fraudmart.functions.values import has_value, is_true
 from fraudmart.operators.frames import having, union_all
 from fraudmart.operators.graph import connected_components, nearest_sources
@@ -126,7 +126,9 @@ def propagate_risk(labelled: DataFrame, steps: int = 10, damping: float = 0.85)
     finished = [(nodes, side, "next_risk"), (cross(nodes, side, opposite), opposite, "risk")]
     return union_all(
         rows.select(
-            F.lit(kind).alias("node_kind"), F.col(kind).alias("node_key"), F.col(value).alias("risk")
+            F.lit(kind).alias("node_kind"),
+            F.col(kind).alias("node_key"),
+            F.col(value).alias("risk"),
         )
         for rows, kind, value in finished
     )

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.enrichment import MasterData
-from fraudmart.functions.values import full_name
+from fraudmart.fraud.master_data import MasterData, Spans
+from fraudmart.fraud.rules import STANDARD_RULES, Rules
+from fraudmart.functions.times import midnight, seconds
+from fraudmart.functions.values import all_matches, full_name
 from fraudmart.operators.frames import having
 from fraudmart.operators.similarity import similar_texts
 from fraudmart.operators.skew import salted_join, splittable
 from fraudmart.operators.versions import Period, chain_spans, close_runs, live_rows, version_spans
 from fraudmart.runtime import materialize
-from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, OPEN
+from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, OPEN, PRESENT
 
 
 def _live(master: MasterData) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -35,6 +37,22 @@ def live_cards(master: MasterData) -> DataFrame:
     )
 
 
+def cards_to_block(master: MasterData, day: date, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The undeleted cards on which an operation during ``day`` would be a hit, once per reason."""
+    holders = Spans(master, Period(day, day)).holders(with_blacklist=True)
+    reasons = [
+        ("expired_passport", rules.expired_passport()),
+        ("blacklisted_passport", rules.blacklisted(known_by=F.lit(day))),
+        ("expired_contract", rules.expired_contract()),
+    ]
+    return (
+        holders.where(F.col("cards_deleted_flg") == PRESENT)
+        .withColumn("trans_date", midnight(day) + seconds(1))
+        .withColumn("reason", F.explode(all_matches(reasons)))
+        .select("card_num", "reason", "account_num", "client_id", "fio", "phone")
+    )
+
+
 def ownership_periods(master: MasterData) -> DataFrame:
     """The longest runs of days in which each card stayed with one account and client."""
     period = Period(last=OPEN)
@@ -68,7 +86,7 @@ def expiring_documents(master: MasterData, first: date, last: date) -> DataFrame
             .agg(F.count_distinct("card_num").alias("card_count"))
         )
         counted = documents.join(splittable(counts, holder), holder, "left")
-        return counted.select(*documents.columns, _or_zero("card_count"))
+        return counted.select(*documents.columns, F.zeroifnull("card_count").alias("card_count"))
 
     contracts = expiring(accounts, "contract", "client", "account_num", "valid_to")
     passports = expiring(clients, "passport", "client_id", "passport_num", "passport_valid_to")
@@ -81,10 +99,6 @@ def expiring_documents(master: MasterData, first: date, last: date) -> DataFrame
     )
 
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0)).alias(name)
-
-
 def duplicate_clients(client_history: DataFrame, edits: int = 2) -> DataFrame:
     """Pairs of live clients with one birth date and first name, and nearly the same surname."""
     block = ["date_of_birth", "first_name"]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.fraud.enrichment import Enricher, MasterData
+from fraudmart.fraud.enrichment import Enricher
+from fraudmart.fraud.master_data import MasterData
 from fraudmart.functions.times import transaction_day
 from fraudmart.functions.values import any_of, total_amount
 from fraudmart.operators.frames import having, union_all
@@ -109,8 +110,8 @@ def use_after_deletion(enricher: Enricher) -> DataFrame:
         return having(listed, "entity_key")
 
     holders = {"cards": "card_num", "accounts": "account_num", "clients": "client_id"}
-    by_card = deleted(enricher.holder_spans(), "card_num", holders)
-    by_terminal = deleted(enricher.terminal_spans(), "terminal", {"terminals": "terminal"})
+    by_card = deleted(enricher.spans.holders(), "card_num", holders)
+    by_terminal = deleted(enricher.spans.terminals(), "terminal", {"terminals": "terminal"})
     return (
         enricher.by_card(enricher.dated(), by_card, "inner")
         .unionByName(enricher.by_terminal(enricher.dated(), by_terminal, "inner"))

@@ -78,6 +78,27 @@ def offending_records(records: DataFrame) -> DataFrame:
     return having(judged.select(*_SNAPSHOT_KEY, "record", reason.alias("reason")), "reason")
 
 
+def key_turnover(snapshots: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """How many keys each snapshot adds to, and drops from, the one before it."""
+    sightings = union_all(
+        rows.select(
+            F.lit(dimension.name).alias("entity"),
+            "update_dt",
+            F.when(has_value(dimension.key), F.col(dimension.key)).alias("entity_key"),
+        )
+        for dimension, rows in snapshots.items()
+    )
+    compared = _compare_consecutive(sightings.distinct(), "entity", "entity_key", "entity_key")
+    return compared.select(
+        "entity",
+        "update_dt",
+        F.col("listed_count").alias("key_count"),
+        "added_count",
+        "dropped_count",
+        F.try_divide("dropped_count", "previous_count").alias("dropped_share"),
+    )
+
+
 def reconcile_files(lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Account for every data line of each pending file as bad, already known, or appended."""
     good = F.isnull("reason")
@@ -132,36 +153,54 @@ def resent_conflicts(lines: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def blacklist_changes(sheets: DataFrame) -> DataFrame:
-    """Compare each blacklist sheet with the one before it in the same month.
-
-    Each passport looks back to the last sheet of the month that listed it. If any passport of a
-    sheet was on the previous sheet, that sheet is the latest one looked back to.
-    """
-    month = F.trunc("update_dt", "month")
-    of_passport = Window.partitionBy("passport_num", month).orderBy("update_dt")
+    """Compare each blacklist sheet with the one before it in the same month."""
     entries = (
         sheets.groupBy("passport_num", "update_dt")
         .agg(F.min("entry_dt").alias("entry_dt"))
-        .withColumn("last_listed", F.lag("update_dt").over(of_passport))
-        .withColumn("redated", ~F.col("entry_dt").eqNullSafe(F.lag("entry_dt").over(of_passport)))
-    )
-    last_listed = F.when(F.isnotnull("passport_num"), F.col("last_listed")).alias("last_listed")
-    per_sheet = (
-        entries.groupBy("update_dt", last_listed)
-        .agg(F.count("passport_num").alias("passports"), F.count_if("redated").alias("redated"))
-        .groupBy("update_dt")
+        .withColumn("month", F.trunc("update_dt", "month"))
+    )
+    return _compare_consecutive(entries, "month", "passport_num", "entry_dt").select(
+        "update_dt",
+        "listed_count",
+        "added_count",
+        "dropped_count",
+        F.col("changed_count").alias("redated_count"),
+    )
+
+
+def _compare_consecutive(entries: DataFrame, series: str, key: str, value: str) -> DataFrame:
+    """Count the keys that each list of a series adds, drops and changes, without joining lists.
+
+    ``entries`` has one row per series, ``update_dt`` and key; a null key only shows that its list
+    exists. Each key looks back to the last list that had it. If any key of a list was on the
+    previous list, that list is the latest one looked back to.
+    """
+    of_key = Window.partitionBy(series, key).orderBy("update_dt")
+    looked_back = entries.withColumns(
+        {
+            "last_listed": F.when(F.isnotnull(key), F.lag("update_dt").over(of_key)),
+            "changed": ~F.col(value).eqNullSafe(F.lag(value).over(of_key)),
+        }
+    )
+    lists = (
+        looked_back.groupBy(series, "update_dt", "last_listed")
+        .agg(F.count(key).alias("keys"), F.count_if("changed").alias("changed"))
+        .groupBy(series, "update_dt")
         .agg(
-            F.sum("passports").alias("listed_count"),
-            F.max(F.struct("last_listed", "passports", "redated")).alias("latest"),
+            F.sum("keys").alias("listed_count"),
+            F.max(F.struct("last_listed", "keys", "changed")).alias("latest"),
         )
     )
-    of_month = Window.partitionBy(month).orderBy("update_dt")
-    carried_over = is_true(F.col("latest.last_listed") == F.lag("update_dt").over(of_month))
-    kept = F.when(carried_over, F.col("latest.passports")).otherwise(0)
-    return per_sheet.select(
+    of_series = Window.partitionBy(series).orderBy("update_dt")
+    carried_over = is_true(F.col("latest.last_listed") == F.lag("update_dt").over(of_series))
+    kept = F.when(carried_over, F.col("latest.keys")).otherwise(0)
+    previous = F.lag("listed_count", 1, 0).over(of_series)
+    return lists.select(
+        series,
         "update_dt",
         "listed_count",
+        previous.alias("previous_count"),
         (F.col("listed_count") - kept).alias("added_count"),
-        (F.lag("listed_count", 1, 0).over(of_month) - kept).alias("dropped_count"),
-        F.when(carried_over, F.col("latest.redated")).otherwise(0).alias("redated_count"),
+        (previous - kept).alias("dropped_count"),
+        F.when(carried_over, F.col("latest.changed")).otherwise(0).alias("changed_count"),
     )

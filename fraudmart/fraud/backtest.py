@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.enrichment import NEXT_OPERATION, Enricher, earlier_operations
+from fraudmart.fraud.enrichment import Enricher, neighbours
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.values import is_true
 from fraudmart.operators.frames import having
@@ -62,9 +62,9 @@ def threshold_sweep(
         for (name, minutes), condition in settings.items()
     ]
     loosest = conditions(max(limits))
-    located = enricher.with_city(having(enricher.dated(), "card_num"))
+    located = enricher.with_terminal(having(enricher.dated(), "card_num"))
     counts = (
-        enricher.cards.shift(located, {**NEXT_OPERATION, **earlier_operations(rules.rejects)})
+        enricher.cards.shift(located, neighbours(rules.rejects))
         .where(loosest["city_change"] | loosest["amount_guessing"])
         .select("card_num", "fraud_verdict", F.inline(F.array(*met)))
         .groupBy(*setting.names)

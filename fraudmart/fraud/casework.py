@@ -99,7 +99,7 @@ def review_sample(hits: DataFrame, per_stratum: int = 5) -> DataFrame:
 
 def blacklist_lookback(enricher: Enricher, days_before: int = 30) -> DataFrame:
     """For each blocked passport, the money moved shortly before the block and ever since."""
-    blocked = having(enricher.holder_spans(with_blacklist=True), "entry_dt")
+    blocked = having(enricher.spans.holders(with_blacklist=True), "entry_dt")
     successes = enricher.dated().where(F.col("oper_result") == SUCCESS)
     before = transaction_day() < F.col("entry_dt")
     return (

@@ -21,7 +21,7 @@ OPERATION = ("trans_id", "trans_date", "card_num")
 
 def expired_passports(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations made on an expired passport."""
-    expiring = enricher.holder_spans().where(enricher.ends_in_span("passport_valid_to"))
+    expiring = enricher.spans.holders().where(enricher.spans.may_expire("passport_valid_to"))
     return (
         enricher.by_card(enricher.dated(), expiring, "inner")
         .where(rules.expired_passport())
@@ -31,7 +31,7 @@ def expired_passports(enricher: Enricher, rules: Rules = STANDARD_RULES) -> Data
 
 def blacklisted_passports(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations made on a listed passport; ``already_listed`` if it was blocked at the time."""
-    listed = having(enricher.holder_spans(with_blacklist=True), "listed_dt")
+    listed = having(enricher.spans.holders(with_blacklist=True), "listed_dt")
     already_listed = is_true(F.col("entry_dt") <= transaction_day()).alias("already_listed")
     return (
         enricher.by_card(enricher.dated(), listed, "inner")
@@ -42,7 +42,7 @@ def blacklisted_passports(enricher: Enricher, rules: Rules = STANDARD_RULES) ->
 
 def expired_contracts(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations made after the account's contract ran out."""
-    expiring = enricher.account_spans().where(enricher.ends_in_span("valid_to"))
+    expiring = enricher.spans.accounts().where(enricher.spans.may_expire("valid_to"))
     days_overdue = F.datediff(transaction_day(), "valid_to").alias("days_overdue")
     return (
         enricher.by_card(enricher.dated(), expiring, "inner")
@@ -53,7 +53,7 @@ def expired_contracts(enricher: Enricher, rules: Rules = STANDARD_RULES) -> Data
 
 def city_changes(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Operations that the card's next one follows too quickly in another city."""
-    located = enricher.with_city(having(enricher.dated(), "card_num"))
+    located = enricher.with_terminal(having(enricher.dated(), "card_num"))
     following = {"next_trans_id": ("trans_id", 1), **NEXT_OPERATION}
     return (
         enricher.cards.shift(located, following)
@@ -127,8 +127,8 @@ def client_city_conflicts(enricher: Enricher, rules: Rules = STANDARD_RULES) ->
     No pairs are formed. In time order, the nearest operation in another city is the one just before
     or just after the client's current stay in this city.
     """
-    owners = having(enricher.account_spans(), "client_id")
-    located = having(enricher.with_city(enricher.dated()), "terminal_city")
+    owners = having(enricher.spans.accounts(), "client_id")
+    located = having(enricher.with_terminal(enricher.dated()), "terminal_city")
     visits = materialize(
         enricher.by_card(located, owners, "inner").select(*OPERATION, "client_id", "terminal_city")
     )

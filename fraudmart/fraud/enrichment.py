@@ -1,33 +1,24 @@
-"""What a transaction needs before it can be judged: its place, its owner and its neighbours."""
+"""What the rules need to know of a transaction: its place, its owner and its neighbours."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import any_day, transaction_day
-from fraudmart.functions.values import full_name
+from fraudmart.fraud.master_data import AllVersions, MasterData, Spans
+from fraudmart.functions.times import transaction_day
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import KeyedSequence
-from fraudmart.operators.skew import HotKeys, splittable
-from fraudmart.operators.versions import Period, chain_spans, version_order, version_spans
+from fraudmart.operators.skew import HotKeys
+from fraudmart.operators.versions import ALWAYS, Period
 from fraudmart.runtime import materialize
-from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
+from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 
-
-class MasterData(Protocol):
-    """The tables that transactions are looked up in. A warehouse and ``BankTables`` both fit."""
-
-    def history(self, dimension: Dimension) -> DataFrame:
-        """The type-2 history of a dimension."""
-
-    def blacklist(self) -> DataFrame:
-        """Blocked passports: ``passport_num``, ``entry_dt`` and the sheet's day, ``update_dt``."""
+NEXT_OPERATION = {"next_trans_date": ("trans_date", 1), "next_city": ("terminal_city", 1)}
 
 
 def card_order(transactions: DataFrame) -> list[str]:
@@ -51,27 +42,15 @@ def earlier_operations(count: int) -> dict[str, tuple[str, int]]:
     }
 
 
-NEXT_OPERATION = {"next_trans_date": ("trans_date", 1), "next_city": ("terminal_city", 1)}
-
-
-def listed_passports(blacklist: DataFrame) -> DataFrame:
-    """Each blocked passport once, with its earliest ``entry_dt`` and first sheet, ``listed_dt``."""
-    listed = (
-        having(blacklist, "passport_num")
-        .groupBy("passport_num")
-        .agg(F.min("entry_dt").alias("entry_dt"), F.min("update_dt").alias("listed_dt"))
-    )
-    return splittable(listed, "passport_num")
+def neighbours(lags: int) -> dict[str, tuple[str, int]]:
+    """All neighbour columns that the sequence rules read."""
+    return {**NEXT_OPERATION, **earlier_operations(lags)}
 
 
 @dataclass(frozen=True)
 class Enricher:
     """Looks up ``transactions``, or rows derived from them, in the versions in force on their day.
 
-    Cards, accounts, clients and the blacklist are joined to each other first, at their own small
-    size and only for the days that occur. The transactions then take one join by terminal and one
-    by card, both with their hot keys split.
-
     Attributes:
         transactions: a frame that is cheap to scan; it is profiled for its days and hot keys.
         only_period: look up only these days, if the rest merely serve as neighbours.
@@ -90,10 +69,10 @@ class Enricher:
         ).first()
 
     @cached_property
-    def period(self) -> Period:
-        if self.only_period:
-            return self.only_period
-        return Period(self._extent.first, self._extent.last) if self._extent.first else Period()
+    def spans(self) -> Spans:
+        """The master data, for just the days that occur."""
+        occurring = Period(self._extent.first, self._extent.last) if self._extent.first else ALWAYS
+        return Spans(self.master, self.only_period or occurring)
 
     @cached_property
     def cards(self) -> KeyedSequence:
@@ -107,40 +86,6 @@ class Enricher:
         """The transactions that have a time."""
         return having(self.transactions, "trans_date")
 
-    def _spans(self, dimension: Dimension) -> DataFrame:
-        spans = version_spans(self.master.history(dimension), dimension, self.period)
-        return spans.withColumnRenamed("deleted_flg", f"{dimension.name}_deleted_flg")
-
-    def terminal_spans(self) -> DataFrame:
-        return self._spans(TERMINALS).withColumnRenamed("terminal_id", "terminal")
-
-    def account_spans(self) -> DataFrame:
-        """Spans per card, with its account and the account's ``client_id``."""
-        accounts = self._spans(ACCOUNTS).withColumnRenamed("client", "client_id")
-        return chain_spans(self._spans(CARDS), accounts, "account_num")
-
-    def holder_spans(self, with_blacklist: bool = False) -> DataFrame:
-        """Spans per card, with its account, its client and, if asked, the passport's listing."""
-        clients = self._spans(CLIENTS).withColumn("fio", full_name())
-        if with_blacklist:
-            listed = listed_passports(self.master.blacklist())
-            clients = clients.join(listed, "passport_num", "left")
-        return chain_spans(self.account_spans(), clients, "client_id")
-
-    def ends_in_span(self, valid_to: str) -> Column:
-        """Whether a span's document ends early enough for a transaction to find it expired."""
-        return F.col(valid_to) <= F.least("to_dt", any_day(self.period.last))
-
-    def _covers_transaction(self) -> Column | None:
-        return transaction_day().between(F.col("from_dt"), F.col("to_dt"))
-
-    def _attach(self, rows: DataFrame, hot: HotKeys, spans: DataFrame, how: str) -> DataFrame:
-        if how == "inner":
-            # Few spans are asked for. Stored, their true size lets Spark spare the fact a shuffle.
-            spans = materialize(spans)
-        joined = hot.join(hot.salt(rows, "trans_date"), spans, how, self._covers_transaction())
-        return joined.drop("from_dt", "to_dt", hot.part)
-
     def by_terminal(self, rows: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
         """Attach the span of each row's terminal; ``how="inner"`` drops rows without one."""
         return self._attach(rows, self.hot_terminals, spans, how)
@@ -149,15 +94,15 @@ class Enricher:
         """Attach the span of each row's card; ``how="inner"`` drops rows without one."""
         return self._attach(rows, self.cards.hot, spans, how)
 
-    def with_city(self, rows: DataFrame) -> DataFrame:
-        """Attach ``terminal_city`` alone."""
-        cities = self.terminal_spans().select("terminal", "terminal_city", "from_dt", "to_dt")
-        return self.by_terminal(rows, cities)
+    def with_terminal(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Attach ``terminal_city`` and any further columns of the terminal."""
+        wanted = ["terminal", "terminal_city", *columns, "from_dt", "to_dt"]
+        return self.by_terminal(rows, self.spans.terminals().select(*wanted))
 
     def enriched(self) -> DataFrame:
         """Every transaction with its terminal, card, account and client."""
-        located = self.by_terminal(self.transactions, self.terminal_spans())
-        return self.by_card(located, self.holder_spans())
+        located = self.by_terminal(self.transactions, self.spans.terminals())
+        return self.by_card(located, self.spans.holders())
 
     def features(
         self, rows: DataFrame, lags: int, with_blacklist: bool, within: Sequence[str] = ()
@@ -166,39 +111,37 @@ class Enricher:
 
         The holder is attached last, so the sort carries narrow rows and the join reuses it.
         """
-        neighbours = {**NEXT_OPERATION, **earlier_operations(lags)}
-        in_sequence = self.cards.shift(self.with_city(rows), neighbours, within)
-        return self.by_card(in_sequence, self.holder_spans(with_blacklist))
+        in_sequence = self.cards.shift(self.with_terminal(rows), neighbours(lags), within)
+        return self.by_card(in_sequence, self.spans.holders(with_blacklist))
+
+    def _attach(self, rows: DataFrame, hot: HotKeys, spans: DataFrame, how: str) -> DataFrame:
+        if how == "inner":
+            # Few spans are asked for. Stored, their true size lets Spark spare the fact a shuffle.
+            spans = materialize(spans)
+        in_force = self.spans.covers(transaction_day())
+        joined = hot.join(hot.salt(rows, "trans_date"), spans, how, in_force)
+        return joined.drop("from_dt", "to_dt", hot.part)
 
 
 class AllVersionsEnricher(Enricher):
     """Links each transaction to every stored version instead, multiplying it.
 
     This is how a join that ignores validity dates behaves, which helps to explain the figures of a
-    legacy mart. Each row of ``<entity>`` history is attached whole as ``<entity>_version``.
+    legacy mart.
     """
 
-    def _spans(self, dimension: Dimension) -> DataFrame:
-        always = Period()
-        return self.master.history(dimension).select(
-            *dimension.columns.names,
-            version_order(dimension).alias(f"{dimension.name}_version"),
-            any_day(always.first).alias("from_dt"),
-            any_day(always.last).alias("to_dt"),
-        )
-
-    def _covers_transaction(self) -> None:
-        return None
+    @cached_property
+    def spans(self) -> Spans:
+        return AllVersions(self.master)
 
     def features(
         self, rows: DataFrame, lags: int, with_blacklist: bool, within: Sequence[str] = ()
     ) -> DataFrame:
         """Each combination of versions counts as an operation of its own on the card."""
-        located = self.by_terminal(rows, self.terminal_spans())
-        combinations = self.by_card(located, self.holder_spans(with_blacklist))
+        located = self.by_terminal(rows, self.spans.terminals())
+        combinations = self.by_card(located, self.spans.holders(with_blacklist))
         versions = [f"{entity.name}_version" for entity in (TERMINALS, CARDS, ACCOUNTS, CLIENTS)]
-        neighbours = {**NEXT_OPERATION, **earlier_operations(lags)}
-        return self.cards.shift(combinations, neighbours, within, then_by=versions)
+        return self.cards.shift(combinations, neighbours(lags), within, then_by=versions)
 
 
 def feature_view(transactions: DataFrame, master: MasterData, lags: int = 3) -> DataFrame:
@@ -211,7 +154,6 @@ def feature_view(transactions: DataFrame, master: MasterData, lags: int = 3) ->
     rows = enricher.features(enricher.dated(), lags, with_blacklist=False).unionByName(
         transactions.where(F.isnull("trans_date")), allowMissingColumns=True
     )
-    neighbours = {**NEXT_OPERATION, **earlier_operations(lags)}
     return rows.select(
         "trans_date",
         "amt",
@@ -223,5 +165,5 @@ def feature_view(transactions: DataFrame, master: MasterData, lags: int = 3) ->
         "phone",
         "fio",
         "terminal_city",
-        *[F.coalesce(name, own).alias(name) for name, (own, _) in neighbours.items()],
+        *[F.coalesce(name, own).alias(name) for name, (own, _) in neighbours(lags).items()],
     )

@@ -51,7 +51,7 @@ def last_operations(transactions: DataFrame, before: Column, count: int) -> Data
 
 
 def recent_operations(transactions: DataFrame, since: Column, rules: Rules) -> DataFrame:
-    """All that the rules will ever need in order to judge operations from ``since`` on.
+    """All that the rules will ever need in order to label operations from ``since`` on.
 
     Its size follows the number of cards and not the length of the history, and it stays sufficient
     when late rows are added to it. Daily and streaming jobs carry it instead of reading the fact.
@@ -77,7 +77,7 @@ def day_hits(
     ``context`` holds the day's operations and their neighbours: the whole fact, or better its
     ``context_of_day`` or ``recent_operations``.
     """
-    reach = timedelta(days=1, seconds=rules.city_seconds)
+    reach = min(timedelta(days=1, seconds=rules.city_seconds), date.max - day)
     enricher = Enricher(context, master, Period(day, day + reach))
     features = enricher.features(enricher.dated(), rules.rejects, with_blacklist=True)
     return _hits_of_report_day(features.withColumn("report_dt", F.lit(day)), rules)

@@ -38,7 +38,7 @@ def traits(enricher: Enricher) -> DataFrame:
         return F.coalesce(place, F.lit(0)).cast("int")
 
     return materialize(
-        enricher.with_city(having(enricher.dated(), "card_num")).select(
+        enricher.with_terminal(having(enricher.dated(), "card_num")).select(
             "trans_id",
             "trans_date",
             "card_num",
@@ -87,8 +87,8 @@ class Behaviour:
         cards = self.spark.read.parquet(f"{self.path}/cards")
         cities = self.spark.read.parquet(f"{self.path}/cities")
         counts = cards.columns[1:]
-        totals = cards.agg(*[F.sum(name).alias(name) for name in counts]).first()
-        general = {name: ((totals[name] or 0) + 1) / ((totals.operations or 0) + 1) for name in counts}
+        totals = cards.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts]).first()
+        general = {name: (totals[name] + 1) / (totals.operations + 1) for name in counts}
 
         def blended(own: str, prior: float) -> Column:
             seen = F.zeroifnull("operations")

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.enrichment import NEXT_OPERATION, Enricher, earlier_operations
+from fraudmart.fraud.enrichment import Enricher, neighbours
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight
 from fraudmart.models.signals import OPERATION_TYPES, signals
@@ -45,8 +45,8 @@ MIN_GAIN = 3
 
 def unflagged(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The transactions that no rule flags, with every column that a discovered rule can name."""
-    rows = signals(enricher, also={**NEXT_OPERATION, **earlier_operations(rules.rejects)})
-    rows = enricher.by_card(rows, enricher.holder_spans(with_blacklist=True))
+    rows = signals(enricher, also=neighbours(rules.rejects))
+    rows = enricher.by_card(rows, enricher.spans.holders(with_blacklist=True))
     return rows.where(rules.event_type().isNull())
 
 
@@ -70,7 +70,7 @@ def _meets(rule: Column | int) -> Column:
 
 
 def _best_rule(uncovered: DataFrame) -> int | None:
-    """Of all conjunctions, the one with the most frauds beyond false alarms; ties go to the short."""
+    """The conjunction with the most frauds beyond false alarms; of equals, the shortest."""
     bits = F.expr(f"transform(sequence(0, {len(CONDITIONS) - 1}), bit -> shiftleft(1L, bit))")
     grown = uncovered.where(F.col("train_reviewed") > 0).select(
         F.filter(bits, _meets).alias("met"),

@@ -10,7 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.enrichment import Enricher, MasterData
+from fraudmart.fraud.enrichment import Enricher
+from fraudmart.fraud.master_data import MasterData
 from fraudmart.functions.times import midnight
 from fraudmart.models.signals import OPERATION_TYPES, amount_level, signals
 from fraudmart.operators.frames import having

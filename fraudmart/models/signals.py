@@ -35,16 +35,14 @@ def signals(enricher: Enricher, also: Mapping[str, tuple[str, int]] | None = Non
     (to the card's typical amount so far). ``also`` names further neighbour columns that a caller
     wants from the same sort.
     """
-    terminals = enricher.terminal_spans().select(
-        "terminal", "terminal_type", "terminal_city", "from_dt", "to_dt"
-    )
-    rows = enricher.by_terminal(enricher.dated(), terminals)
+    rows = enricher.with_terminal(enricher.dated(), "terminal_type")
     earlier = {**earlier_operations(_LOOK_BACK), "last_city": ("terminal_city", -1)}
     rows = enricher.cards.shift(rows, {**earlier, **(also or {})})
     rows = enricher.cards.running_sum(rows, count_so_far=F.lit(1), level_so_far=level_millis())
 
     time, back = F.col("trans_date"), range(1, _LOOK_BACK + 1)
     recent = {n: time - F.col(f"lag_time_{n}") < seconds(3600) for n in back}
+    rejected = {n: F.col(f"lag_oper_res_{n}") == REJECT for n in back}
     typical = F.try_divide(F.col("level_so_far") - level_millis(), F.col("count_so_far") - 1)
     ratio = F.when(F.isnotnull("card_num"), F.exp((level_millis() - typical) / 1000))
     return rows.withColumns(
@@ -52,9 +50,7 @@ def signals(enricher: Enricher, also: Mapping[str, tuple[str, int]] | None = Non
             "hour": F.hour(time),
             "minutes_since_last": in_minutes(time - F.col("lag_time_1")),
             "recent_operations": sum(is_true(recent[n]).cast("int") for n in back),
-            "recent_rejects": sum(
-                is_true(recent[n] & (F.col(f"lag_oper_res_{n}") == REJECT)).cast("int") for n in back
-            ),
+            "recent_rejects": sum(is_true(recent[n] & rejected[n]).cast("int") for n in back),
             "city_changed": is_true(F.col("terminal_city") != F.col("last_city")),
             "amount_fell": is_true(F.col("amt") < F.col("lag_amt_1")),
             "amount_ratio": F.coalesce(ratio, F.lit(1.0)),

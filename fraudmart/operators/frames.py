@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.times import any_day
 from fraudmart.functions.values import all_of
 
 
@@ -33,4 +34,4 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 def delivered_on(rows: DataFrame, day: date) -> DataFrame:
     """The batch of one ``update_dt``."""
-    return rows.where(F.col("update_dt") == F.lit(day))
+    return rows.where(F.col("update_dt") == any_day(day))

@@ -18,12 +18,15 @@ from fraudmart.schemas import OPEN, PRESENT, Dimension
 
 
 class Period(NamedTuple):
-    """A range of days, both ends included. By default, all of time."""
+    """A range of days, both ends included."""
 
     first: date = date.min
     last: date = date.max
 
 
+ALWAYS = Period()
+
+
 def is_open() -> Column:
     """Whether a history row has not ended."""
     return F.col("end_dt") == F.lit(OPEN)
@@ -45,7 +48,7 @@ def version_order(dimension: Dimension) -> Column:
 
 
 def version_spans(
-    history: DataFrame, dimension: Dimension, period: Period = Period(), extend_back: bool = True
+    history: DataFrame, dimension: Dimension, period: Period = ALWAYS, extend_back: bool = True
 ) -> DataFrame:
     """The spans of each key that touch ``period``, with their attributes and ``deleted_flg``.
 

@@ -30,6 +30,12 @@ def snapshot_validation(spark: SparkSession, data_dir: str, out: str | None = No
     return feeds.snapshot_faults(records)
 
 
+def snapshot_key_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expose a cut-off snapshot by the share of keys it drops, before a merge deletes them all."""
+    tables = BankTables(spark, data_dir)
+    return feeds.key_turnover({each: tables.snapshots(each) for each in DIMENSIONS})
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK) -> DataFrame:
     """Prove for each pending file that every line is rejected, skipped as known, or appended."""
     tables = BankTables(spark, data_dir)

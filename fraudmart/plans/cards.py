@@ -28,6 +28,11 @@ def expiry_watchlist(
     return portfolio.expiring_documents(BankTables(spark, data_dir), first, last)
 
 
+def cards_to_block(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK) -> DataFrame:
+    """List the cards whose every operation tomorrow would be a hit, to stop them beforehand."""
+    return portfolio.cards_to_block(BankTables(spark, data_dir), mark + timedelta(days=1))
+
+
 def card_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's operations in one repeatable time order, with the pause after each."""
     return activity.numbered_operations(BankTables(spark, data_dir).transactions())

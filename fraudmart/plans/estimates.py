@@ -36,7 +36,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_known_id_screen(
     spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
 ) -> DataFrame:
-    """Tell from a stored Bloom filter which pending ids are certainly new and need no exact check."""
+    """Tell from a stored Bloom filter which pending ids are certainly new and need no lookup."""
     tables = BankTables(spark, data_dir)
     path = f"{out or new_folder(spark, 'summary')}/transaction_id_filter"
     bloom = save(build_filter(tables.transactions(), "trans_id"), path)

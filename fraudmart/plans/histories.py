@@ -11,7 +11,7 @@ from fraudmart.operators import history
 from fraudmart.operators.frames import delivered_on, union_all
 from fraudmart.runtime import concurrently, distinct_days, materialize, new_folder
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, NEVER, TERMINALS, Dimension
-from fraudmart.sources.tables import BankTables
+from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.sources.workbooks import read_terminal_workbooks
 from fraudmart.warehouse import loads
 from fraudmart.warehouse.opening import open_on
@@ -19,8 +19,10 @@ from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.table import save
 
 
-def _open(tables: BankTables, out: str | None, dimension: Dimension) -> Warehouse:
-    return open_on(tables, out or new_folder(tables.spark, "warehouse"), NEVER, [dimension.name])
+def _open(
+    tables: BankTables, out: str | None, dimension: Dimension, mark: date = NEVER
+) -> Warehouse:
+    return open_on(tables, out or new_folder(tables.spark, "warehouse"), mark, [dimension.name])
 
 
 def _merge(tables: BankTables, out: str | None, dimension: Dimension) -> DataFrame:
@@ -91,9 +93,11 @@ def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def preview(dimension: Dimension) -> DataFrame:
         snapshots = tables.snapshots(dimension)
-        first = delivered_on(snapshots, min(distinct_days(snapshots), default=NEVER))
+        days = distinct_days(snapshots)
+        first = delivered_on(snapshots, min(days, default=NEVER))
         changes = history.change_set(tables.history(dimension), first, dimension)
-        return changes.where(F.col("change_kind") != "conflicting").select(
+        # A feed that has sent no snapshot at all deletes nothing.
+        return changes.where((F.col("change_kind") != "conflicting") & F.lit(bool(days))).select(
             F.lit(dimension.name).alias("entity"),
             F.col(dimension.key).alias("entity_key"),
             "change_kind",
@@ -113,6 +117,6 @@ def history_rewind(
     spark: SparkSession, data_dir: str, out: str | None = None, day: date = date(2024, 1, 31)
 ) -> DataFrame:
     """Undo bad loads: take the account history and its mark back to the close of ``day``."""
-    warehouse = _open(BankTables(spark, data_dir), out, ACCOUNTS)
+    warehouse = _open(BankTables(spark, data_dir), out, ACCOUNTS, DEFAULT_MARK)
     loads.rewind_history(warehouse, ACCOUNTS, day)
     return warehouse.history(ACCOUNTS)

@@ -30,13 +30,14 @@ def transactions_file_ingest(
 ) -> DataFrame:
     """Stage the valid lines of all transaction files as typed rows, dated by their file."""
     checked = check_lines(BankTables(spark, data_dir).transaction_lines())
-    return save(accepted_rows(checked), f"{out or new_folder(spark, 'ingest')}/staging/transactions")
+    folder = out or new_folder(spark, "ingest")
+    return save(accepted_rows(checked), f"{folder}/staging/transactions")
 
 
 def transactions_quarantine(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Set aside each line that cannot be loaded, with its place and fault, for the sender to fix."""
+    """Set aside each line that cannot be loaded, with its place and fault, for its sender."""
     checked = check_lines(BankTables(spark, data_dir).transaction_lines())
     rejected = rejected_lines(checked).drop("update_dt")
     return save(rejected, f"{out or new_folder(spark, 'ingest')}/quarantine/transactions")

@@ -48,7 +48,7 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread suspicion from defrauded cards over cards and terminals, to rank both for inspection."""
+    """Spread suspicion from defrauded cards over cards and terminals, to rank them for checks."""
     return networks.propagate_risk(BankTables(spark, data_dir).labelled_transactions())
 
 

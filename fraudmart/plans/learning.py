@@ -13,7 +13,7 @@ from fraudmart.models import anomaly, discovery, score, segments
 from fraudmart.runtime import materialize, new_folder
 from fraudmart.sources.tables import BankTables
 
-# Verdicts before this day are learned from; later ones are left for judging the result.
+# Verdicts before this day are learned from; later ones are left for testing the result.
 DEFAULT_CUTOFF = date(2024, 2, 12)
 
 

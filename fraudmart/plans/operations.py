@@ -12,8 +12,8 @@ from fraudmart.functions.times import transaction_day
 from fraudmart.functions.values import total_amount
 from fraudmart.operators.frames import delivered_on, union_all
 from fraudmart.operators.incremental import mark_progress
-from fraudmart.runtime import materialize, new_folder
-from fraudmart.schemas import DAY, DIMENSIONS, ENTITY_KEYS, LONG, TEXT, schema
+from fraudmart.runtime import materialize, new_folder, small_frame
+from fraudmart.schemas import DAY, DIMENSIONS, ENTITY_KEYS, LONG, NEVER, TEXT, schema
 from fraudmart.sources.deliveries import TableFeeds
 from fraudmart.sources.landing import of_feed
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
@@ -110,11 +110,12 @@ def load_marks_advance(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     tables = BankTables(spark, data_dir)
     lines, loaded = tables.transaction_lines(), F.col("update_dt")
+    files = of_feed(lines.select("file_name").distinct(), "transactions")
     dated_rows = [
         *[(dimension.name, tables.snapshots(dimension), loaded) for dimension in DIMENSIONS],
         ("passports", tables.blacklist(), F.col("entry_dt")),
         ("transactions", accepted_rows(check_lines(lines)), loaded),
-        ("transactions", of_feed(lines.select("file_name").distinct(), "transactions"), F.lit(None)),
+        ("transactions", files, F.lit(None)),
     ]
     dates = union_all(
         rows.select(F.lit(entity).alias("entity"), loaded.alias("batch_dt"), held.alias("held"))
@@ -122,7 +123,9 @@ def load_marks_advance(spark: SparkSession, data_dir: str, out: str | None = Non
     )
     batches = dates.groupBy("entity", "batch_dt").agg(F.max("held").alias("batch_max"))
     progress = materialize(mark_progress(batches))
-    final = progress.groupBy("entity").agg(F.max("max_update_dt").alias("max_update_dt"))
+    initial = small_frame(spark, [(entity, NEVER) for entity in ENTITY_KEYS], schemas.LOAD_MARKS)
+    marks = initial.unionByName(progress.select(*initial.columns))
+    final = marks.groupBy("entity").agg(F.max("max_update_dt").alias("max_update_dt"))
     save(final, f"{out or new_folder(spark, 'marks')}/feed_marks")
     return progress
 
@@ -130,7 +133,7 @@ def load_marks_advance(spark: SparkSession, data_dir: str, out: str | None = Non
 def fact_day_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the fact by load day and transaction day, redo the last load, and total each folder.
 
-    The outer division lets a load be replaced on its own; the inner lets one day be read on its own.
+    The outer division lets a load be replaced on its own; the inner lets one day be read alone.
     """
     rows = BankTables(spark, data_dir).labelled_transactions()
     rows = rows.withColumn("trans_day", transaction_day())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudmart import schemas
 from fraudmart.fraud import report
 from fraudmart.fraud.enrichment import AllVersionsEnricher, Enricher, feature_view
+from fraudmart.fraud.rules import Rules
 from fraudmart.runtime import distinct_days, new_folder
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.warehouse.table import Table
@@ -21,7 +22,7 @@ def _mart(spark: SparkSession, out: str | None) -> Table:
 
 
 def fraud_report_all_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Judge every stored transaction by the four rules with full hindsight, and store the mart."""
+    """Label every stored transaction by the four rules with full hindsight, and store the mart."""
     tables, mart = BankTables(spark, data_dir), _mart(spark, out)
     mart.write_once(report.mart_rows(report.all_hits(Enricher(tables.transactions(), tables))))
     return mart.read()
@@ -46,6 +47,17 @@ def fraud_mart_replay(spark: SparkSession, data_dir: str, out: str | None = None
     return mart.read()
 
 
+def fraud_report_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report by the narrow reading of the rules, for hits that must stand up in a dispute.
+
+    A passport counts as blocked only from its entry date on, and a guessing chain has to fit in the
+    time limit together with its success.
+    """
+    tables = BankTables(spark, data_dir)
+    rules = Rules(time_whole_chain=True, blacklist_from_entry=True)
+    return report.mart_rows(report.all_hits(Enricher(tables.transactions(), tables), rules))
+
+
 def fraud_report_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rules against every stored version, to explain the figures of a legacy mart."""
     tables = BankTables(spark, data_dir)

@@ -1 +1 @@
-SELECT * FROM {{mart_rows judged_backlog}}
+SELECT * FROM {{mart_rows labelled_backlog}}

@@ -1,6 +1,6 @@
 WITH hits AS (
     SELECT *, trans_date - lag(trans_date) OVER (PARTITION BY client_id ORDER BY trans_date) AS gap
-    FROM {{judged_fact}}
+    FROM {{labelled_fact}}
     WHERE event_type IS NOT NULL AND client_id IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (epoch(gap) > 86400) OVER (

@@ -12,7 +12,7 @@ SELECT trans_date, amt, oper_result, valid_to, card_num, passport_num, passport_
        ifnull(back_2.result, oper_result) AS lag_oper_res_2,
        ifnull(back_1.result, oper_result) AS lag_oper_res_1
 FROM (
-    SELECT * FROM {{judged_fact}}
+    SELECT * FROM {{labelled_fact}}
     UNION ALL BY NAME
     SELECT * FROM stored_transactions WHERE trans_date IS NULL
 )

@@ -1 +1 @@
-SELECT * FROM {{mart_rows judged_daily}}
+SELECT * FROM {{mart_rows labelled_daily}}

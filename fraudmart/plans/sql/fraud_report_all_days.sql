@@ -1 +1 @@
-SELECT * FROM {{mart_rows judged_fact}}
+SELECT * FROM {{mart_rows labelled_fact}}

@@ -1 +1 @@
-SELECT * FROM {{mart_rows judged_combinations}}
+SELECT * FROM {{mart_rows labelled_combinations}}

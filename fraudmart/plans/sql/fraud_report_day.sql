@@ -1 +1 @@
-SELECT * FROM {{mart_rows judged_at_mark}} WHERE report_dt = DATE '2024-02-28'
+SELECT * FROM {{mart_rows labelled_at_mark}} WHERE report_dt = DATE '2024-02-28'

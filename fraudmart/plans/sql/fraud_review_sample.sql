@@ -3,7 +3,7 @@ SELECT report_dt, event_type,
        trans_id, count(*) OVER stratum AS stratum_size
 FROM (
     SELECT DISTINCT trans_day AS report_dt, event_type, trans_id
-    FROM {{judged_fact}}
+    FROM {{labelled_fact}}
     WHERE event_type IS NOT NULL AND trans_id IS NOT NULL
 )
 WINDOW stratum AS (PARTITION BY report_dt, event_type)

@@ -1,5 +1,5 @@
 SELECT f.trans_id, f.trans_date, f.card_num, f.update_dt, d.event_type AS daily_event_type,
        f.event_type
-FROM {{judged_fact}} f
-LEFT JOIN {{judged_daily}} d USING (card_num, seq_no)
+FROM {{labelled_fact}} f
+LEFT JOIN {{labelled_daily}} d USING (card_num, seq_no)
 WHERE d.event_type IS DISTINCT FROM f.event_type

@@ -4,7 +4,7 @@ SELECT terminal_city,
        )::INTEGER AS city_rank,
        terminal, count(event_type) AS hit_count, count(*) AS transaction_count,
        count(event_type) / count(*) AS hit_share
-FROM {{judged_fact}}
+FROM {{labelled_fact}}
 WHERE terminal_city IS NOT NULL
 GROUP BY terminal_city, terminal
 HAVING hit_count > 0

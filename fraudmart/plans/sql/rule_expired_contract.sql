@@ -1,4 +1,4 @@
 SELECT trans_id, trans_date, card_num, account_num, valid_to,
        (trans_day - valid_to)::INTEGER AS days_overdue
-FROM {{judged_fact}}
+FROM {{labelled_fact}}
 WHERE expired_contract

@@ -1,3 +1,3 @@
 SELECT trans_id, trans_date, card_num, client_id, passport_num, passport_valid_to
-FROM {{judged_fact}}
+FROM {{labelled_fact}}
 WHERE expired_passport

@@ -4,7 +4,7 @@ FROM (
     SELECT rule_name, unnest([5, 10, 20, 30, 60, 120]) AS limit_minutes
     FROM (SELECT unnest(['city_change', 'amount_guessing']) AS rule_name)
 )
-LEFT JOIN {{judged_fact}} ON CASE rule_name
+LEFT JOIN {{labelled_fact}} ON CASE rule_name
     WHEN 'city_change' THEN city_gap < to_minutes(limit_minutes)
     ELSE reject_span <= to_minutes(limit_minutes)
 END

@@ -15,4 +15,4 @@ SELECT '$1' AS entity, entity_key, CASE
     WHEN NOT list_contains(versions, tracked) THEN 'changed'
 END AS change_kind
 FROM (SELECT * FROM delivered FULL JOIN current USING (entity_key))
-WHERE entity_key != ''
+WHERE entity_key != '' AND EXISTS (FROM delivered)

@@ -1,5 +1,5 @@
 -- Dated rows with their neighbours, the five conditions and the first rule met.
--- Arguments: enriched rows, and the last load day that each row's judge can see.
+-- Arguments: enriched rows, and their column with the last load day that is visible.
 WITH sequenced AS (
     SELECT *,
            lead(this) OVER card AS after,

@@ -20,4 +20,4 @@ WITH fact AS (
 ), terminals AS (
     SELECT * REPLACE (run_dt || terminal_id AS terminal_id) FROM {{daily_terminals}}
 ), visible AS {{enriched fact clients accounts cards terminals}}
-SELECT * FROM {{judged visible run_dt}} WHERE trans_day = run_dt
+SELECT * FROM {{labelled visible run_dt}} WHERE trans_day = run_dt

@@ -1,4 +1,4 @@
--- The flagged ones of some judged rows, in the columns of the mart.
+-- The flagged ones of some labelled rows, in the columns of the mart.
 SELECT trans_date AS event_dt, passport_num AS passport, fio, phone, event_type,
        trans_day AS report_dt
 FROM {{$1}}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import date
 from typing import Any, TypeVar
 
@@ -25,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("working_tables", default=None)
+
 
 def session_builder(name: str = "fraudmart") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizes are the caller's."""
@@ -72,16 +76,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table on shared storage and read it back.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
-    The table's folder is new, and is removed when the application ends.
+    The table's folder is new. It is removed when the application, or a ``work_scope``, ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "work")
     rows.write.parquet(path)
-    file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
+    made = _made_in_scope.get()
+    if made is None:
+        file_system, location = _resolve(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made inside the block when it ends, as an endless job must."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = _resolve(spark, path)
+            file_system.delete(location, True)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few control values, such as load marks, that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -100,5 +122,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in actions]
     return [action.result() for action in running]

@@ -110,8 +110,8 @@ def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Text files as ``folder``, ``file_name``, ``line_no`` and ``line_text``.
 
-    A large file is read in many blocks at once. Lines are numbered within their block and shifted by
-    the counted lines of the blocks before it, so no file has to pass through one task.
+    A large file is read in many blocks at once. Lines are numbered within their block and shifted
+    by the counted lines of the blocks before it, so no file has to pass through one task.
     """
     if not paths:
         return small_frame(spark, [], schemas.LINES)

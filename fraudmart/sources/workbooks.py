@@ -18,7 +18,7 @@ from fraudmart.functions.parsing import parse_date
 from fraudmart.functions.times import any_day
 from fraudmart.operators.frames import having
 from fraudmart.runtime import materialize
-from fraudmart.schemas import DAY, FLAG, INT, TERMINALS, TEXT
+from fraudmart.schemas import FLAG, INT, TERMINALS, TEXT
 from fraudmart.sources import xlsx
 from fraudmart.sources.landing import of_feed
 

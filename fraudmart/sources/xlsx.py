@@ -1,4 +1,4 @@
-"""Unpacks the cells of a workbook's first sheet. This is the only code that executors run in Python.
+"""Unpacks the cells of a workbook's first sheet: the only Python that runs on executors.
 
 It imports nothing from the package, so it can be shipped with the task.
 """

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.fraud.enrichment import NEXT_OPERATION, Enricher, MasterData, earlier_operations
+from fraudmart.fraud.enrichment import Enricher, neighbours
+from fraudmart.fraud.master_data import MasterData
 from fraudmart.fraud.report import mart_rows, recent_operations, replayed_hits
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight, seconds, transaction_day
@@ -48,11 +49,11 @@ class DocumentScreening(_RuleJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         enricher = Enricher(batch, self.master)
         event_type = first_match(self.rules.document_rules(known_by=F.col("update_dt")))
-        holders = enricher.holder_spans(with_blacklist=True)
+        holders = enricher.spans.holders(with_blacklist=True)
         suspects = holders.where(
             F.isnotnull("listed_dt")
-            | enricher.ends_in_span("passport_valid_to")
-            | enricher.ends_in_span("valid_to")
+            | enricher.spans.may_expire("passport_valid_to")
+            | enricher.spans.may_expire("valid_to")
         )
         screened = enricher.by_card(enricher.dated(), suspects, "inner").withColumns(
             {"event_type": event_type, "passport": F.col("passport_num")}
@@ -141,16 +142,15 @@ class SequenceAlerts(_RuleJob):
         )
 
     def _horizon(self, load_day: date) -> Column:
-        """Operations before this instant have all their neighbours, once ``load_day`` is reached."""
+        """Once ``load_day`` is reached, operations before this instant have all neighbours."""
         earliest_to_come = midnight(load_day - timedelta(days=self.max_delay_days))
         return earliest_to_come - seconds(self.rules.city_seconds)
 
     def _alerts(self, known: DataFrame) -> DataFrame:
         enricher = Enricher(known, self.master)
-        neighbours = {**NEXT_OPERATION, **earlier_operations(self.rules.rejects)}
         event_type = F.explode(all_matches(self.rules.sequence_rules()))
         return (
-            enricher.cards.shift(enricher.with_city(known), neighbours)
+            enricher.cards.shift(enricher.with_terminal(known), neighbours(self.rules.rejects))
             .where(~F.col("settled"))
             .select(*_OPERATION.names, event_type.alias("event_type"))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fraudmart.runtime import work_scope
 from fraudmart.schemas import LONG, schema
 from fraudmart.warehouse.table import Table
 
@@ -29,10 +30,14 @@ class StreamingJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .start()
         )
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with work_scope(self.spark):
+            self.process(batch, batch_id)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Streaming transformations that come before ``process``."""
         return stream

@@ -44,8 +44,8 @@ class FileIngest(StreamingJob):
 class TransactionLoad(StreamingJob):
     """Appends transaction files dated after ``since`` to the fact, arriving in order of date.
 
-    The fact itself is the memory of ids, because a watermark would forget old ones. The files of one
-    day may come in different micro-batches and still count as one batch.
+    The fact itself is the memory of ids, because a watermark would forget old ones. The files of
+    one day may come in different micro-batches and still count as one batch.
     """
 
     def __init__(self, warehouse: Warehouse, since: date) -> None:

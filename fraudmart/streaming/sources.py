@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudmart.functions.times import any_day
 from fraudmart.runtime import distinct_days
 from fraudmart.sources import landing
 from fraudmart.streaming.base import StreamingJob
@@ -41,11 +42,11 @@ def arriving_rows(spark: SparkSession, folder: str, declared: StructType) -> Dat
 def replay(job: StreamingJob, rows: DataFrame, day: Column, deliveries: int = 2) -> DataFrame:
     """Backfill a new job from stored rows, and return its result.
 
-    The rows land unchanged in order of ``day``, whole days at a time and undated ones first. The job
-    is stopped after each delivery and resumes from its checkpoint for the next.
+    The rows land unchanged in order of ``day``, whole days at a time and undated ones first. The
+    job is stopped after each delivery and resumes from its checkpoint for the next.
     """
     inbox = f"{job.folder}/inbox"
-    days = distinct_days(rows.select(day.alias("day")), "day")
+    days = [any_day(each) for each in distinct_days(rows.select(day.alias("day")), "day")]
     size = max(1, math.ceil(len(days) / deliveries))
     for start in range(0, max(1, len(days)), size):
         due = day.isin(days[start : start + size]) | (day.isNull() & F.lit(start == 0))

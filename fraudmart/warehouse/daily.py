@@ -15,7 +15,7 @@ from fraudmart.fraud.report import context_of_day, day_hits, mart_rows, recent_o
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight
 from fraudmart.operators.frames import delivered_on
-from fraudmart.runtime import concurrently
+from fraudmart.runtime import concurrently, work_scope
 from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, NEVER
 from fraudmart.sources.deliveries import Feeds
 from fraudmart.warehouse import loads
@@ -54,7 +54,7 @@ class DailyRun:
         previous = self.warehouse.mark("transactions")
         if day <= previous:
             raise ValueError(f"{day} is not after the transactions mark, {previous}")
-        with self.warehouse.update():
+        with work_scope(self.warehouse.spark), self.warehouse.update():
             self.load(day, ENTITY_KEYS)
             hits = day_hits(self._carry_context(previous, day), self.warehouse, day, self.rules)
             self.warehouse.mart.partition(day).replace(mart_rows(hits))

@@ -117,4 +117,4 @@ def rewind_history(warehouse: Warehouse, dimension: Dimension, day: date) -> Non
     """Take a history and its mark back to the close of ``day``, so that later days load again."""
     with warehouse.update():
         warehouse.replace(dimension.name, rewind(warehouse.history(dimension), day))
-        warehouse.set_mark(dimension.name, day)
+        warehouse.set_mark(dimension.name, min(day, warehouse.mark(dimension.name)))

@@ -17,7 +17,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """Rows are written by column name and cast to the declared types; other columns are left out."""
+    """Rows are written by column name and cast to the declared types; extra columns are cut."""
 
     spark: SparkSession
     path: str

@@ -114,7 +114,7 @@ class _Generator(Random):
                 )[0]
                 for variant in variants:
                     row = [key, *variant, self.maybe(created, 0.05), taken]
-                    row[:padded] = [text and text + " " * self.randrange(3) for text in row[:padded]]
+                    row[:padded] = [key and key + " " * self.randrange(3) for key in row[:padded]]
                     rows.append(tuple(row))
         return rows
 
@@ -181,13 +181,15 @@ class _Generator(Random):
             *file_lines("east", "transactions_05032024.txt", HEADER),
             *file_lines("west", "transactions_01032024.txt", HEADER, valid)[1:],
             *file_lines("west", "transactions_30022024.txt", HEADER, valid),
+            *file_lines("west", "transactions_01030024.txt", HEADER, valid),
             *file_lines("west", "Transactions_01032024.txt", HEADER, valid),
             *file_lines("west", "transactions_01032024.txt\n", HEADER, valid),
         ]
 
     def workbooks(self) -> list[tuple]:
         header = ("terminal_id", "terminal_type", "terminal_city", "terminal_address")
-        files = [("b0", "passport_blacklist_01032024.xlsx", workbook([("date", "passport"), (1, 2)]))]
+        blacklist = workbook([("date", "passport"), (1, 2)])
+        files = [("b0", "passport_blacklist_01032024.xlsx", blacklist)]
         for folder in ("b0", "b1", "b2"):
             for offset in range(8):
                 rows = [(self.key("T", 6), *self.terminal()) for _ in range(self.randrange(9))]

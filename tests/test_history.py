@@ -31,7 +31,7 @@ def test_the_life_of_a_client(spark, tmp_path):
         "01-15": [],
         "01-21": [moved],
     }
-    extracts = [(*row, LONG_AGO, day(text)) for text, rows in days.items() for row in [*rows, other]]
+    extracts = [(*row, LONG_AGO, day(on)) for on, rows in days.items() for row in [*rows, other]]
     bank, out = write_bank(tmp_path / "bank", client_extracts=extracts), str(tmp_path / "out")
 
     assert bag(histories.clients_history_merge(spark, bank, out)) == Counter(
@@ -126,7 +126,7 @@ def test_repairing_again_changes_nothing(spark, hostile_bank, tmp_path):
 
 
 def test_a_rewind_sets_the_mark_back_so_that_days_load_again(spark, tmp_path):
-    extracts = [("A ", None, owner, None, day(text)) for owner, text in [("1", "01-20"), ("2", "02-10")]]
+    extracts = [("A ", None, "1", None, day("01-20")), ("A ", None, "2", None, day("02-10"))]
     bank, out = write_bank(tmp_path / "bank", account_extracts=extracts), str(tmp_path / "out")
     merged = bag(histories.accounts_history_merge(spark, bank, out))
     for _ in range(2):

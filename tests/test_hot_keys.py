@@ -105,7 +105,11 @@ def test_trailing_sums(data):
 
     def within(row, length):
         start = row[1] - timedelta(seconds=length)
-        return [(o[2] or 0, n) for o, n in distinct.items() if o[0] == row[0] and start < o[1] <= row[1]]
+        return [
+            (value or 0, copies)
+            for (key, at, value), copies in distinct.items()
+            if key == row[0] and start < at <= row[1]
+        ]
 
     expected = {
         (*row, sum(n for _, n in within(row, 60)), sum(v * n for v, n in within(row, 1800))): copies

@@ -1,4 +1,4 @@
-"""Models are judged on verdicts they did not see, and must not depend on what they may not use."""
+"""Models are measured on verdicts they did not see, and must not depend on what they may not use."""
 
 from datetime import datetime
 
@@ -32,10 +32,10 @@ def altered(bank: str, folder, transactions) -> str:
 def ranking_quality(scores: pd.DataFrame, column: str, bank: str) -> float:
     """The chance that a confirmed fraud outscores a cleared row, ties counting half."""
     verdicts = pd.read_parquet(f"{bank}/stored_transactions.parquet").dropna(subset="fraud_verdict")
-    judged = verdicts.merge(scores.drop_duplicates(IDENTITY), on=IDENTITY)
-    fraud = judged["fraud_verdict"].astype(bool)
+    known = verdicts.merge(scores.drop_duplicates(IDENTITY), on=IDENTITY)
+    fraud = known["fraud_verdict"].astype(bool)
     assert min(fraud.sum(), (~fraud).sum()) >= 50
-    return (judged[column].rank()[fraud].mean() - (fraud.sum() + 1) / 2) / (~fraud).sum()
+    return (known[column].rank()[fraud].mean() - (fraud.sum() + 1) / 2) / (~fraud).sum()
 
 
 @pytest.fixture(scope="module")

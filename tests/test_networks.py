@@ -77,7 +77,8 @@ def test_every_similar_pair_is_found_at_any_length(spark):
     bases = ["".join(random.choices(letters, k=length)) for length in lengths]
     blocks = {number: {edited(base) for _ in range(14)} for number, base in enumerate(bases)}
     rows = [(number, text) for number, texts in blocks.items() for text in texts]
-    found = similar_texts(small_frame(spark, rows, schema(block=LONG, text=TEXT)), ["block"], "text", 2)
+    frame = small_frame(spark, rows, schema(block=LONG, text=TEXT))
+    found = similar_texts(frame, ["block"], "text", 2)
     assert bag(found) == Counter(
         (number, a, b, distance(a, b))
         for number, texts in blocks.items()

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from fraudmart.runtime import concurrently, materialize, shared_folder
+from fraudmart.runtime import concurrently, materialize, path_exists, shared_folder, work_scope
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):
@@ -13,6 +13,14 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_a_scope_removes_its_own_working_tables_only(spark):
+    outside = materialize(spark.range(3)).inputFiles()[0]
+    with work_scope(spark):
+        (inside,) = concurrently(spark, [lambda: materialize(spark.range(3)).inputFiles()[0]])
+        assert path_exists(spark, inside)
+    assert path_exists(spark, outside) and not path_exists(spark, inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(

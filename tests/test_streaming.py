@@ -74,7 +74,8 @@ def test_a_crash_after_the_writes_and_an_empty_delivery_do_no_harm(
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_fraud_report, streams.stream_sequence_alerts, streams.stream_terminal_rejects]
+    "job",
+    [streams.stream_fraud_report, streams.stream_sequence_alerts, streams.stream_terminal_rejects],
 )
 def test_one_delivery_per_day(spark, hostile_bank, job):
     result = job(spark, hostile_bank, deliveries=100)
@@ -110,7 +111,8 @@ def test_a_row_from_the_future_closes_no_hour_but_time_does(spark, tmp_path):
     reject = operation("1", "01-10 00:00", result="REJECT")
     deliver(job, transactions(spark, reject, reject, operation("2", "12-31 10:00", loaded="01-10")))
     deliver(job, transactions(spark, operation("3", "01-12 23:59")))
-    deliver(job, transactions(spark, operation("4", "01-10 00:59", result="REJECT", loaded="01-12")))
+    late = operation("4", "01-10 00:59", result="REJECT", loaded="01-12")
+    deliver(job, transactions(spark, late))
     assert rows_of(job.result(), "reject_count") == [(3,)]
     query = deliver(job, transactions(spark, operation("5", "02-01 10:00")))
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
@@ -119,7 +121,8 @@ def test_a_row_from_the_future_closes_no_hour_but_time_does(spark, tmp_path):
 def test_real_files_are_loaded_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    for folder, digits, ids in [("a", "29022024", "12"), ("b", "29022024", "2"), ("a", "01032024", "23")]:
+    arrivals = [("a", "29022024", "12"), ("b", "29022024", "2"), ("a", "01032024", "23")]
+    for folder, digits, ids in arrivals:
         (landing / folder).mkdir(parents=True, exist_ok=True)
         lines = [HEADER, *[f"{trans_id};;;;;;" for trans_id in ids]]
         (landing / folder / f"transactions_{digits}.txt").write_text("\n".join(lines))

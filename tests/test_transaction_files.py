@@ -96,7 +96,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
 def test_days_follow_the_calendar_and_not_the_names(spark):
     names = [("a", f"transactions_{digits}.txt") for digits in ("01042024", "31032024", "30032024")]
     files = small_frame(spark, names, schemas.FILE)
-    assert landing.delivery_days(files, "transactions") == [day("03-30"), day("03-31"), day("04-01")]
+    days = landing.delivery_days(files, "transactions")
+    assert days == [day("03-30"), day("03-31"), day("04-01")]
     assert dict(rows_of(landing.file_status(files, day("03-30")), "file_dt", "status")) == {
         day("03-30"): "loaded",
         day("03-31"): "next",

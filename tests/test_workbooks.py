@@ -48,7 +48,7 @@ def test_terminal_round_trip_in_every_style(spark):
 
 def test_blacklist_dates_in_both_systems(spark):
     cells = [45311, 45311.99, "2024-01-20", "2024-02-30", "45311", "20.01.2024", 1e12, None]
-    sheet = [("passport", "date"), *[(number, cell) for number, cell in enumerate(cells)], (None, 1)]
+    sheet = [("passport", "date"), *enumerate(cells), (None, 1)]
     files = [
         (str(flag), "passport_blacklist_01032024.xlsx", workbook(sheet, dates_from_1904=flag))
         for flag in (False, True)
