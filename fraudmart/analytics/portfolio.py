@@ -78,24 +78,22 @@ def expiring_documents(master: MasterData, first: date, last: date) -> DataFrame
         )
         return documents.distinct()
 
-    def with_card_count(documents: DataFrame, holder: str, holdings: DataFrame) -> DataFrame:
-        counts = (
-            holdings.distinct()
-            .join(cards.distinct(), "account_num")
-            .groupBy(holder)
-            .agg(F.count_distinct("card_num").alias("card_count"))
-        )
+    def with_card_count(documents: DataFrame, holder: str, held: DataFrame) -> DataFrame:
+        counts = held.groupBy(holder).agg(F.count_distinct("card_num").alias("card_count"))
         counted = documents.join(splittable(counts, holder), holder, "left")
         return counted.select(*documents.columns, F.zeroifnull("card_count").alias("card_count"))
 
     contracts = expiring(accounts, "contract", "client", "account_num", "valid_to")
     passports = expiring(clients, "passport", "client_id", "passport_num", "passport_valid_to")
-    own_account = contracts.select("document_num", F.col("document_num").alias("account_num"))
-    held_accounts = accounts.select(F.col("client").alias("client_id"), "account_num").join(
-        passports, "client_id", "left_semi"
+    cards_by_contract = cards.withColumnRenamed("account_num", "document_num")
+    cards_by_client = (
+        accounts.select(F.col("client").alias("client_id"), "account_num")
+        .distinct()
+        .join(passports, "client_id", "left_semi")
+        .join(cards, "account_num")
     )
-    return with_card_count(contracts, "document_num", own_account).unionByName(
-        with_card_count(passports, "client_id", held_accounts)
+    return with_card_count(contracts, "document_num", cards_by_contract).unionByName(
+        with_card_count(passports, "client_id", cards_by_client)
     )
 
 

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A daily run generates more classes than the default cache holds, and reuses them next day.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

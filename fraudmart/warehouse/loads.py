@@ -100,7 +100,7 @@ def load_deletions(
     deletions = materialize(change_set(history, snapshot, dimension).where(vanished))
     with warehouse.update():
         warehouse.replace(dimension.name, apply_changes(history, deletions, dimension, delete_day))
-    replaced = history.where(is_live()).join(deletions, dimension.key, "left_semi")
+    replaced = materialize(history.where(is_live()).join(deletions, dimension.key, "left_semi"))
     return apply_changes(replaced, deletions, dimension, delete_day)
 
 

@@ -1,4 +1,4 @@
-"""Models are measured on verdicts they did not see, and must not depend on what they may not use."""
+"""Models are measured on verdicts they did not see, and must ignore what they may not use."""
 
 from datetime import datetime
 
