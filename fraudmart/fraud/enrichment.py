@@ -23,8 +23,8 @@ NEXT_OPERATION = {"next_trans_date": ("trans_date", 1), "next_city": ("terminal_
 
 def card_order(transactions: DataFrame) -> list[str]:
     """The columns that put a card's operations in one repeatable order: time, id, the rest."""
-    leading = ["trans_date", "trans_id"]
-    return leading + [name for name in transactions.columns if name not in (*leading, "card_num")]
+    columns = [name for name in transactions.columns if name != "card_num"]
+    return sorted(columns, key=lambda name: (name != "trans_date", name != "trans_id"))
 
 
 def card_sequence(transactions: DataFrame, row_count: int | None = None) -> KeyedSequence:

@@ -15,6 +15,7 @@ from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight, seconds, transaction_day
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import first_rows
+from fraudmart.operators.skew import salted_join
 from fraudmart.operators.versions import Period
 from fraudmart.runtime import distinct_days, materialize
 from fraudmart.schemas import REJECT
@@ -61,12 +62,33 @@ def recent_operations(transactions: DataFrame, since: Column, rules: Rules) -> D
 
 
 def context_of_day(transactions: DataFrame, day: date, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Cut a whole fact down to one day's operations and the neighbours that can affect them."""
-    time, start, end = F.col("trans_date"), midnight(day), midnight(day + timedelta(days=1))
-    current = transactions.where((time >= start) & (time < end + seconds(rules.city_seconds)))
-    active_cards = current.select("card_num").distinct()
-    earlier = last_operations(transactions, start, rules.rejects)
-    return materialize(current.unionByName(earlier.join(active_cards, "card_num", "left_semi")))
+    """Cut a whole fact down to one day's operations and the neighbours that can affect them.
+
+    A success may follow its rejects after any time, so no fixed look-back is enough. But only a
+    card whose last rejects came quickly needs its earlier operations, and only those are sorted.
+    """
+    time, start = F.col("trans_date"), midnight(day)
+    end = start + seconds(86400 + rules.city_seconds)
+    current = transactions.where((time >= start) & (time < end))
+    cards = current.select("card_num").distinct()
+    if not rules.extra:
+        cards = cards.join(_cards_after_rejects(transactions, start, rules), "card_num")
+    past = salted_join(transactions, materialize(cards), "card_num", "left_semi")
+    return materialize(current.unionByName(last_operations(past, start, rules.rejects)))
+
+
+def _cards_after_rejects(transactions: DataFrame, start: Column, rules: Rules) -> DataFrame:
+    """Cards whose last rejects before ``start`` form a quick run, or may be continued into one."""
+    rejects = transactions.where(F.col("oper_result") == REJECT).select("card_num", "trans_date")
+    first, last, limit = F.min("trans_date"), F.max("trans_date"), seconds(rules.guessing_seconds)
+    complete = (F.count("*") == rules.rejects) & (last - first <= limit)
+    return (
+        last_operations(rejects, start, rules.rejects)
+        .groupBy("card_num")
+        .agg((complete | (last >= start - limit)).alias("suspect"))
+        .where("suspect")
+        .select("card_num")
+    )
 
 
 def day_hits(

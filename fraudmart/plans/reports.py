@@ -34,7 +34,7 @@ def fraud_report_day(
     """Report one business day, and put it into the mart in place of that day's earlier rows."""
     tables, mart = BankTables(spark, data_dir), _mart(spark, out)
     context = report.context_of_day(tables.transactions(), day)
-    mart.partition(day).replace(report.mart_rows(report.day_hits(context, tables, day)))
+    mart.replace_partitions([day], report.mart_rows(report.day_hits(context, tables, day)))
     return mart.read().where(F.col("report_dt") == F.lit(day))
 
 

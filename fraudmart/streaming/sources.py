@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +47,9 @@ def replay(job: StreamingJob, rows: DataFrame, day: Column, deliveries: int = 2)
     """
     inbox = f"{job.folder}/inbox"
     days = [any_day(each) for each in distinct_days(rows.select(day.alias("day")), "day")]
-    size = max(1, math.ceil(len(days) / deliveries))
-    for start in range(0, max(1, len(days)), size):
-        due = day.isin(days[start : start + size]) | (day.isNull() & F.lit(start == 0))
+    bounds = [len(days) * number // deliveries for number in range(deliveries + 1)]
+    for number, (start, end) in enumerate(pairwise(bounds)):
+        due = day.isin(days[start:end]) | (day.isNull() & F.lit(number == 0))
         rows.where(due).write.mode("append").parquet(inbox)
         job.start(arriving_rows(job.spark, inbox, rows.schema)).awaitTermination()
     return job.result()

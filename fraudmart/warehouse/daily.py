@@ -57,7 +57,7 @@ class DailyRun:
         with work_scope(self.warehouse.spark), self.warehouse.update():
             self.load(day, ENTITY_KEYS)
             hits = day_hits(self._carry_context(previous, day), self.warehouse, day, self.rules)
-            self.warehouse.mart.partition(day).replace(mart_rows(hits))
+            self.warehouse.mart.replace_partitions([day], mart_rows(hits))
         log.info("loaded and reported %s", day)
 
     def load(self, day: date, entities: Iterable[str]) -> None:
@@ -100,4 +100,4 @@ class DailyRun:
 def report_again(warehouse: Warehouse, day: date, rules: Rules = STANDARD_RULES) -> None:
     """Rebuild one day of the mart from the whole fact, including rows that arrived late."""
     context = context_of_day(warehouse.transactions(), day, rules)
-    warehouse.mart.partition(day).replace(mart_rows(day_hits(context, warehouse, day, rules)))
+    warehouse.mart.replace_partitions([day], mart_rows(day_hits(context, warehouse, day, rules)))

@@ -66,7 +66,8 @@ class Table:
         """
         partitions = [self.partition(value) for value in values]
         if len(partitions) == 1:
-            partitions[0].replace(rows)
+            (only,) = partitions
+            only.replace(rows if only.partition_by else rows.hint("rebalance"))
         elif partitions:
             for stale in filter(Table.exists, partitions):
                 stale.replace(self._no_rows())

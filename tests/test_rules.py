@@ -42,6 +42,7 @@ OPERATIONS = [
     operation("at moved terminal", "01-10 10:00", "stays", "M"),
     *chain("quick", QUICK),
     *chain("patient", ["01-10 10:00", "01-10 10:10", "01-10 10:20", "01-20 09:00"]),
+    *chain("overnight", ["01-19 23:45", "01-20 00:00", "01-20 00:05", "01-20 00:05"]),
     *chain("slow", ["01-10 10:00", "01-10 10:10", "01-10 10:20:01", "01-10 10:21"]),
     *chain("level", QUICK, amounts=(400, 300, 300, 100)),
     *chain("blank", QUICK, amounts=(400, None, 200, 100)),
@@ -59,6 +60,7 @@ IN_HINDSIGHT = {
     "before midnight": "3",
     "quick 4": "4",
     "patient 4": "4",
+    "overnight 4": "4",
 }
 
 
@@ -116,7 +118,7 @@ def test_limits_and_priority(bank):
         (Rules(blacklist_from_entry=True), without("blocked later")),
         (Rules(city_seconds=3601), {**IN_HINDSIGHT, "3600 seconds": "3"}),
         (Rules(guessing_seconds=1201), {**IN_HINDSIGHT, "slow 4": "4"}),
-        (Rules(rejects=4), without("quick 4", "patient 4")),
+        (Rules(rejects=4), without("quick 4", "patient 4", "overnight 4")),
     ],
 )
 def test_settings(bank, rules, expected):
@@ -137,11 +139,12 @@ def test_each_day_sees_only_what_was_loaded(bank):
 
 def test_one_day_looks_back_any_distance_but_keeps_few_rows(bank):
     context = report.context_of_day(bank.transactions(), day("01-20"))
-    assert context.count() == 6
+    assert context.count() == 10
     assert labels(report.day_hits(context, bank, day("01-20"))) == {
         "all at once": "1",
         "all at once, next": "1",
         "patient 4": "4",
+        "overnight 4": "4",
     }
 
 
@@ -160,7 +163,7 @@ def test_repeating_a_day_replaces_only_that_day(spark, bank, empty_bank, tmp_pat
         reports.fraud_report_day(spark, bank.folder, str(tmp_path), day(text))
     reports.fraud_report_day(spark, empty_bank, str(tmp_path), day("01-10"))
     mart = spark.read.parquet(str(tmp_path / "fraud_mart"))
-    assert bag(mart, "report_dt") == {(day("01-20"),): 3}
+    assert bag(mart, "report_dt") == {(day("01-20"),): 4}
 
 
 def test_replaying_into_a_mart_twice_doubles_nothing(spark, bank, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fraudmart import schemas
 from fraudmart.plans import streams
 from fraudmart.plans.catalog import specification
-from fraudmart.runtime import small_frame
+from fraudmart.runtime import distinct_days, small_frame
 from fraudmart.schemas import ACCOUNTS, NEVER
 from fraudmart.sources.landing import file_date
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
@@ -78,7 +78,8 @@ def test_a_crash_after_the_writes_and_an_empty_delivery_do_no_harm(
     [streams.stream_fraud_report, streams.stream_sequence_alerts, streams.stream_terminal_rejects],
 )
 def test_one_delivery_per_day(spark, hostile_bank, job):
-    result = job(spark, hostile_bank, deliveries=100)
+    days = distinct_days(BankTables(spark, hostile_bank).transactions())
+    result = job(spark, hostile_bank, deliveries=len(days))
     assert_matches_sql(result, specification(job.__name__), hostile_bank)
 
 
