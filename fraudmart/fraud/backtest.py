@@ -67,6 +67,7 @@ def threshold_sweep(
         enricher.cards.shift(located, neighbours(rules.rejects))
         .where(loosest["city_change"] | loosest["amount_guessing"])
         .select("card_num", "fraud_verdict", F.inline(F.array(*met)))
+        .where(F.isnotnull("rule_name"))
         .groupBy(*setting.names)
         .agg(
             F.count("*").alias("hit_count"),

@@ -35,6 +35,8 @@ class Database:
         namespace: the schema that holds the tables, if not the connection's own.
         connections: how many connections may read or write one table at a time.
         split_column: a date or number column whose ranges divide a table among the connections.
+        key_hash: the database's SQL for a whole-number hash of ``{key}``, such as
+            ``hashtext({key})``. If given, it divides tables instead, evenly whatever the dates.
     """
 
     spark: SparkSession
@@ -43,19 +45,22 @@ class Database:
     namespace: str | None = None
     connections: int = 8
     split_column: str = "create_dt"
+    key_hash: str | None = None
 
     def snapshot(self, dimension: Dimension, day: date) -> DataFrame:
         """The whole table ``clients``, ``accounts`` or ``cards``, as the snapshot of ``day``."""
-        declared = [
-            F.col(column.name).cast(column.dataType).alias(column.name)
-            for column in SOURCE_TABLES[dimension]
-        ]
-        extract = self.read(dimension.name).select(*declared, F.lit(day).alias("update_dt"))
-        return conform_extract(extract, dimension)
+        declared = SOURCE_TABLES[dimension]
+        typed = [F.col(column.name).cast(column.dataType).alias(column.name) for column in declared]
+        table = self.read(dimension.name, key=declared.names[0])
+        return conform_extract(table.select(*typed, F.lit(day).alias("update_dt")), dimension)
 
-    def read(self, table: str) -> DataFrame:
-        """A whole table, read in parallel. Rows without a split value go to the first range."""
+    def read(self, table: str, key: str | None = None) -> DataFrame:
+        """A whole table, read in parallel. Rows with nothing to split by go to the first part."""
         name, column = self._qualified(table), self.split_column
+        if key and self.key_hash:
+            part = f"COALESCE(ABS(MOD({self.key_hash.format(key=key)}, {self.connections})), 0)"
+            parts = [f"{part} = {number}" for number in range(self.connections)]
+            return self._reader().jdbc(self.url, name, predicates=parts)
         extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}"
         lowest, highest = self._reader().option("query", extremes).load().first()
         reader = self._reader().option("dbtable", name)

@@ -103,8 +103,8 @@ def _value(cell: Element, strings: list[str]) -> str | None:
         return None
     if kind == "s":
         return strings[int(stored)]
-    if kind == "n" and (number := Decimal(stored)) == number.to_integral_value():
-        return str(int(number))
+    if kind == "n" and float(stored).is_integer():
+        return str(round(Decimal(stored)))
     return stored
 
 

@@ -50,6 +50,6 @@ def replay(job: StreamingJob, rows: DataFrame, day: Column, deliveries: int = 2)
     bounds = [len(days) * number // deliveries for number in range(deliveries + 1)]
     for number, (start, end) in enumerate(pairwise(bounds)):
         due = day.isin(days[start:end]) | (day.isNull() & F.lit(number == 0))
-        rows.where(due).write.mode("append").parquet(inbox)
+        rows.where(due).write.mode("append" if number else "errorifexists").parquet(inbox)
         job.start(arriving_rows(job.spark, inbox, rows.schema)).awaitTermination()
     return job.result()

@@ -57,7 +57,7 @@ class DailyRun:
         with work_scope(self.warehouse.spark), self.warehouse.update():
             self.load(day, ENTITY_KEYS)
             hits = day_hits(self._carry_context(previous, day), self.warehouse, day, self.rules)
-            self.warehouse.mart.replace_partitions([day], mart_rows(hits))
+            self.warehouse.mart.replace_after(previous, [day], mart_rows(hits))
         log.info("loaded and reported %s", day)
 
     def load(self, day: date, entities: Iterable[str]) -> None:

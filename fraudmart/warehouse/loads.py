@@ -56,14 +56,14 @@ def append_transactions(warehouse: Warehouse, staged: DataFrame, days: Sequence[
     """Append the staged rows of some pending days whose ids no earlier day has loaded."""
     appended = new_rows(staged, warehouse.transactions(), "trans_id")
     by_day = appended.withColumn("trans_day", transaction_day())
-    warehouse.loaded_transactions.replace_partitions(days, by_day)
+    warehouse.loaded_transactions.replace_after(warehouse.mark("transactions"), days, by_day)
     warehouse.advance("transactions", max(days))
 
 
 def append_passports(warehouse: Warehouse, sheets: DataFrame, days: Sequence[date]) -> None:
     """Append the rows of some pending sheets whose passports no earlier sheet has listed."""
     appended = new_rows(sheets, warehouse.blacklist(), "passport_num")
-    warehouse.loaded_passports.replace_partitions(days, appended)
+    warehouse.loaded_passports.replace_after(warehouse.mark("passports"), days, appended)
     warehouse.advance("passports", max(days))
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.runtime import path_exists, small_frame
+from fraudmart.runtime import distinct_days, path_exists, small_frame
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -73,6 +73,17 @@ class Table:
                 stale.replace(self._no_rows())
             self.append(rows)
 
+    def replace_after(self, mark: date, days: Sequence[date], rows: DataFrame) -> None:
+        """Make ``rows``, which belong to ``days``, all that lies between ``mark`` and the last day.
+
+        This also clears what a failed load left for a day that is now being passed over.
+        """
+        column, first, last = self.partition_by[0], mark + timedelta(days=1), max(days)
+        if (last - mark).days > len(days) and self.exists():
+            left_over = self.read().where(F.col(column).between(first, last))
+            days = sorted({*days, *distinct_days(left_over, column)})
+        self.replace_partitions(days, rows)
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 

@@ -1,8 +1,11 @@
 """Extracting from, and appending to, a SQL database."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
+import pytest
+
 from fraudmart.runtime import small_frame
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, DAY, TEXT, schema
 from fraudmart.warehouse.staging import stage_database
@@ -12,10 +15,12 @@ from tests.support.compare import bag, rows_of
 from tests.support.database import source_database
 
 
-def test_a_parallel_read_returns_every_row_once(spark):
+@pytest.mark.parametrize("key_hash", [None, "-LENGTH({key})"])
+def test_a_parallel_read_returns_every_row_once(spark, key_hash):
     cards = [(f"K{n}", "A", LONG_AGO + timedelta(days=n)) for n in range(40)]
     cards += [(None, None, None)] * 2
-    table = source_database(spark, {CARDS: cards}).read("cards")
+    database = replace(source_database(spark, {CARDS: cards}), key_hash=key_hash)
+    table = database.read("cards", key="card_num")
     assert table.rdd.getNumPartitions() == 4
     assert bag(table) == Counter(cards)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudmart import schemas
 from fraudmart.plans import audits, ingest, operations
-from fraudmart.runtime import small_frame
+from fraudmart.runtime import distinct_days, small_frame
 from fraudmart.schemas import ACCOUNTS, DIMENSIONS, ENTITY_KEYS, NEVER
 from fraudmart.sources.deliveries import TableFeeds
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
@@ -66,6 +66,16 @@ def test_a_failed_day_is_invisible_and_can_be_run_again(
     assert (contents(spark, tmp_path), quarantined(spark, tmp_path)) == undisturbed
 
 
+def test_a_failed_day_stays_invisible_when_it_is_passed_over(spark, hostile_bank, tmp_path):
+    tables = BankTables(spark, hostile_bank)
+    abandoned = DailyRun(open_on(tables, str(tmp_path), DEFAULT_MARK), TableFeeds(tables))
+    abandoned.load(day("02-29"), ["transactions", "passports"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    DailyRun(warehouse, abandoned.feeds).run_day(day("03-01"))
+    assert distinct_days(warehouse.transactions())[-2:] == [DEFAULT_MARK, day("03-01")]
+    assert day("02-29") not in distinct_days(warehouse.blacklist())
+
+
 def test_a_loaded_day_is_refused(spark, hostile_bank, tmp_path):
     tables = BankTables(spark, hostile_bank)
     run = DailyRun(open_on(tables, str(tmp_path), DEFAULT_MARK), TableFeeds(tables))
