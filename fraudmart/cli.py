@@ -18,6 +18,7 @@ from fraudmart.sources.database import Database
 from fraudmart.sources.deliveries import LandingFeeds
 from fraudmart.sources.tables import BankTables
 from fraudmart.warehouse.daily import DailyRun, report_again
+from fraudmart.warehouse.id_index import IdIndex
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
 
@@ -32,7 +33,10 @@ def _init(args: argparse.Namespace) -> None:
         raise SystemExit("--stored and --mark go together")
     if args.stored:
         open_on(BankTables(_session(), args.stored), args.warehouse, args.mark)
-    Warehouse(_session(), args.warehouse).create()
+    warehouse = Warehouse(_session(), args.warehouse)
+    warehouse.create()
+    if args.id_buckets:
+        IdIndex(warehouse).build(args.id_buckets)
 
 
 def _daily(args: argparse.Namespace) -> None:
@@ -89,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     init = command("init", _init)
     init.add_argument("--stored", help="folder of bank tables to start from, left where it is")
     init.add_argument("--mark", type=date.fromisoformat, help="last day that those tables hold")
+    init.add_argument("--id-buckets", type=int, help="index transaction ids in this many buckets")
 
     daily = command("daily", _daily)
     daily.add_argument("--landing", required=True, help="folder below which files arrive")

@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudmart import schemas
 from fraudmart.runtime import concurrently, new_folder
-from fraudmart.sources.landing import file_status
+from fraudmart.sources.landing import delivery_days, file_status, of_days
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.sources.transaction_files import accepted_rows, check_lines, rejected_lines
 from fraudmart.sources.workbooks import Sheets, read_blacklist_workbooks, read_terminal_workbooks
 from fraudmart.warehouse import loads
+from fraudmart.warehouse.id_index import IdIndex
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.table import save
@@ -79,7 +79,24 @@ def transactions_load(
     tables = BankTables(spark, data_dir)
     warehouse = open_on(tables, out or new_folder(spark, "warehouse"), mark, ["transactions"])
     loads.load_transactions(warehouse, tables.transaction_lines())
-    return warehouse.loaded_transactions.read().select(*schemas.TRANSACTIONS.names)
+    return warehouse.transactions_loaded_since(mark)
+
+
+def transactions_indexed_load(
+    spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
+) -> DataFrame:
+    """Index the fact's ids once, then load each pending day without shuffling the stored ids.
+
+    Appends the same rows as ``transactions_load``. It pays off when a day's ids are too many to
+    broadcast and loads come one day at a time.
+    """
+    tables = BankTables(spark, data_dir)
+    lines = tables.transaction_lines()
+    warehouse = open_on(tables, out or new_folder(spark, "warehouse"), mark, ["transactions"])
+    IdIndex(warehouse).build(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for day in loads.pending(warehouse, "transactions", delivery_days(lines, "transactions")):
+        loads.load_transactions(warehouse, of_days(lines, "transactions", [day]))
+    return warehouse.transactions_loaded_since(mark)
 
 
 def blacklist_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from fraudmart.runtime import concurrently, work_scope
 from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, NEVER
 from fraudmart.sources.deliveries import Feeds
 from fraudmart.warehouse import loads
+from fraudmart.warehouse.id_index import IdIndex
 from fraudmart.warehouse.staging import stage_delivery
 from fraudmart.warehouse.store import Warehouse
 
@@ -58,6 +59,7 @@ class DailyRun:
             self.load(day, ENTITY_KEYS)
             hits = day_hits(self._carry_context(previous, day), self.warehouse, day, self.rules)
             self.warehouse.mart.replace_after(previous, [day], mart_rows(hits))
+        IdIndex(self.warehouse).catch_up()
         log.info("loaded and reported %s", day)
 
     def load(self, day: date, entities: Iterable[str]) -> None:

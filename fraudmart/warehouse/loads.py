@@ -20,6 +20,7 @@ from fraudmart.operators.versions import is_live
 from fraudmart.runtime import concurrently, distinct_days, materialize
 from fraudmart.schemas import Dimension
 from fraudmart.sources.landing import delivery_days
+from fraudmart.warehouse.id_index import IdIndex
 from fraudmart.warehouse.staging import stage_transactions
 from fraudmart.warehouse.store import Warehouse
 
@@ -54,7 +55,7 @@ def merge_snapshot(
 
 def append_transactions(warehouse: Warehouse, staged: DataFrame, days: Sequence[date]) -> None:
     """Append the staged rows of some pending days whose ids no earlier day has loaded."""
-    appended = new_rows(staged, warehouse.transactions(), "trans_id")
+    appended = new_rows(staged, IdIndex(warehouse).stored_ids(staged), "trans_id")
     by_day = appended.withColumn("trans_day", transaction_day())
     warehouse.loaded_transactions.replace_after(warehouse.mark("transactions"), days, by_day)
     warehouse.advance("transactions", max(days))
@@ -79,6 +80,7 @@ def load_transactions(warehouse: Warehouse, lines: DataFrame) -> None:
     if days := pending(warehouse, "transactions", delivery_days(lines, "transactions")):
         with warehouse.update():
             append_transactions(warehouse, stage_transactions(warehouse, lines, days), days)
+        IdIndex(warehouse).catch_up()
 
 
 def load_blacklist(warehouse: Warehouse, sheets: DataFrame) -> None:

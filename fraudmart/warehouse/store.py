@@ -94,11 +94,18 @@ class Warehouse:
 
     def transactions(self, through: date | None = None) -> DataFrame:
         """The rows that were taken over, and those loaded up to the mark or an earlier day."""
-        loads = [self.loaded_transactions, self.streamed_transactions]
-        return self._insert_only("transactions", loads, through)
+        loaded = self._loads("transactions", NEVER, through or date.max)
+        return union_all([self.generation("transactions", schemas.TRANSACTIONS), *loaded])
+
+    def transactions_loaded_since(self, day: date) -> DataFrame:
+        """The rows loaded on or after ``day``, without those that were taken over."""
+        loaded = self._loads("transactions", day, date.max)
+        return union_all([small_frame(self.spark, [], schemas.TRANSACTIONS), *loaded])
 
     def blacklist(self) -> DataFrame:
-        return self._insert_only("passports", [self.loaded_passports], None)
+        """The passports that were taken over, and those loaded up to the mark."""
+        loaded = self._loads("passports", NEVER, date.max)
+        return union_all([self.generation("passports", schemas.BLACKLIST), *loaded])
 
     def report(self) -> DataFrame:
         """The fraud mart for all finished days."""
@@ -172,12 +179,18 @@ class Warehouse:
         marks = F.create_map(*[F.lit(item) for name in tables for item in (name, self.mark(name))])
         return counts.withColumn("max_update_dt", marks[F.col("entity")])
 
-    def _insert_only(self, entity: str, loads: list[Table], through: date | None) -> DataFrame:
-        declared = STORED_SCHEMAS[entity]
-        counts = F.col("update_dt") <= F.lit(min(self.mark(entity), through or date.max))
-        loaded = [table.read().where(counts) for table in loads if table.exists()]
-        parts = [self.generation(entity, declared), *loaded]
-        return union_all(part.select(*declared.names) for part in parts)
+    def _loads(self, entity: str, first: date, last: date) -> list[DataFrame]:
+        """The finished loads of an insert-only entity within a range of load days."""
+        tables = {
+            "transactions": [self.loaded_transactions, self.streamed_transactions],
+            "passports": [self.loaded_passports],
+        }
+        wanted = F.col("update_dt").between(first, min(last, self.mark(entity)))
+        return [
+            table.read().where(wanted).select(*STORED_SCHEMAS[entity].names)
+            for table in tables[entity]
+            if table.exists()
+        ]
 
     def _entries(self) -> set[tuple[str, date, str | None]]:
         entities = {*self._marks, *self._generations}

@@ -45,7 +45,7 @@ def test_two_days_across_a_month_end(spark, tmp_path, capsys):
     connection.write_text(json.dumps({"url": database.url, "namespace": database.namespace}))
     daily = ["daily", root, "--landing", str(landing), "--database", str(connection)]
 
-    for command in (["init", root], daily, daily, ["status", root]):
+    for command in (["init", root, "--id-buckets", "4"], daily, daily, ["status", root]):
         main(command)
     printed = capsys.readouterr().out
     assert "loaded: 2024-03-31, 2024-04-01\nloaded: nothing was pending" in printed

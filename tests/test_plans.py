@@ -4,7 +4,7 @@ import re
 
 from fraudmart.fraud.enrichment import Enricher
 from fraudmart.fraud.report import all_hits
-from fraudmart.plans import operations
+from fraudmart.plans import ingest, operations
 from fraudmart.sources.tables import BankTables
 from tests.support.plans import plan_of, written_frames
 from tests.support.session import settings
@@ -28,3 +28,16 @@ def test_after_the_first_day_a_run_reads_only_the_ids_of_the_fact(spark, hostile
         plans = "".join(map(plan_of, written))
     scans = re.findall(r"FileScan parquet \[(.*?)#\d+\].*stored_transactions", plans)
     assert scans == ["trans_id"]
+
+
+def test_an_indexed_load_neither_reads_the_fact_nor_shuffles_the_index(
+    spark, cluster_like, hostile_bank, tmp_path
+):
+    root = str(tmp_path / "the bank's warehouse")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with written_frames() as written:
+            ingest.transactions_indexed_load(spark, hostile_bank, root)
+        plans = "".join(map(plan_of, written))
+    assert "stored_transactions" not in plans
+    above_the_index = re.findall(r"LeftSemi\n((?:.*\n){1,3}).*fraudmart_ids.*Bucketed: true", plans)
+    assert len(above_the_index) == 4 and "Exchange" not in "".join(above_the_index)
