@@ -57,10 +57,13 @@ def ownership_periods(master: MasterData) -> DataFrame:
     """The longest runs of days in which each card stayed with one account and client."""
     period = Period(last=OPEN)
     cards = version_spans(master.history(CARDS), CARDS, period, extend_back=False)
-    accounts = version_spans(master.history(ACCOUNTS), ACCOUNTS, period).drop("deleted_flg")
-    starts = chain_spans(cards, accounts, "account_num").withColumnsRenamed(
-        {"client": "client_id", "from_dt": "start_dt"}
-    )
+    accounts = version_spans(master.history(ACCOUNTS), ACCOUNTS, period)
+    # Versions that keep the owner are merged first, or each would split every card on the account.
+    owners = close_runs(
+        accounts.withColumnRenamed("from_dt", "start_dt"), ["account_num"], ["client"]
+    ).toDF("account_num", "client_id", "from_dt", "to_dt")
+    spans = chain_spans(cards, splittable(owners, "account_num"), "account_num")
+    starts = spans.withColumnRenamed("from_dt", "start_dt")
     periods = close_runs(starts, ["card_num"], ["account_num", "client_id"])
     return periods.select("card_num", "start_dt", "end_dt", "account_num", "client_id")
 
@@ -79,24 +82,41 @@ def expiring_documents(master: MasterData, first: date, last: date) -> DataFrame
         return documents.distinct()
 
     def with_card_count(documents: DataFrame, holder: str, held: DataFrame) -> DataFrame:
-        counts = held.groupBy(holder).agg(F.count_distinct("card_num").alias("card_count"))
+        distinct = held.select(holder, "bundle", "card_count").distinct()
+        counts = distinct.groupBy(holder).agg(F.sum("card_count").alias("card_count"))
         counted = documents.join(splittable(counts, holder), holder, "left")
         return counted.select(*documents.columns, F.zeroifnull("card_count").alias("card_count"))
 
     contracts = expiring(accounts, "contract", "client", "account_num", "valid_to")
     passports = expiring(clients, "passport", "client_id", "passport_num", "passport_valid_to")
-    cards_by_contract = cards.withColumnRenamed("account_num", "document_num")
+    bundles = _card_bundles(cards)
+    cards_by_contract = bundles.withColumnRenamed("account_num", "document_num")
     cards_by_client = (
         accounts.select(F.col("client").alias("client_id"), "account_num")
         .distinct()
         .join(passports, "client_id", "left_semi")
-        .join(cards, "account_num")
+        .join(bundles, "account_num")
     )
     return with_card_count(contracts, "document_num", cards_by_contract).unionByName(
         with_card_count(passports, "client_id", cards_by_client)
     )
 
 
+def _card_bundles(cards: DataFrame) -> DataFrame:
+    """Each account's distinct cards in counted bundles, so no owner is paired with every card.
+
+    The cards that only one account has form one bundle. A card on several accounts is a bundle of
+    its own under each, which lets an owner of more than one of them count it once.
+    """
+    links = having(cards, "card_num", "account_num").distinct()
+    shared = links.groupBy("card_num").agg((F.count("*") > 1).alias("shared")).where("shared")
+    return materialize(
+        links.join(splittable(shared, "card_num"), "card_num", "left")
+        .groupBy("account_num", F.when(F.col("shared"), F.col("card_num")).alias("shared_card"))
+        .agg(F.min("card_num").alias("bundle"), F.count("*").alias("card_count"))
+    )
+
+
 def duplicate_clients(client_history: DataFrame, edits: int = 2) -> DataFrame:
     """Pairs of live clients with one birth date and first name, and nearly the same surname."""
     block = ["date_of_birth", "first_name"]

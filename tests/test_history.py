@@ -3,9 +3,11 @@
 import json
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
+from fraudmart.audit.histories import integrity_faults
 from fraudmart.operators import history
 from fraudmart.operators.frames import delivered_on
 from fraudmart.operators.versions import version_spans
@@ -67,6 +69,27 @@ def test_merging_a_snapshot_again_changes_nothing(spark, hostile_bank, dimension
     assert bag(tables.history(dimension)) != bag(once) == bag(merge(once))
 
 
+def test_any_series_of_clean_snapshots_gives_a_sound_history(spark, tmp_path):
+    """One card for every way to be absent, without an account, on A or on B over 4 days."""
+    days = [day("02-27"), day("02-28"), day("03-01"), day("03-02")]
+    lives = {str(life): life for life in product(["absent", None, "A", "B"], repeat=len(days))}
+    extracts = [
+        (card, account, None, taken)
+        for card, life in lives.items()
+        for account, taken in zip(life, days)
+        if account != "absent"
+    ]
+    merged = histories.cards_history_merge(spark, write_bank(tmp_path, card_extracts=extracts))
+    assert integrity_faults({CARDS: merged}).isEmpty()
+    assert bag(history.repair(merged, CARDS)) == bag(merged)
+    assert Counter(extracts) == Counter(
+        (card, account, None, taken)
+        for card, account, start, end, flag in rows_of(merged)
+        for taken in days
+        if start <= taken <= end and flag == "0"
+    )
+
+
 def test_spans_cover_the_calendar_exactly_once(spark, hostile_bank):
     spans = version_spans(BankTables(spark, hostile_bank).history(CARDS), CARDS)
     by_card = defaultdict(list)
