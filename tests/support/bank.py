@@ -63,6 +63,15 @@ def operation(
     return (trans_id, when, amount, card, "PAYMENT", result, terminal, update_dt, verdict)
 
 
+def chain(card, times, amounts=(400, 300, 200, 100), results="RRRS", loaded=None) -> list[tuple]:
+    """Consecutive operations of a card, by default three falling rejects and a success."""
+    names = {"R": "REJECT", "S": "SUCCESS"}
+    return [
+        operation(f"{card} {number}", at, card, amt=amount, result=names[result], loaded=loaded)
+        for number, (at, amount, result) in enumerate(zip(times, amounts, results, strict=True), 1)
+    ]
+
+
 def version(*values, start=LONG_AGO, end=OPEN, deleted=False) -> tuple:
     """A history row, by default live since long ago."""
     return (*values, start, end, "1" if deleted else "0")

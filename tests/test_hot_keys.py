@@ -49,7 +49,7 @@ def in_order(rows) -> dict:
 
 
 def assert_neighbours(sequence, rows, frame):
-    offsets = (-3, -1, 2)
+    offsets = (-3, -1, 2, 3)
     shifted = sequence.shift(frame, {f"at_{n + 3}": ("value", n) for n in offsets})
     expected = Counter(
         (*row, *[own[at + n][2] if key and 0 <= at + n < len(own) else None for n in offsets])

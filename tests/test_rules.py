@@ -9,18 +9,9 @@ from fraudmart.fraud.rules import Rules
 from fraudmart.plans import reports
 from fraudmart.runtime import distinct_days
 from fraudmart.sources.tables import BankTables
-from tests.support.bank import client, day, operation, version, write_bank
+from tests.support.bank import chain, client, day, operation, version, write_bank
 from tests.support.compare import bag, rows_of
 
-
-def chain(card, times, amounts=(400, 300, 200, 100), results="RRRS"):
-    names = {"R": "REJECT", "S": "SUCCESS"}
-    return [
-        operation(f"{card} {number}", at, card, amt=amount, result=names[result])
-        for number, (at, amount, result) in enumerate(zip(times, amounts, results, strict=True), 1)
-    ]
-
-
 QUICK = ["01-10 10:00", "01-10 10:05", "01-10 10:10", "01-10 10:15"]
 OPERATIONS = [
     operation("passport at midnight", "01-15 00:00:00", "expiring"),
@@ -47,6 +38,10 @@ OPERATIONS = [
     *chain("level", QUICK, amounts=(400, 300, 300, 100)),
     *chain("blank", QUICK, amounts=(400, None, 200, 100)),
     *chain("broken", QUICK, results="RSRS"),
+    *chain("delayed", QUICK[:3], (400, 300, 200), "RRR", loaded="01-12"),
+    operation("after rejects loaded in time", "01-12 10:00", "delayed"),
+    *chain("overdue", QUICK[:3], (400, 300, 200), "RRR", loaded="01-13"),
+    operation("after rejects loaded too late", "01-12 10:00", "overdue"),
     *chain("split", QUICK),
     operation("splits the chain", "01-10 10:12", "split", result="TIMEOUT", loaded="01-11"),
 ]
@@ -61,6 +56,8 @@ IN_HINDSIGHT = {
     "quick 4": "4",
     "patient 4": "4",
     "overnight 4": "4",
+    "after rejects loaded in time": "4",
+    "after rejects loaded too late": "4",
 }
 
 
@@ -103,8 +100,8 @@ def labels(hits) -> dict[str, str]:
     return dict(found)
 
 
-def without(*names: str) -> dict[str, str]:
-    return {name: label for name, label in IN_HINDSIGHT.items() if name not in names}
+def without(*starts: str) -> dict[str, str]:
+    return {name: label for name, label in IN_HINDSIGHT.items() if not name.startswith(starts)}
 
 
 def test_limits_and_priority(bank):
@@ -114,11 +111,11 @@ def test_limits_and_priority(bank):
 @pytest.mark.parametrize(
     ("rules", "expected"),
     [
-        (Rules(time_whole_chain=True), without("patient 4")),
+        (Rules(time_whole_chain=True), without("patient", "after rejects")),
         (Rules(blacklist_from_entry=True), without("blocked later")),
         (Rules(city_seconds=3601), {**IN_HINDSIGHT, "3600 seconds": "3"}),
         (Rules(guessing_seconds=1201), {**IN_HINDSIGHT, "slow 4": "4"}),
-        (Rules(rejects=4), without("quick 4", "patient 4", "overnight 4")),
+        (Rules(rejects=4), without("quick", "patient", "overnight", "after rejects")),
     ],
 )
 def test_settings(bank, rules, expected):
@@ -134,7 +131,8 @@ def test_an_extra_rule_comes_after_the_built_in_ones(bank):
 def test_each_day_sees_only_what_was_loaded(bank):
     fact = bank.transactions()
     hits = report.replayed_hits(Enricher(fact, bank), distinct_days(fact))
-    assert labels(hits) == {**without("blocked later", "before midnight"), "split 4": "4"}
+    unseen = ("blocked later", "before midnight", "after rejects loaded too late")
+    assert labels(hits) == {**without(*unseen), "split 4": "4"}
 
 
 def test_one_day_looks_back_any_distance_but_keeps_few_rows(bank):

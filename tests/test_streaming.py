@@ -17,7 +17,7 @@ from fraudmart.streaming.sources import arriving_files, arriving_rows
 from fraudmart.streaming.terminals import RejectBursts
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
-from tests.support.bank import HEADER, day, operation, version, write_bank
+from tests.support.bank import HEADER, chain, day, operation, version, write_bank
 from tests.support.compare import assert_matches_sql, bag, rows_of
 
 
@@ -87,10 +87,31 @@ def transactions(spark, *rows):
     return small_frame(spark, rows, schemas.TRANSACTIONS)
 
 
-def test_an_alert_is_provisional_until_no_late_row_can_withdraw_it(spark, tmp_path):
+@pytest.fixture
+def two_cities(spark, tmp_path):
     cities = [version("A", "POS", "Аск", None), version("B", "POS", "Бовск", None)]
-    tables = BankTables(spark, write_bank(tmp_path / "bank", terminal_history=cities))
-    job = SequenceAlerts(spark, str(tmp_path / "job"), tables)
+    return BankTables(spark, write_bank(tmp_path / "bank", terminal_history=cities))
+
+
+@pytest.mark.parametrize("kind", [FraudReport, SequenceAlerts])
+def test_rejects_are_remembered_for_weeks(spark, two_cities, tmp_path, kind):
+    *rejects, success = chain("K", ["01-10 10:00", "01-10 10:05", "01-10 10:10", "02-20 10:00"])
+    for rows in (rejects, [operation("1", "01-30 10:00", "other")], [success]):
+        job = kind(spark, str(tmp_path / "job"), two_cities)
+        deliver(job, transactions(spark, *rows))
+    assert rows_of(job.result(), "event_type") == [("4",)]
+
+
+def test_a_late_row_after_midnight_still_completes_a_city_change(spark, two_cities, tmp_path):
+    job = SequenceAlerts(spark, str(tmp_path / "job"), two_cities)
+    clock = operation("clock", "01-13 10:00", "other")
+    deliver(job, transactions(spark, operation("1", "01-10 23:50", terminal="A"), clock))
+    deliver(job, transactions(spark, operation("2", "01-11 00:10", terminal="B", loaded="01-13")))
+    assert rows_of(job.result(), "trans_id", "event_type") == [("1", "3")]
+
+
+def test_an_alert_is_provisional_until_no_late_row_can_withdraw_it(spark, two_cities, tmp_path):
+    job = SequenceAlerts(spark, str(tmp_path / "job"), two_cities)
     trips = [
         operation(f"{card} {place}", at, card, place)
         for card in ("stands", "falls")
