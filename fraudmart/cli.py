@@ -6,12 +6,13 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.plans.catalog import JOBS
 from fraudmart.runtime import session_builder
 from fraudmart.sources.database import Database
@@ -27,6 +28,14 @@ def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _database(args: argparse.Namespace) -> Database:
+    return Database(_session(), **json.loads(args.database.read_text("utf-8")))
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(**json.loads(args.rules.read_text("utf-8"))) if args.rules else STANDARD_RULES
+
+
 def _init(args: argparse.Namespace) -> None:
     """Create a warehouse, empty or on top of stored tables. Safe to repeat."""
     if (args.stored is None) != (args.mark is None):
@@ -42,16 +51,21 @@ def _init(args: argparse.Namespace) -> None:
 def _daily(args: argparse.Namespace) -> None:
     """Load and report the pending business days from a landing folder and the source database."""
     spark = _session()
-    database = Database(spark, **json.loads(args.database.read_text("utf-8")))
-    feeds = LandingFeeds(spark, args.landing, database)
-    run = DailyRun(Warehouse(spark, args.warehouse), feeds, delete_day=args.delete_day)
+    feeds = LandingFeeds(spark, args.landing, _database(args))
+    run = DailyRun(Warehouse(spark, args.warehouse), feeds, _rules(args), args.delete_day)
     days = run.run(args.max_days)
     print("loaded:", ", ".join(map(str, days)) or "nothing was pending")
 
 
 def _report(args: argparse.Namespace) -> None:
     """Rebuild one day of the fraud mart, taking in rows that arrived late."""
-    report_again(Warehouse(_session(), args.warehouse), args.day)
+    report_again(Warehouse(_session(), args.warehouse), args.day, _rules(args))
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Append one day of the fraud mart to a database table. Exporting it twice doubles it."""
+    report = Warehouse(_session(), args.warehouse).report()
+    _database(args).append(report.where(report.report_dt == args.day), args.table)
 
 
 def _status(args: argparse.Namespace) -> None:
@@ -83,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fraudmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, on_warehouse: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         if on_warehouse:
@@ -97,11 +111,18 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily)
     daily.add_argument("--landing", required=True, help="folder below which files arrive")
-    daily.add_argument("--database", required=True, type=Path, help="JSON file with the connection")
     daily.add_argument("--max-days", type=int, help="stop after this many days")
     daily.add_argument("--delete-day", type=date.fromisoformat, help="date deletions by this day")
 
-    command("report", _report).add_argument("day", type=date.fromisoformat)
+    report, export = command("report", _report), command("export", _export)
+    for each in (report, export):
+        each.add_argument("day", type=date.fromisoformat)
+    export.add_argument("table", help="created if it is missing")
+    for each in (daily, export):
+        each.add_argument("--database", required=True, type=Path, help="connection, as a JSON file")
+    for each in (daily, report):
+        each.add_argument("--rules", type=Path, help="settings of the rules, as a JSON file")
+
     command("status", _status)
     command("jobs", _jobs, on_warehouse=False)
 

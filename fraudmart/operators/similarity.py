@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def _segments(text: Column, edits: int) -> Column:
     return F.array_distinct(F.concat(*pieces))
 
 
-def _piece_at(text: Column, width: Column):
+def _piece_at(text: Column, width: Column) -> Callable[[Column], Column]:
     return lambda start: F.substring(text, F.greatest(start, F.lit(1)), width)
 
 

@@ -37,7 +37,11 @@ def snapshot_key_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK) -> DataFrame:
-    """Prove for each pending file that every line is rejected, skipped as known, or appended."""
+    """Split the line count of every pending file into bad, known and appended lines.
+
+    The three always add up. With the appended amount, this is the receipt to compare with a
+    sender's own totals.
+    """
     tables = BankTables(spark, data_dir)
     return feeds.reconcile_files(_pending_lines(tables, mark), tables.transactions())
 
@@ -45,44 +49,75 @@ def load_reconciliation(spark: SparkSession, data_dir: str, mark: date = DEFAULT
 def resent_transaction_conflicts(
     spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK
 ) -> DataFrame:
-    """Surface corrections that the insert-only load ignores: known ids sent with other values."""
+    """List pending lines that reuse a loaded id with different content.
+
+    The load skips them like any known id, so a sender's correction would otherwise vanish
+    unnoticed.
+    """
     tables = BankTables(spark, data_dir)
     return feeds.resent_conflicts(_pending_lines(tables, mark), tables.transactions())
 
 
 def blacklist_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that blacklist sheets accumulate: passports added, dropped or re-dated per sheet."""
+    """Count how each blacklist sheet differs from the previous one of its month.
+
+    Within a month a sheet should only grow; dropped or re-dated passports point to edits at the
+    source.
+    """
     return feeds.blacklist_changes(BankTables(spark, data_dir).blacklist())
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys whose history has overlaps, gaps, impossible dates or not one open version."""
+    """Name what is wrong with each key whose versions do not form one chain.
+
+    The faults are ``open_count``, ``no_start``, ``inverted``, ``overlap`` and ``gap``. A sound
+    warehouse gives no rows.
+    """
     tables = BankTables(spark, data_dir)
     return histories.integrity_faults({each: tables.history(each) for each in DIMENSIONS})
 
 
 def client_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the client history into an audit trail with one row per changed field."""
+    """List every change to a client's data as field, old value and new value.
+
+    A new phone or passport shortly before a hit is a classic sign of a taken-over account.
+    """
     return histories.change_log(BankTables(spark, data_dir).history(CLIENTS), CLIENTS)
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids stored more than once, telling plain copies from rows that disagree."""
+    """List the ids that the fact holds several times.
+
+    A load removes only ids of earlier days, so repeats within a day get in. A ``variant_count``
+    above 1 means that they are not even equal.
+    """
     return facts.repeated_ids(BankTables(spark, data_dir).transactions())
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cards, terminals, accounts and clients that are unknown, and so escape the rules."""
+    """Count the rows that point to a key which no history has.
+
+    No owner or city can be found for them, so they are blind spots of the rules. Null pointers form
+    one row per link.
+    """
     tables = BankTables(spark, data_dir)
     return facts.orphans(tables.transactions(), tables)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how complete each day was when its report ran, and how long its rows kept coming."""
+    """Break each transaction day down by whether its rows were loaded early, on time or late.
+
+    Late rows miss their daily report. ``delay_99`` is the wait in days after which 99% were in, and
+    so tells when to report again.
+    """
     return facts.arrival_profile(BankTables(spark, data_dir).transactions())
 
 
 def deleted_entity_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cards, accounts, clients and terminals that were used after the source deleted them."""
+    """Total the transactions that ran through a key while it was marked as deleted.
+
+    One row per terminal, card, account or client. Either the deletion was false, or it was never
+    enforced.
+    """
     tables = BankTables(spark, data_dir)
     return facts.use_after_deletion(Enricher(tables.transactions(), tables))

@@ -11,19 +11,30 @@ from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 
 
 def live_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the bank's current state: every live card with its live account and client."""
+    """List the cards that exist today, with the contract and holder behind each.
+
+    Account or client columns are null where that record is deleted or unknown.
+    """
     return portfolio.live_cards(BankTables(spark, data_dir))
 
 
 def card_ownership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods during which each card belonged to one account and client."""
+    """Tell who held each card when, as unbroken periods.
+
+    A period ends when the card moves to another account or the account passes to another client,
+    which neither history shows alone.
+    """
     return portfolio.ownership_periods(BankTables(spark, data_dir))
 
 
 def expiry_watchlist(
     spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK, days_ahead: int = 30
 ) -> DataFrame:
-    """Warn of passports and contracts about to run out, with the cards that would raise hits."""
+    """List the passports and contracts that end in the coming days.
+
+    ``card_count`` is how many live cards depend on each, so that reminders go first to where they
+    prevent the most hits.
+    """
     first, last = mark + timedelta(days=1), mark + timedelta(days=days_ahead)
     return portfolio.expiring_documents(BankTables(spark, data_dir), first, last)
 
@@ -34,10 +45,18 @@ def cards_to_block(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK
 
 
 def card_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each card's operations in one repeatable time order, with the pause after each."""
+    """Expose the order in which the rules see a card's operations.
+
+    Returns each operation's place and the minutes until the next. Equal times are ordered by id and
+    then by content, so every run agrees.
+    """
     return activity.numbered_operations(BankTables(spark, data_dir).transactions())
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each operation its card's recent counts and amounts, as input for rules and models."""
+    """Measure how hard a card was being used at the moment of each operation.
+
+    Returns rejects in the last twenty minutes, and counts and amounts in the last hour and day, the
+    operation itself included.
+    """
     return activity.velocity(BankTables(spark, data_dir).transactions())

@@ -24,19 +24,30 @@ def approx_active_cards(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme amounts per kind and result, as a basis for limits."""
+    """Give the median, 90th and 99th percentile amount for each type and result.
+
+    Every value is an amount that occurs, at most 0.02% of the rows away from the true rank. They
+    show where an amount limit would bite.
+    """
     return estimates.amount_quantiles(BankTables(spark, data_dir).transactions())
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the few cards and terminals that carry an outsized share of all operations."""
+    """Name the cards and terminals that account for 0.5% of the transactions or more.
+
+    They dominate any statistic and may deserve rules of their own.
+    """
     return estimates.heavy_keys(BankTables(spark, data_dir).transactions())
 
 
 def approx_known_id_screen(
     spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
 ) -> DataFrame:
-    """Tell from a stored Bloom filter which pending ids are certainly new and need no lookup."""
+    """Store a Bloom filter of the fact's ids, and test the pending ids against it alone.
+
+    ``maybe_known`` is true for every stored id and for about 0.3% of the others. Only those need to
+    be looked up in the fact.
+    """
     tables = BankTables(spark, data_dir)
     path = f"{out or new_folder(spark, 'summary')}/transaction_id_filter"
     bloom = save(build_filter(tables.transactions(), "trans_id"), path)

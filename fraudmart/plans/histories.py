@@ -88,7 +88,11 @@ def deletes_by_processing_date(
 
 
 def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the next merge: the keys of each dimension that are new, changed, back or gone."""
+    """Dry-run the earliest snapshot of each dimension against its history.
+
+    Returns the keys that the merge would touch, each as new, changed, returned or deleted. Nothing
+    is written, so a doubtful delivery can be inspected first.
+    """
     tables = BankTables(spark, data_dir)
 
     def preview(dimension: Dimension) -> DataFrame:
@@ -116,7 +120,11 @@ def history_repair(spark: SparkSession, data_dir: str, out: str | None = None) -
 def history_rewind(
     spark: SparkSession, data_dir: str, out: str | None = None, day: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """Undo bad loads: take the account history and its mark back to the close of ``day``."""
+    """Reset the account history and its mark to the evening of ``day``.
+
+    Later versions are removed and the ones they ended are reopened, so corrected snapshots can be
+    merged again. The previous history stays on disk.
+    """
     warehouse = _open(BankTables(spark, data_dir), out, ACCOUNTS, DEFAULT_MARK)
     loads.rewind_history(warehouse, ACCOUNTS, day)
     return warehouse.history(ACCOUNTS)

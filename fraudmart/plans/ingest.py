@@ -19,7 +19,10 @@ from fraudmart.warehouse.table import save
 
 
 def pending_files(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK) -> DataFrame:
-    """Date every landed file by its name, and tell which files each feed loads next."""
+    """Show the queue of landed files: ignored, loaded, next or waiting.
+
+    Only names are read. Use it to see why a file was not picked up, or what the next run will take.
+    """
     tables = BankTables(spark, data_dir)
     files = tables.transaction_lines().unionByName(tables.workbooks(), allowMissingColumns=True)
     return file_status(files, mark)
@@ -28,7 +31,11 @@ def pending_files(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK)
 def transactions_file_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Stage the valid lines of all transaction files as typed rows, dated by their file."""
+    """Turn the valid lines of all transaction files into typed staging rows.
+
+    Each row keeps its folder, file and line number, and takes the day in the file's name as
+    ``update_dt``. Text is not trimmed and repeated lines stay.
+    """
     checked = check_lines(BankTables(spark, data_dir).transaction_lines())
     folder = out or new_folder(spark, "ingest")
     return save(accepted_rows(checked), f"{folder}/staging/transactions")
@@ -37,7 +44,11 @@ def transactions_file_ingest(
 def transactions_quarantine(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Set aside each line that cannot be loaded, with its place and fault, for its sender."""
+    """Store the lines that ingestion refuses, unchanged and with their first fault.
+
+    Together with the ingested rows they make up every non-empty data line, so nothing is lost
+    silently.
+    """
     checked = check_lines(BankTables(spark, data_dir).transaction_lines())
     rejected = rejected_lines(checked).drop("update_dt")
     return save(rejected, f"{out or new_folder(spark, 'ingest')}/quarantine/transactions")
@@ -100,7 +111,7 @@ def transactions_indexed_load(
 
 
 def blacklist_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build the permanent blacklist from sheets that start afresh each month.
+    """Accumulate the blocked passports, although the sheets start afresh each month.
 
     A passport keeps the rows of the first sheet that names it; nothing is corrected or removed.
     """

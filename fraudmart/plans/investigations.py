@@ -18,50 +18,89 @@ def _enricher(spark: SparkSession, data_dir: str) -> Enricher:
 
 
 def fraud_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up hits, people and money at risk by day and rule, with totals over both."""
+    """Total the hits, passports and successful amounts per day and rule.
+
+    A null day or rule stands for all of them; a passport is counted once in every total.
+    """
     return casework.summary_totals(all_hits(_enricher(spark, data_dir)))
 
 
 def riskiest_terminals(spark: SparkSession, data_dir: str, per_city: int = 5) -> DataFrame:
-    """Rank the terminals with the most hits in each city."""
+    """Pick each city's terminals to visit first, by their number of hits.
+
+    Ties go to the terminal with fewer transactions. A terminal that moved is counted in each city
+    separately.
+    """
     return casework.riskiest_terminals(classify(_enricher(spark, data_dir)), per_city)
 
 
 def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundle each client's hits into episodes, so that an investigator gets one item for each."""
+    """Group a client's hits until more than a day passes without one.
+
+    An expired document flags every operation, so hits come in floods. One row per group, with its
+    period, cards, rules and money, is what a person can work through.
+    """
     return casework.cases(all_hits(_enricher(spark, data_dir)))
 
 
 def fraud_review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 5) -> DataFrame:
-    """Draw a repeatable, unbiased sample of each day's hits per rule for manual checking."""
+    """Choose a few transaction ids per day and rule to be checked by hand.
+
+    The choice depends only on a hash of the id, so nobody can steer it and a second run agrees.
+    ``stratum_size`` lets findings be scaled up.
+    """
     return casework.review_sample(all_hits(_enricher(spark, data_dir)), per_stratum)
 
 
 def blacklist_lookback(spark: SparkSession, data_dir: str, days_before: int = 30) -> DataFrame:
-    """Measure the money moved on each blocked passport shortly before the block, and ever since."""
+    """Compare a blocked passport's successful operations before and after its entry date.
+
+    Money moved just before the block hints at what prompted it; money moved afterwards shows that
+    the block is not enforced.
+    """
     return casework.blacklist_lookback(_enricher(spark, data_dir), days_before)
 
 
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find terminals where cards may have been copied, by the later victims who visited them."""
+    """Point to likely skimming, from where victims had been in the two weeks before a fraud.
+
+    Returns terminals with at least two such victims. ``victim_share`` relates them to all cards
+    seen there, so that a busy terminal is not blamed for being busy.
+    """
     return activity.common_purchase_points(BankTables(spark, data_dir).labelled_transactions())
 
 
 def terminal_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread suspicion from defrauded cards over cards and terminals, to rank them for checks."""
+    """Score cards and terminals by how close they are to cards with confirmed fraud.
+
+    The score is a personalised PageRank over who paid where, and sums to 1. It reaches cards that
+    have no hit of their own yet.
+    """
     return networks.propagate_risk(BankTables(spark, data_dir).labelled_transactions())
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uncover possible rings: clients connected by shared passports, phones or accounts."""
+    """Assign every client to the group they are tied to by a passport, phone or account.
+
+    Ties from any time and chains of any length count, but not filler values that over fifty clients
+    share. A large group may be an organised ring.
+    """
     return networks.client_groups(BankTables(spark, data_dir))
 
 
 def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the shared passports, phones or accounts between each client and a blacklisted one."""
+    """Trace the ties between clients outwards from everyone on the blacklist.
+
+    Returns each client reached, with the number of hops and the nearest listed client, so that the
+    closest associates can be checked first.
+    """
     return networks.distance_to_blacklist(BankTables(spark, data_dir))
 
 
 def duplicate_client_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find people registered twice under similar surnames, who could slip past the blacklist."""
+    """Pair live clients who are probably one person.
+
+    They share a birth date and first name, and their surnames differ by two edits at most. A block
+    on one record does not reach the other unless ``same_passport`` is true.
+    """
     return portfolio.duplicate_clients(BankTables(spark, data_dir).history(CLIENTS))

@@ -31,7 +31,11 @@ def fraud_score_model(
 def transaction_anomaly_score(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Learn each card's habits without labels, and score how unusual every operation is."""
+    """Rate how surprising each operation is for its card, using no verdicts.
+
+    Amount, time of day, type, result and city are compared with the card's habits, which are saved
+    for later days. It can flag fraud of a kind that nobody has labelled yet.
+    """
     tables = BankTables(spark, data_dir)
     operations = anomaly.traits(Enricher(tables.transactions(), tables))
     behaviour = anomaly.Behaviour(spark, f"{out or new_folder(spark, 'model')}/card_behaviour")

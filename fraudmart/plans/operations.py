@@ -52,7 +52,12 @@ def warehouse_init(
 def daily_run(
     spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
 ) -> DataFrame:
-    """Load the next pending business day from all six feeds, and return that day's fraud report."""
+    """Advance the warehouse by one business day and return the hits dated that day.
+
+    The day is the earliest one after the mark that has a transaction file. Its snapshots are
+    merged, its transactions and passports appended, and all six marks moved. Nothing pending gives
+    no rows.
+    """
     run = _start(spark, data_dir, out, mark)
     days = run.run(max_days=1)
     return run.warehouse.report().where(F.col("report_dt").isin(days))
@@ -61,7 +66,11 @@ def daily_run(
 def daily_backlog_run(
     spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
 ) -> DataFrame:
-    """Catch up after an outage: run every pending day in calendar order and return the mart."""
+    """Repeat the daily run until nothing is pending, and return the whole mart.
+
+    Each day is reported from what was loaded up to that day, so the mart comes out as if no run had
+    been missed.
+    """
     run = _start(spark, data_dir, out, mark)
     run.run()
     return run.warehouse.report()
@@ -89,7 +98,11 @@ def daily_run_restart(
 def staging_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
 ) -> DataFrame:
-    """Reload the ten staging tables for each pending day, and log what they held each time."""
+    """Stage one pending day after another, logging the size of every staging table.
+
+    Returns rows and distinct keys per day for the six feeds and four key tables. The counts show
+    that no day inherits rows from the one before.
+    """
     feeds = TableFeeds(BankTables(spark, data_dir))
     warehouse = Warehouse(spark, out or new_folder(spark, "warehouse"))
     entry = schema(update_dt=DAY, table_name=TEXT, row_count=LONG, key_count=LONG)
@@ -131,9 +144,10 @@ def load_marks_advance(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def fact_day_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the fact by load day and transaction day, redo the last load, and total each folder.
+    """Write the fact into day folders, rewrite its latest load, and total each folder.
 
-    The outer division lets a load be replaced on its own; the inner lets one day be read alone.
+    The outer folder is the load day, which lets one load be replaced alone. The inner is the
+    transaction day, which lets a reader skip all others.
     """
     rows = BankTables(spark, data_dir).labelled_transactions()
     rows = rows.withColumn("trans_day", transaction_day())

@@ -22,7 +22,11 @@ def _mart(spark: SparkSession, out: str | None) -> Table:
 
 
 def fraud_report_all_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Label every stored transaction by the four rules with full hindsight, and store the mart."""
+    """Build the whole fraud mart with hindsight, from every stored row and blacklist sheet.
+
+    One row per flagged transaction, under the first rule it meets. It finds more than the daily
+    reports did, since late rows and later blocks are known by now.
+    """
     tables, mart = BankTables(spark, data_dir), _mart(spark, out)
     mart.write_once(report.mart_rows(report.all_hits(Enricher(tables.transactions(), tables))))
     return mart.read()
@@ -39,7 +43,11 @@ def fraud_report_day(
 
 
 def fraud_mart_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild the mart as the daily runs made it, each day seeing only what was loaded by then."""
+    """Reproduce what the daily runs reported, to restore or audit the mart.
+
+    A day's hits rest only on transactions and sheets whose ``update_dt`` is not later. A row that
+    arrived late is therefore never reported, though later days see it as a neighbour.
+    """
     tables, mart = BankTables(spark, data_dir), _mart(spark, out)
     days = distinct_days(tables.transactions())
     hits = report.replayed_hits(Enricher(tables.transactions(), tables), days)
@@ -59,7 +67,11 @@ def fraud_report_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_report_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the rules against every stored version, to explain the figures of a legacy mart."""
+    """Apply the rules while ignoring validity dates, as a legacy mart may have done.
+
+    Every combination of stored versions counts as an operation. That multiplies some hits and hides
+    others, and comparing with it shows where an old figure came from.
+    """
     tables = BankTables(spark, data_dir)
     # Every stored column takes part in the order, because equal rows interleave their versions.
     enricher = AllVersionsEnricher(tables.labelled_transactions(), tables)
@@ -67,7 +79,11 @@ def fraud_report_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_fraud_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hits that the daily reports missed, should withdraw or labelled differently."""
+    """Compare each transaction's label on its own day with its label in hindsight.
+
+    Returns those that differ. A null daily label is a hit that was missed; a null final label is
+    one to withdraw.
+    """
     tables = BankTables(spark, data_dir)
     return report.corrections(tables.transactions(), tables)
 
@@ -80,7 +96,11 @@ def fraud_features(spark: SparkSession, data_dir: str, view: str = "fraud_featur
 
 
 def as_of_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each transaction the terminal, card, account and client that applied on its day."""
+    """Describe every transaction by the master data that was valid when it happened.
+
+    Always one row per transaction, however broken the histories are. Whatever cannot be reached
+    through a known key stays null.
+    """
     tables = BankTables(spark, data_dir)
     enriched = Enricher(tables.transactions(), tables).enriched()
     return enriched.select(
@@ -101,7 +121,11 @@ def as_of_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_versions_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each transaction to everyone and everywhere its card and terminal were ever tied to."""
+    """Join transactions to all stored versions of their master data, whatever the dates.
+
+    One row per combination, with each version's start. It answers who ever owned a card and where a
+    terminal ever stood.
+    """
     tables = BankTables(spark, data_dir)
     enriched = AllVersionsEnricher(tables.transactions(), tables).enriched()
     return enriched.select(

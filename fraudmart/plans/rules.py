@@ -10,52 +10,83 @@ from fraudmart.sources.tables import BankTables
 
 
 def rule_expired_passport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find operations made after the holder's passport ran out."""
+    """List the operations whose holder had no valid passport, with its end date.
+
+    A passport is invalid from the first second of its last day. Rejected operations count too.
+    """
     tables = BankTables(spark, data_dir)
     return detectors.expired_passports(Enricher(tables.transactions(), tables))
 
 
 def rule_blacklisted_passport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find operations on a blacklisted passport, and whether it was already blocked that day."""
+    """List the operations of holders who appear on any blacklist sheet.
+
+    ``already_listed`` separates what the bank could have stopped from what it learned of
+    afterwards.
+    """
     tables = BankTables(spark, data_dir)
     return detectors.blacklisted_passports(Enricher(tables.transactions(), tables))
 
 
 def rule_expired_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find operations made after the account's contract ended, and by how many days."""
+    """List the operations on accounts past their last contract day, with the days overdue."""
     tables = BankTables(spark, data_dir)
     return detectors.expired_contracts(Enricher(tables.transactions(), tables))
 
 
 def rule_city_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find consecutive operations of one card in two cities, less than an hour apart."""
+    """List the operations that the same card follows in another city within the hour.
+
+    Both operations are shown. One without a known city is never a hit, but it does separate its
+    neighbours.
+    """
     tables = BankTables(spark, data_dir)
     return detectors.city_changes(Enricher(tables.transactions(), tables))
 
 
 def rule_amount_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find successes that follow three quick rejects with falling amounts."""
+    """List the successes that look like probing for a card's balance.
+
+    They follow three rejects within twenty minutes, each amount below the last. The success itself
+    may come later; ``whole_chain_in_limit`` tells whether it was that quick too.
+    """
     return detectors.guessed_amounts(BankTables(spark, data_dir).transactions())
 
 
 def amount_guessing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find guessing chains of any length that fit in twenty minutes together with their success."""
+    """Measure whole probing attempts: how many rejects led up to each success.
+
+    Only rejects within twenty minutes of the success count, and there must be three or more.
+    """
     return detectors.guessing_chains(BankTables(spark, data_dir).transactions())
 
 
 def client_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find clients who were active in two cities within an hour, over all their cards."""
+    """Apply the city rule to people instead of cards.
+
+    An operation is returned if any other of the same client lies in another city less than an hour
+    before or after, with the seconds to the nearest. A second card or an operation in between hides
+    nothing.
+    """
     tables = BankTables(spark, data_dir)
     return detectors.client_city_conflicts(Enricher(tables.transactions(), tables))
 
 
 def rule_overlap_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rules fire together, and how often investigators confirm each combination."""
+    """Count transactions and verdicts for every combination of the five conditions.
+
+    The mart shows only the first rule met. This shows what that hides, and which combinations prove
+    right most often.
+    """
     tables = BankTables(spark, data_dir)
     return backtest.rule_overlap(Enricher(tables.labelled_transactions(), tables))
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-test the two time limits: the hits and confirmed frauds that each setting would give."""
+    """Try limits from 5 to 120 minutes on the city and guessing rules.
+
+    Returns hits, cards and verdicts per rule and limit, so that workload can be weighed against
+    fraud caught before a limit is changed.
+    """
     tables = BankTables(spark, data_dir)
     return backtest.threshold_sweep(Enricher(tables.labelled_transactions(), tables))

@@ -21,7 +21,11 @@ from fraudmart.warehouse.opening import open_on
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Consume transaction files as they land, each exactly once, into a typed table."""
+    """Run ingestion as a stream, and return all typed rows.
+
+    The checkpoint remembers which files were read, so neither their order nor a restart changes the
+    result.
+    """
     lines = BankTables(spark, data_dir).transaction_lines()
     job = FileIngest(spark, out or new_folder(spark, "stream"))
     return replay(job, lines, file_date("transactions"), deliveries)
@@ -34,7 +38,11 @@ def stream_transactions_load(
     deliveries: int = 2,
     mark: date = DEFAULT_MARK,
 ) -> DataFrame:
-    """Keep the fact up to date from a stream of files; returns the rows that were appended."""
+    """Run the transaction load as a stream, and return what it appended.
+
+    Ids are checked against the whole fact and never expire, so the rows equal those of the batch
+    load.
+    """
     tables = BankTables(spark, data_dir)
     warehouse = open_on(tables, out or new_folder(spark, "warehouse"), mark, ["transactions"])
     job = TransactionLoad(warehouse, mark)
@@ -44,7 +52,10 @@ def stream_transactions_load(
 def stream_history_merge(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Keep the account history up to date from a stream of daily snapshots."""
+    """Run the account merge as a stream, and return the resulting history.
+
+    A micro-batch may hold several snapshots or none; each is merged and stored in order of date.
+    """
     tables = BankTables(spark, data_dir)
     warehouse = open_on(tables, out or new_folder(spark, "warehouse"), NEVER, [ACCOUNTS.name])
     job = HistoryMerge(warehouse, ACCOUNTS)
@@ -54,7 +65,11 @@ def stream_history_merge(
 def stream_fraud_report(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Report each business day as its transactions arrive, and accumulate the mart."""
+    """Run the daily report as a stream of load days, and return the mart.
+
+    Only each card's latest operations are kept between micro-batches, yet the mart equals the
+    replayed one.
+    """
     tables = BankTables(spark, data_dir)
     job = FraudReport(spark, out or new_folder(spark, "stream"), tables)
     return replay(job, tables.transactions(), F.col("update_dt"), deliveries)
@@ -63,7 +78,11 @@ def stream_fraud_report(
 def stream_sequence_alerts(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Raise city-change and amount-guessing alerts live, accepting rows up to two days late."""
+    """Run the city and guessing rules as a stream that waits two days for stragglers.
+
+    Returns one alert per operation and rule met. Rows that come later still are stored apart and
+    affect nothing.
+    """
     tables = BankTables(spark, data_dir)
     job = SequenceAlerts(spark, out or new_folder(spark, "stream"), tables)
     return replay(job, tables.transactions(), F.col("update_dt"), deliveries)
@@ -72,7 +91,11 @@ def stream_sequence_alerts(
 def stream_document_screening(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Screen each arriving operation at once for a bad passport or an expired contract."""
+    """Run the passport and contract rules as a stream, without waiting for other rows.
+
+    An operation is checked against the blacklist as it stood on its load day, so late rows get
+    their alert too.
+    """
     tables = BankTables(spark, data_dir)
     job = DocumentScreening(spark, out or new_folder(spark, "stream"), tables)
     return replay(job, tables.transactions(), F.col("update_dt"), deliveries)
@@ -81,7 +104,10 @@ def stream_document_screening(
 def stream_terminal_rejects(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Watch terminals live for clock hours with three or more rejected operations."""
+    """Run an hourly count per terminal as a stream, and return hours with three or more rejects.
+
+    Such a burst suggests that someone is trying stolen cards, or that the terminal is faulty.
+    """
     transactions = BankTables(spark, data_dir).transactions()
     job = RejectBursts(spark, out or new_folder(spark, "stream"))
     return replay(job, transactions, F.col("update_dt"), deliveries)

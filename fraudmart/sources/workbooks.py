@@ -71,8 +71,7 @@ def _decode(files: DataFrame, names: Sequence[str]) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([file | row for row in records], arrow_schema)
 
     # Decoding costs far more than moving the compressed bytes, so the files are spread out first.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(files.repartition(tasks, "folder", "file_name").mapInArrow(decode, _DECODED))
+    return materialize(files.repartition("folder", "file_name").mapInArrow(decode, _DECODED))
 
 
 def _typed(decoded: DataFrame, columns: Sequence[Column]) -> Sheets:

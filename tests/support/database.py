@@ -18,6 +18,7 @@ def source_database(spark: SparkSession, rows: Mapping[Dimension, Sequence[tuple
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    # The user name is made up; this database checks none.
     database = Database(spark, url, {"user": "info"}, namespace="info", connections=4)
     for dimension, declared in SOURCE_TABLES.items():
         table = small_frame(spark, rows.get(dimension, []), declared)

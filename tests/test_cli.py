@@ -65,6 +65,12 @@ def test_two_days_across_a_month_end(spark, tmp_path, capsys):
         **hits,
         time("03-31 23:50"): "3",
     }
+
+    (tmp_path / "rules.json").write_text('{"city_seconds": 1500}')
+    main(["report", root, "2024-03-31", "--rules", str(tmp_path / "rules.json")])
+    main(["export", root, "2024-03-31", "hits", "--database", str(connection)])
+    exported = spark.read.option("preferTimestampNTZ", True).jdbc(database.url, "info.hits")
+    assert rows_of(exported) == [(time("03-31 23:50"), "P", "L F P", None, "3", day("03-31"))]
     assert {path.name for path in landing.iterdir()} == set(files)
 
 
