@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.functions.values import first_match, has_value, is_overlong, is_true, total_amount
+from fraudmart.functions.values import has_value, is_overlong, is_true, total_amount
 from fraudmart.operators.frames import having, union_all
 from fraudmart.operators.incremental import flag_known
 from fraudmart.operators.skew import salted_join, splittable
@@ -20,75 +21,65 @@ from fraudmart.sources.transaction_files import accepted_rows, check_lines
 _SNAPSHOT_KEY = ["entity", "update_dt", "entity_key"]
 
 
-def snapshot_records(snapshots: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The rows of several dimensions' snapshots in one shape, each whole in ``record``."""
+def _named_keys(snapshots: Mapping[Dimension, DataFrame]) -> DataFrame:
     return union_all(
-        rows.select(
-            F.lit(dimension.name).alias("entity"),
-            "update_dt",
-            F.col(dimension.key).alias("entity_key"),
-            F.to_json(F.struct(*rows.columns)).alias("record"),
-            is_overlong(rows.columns).alias("overlong"),
-        )
+        rows.select(F.lit(dimension.name), "update_dt", dimension.key).toDF(*_SNAPSHOT_KEY)
         for dimension, rows in snapshots.items()
     )
 
 
-def _per_key(records: DataFrame) -> DataFrame:
-    keyed = has_value("entity_key")
-    return records.groupBy(*_SNAPSHOT_KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("overlong").alias("overlong_rows"),
-        (keyed & (F.count("*") > 1)).alias("repeated"),
-        (keyed & (F.min("record") != F.max("record"))).alias("conflicting"),
-    )
+def offending_rows(snapshots: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The snapshot rows with a fault, each whole in ``record`` and with a flag per kind of fault.
+
+    Only keys are shuffled to find the repeated ones, and only their rows are then compared.
+    """
+    keys = _named_keys(snapshots).where(has_value("entity_key")).groupBy(*_SNAPSHOT_KEY)
+    repeated = materialize(keys.agg((F.count("*") > 1).alias("repeated")).where("repeated"))
+
+    def suspects(dimension: Dimension, rows: DataFrame) -> DataFrame:
+        flags = {
+            "keyless": ~has_value("entity_key"),
+            "repeated": is_true(F.col("repeated")),
+            "overlong": is_overlong(rows.columns),
+        }
+        return (
+            rows.withColumns({"entity": F.lit(dimension.name), "entity_key": F.col(dimension.key)})
+            .join(repeated, _SNAPSHOT_KEY, "left")
+            .withColumns(flags)
+            .where(F.greatest(*flags))
+            .select(*_SNAPSHOT_KEY, F.to_json(F.struct(*rows.columns)).alias("record"), *flags)
+        )
 
+    rows = materialize(union_all(starmap(suspects, snapshots.items())))
+    differ = (F.min("record") != F.max("record")).alias("conflicting")
+    compared = rows.where("repeated").groupBy(*_SNAPSHOT_KEY).agg(differ)
+    flagged = rows.join(splittable(compared, "entity_key"), _SNAPSHOT_KEY, "left")
+    return flagged.fillna({"conflicting": False})
 
-def snapshot_faults(records: DataFrame) -> DataFrame:
-    """Count the faults of each entity's snapshot of each day."""
-    faults = {
-        "missing_key_rows": F.sum(F.when(has_value("entity_key"), 0).otherwise(F.col("row_count"))),
-        "repeated_keys": F.count_if("repeated"),
-        "conflicting_keys": F.count_if("conflicting"),
-        "overlong_rows": F.sum("overlong_rows"),
-    }
+
+def snapshot_faults(snapshots: Mapping[Dimension, DataFrame], offending: DataFrame) -> DataFrame:
+    """Count the rows of each entity's snapshot of each day, and its ``offending_rows`` by fault."""
+    per_key = offending.groupBy(*_SNAPSHOT_KEY).agg(
+        F.count_if("keyless").alias("missing_key_rows"),
+        F.max("repeated").cast("long").alias("repeated_keys"),
+        F.max("conflicting").cast("long").alias("conflicting_keys"),
+        F.count_if("overlong").alias("overlong_rows"),
+    )
+    faults = per_key.drop(*_SNAPSHOT_KEY).columns
     return (
-        _per_key(records)
+        _named_keys(snapshots)
+        .withColumn("row_count", F.lit(1))
+        .unionByName(per_key, allowMissingColumns=True)
         .groupBy("entity", "update_dt")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *[count.alias(name) for name, count in faults.items()],
-        )
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", *faults)])
         .withColumn("passed", F.greatest(*faults) == 0)
     )
 
 
-def offending_records(records: DataFrame) -> DataFrame:
-    """The snapshot rows behind ``snapshot_faults``, each with its gravest fault."""
-    repeated = _per_key(records).where("repeated").select(*_SNAPSHOT_KEY, "repeated", "conflicting")
-    reason = first_match(
-        [
-            ("missing_key", ~has_value("entity_key")),
-            ("conflicting_key", F.col("conflicting")),
-            ("overlong_value", F.col("overlong")),
-            ("repeated_key", F.col("repeated")),
-        ]
-    )
-    judged = records.join(splittable(repeated, "entity_key"), _SNAPSHOT_KEY, "left")
-    return having(judged.select(*_SNAPSHOT_KEY, "record", reason.alias("reason")), "reason")
-
-
 def key_turnover(snapshots: Mapping[Dimension, DataFrame]) -> DataFrame:
     """How many keys each snapshot adds to, and drops from, the one before it."""
-    sightings = union_all(
-        rows.select(
-            F.lit(dimension.name).alias("entity"),
-            "update_dt",
-            F.when(has_value(dimension.key), F.col(dimension.key)).alias("entity_key"),
-        )
-        for dimension, rows in snapshots.items()
-    )
-    compared = _compare_consecutive(sightings.distinct(), "entity", "entity_key", "entity_key")
+    sightings = _named_keys(snapshots).replace("", None, "entity_key").distinct()
+    compared = _compare_consecutive(sightings, "entity", "entity_key", "entity_key")
     return compared.select(
         "entity",
         "update_dt",

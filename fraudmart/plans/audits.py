@@ -24,10 +24,10 @@ def _pending_lines(tables: BankTables, mark: date) -> DataFrame:
 def snapshot_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Check every snapshot for bad keys and overlong values, and quarantine the rows at fault."""
     tables = BankTables(spark, data_dir)
-    records = feeds.snapshot_records({each: tables.snapshots(each) for each in DIMENSIONS})
+    snapshots = {each: tables.snapshots(each) for each in DIMENSIONS}
     folder = out or new_folder(spark, "validation")
-    save(feeds.offending_records(records), f"{folder}/quarantine/snapshots")
-    return feeds.snapshot_faults(records)
+    offending = save(feeds.offending_rows(snapshots), f"{folder}/quarantine/snapshots")
+    return feeds.snapshot_faults(snapshots, offending)
 
 
 def snapshot_key_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

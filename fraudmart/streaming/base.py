@@ -35,6 +35,7 @@ class StreamingJob(ABC):
         )
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is not cached: reading its files again is no slower than building a cache.
         with work_scope(self.spark):
             self.process(batch, batch_id)
 

@@ -138,7 +138,6 @@ def test_validation_quarantines_the_rows_it_counts(spark, hostile_bank, tmp_path
     counts = audits.snapshot_validation(spark, hostile_bank, str(tmp_path))
     set_aside = spark.read.parquet(str(tmp_path / "quarantine/snapshots"))
     keyless, conflicting = counts.agg(F.sum("missing_key_rows"), F.sum("conflicting_keys")).first()
-    assert len(bag(set_aside, "reason")) == 4
-    assert set_aside.where("reason = 'missing_key'").count() == keyless
-    conflicts = set_aside.where("reason = 'conflicting_key'")
-    assert len(bag(conflicts, "entity", "update_dt", "entity_key")) == conflicting
+    assert set_aside.where("keyless").count() == keyless > 0
+    assert len(bag(set_aside.where("conflicting"), *set_aside.columns[:3])) == conflicting > 0
+    assert all("x" * 45 in record for (record,) in rows_of(set_aside.where("overlong"), "record"))
