@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,6 @@ from fraudmart import schemas
 from fraudmart.fraud.report import context_of_day, day_hits, mart_rows, recent_operations
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight
-from fraudmart.operators.frames import delivered_on
 from fraudmart.runtime import concurrently, work_scope
 from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, NEVER
 from fraudmart.sources.deliveries import Feeds
@@ -57,7 +56,8 @@ class DailyRun:
             raise ValueError(f"{day} is not after the transactions mark, {previous}")
         with work_scope(self.warehouse.spark), self.warehouse.update():
             self.load(day, ENTITY_KEYS)
-            hits = day_hits(self._carry_context(previous, day), self.warehouse, day, self.rules)
+            context = self.warehouse.generation(self._context_name, schemas.TRANSACTIONS)
+            hits = day_hits(context, self.warehouse, day, self.rules)
             self.warehouse.mart.replace_after(previous, [day], mart_rows(hits))
         IdIndex(self.warehouse).catch_up()
         log.info("loaded and reported %s", day)
@@ -72,7 +72,7 @@ class DailyRun:
     def _load_staged(self, entity: str, day: date) -> None:
         staged = self.warehouse.staging(entity).read()
         if entity == "transactions":
-            loads.append_transactions(self.warehouse, staged, [day])
+            self._append_transactions(staged, day)
         elif entity == "passports":
             loads.append_passports(self.warehouse, staged, [day])
         elif staged.isEmpty():
@@ -82,21 +82,25 @@ class DailyRun:
             dimension = next(each for each in DIMENSIONS if each.name == entity)
             loads.merge_snapshot(self.warehouse, dimension, staged, day, self.delete_day)
 
-    def _carry_context(self, previous: date, day: date) -> DataFrame:
-        """Roll each card's latest operations forward, so that the report need not sort the fact.
+    @property
+    def _context_name(self) -> str:
+        return f"last_{self.rules.rejects}_operations"
 
-        They are rebuilt from the fact only if the previous day was not loaded by a daily run.
+    def _append_transactions(self, staged: DataFrame, day: date) -> None:
+        """Append the day's rows, and roll each card's latest operations forward over them.
+
+        The report reads those and not the fact. They are rebuilt from the fact only if the previous
+        day was not loaded by a daily run.
         """
-        warehouse, name = self.warehouse, f"last_{self.rules.rejects}_operations"
-        if NEVER < previous == warehouse.mark(name):
+        warehouse, name = self.warehouse, self._context_name
+        if NEVER < warehouse.mark(name) == warehouse.mark("transactions"):
             earlier = warehouse.generation(name, schemas.TRANSACTIONS)
         else:
-            earlier = warehouse.transactions(through=day - timedelta(days=1))
-        arrived = delivered_on(warehouse.loaded_transactions.read(), day).select(*earlier.columns)
-        known = earlier.unionByName(arrived)
+            earlier = warehouse.transactions()
+        loads.append_transactions(warehouse, staged, [day])
+        known = earlier.unionByName(warehouse.transactions_loaded_since(day))
         warehouse.replace(name, recent_operations(known, midnight(day), self.rules))
         warehouse.set_mark(name, day)
-        return warehouse.generation(name, schemas.TRANSACTIONS)
 
 
 def report_again(warehouse: Warehouse, day: date, rules: Rules = STANDARD_RULES) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,11 +20,14 @@ CLUSTER_LIKE = {
 
 
 def local_session() -> SparkSession:
-    """A session without the library's recommended settings, which no result may depend on."""
+    """A session tuned for many tiny queries. Whatever affects results keeps its default."""
+    # Without native libraries, Hadoop starts a process for every local file that it writes.
+    quick_fork = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-XX:+UseParallelGC {quick_fork}")
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="catalog-"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
