@@ -20,7 +20,7 @@ def numbered_operations(transactions: DataFrame) -> DataFrame:
     """Each card's operations numbered in time order, with the minutes to the next one."""
     sequence = card_sequence(transactions)
     rows = having(transactions, "card_num", "trans_date")
-    rows = sequence.shift(rows, {"next_trans_date": ("trans_date", 1)})
+    rows = sequence.shift(rows, {"next_trans_date": ("trans_date", 1)}, complete=True)
     pause = in_minutes(F.col("next_trans_date") - F.col("trans_date"))
     return sequence.running_sum(rows, seq_no=F.lit(1)).select(
         "card_num", "seq_no", "trans_id", "trans_date", "amt", pause.alias("minutes_to_next")

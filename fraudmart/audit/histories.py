@@ -65,7 +65,7 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     key = dimension.key
     versions = having(history, key).select(key, version_order(dimension).alias("version"))
     sequence = KeyedSequence.plan(versions, key, ["version"])
-    pairs = sequence.shift(versions, {"previous": ("version", -1)})
+    pairs = sequence.shift(versions, {"previous": ("version", -1)}, complete=True)
     numbered = sequence.running_sum(pairs, version_no=F.lit(1))
     fields = [
         F.struct(

@@ -64,7 +64,7 @@ def threshold_sweep(
     loosest = conditions(max(limits))
     located = enricher.with_terminal(having(enricher.dated(), "card_num"))
     counts = (
-        enricher.cards.shift(located, neighbours(rules.rejects))
+        enricher.cards.shift(located, neighbours(rules.rejects), complete=True)
         .where(loosest["city_change"] | loosest["amount_guessing"])
         .select("card_num", "fraud_verdict", F.inline(F.array(*met)))
         .where(F.isnotnull("rule_name"))

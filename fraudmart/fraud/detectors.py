@@ -56,7 +56,7 @@ def city_changes(enricher: Enricher, rules: Rules = STANDARD_RULES) -> DataFrame
     located = enricher.with_terminal(having(enricher.dated(), "card_num"))
     following = {"next_trans_id": ("trans_id", 1), **NEXT_OPERATION}
     return (
-        enricher.cards.shift(located, following)
+        enricher.cards.shift(located, following, complete=True)
         .where(rules.city_change())
         .select(*OPERATION, "terminal_city", *following)
     )
@@ -68,7 +68,7 @@ def guessed_amounts(transactions: DataFrame, rules: Rules = STANDARD_RULES) -> D
     whole_chain = replace(rules, time_whole_chain=True).amount_guessing()
     return (
         card_sequence(transactions)
-        .shift(rows, earlier_operations(rules.rejects))
+        .shift(rows, earlier_operations(rules.rejects), complete=True)
         .where(rules.amount_guessing())
         .select(
             *OPERATION,
@@ -89,7 +89,7 @@ def guessing_chains(transactions: DataFrame, rules: Rules = STANDARD_RULES) -> D
     sequence = card_sequence(transactions)
     operation = F.struct("trans_date", "trans_id", "amt", "oper_result")
     rows = having(transactions, "card_num", "trans_date").withColumn("this", operation)
-    rows = sequence.shift(rows, {"next": ("this", 1), "after_next": ("this", 2)})
+    rows = sequence.shift(rows, {"next": ("this", 1), "after_next": ("this", 2)}, complete=True)
 
     def is_step(row: str, following: str) -> Column:
         falls = F.col(f"{row}.amt") > F.col(f"{following}.amt")
@@ -138,7 +138,7 @@ def client_city_conflicts(enricher: Enricher, rules: Rules = STANDARD_RULES) ->
     def if_elsewhere(side: str) -> Column:
         return F.when(F.col(f"{side}_city") != F.col("terminal_city"), F.col(f"{side}_trans_date"))
 
-    rows = sequence.shift(visits, {**previous, **NEXT_OPERATION})
+    rows = sequence.shift(visits, {**previous, **NEXT_OPERATION}, complete=True)
     rows = sequence.greatest_so_far(rows, before_stay=if_elsewhere("previous"))
     rows = sequence.least_from_here(rows, after_stay=if_elsewhere("next"))
     time = F.col("trans_date")

@@ -107,11 +107,13 @@ class Enricher:
     def features(
         self, rows: DataFrame, lags: int, with_blacklist: bool, within: Sequence[str] = ()
     ) -> DataFrame:
-        """Dated ``rows`` with their city, their neighbours on the card, and their holder.
+        """``rows`` with their city, their neighbours on the card, and their holder.
 
-        The holder is attached last, so the sort carries narrow rows and the join reuses it.
+        ``rows`` are all dated transactions, or any selections of them told apart by ``within``. The
+        holder is attached last, so the sort carries narrow rows and the join reuses it.
         """
-        in_sequence = self.cards.shift(self.with_terminal(rows), neighbours(lags), within)
+        located = self.with_terminal(rows)
+        in_sequence = self.cards.shift(located, neighbours(lags), within, complete=not within)
         return self.by_card(in_sequence, self.spans.holders(with_blacklist))
 
     def _attach(self, rows: DataFrame, hot: HotKeys, spans: DataFrame, how: str) -> DataFrame:
@@ -141,7 +143,9 @@ class AllVersionsEnricher(Enricher):
         located = self.by_terminal(rows, self.spans.terminals())
         combinations = self.by_card(located, self.spans.holders(with_blacklist))
         versions = [f"{entity.name}_version" for entity in (TERMINALS, CARDS, ACCOUNTS, CLIENTS)]
-        return self.cards.shift(combinations, neighbours(lags), within, then_by=versions)
+        return self.cards.shift(
+            combinations, neighbours(lags), within, then_by=versions, complete=not within
+        )
 
 
 def feature_view(transactions: DataFrame, master: MasterData, lags: int = 3) -> DataFrame:

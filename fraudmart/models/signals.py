@@ -37,7 +37,7 @@ def signals(enricher: Enricher, also: Mapping[str, tuple[str, int]] | None = Non
     """
     rows = enricher.with_terminal(enricher.dated(), "terminal_type")
     earlier = {**earlier_operations(_LOOK_BACK), "last_city": ("terminal_city", -1)}
-    rows = enricher.cards.shift(rows, {**earlier, **(also or {})})
+    rows = enricher.cards.shift(rows, {**earlier, **(also or {})}, complete=True)
     rows = enricher.cards.running_sum(rows, count_so_far=F.lit(1), level_so_far=level_millis())
 
     time, back = F.col("trans_date"), range(1, _LOOK_BACK + 1)

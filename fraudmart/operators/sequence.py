@@ -2,50 +2,22 @@
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a hot key is cut into
 consecutive parts of its order. Each part is a window partition of its own, and only what has to
-cross a cut is exchanged: a few edge rows for ``lag`` and ``lead``, one value for a running total.
+cross a cut is shared: the rows near it for ``lag`` and ``lead``, one value for a running total.
 Without hot keys, every method is one plain window.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from fraudmart.operators.skew import DRAWS_OF_HOT_KEY, DRAWS_PER_PART, HotKeys, draw_rate
-from fraudmart.runtime import materialize
+from fraudmart.operators.cuts import MARGIN_ROWS, Cuts, position
+from fraudmart.operators.skew import HotKeys, draw_rate
 
 _HOME = "_home_part"
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-
-def _position(key: str, order: Sequence[str]) -> Column:
-    """A struct that sorts like the key followed by ``order``, with nulls last in ``order``."""
-    fields = [F.col(key)]
-    for name in order:
-        fields += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
-    return F.struct(*fields)
-
-
-def _draw_cuts(rows: DataFrame, key: str, order: Sequence[str], rate: float) -> tuple[dict, ...]:
-    """Evenly spaced positions within each hot key, ascending. The draw's size is bounded."""
-    evenly_spaced = F.filter("draws", lambda _, place: (place + 1) % DRAWS_PER_PART == 0)
-    found = (
-        rows.select(key, *order)
-        .sample(rate, seed=1)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(_position(key, order))).alias("draws"))
-        .where(F.size("draws") >= DRAWS_OF_HOT_KEY)
-        .select(key, F.to_json(evenly_spaced, _EXACT_JSON))
-        .collect()
-    )
-    found.sort(key=lambda row: (row[key] is not None, row[key]))
-    return tuple(cut for _, encoded in found for cut in json.loads(encoded))
 
 
 @dataclass(frozen=True)
@@ -54,16 +26,10 @@ class KeyedSequence:
 
     Plan it once on a frame that is cheap to scan, then apply it to any frame with the same key and
     order columns. Results keep the helper column ``hot.part``, so that steps share one shuffle.
-
-    Attributes:
-        cut_by: the leading ``order`` columns that the cuts are expressed in.
-        cuts: ascending positions at which the parts of the hot keys begin.
     """
 
-    hot: HotKeys
     order: tuple[str, ...]
-    cut_by: tuple[str, ...] = ()
-    cuts: tuple[dict, ...] = ()
+    cuts: Cuts
 
     @classmethod
     def plan(
@@ -72,19 +38,20 @@ class KeyedSequence:
         """Find the hot keys of ``rows`` and the cuts that divide them evenly."""
         rate = draw_rate(rows, row_count)
         if not rate:
-            return cls(HotKeys(key), tuple(order))
+            return cls(tuple(order), Cuts(HotKeys(key)))
         # The leading column nearly always suffices, and is much cheaper to read and compare.
-        cut_by = order[:1]
-        cuts = _draw_cuts(rows, key, cut_by, rate)
-        if len(order) > 1 and any(earlier == later for earlier, later in pairwise(cuts)):
-            cut_by = order
-            cuts = _draw_cuts(rows, key, cut_by, rate)
-        hot = HotKeys(key, tuple(dict.fromkeys(cut.get(key) for cut in cuts)), len(cuts) + 1)
-        return cls(hot, tuple(order), tuple(cut_by), cuts)
+        cuts = Cuts.draw(rows, key, order[:1], rate)
+        if cuts.has_mass_ties and len(order) > 1:
+            cuts = Cuts.draw(rows, key, order, rate)
+        return cls(tuple(order), cuts)
+
+    @property
+    def hot(self) -> HotKeys:
+        return self.cuts.hot
 
     def position(self) -> Column:
         """A row's place in the sequence as one value that can be compared."""
-        return _position(self.hot.key, self.order)
+        return position(self.hot.key, self.order)
 
     def shift(
         self,
@@ -92,6 +59,7 @@ class KeyedSequence:
         columns: Mapping[str, tuple[str, int]],
         within: Sequence[str] = (),
         then_by: Sequence[str] = (),
+        complete: bool = False,
     ) -> DataFrame:
         """Add values of neighbouring rows. A row without a key has no neighbours.
 
@@ -99,13 +67,18 @@ class KeyedSequence:
             columns: new name -> (source column, offset); -1 is the row before, 1 the row after.
             within: further columns that divide a key's rows into separate sequences.
             then_by: further sort columns, for rows that are equal in the planned order.
+            complete: promises that ``rows`` still has every planned row with a key and a value in
+                the first order column. Parts then simply overlap, which saves a pass over the rows.
         """
         order = [F.asc_nulls_last(name) for name in (*self.order, *then_by)]
-        if self.cuts:
+        if self.hot.values:
             reach = max(abs(offset) for _, offset in columns.values())
-            rows = self._in_parts(rows, split_ties=not then_by)
-            rows = self._with_borrowed_edges(rows, order, within, reach)
-            order = [F.col(_HOME), *order]
+            if complete and not within and self.cuts.margins and reach <= MARGIN_ROWS:
+                rows = self.cuts.in_overlapping_parts(rows, _HOME)
+            else:
+                rows = self.cuts.in_parts(rows, split_ties=not then_by)
+                rows = self._with_borrowed_edges(rows, order, within, reach)
+                order = [F.col(_HOME), *order]
         if within:
             rows = rows.repartition(*self.hot.grouping)
         window = Window.partitionBy(*self.hot.grouping, *within).orderBy(*order)
@@ -116,7 +89,7 @@ class KeyedSequence:
                 for name, (source, offset) in columns.items()
             }
         )
-        if self.cuts:
+        if self.hot.values:
             return shifted.where(F.col(_HOME) == F.col(self.hot.part)).drop(_HOME)
         return shifted
 
@@ -148,10 +121,10 @@ class KeyedSequence:
         frame = ordered.rangeBetween if with_ties else ordered.rowsBetween
         so_far = frame(Window.unboundedPreceding, Window.currentRow)
         in_part = {name: aggregate(value).over(so_far) for name, value in values.items()}
-        if not self.cuts:
+        if not self.hot.values:
             return rows.withColumns(in_part)
 
-        rows = self._in_parts(rows)
+        rows = self.cuts.in_parts(rows)
         carry = {name: f"_carried_{name}" for name in values}
         earlier_parts = (
             Window.partitionBy(self.hot.key)
@@ -174,39 +147,6 @@ class KeyedSequence:
             .drop(*carry.values())
         )
 
-    def _in_parts(self, rows: DataFrame, split_ties: bool = True) -> DataFrame:
-        """Number each row's part by a binary search among the cuts.
-
-        Equal cuts reveal a mass of tied rows, such as copies of one row. Those are interchangeable
-        and are dealt out at random, which is stored at once so that every reader sees one deal.
-        """
-        if self.hot.part in rows.columns:
-            return rows
-        runs = [(position, len(list(equal))) for position, equal in groupby(self.cuts)]
-        bounds = [
-            {"position": position, "lot": (index + 1) / (count + 1)}
-            for position, count in runs
-            for index in range(count)
-        ]
-        deal = split_ties and len(runs) < len(bounds)
-        place = F.struct(
-            _position(self.hot.key, self.cut_by).alias("position"),
-            (F.rand(seed=1) if deal else F.lit(0.0)).alias("lot"),
-        )
-        name = self.hot.part
-        rows = rows.withColumns({"_place": F.when(self.hot.is_hot(), place), name: F.lit(0)})
-        bounds_type = ArrayType(rows.schema["_place"].dataType)
-        # One projection per level of the search tree. A loop inside a higher-order function would
-        # be interpreted, and comparing structs there is very slow.
-        for bit in reversed(range(len(bounds).bit_length())):
-            stride = 1 << bit
-            level = F.lit(json.dumps(bounds[stride - 1 :: 2 * stride]))
-            pivot = F.get(F.from_json(level, bounds_type, _EXACT_JSON), name)
-            turn = F.when(pivot <= F.col("_place"), 1).otherwise(0)
-            rows = rows.withColumn(name, F.col(name) * 2 + turn)
-        parted = rows.drop("_place")
-        return materialize(parted) if deal else parted
-
     def _with_borrowed_edges(
         self, rows: DataFrame, order: Sequence[Column], within: Sequence[str], reach: int
     ) -> DataFrame:

@@ -149,8 +149,9 @@ class SequenceAlerts(_RuleJob):
     def _alerts(self, known: DataFrame) -> DataFrame:
         enricher = Enricher(known, self.master)
         event_type = F.explode(all_matches(self.rules.sequence_rules()))
+        located = enricher.with_terminal(known)
         return (
-            enricher.cards.shift(enricher.with_terminal(known), neighbours(self.rules.rejects))
+            enricher.cards.shift(located, neighbours(self.rules.rejects), complete=True)
             .where(~F.col("settled"))
             .select(*_OPERATION.names, event_type.alias("event_type"))
         )

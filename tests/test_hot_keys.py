@@ -1,7 +1,6 @@
 """Operators that split hot keys: they do split them, and results equal a brute-force version."""
 
 from collections import Counter, defaultdict
-from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import accumulate
 from random import Random
@@ -9,12 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fraudmart.operators.cuts import Cuts
 from fraudmart.operators.sequence import KeyedSequence
 from fraudmart.operators.skew import HotKeys, salted_join, splittable
 from fraudmart.operators.trailing import trailing_sums
 from fraudmart.runtime import materialize, small_frame
 from fraudmart.schemas import LONG, TEXT, TIME, schema
 from tests.support.compare import bag, rows_of
+from tests.support.plans import plan_of
 from tests.support.session import settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -48,9 +49,10 @@ def in_order(rows) -> dict:
     return by_key
 
 
-def assert_neighbours(sequence, rows, frame):
+def assert_neighbours(sequence, rows, frame, complete=False):
     offsets = (-3, -1, 2, 3)
-    shifted = sequence.shift(frame, {f"at_{n + 3}": ("value", n) for n in offsets})
+    columns = {f"at_{n + 3}": ("value", n) for n in offsets}
+    shifted = sequence.shift(frame, columns, complete=complete)
     expected = Counter(
         (*row, *[own[at + n][2] if key and 0 <= at + n < len(own) else None for n in offsets])
         for key, own in in_order(rows).items()
@@ -60,11 +62,13 @@ def assert_neighbours(sequence, rows, frame):
     return shifted
 
 
-def test_neighbours_cross_the_cuts_and_no_part_is_large(data):
+@pytest.mark.parametrize("complete", [False, True])
+def test_neighbours_cross_the_cuts_and_no_part_is_large(data, complete):
     rows, frame = data
     sequence = KeyedSequence.plan(frame, "key", ["at", "value"])
     assert "hot" in sequence.hot.values and "a" not in sequence.hot.values
-    shifted = assert_neighbours(sequence, rows, frame)
+    assert bool(sequence.cuts.margins) != sequence.cuts.has_mass_ties
+    shifted = assert_neighbours(sequence, rows, frame, complete)
     assert max(bag(shifted, *sequence.hot.grouping).values()) < len(rows) / 6
 
 
@@ -75,12 +79,20 @@ def test_neighbours_cross_parts_of_one_row_and_of_none(spark):
         {"key": "hot", "at_is_null": False, "at": f"{START + timedelta(seconds=offset)}.000000"}
         for offset in range(0, 9000, 10)
     ]
-    planned = KeyedSequence.plan(frame, "key", ["at", "value"])
-    sequence = replace(planned, hot=HotKeys("key", ("hot",), len(cuts) + 1), cuts=tuple(cuts))
+    hot = HotKeys("key", ("hot",), len(cuts) + 1)
+    sequence = KeyedSequence(("at", "value"), Cuts(hot, ("at",), tuple(cuts)))
     shifted = assert_neighbours(sequence, rows, frame)
     assert len(bag(shifted, sequence.hot.part)) > 300
 
 
+def test_the_search_for_parts_is_not_copied_into_filters(spark):
+    frame = materialize(small_frame(spark, random_rows("spread"), ROWS))
+    sequence = KeyedSequence.plan(frame, "key", ["at", "value"])
+    shifted = sequence.shift(frame, {"next": ("value", 1)}, complete=True)
+    plan = plan_of(sequence.running_sum(shifted, number=F.lit(1)))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "_lot" in line]
+
+
 def test_running_values_are_carried_across_the_cuts(data):
     rows, frame = data
     rows, frame = [row for row in rows if row[0]], frame.where(F.isnotnull("key"))
