@@ -238,7 +238,7 @@ def _judge_shards(batch: pa.RecordBatch, length: int) -> Sequence:
     def spans(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first window and the bytes of each run of neighbouring windows."""
         chosen = np.sort(chosen)
-        heads = np.flatnonzero(changes(positions[chosen] - np.arange(len(chosen))))
+        heads = np.flatnonzero(changes(chosen - np.arange(len(chosen))) | changes(owners[chosen]))
         return chosen[heads], np.diff(heads, append=len(chosen)) + length - 1
 
     removed, passed_on = spans(order[later]), spans(undecided)
