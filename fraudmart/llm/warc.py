@@ -16,6 +16,7 @@ from datetime import UTC, datetime
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -107,7 +108,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     folder = absolute_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = _open(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             held, size, count = [], 0, 0
             with files.open_input_stream(f"{root}/{entry['file']}", compression="gzip") as stream:
@@ -126,6 +127,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return map_partitions(manifest.repartition(shuffle_partitions(manifest)), read, _RECORDS)
 
 
+def _open(folder: str) -> tuple[FileSystem, str]:
+    """Spark spells a path like a URI, but without escapes."""
+    return FileSystem.from_uri(quote(folder, safe=":/@"))
+
+
 def _revisits(listed: DataFrame) -> DataFrame:
     """The ``key`` of each page that revisits another, and the key of that ``original``."""
     keys = listed.select("key", "key.digest")
@@ -150,7 +156,7 @@ def _write_shard(
     folder: str, shard: int, records: Iterator[bytes], max_file_bytes: int, date: datetime
 ) -> Iterator[tuple]:
     """Roll ``records`` into files, and yield each file's manifest entry once it has its name."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = _open(folder)
     files.create_dir(root)
     record, serial = next(records, None), 0
     while record is not None:
