@@ -36,13 +36,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``ValueError``.
     """
     spark, size = pieces.sparkSession, F.col("size")
-    row = F.struct("*").alias("row")
+    is_piece, assigned = F.col("kind") == _PIECE, F.isnotnull("sequence_id")
     state = store(
         pieces.drop("sequence_id", "offset").select(
             F.lit(_PIECE).alias("kind"),
             F.col("length").cast("long").alias("size"),
             F.lit(None).cast("long").alias("sequence_id"),
-            row,
+            F.struct("*").alias("row"),
         )
     )
     placed, opened = [state.limit(0)], 0
@@ -51,24 +51,27 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         if not waiting.any():
             break
         shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
+        # Pieces over half a sequence go first, so that all others can choose among their gaps.
+        least = capacity // 2 + 1 if 2 * longest > capacity else shortest
+        waiting[:least] = 0
         needed = _sequences_needed(waiting, gaps)
-        fresh = spark.range(opened, opened + needed).select(
-            F.lit(_GAP).alias("kind"), F.lit(capacity).alias("size"), F.col("id").alias("sequence_id")
-        )
+        fresh = spark.range(opened, opened + needed).toDF("sequence_id")
+        fresh = fresh.withColumns({"kind": F.lit(_GAP), "size": F.lit(capacity)})
         opened += needed
 
         # A gap with room for several of the longest pieces is stacked as often, if there is demand.
         demand = -(-int(waiting.sum()) // (int(gaps[longest:].sum()) + needed))
         turns = F.greatest(F.lit(1), F.least(F.floor(size / longest), F.lit(demand)))
-        offers = state.where(size >= shortest).unionByName(fresh, allowMissingColumns=True)
-        matched = _match(offers.withColumn("size", F.explode(F.array_repeat(size, turns.cast("int")))))
+        offers = state.where(size >= least).unionByName(fresh, allowMissingColumns=True)
+        each_turn = F.explode(F.array_repeat(size, turns.cast("int")))
+        matched = _match(offers.withColumn("size", each_turn))
 
-        is_piece, assigned = F.col("kind") == _PIECE, F.isnotnull("sequence_id")
         placed.append(matched.where(is_piece & assigned))
+        unplaced = matched.where(~assigned).unionByName(state.where(is_piece & (size < least)))
         left = F.max(F.when(~is_piece, size)) - F.sum(F.when(is_piece, size).otherwise(0))
         shrunk = matched.where(assigned).groupBy("sequence_id").agg(left.alias("size"))
         usable = shrunk.where(size >= shortest).withColumn("kind", F.lit(_GAP))
-        state = store(matched.where(~assigned).unionByName(usable, allowMissingColumns=True))
+        state = store(unplaced.unionByName(usable, allowMissingColumns=True))
 
     in_sequence = Window.partitionBy("sequence_id").orderBy(size.desc(), F.xxhash64("row"))
     end = F.sum(size).over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
