@@ -21,6 +21,8 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""display\s*+:\s*+none|(?:^|["'])\s++hidden(?![\w-])""", re.IGNORECASE)
+# A number far beyond all code points, which may be too long for Python to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Elements whose content is never shown as text, with the expression that finds their end.
 _UNSEEN = {
@@ -53,7 +55,7 @@ HINT_WORDS = {
     "header": "head header masthead top topbar",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related share side sidebar social widget",
+    "sidebar": "aside complementary popular rail related share side sidebar social widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "advert": "ad ads adsbygoogle advert advertisement adverts banner promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
@@ -85,7 +87,11 @@ class Element:
         self.tags = parent.tags if parent else frozenset()
         self.roles = parent.roles if parent else frozenset()
         self.nearest_role = parent.nearest_role if parent else "none"
-        self.container = parent.container if parent and tag not in _CONTAINERS else self
+        if not parent or tag in _CONTAINERS:
+            self.container = self
+        else:
+            # A table cell with blocks of its own is a column of the layout.
+            self.container = parent if parent.tag == "td" else parent.container
         if tag not in self.tags:
             self.tags |= {tag}
         if role := _role(tag, attributes):
@@ -114,6 +120,10 @@ def _role(tag: str, attributes: str) -> str | None:
     return next((kind for kind in reversed(HINT_WORDS) if kind in hints), None)
 
 
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+
+
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """The text before each tag, whether the tag closes, its name and its attributes."""
     position = 0
@@ -139,7 +149,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
     for text, closing, tag, attributes in _tokens(html):
         if text:
-            parts.append(unescape(text))
+            parts.append(_decoded(text) if "&" in text else text)
             # A link that is never closed ends with the element it began in.
             if link_owner and link_owner.last > count:
                 linked += len(parts[-1].strip())
@@ -168,23 +178,13 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of the features that hold for each block. None depends on the page's language."""
     if not blocks:
         return []
-    prose: Counter[Element] = Counter()
-    for text, link_share, element in blocks:
-        prose[element.container] += len(text) * (1 - link_share) / (1000 if element.is_furniture else 1)
-    headlines = [block.element for block in blocks if block.element.tag == "h1"]
-    body = max(prose, key=prose.get)
-    # The headline is the last that does not come after the longest text.
-    headline = next((each for each in reversed(headlines) if each.number <= body.last), None)
-    story = headline and headline.container
-    while story and story.parent and story.last - story.number < 3:
-        story = story.parent.container
+    body, headline, story = _landmarks(blocks)
     marked = {mark for block in blocks for mark in _content_marks(block.element)}
-
     described = []
     for text, link_share, element in blocks:
-        in_body, role = body.holds(element), element.nearest_role
+        role, direct = element.nearest_role, element.container in (body, story)
         in_story = story and story.holds(element)
-        direct = element.container in (body, story)
+        past_headline = headline and element.number > headline.number
         described.append(
             [
                 f"tag={element.tag}",
@@ -193,9 +193,9 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
                 *(f"outside={mark}" for mark in marked.difference(_content_marks(element))),
                 f"nearest={role},article={'article' in element.tags}",
                 f"furniture={element.is_furniture},direct={direct}",
-                f"body={in_body},story={in_story},direct={direct}",
+                f"body={body.holds(element)},story={in_story},direct={direct}",
                 f"bare={element.container is element},hinted={role == 'content'},direct={direct}",
-                f"headline={headline and (element.number > headline.number) - (element.number < headline.number)}",
+                f"headline={element is headline},past={past_headline}",
                 f"words={min(text.count(' ').bit_length(), 6)}",
                 f"links={int(link_share * 3.9)},direct={direct}",
                 f"sentence={text[-1] in '.!?…。'}",
@@ -205,6 +205,21 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     return described
 
 
+def _landmarks(blocks: Sequence[Block]) -> tuple[Element, Element | None, Element | None]:
+    """The container with the most prose, the headline, and the container that this one heads."""
+    prose: Counter[Element] = Counter()
+    for text, link_share, element in blocks:
+        prose[element.container] += len(text) * (1 - link_share)
+    body = max(prose, key=lambda each: (prose[each] > 0 and not each.is_furniture, prose[each]))
+    titles = [block.element for block in blocks if block.element.tag == "h1"]
+    headline = next((title for title in reversed(titles) if title.number <= body.last), None)
+    story = headline and headline.container
+    # A wrapper around the headline alone heads nothing.
+    if story and story.parent and (story.last == headline.number or story.nearest_role == "header"):
+        story = story.parent.container
+    return body, headline, story
+
+
 def _content_marks(element: Element) -> frozenset[str]:
     """The ways in which the page itself declares an element to be content."""
     if element.is_furniture:

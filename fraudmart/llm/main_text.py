@@ -1,14 +1,15 @@
 """Extracting the main text of web pages with a conditional random field over their leaf blocks.
 
-Each block is labelled main or not, from its ancestors' tags and names, its text, and its neighbours'
-labels. The model is fitted on a bounded sample of labelled pages. Extraction reads each whole page
-once, where it lies, and shuffles nothing.
+Each block is labelled main or not, from its ancestors' tags and names, its text, and its
+neighbours' labels. The model is fitted on a bounded sample of labelled pages. Extraction reads each
+whole page once, where it lies, and shuffles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from functools import partial
 
 import pyarrow as pa
@@ -42,19 +43,13 @@ class MainTextExtractor:
         """
 
         def describe(batch: pa.RecordBatch) -> Sequence:
-            chains = []
-            for page in batch.to_pylist():
-                blocks = leaf_blocks(page["html"])
-                wanted = {" ".join(line.split()) for line in page["main_text"].split("\n")}
-                labels = [block.text in wanted for block in blocks]
-                chains.append(Chain(block_features(blocks), block_ties(blocks), labels))
-            return batch["lot"], *zip(*chains)
+            pages = zip(batch["html"].to_pylist(), batch["main_text"].to_pylist())
+            return batch["lot"], *zip(*(labelled_chain(*page, max_blocks) for page in pages))
 
         columns = [valid_text(name).alias(name) for name in ("html", "main_text")]
         drawn = _draw(labelled.select("html", "main_text").dropna().select(columns), max_pages)
         schema = "lot long, features array<array<string>>, ties array<int>, labels array<boolean>"
-        described = map_slices(drawn, "html", describe, schema)
-        table = described.where(F.size("labels") <= max_blocks).toArrow().sort_by("lot")
+        table = map_slices(drawn, "html", describe, schema).toArrow().sort_by("lot")
         chains = (Chain(**row) for row in table.drop_columns("lot").to_pylist())
         return cls(ChainModel.fit(chains, _TIE_KINDS))
 
@@ -93,6 +88,19 @@ def extract_page(model: ChainModel, html: str) -> str:
     return " ".join(block.text for block, is_main in zip(blocks, labels) if is_main)
 
 
+def labelled_chain(html: str, main_text: str, max_blocks: int = MAX_TRAINING_BLOCKS) -> Chain:
+    """A page as a training example, its blocks aligned with the lines of its main text."""
+    blocks = leaf_blocks(html)
+    if len(blocks) > max_blocks:
+        return Chain([], [], [])
+    lines = [" ".join(line.split()) for line in main_text.split("\n")]
+    aligned = SequenceMatcher(None, [block.text for block in blocks], lines, autojunk=False)
+    labels = [False] * len(blocks)
+    for start, _, size in aligned.get_matching_blocks():
+        labels[start : start + size] = [True] * size
+    return Chain(block_features(blocks), block_ties(blocks), labels)
+
+
 def _draw(pages: DataFrame, limit: int) -> DataFrame:
     return pages.withColumn("lot", F.xxhash64(*pages.columns)).orderBy("lot").limit(limit)
 

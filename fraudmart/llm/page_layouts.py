@@ -56,9 +56,12 @@ class _Layout:
         return top + wrapper.format(*columns) + bottom, "\n".join(self.main_blocks)
 
     def article(self) -> str:
-        headline = self.main(self.random.choice(["h1"] * 7 + ["h2"]), 1, 12)
+        level = self.random.choice(["h1"] * 8 + ["h2", None])
+        headline = self.main(level, 1, 12) if level else ""
         if self.chance(0.2):
             headline = self.part("header", headline)
+        if self.chance(0.06):
+            return self.part("content", headline + self.main("span", 30, 300))
         paragraph = "div" if self.chance(0.1) else "p"
         passages = [self.passage(paragraph) for _ in range(self.random.choice([1, 1, 2, 3, 4]))]
         wrapper = self.random.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"])
@@ -70,7 +73,7 @@ class _Layout:
         return self.part("content", headline + body + ending)
 
     def passage(self, paragraph: str) -> str:
-        heading = self.main(self.random.choice(["h2", "h3", "h4"]), 1, 8) if self.chance(0.4) else ""
+        heading = self.some(lambda: self.main(self.random.choice(["h2", "h3", "h4"]), 1, 8))
         longest = self.random.choice([6, 30, 90, 90])
         text = self.several(lambda: self.main(paragraph, 1, longest), 1, 4)
         listing = self.random.choice(["<ul>{}</ul>", "<ol>{}</ol>"])
@@ -108,7 +111,7 @@ class _Layout:
             text = self.block("h3", 2, 8, self.chance(0.7)) + self.block("p", 8, 50)
             return self.part("content", text) if self.chance(0.3) else text
 
-        return self.part("sidebar", self.several(teaser, 1, 2) + self.some(self.links, self.advert))
+        return self.part("sidebar", self.several(teaser, 0, 2) + self.some(self.links, self.advert))
 
     def advert(self) -> str:
         return self.part("advert", self.loose_text(2, 30))
@@ -126,11 +129,13 @@ class _Layout:
 
     def comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self.tag_chance else "div"])
-        signed = self.chance(0.7)
+        signed, wrapped = self.chance(0.7), self.chance(0.8)
+        wording = "span" if wrapped and self.chance(0.2) else "p"
 
         def comment() -> str:
             author = self.block("div", 1, 4, self.chance(0.5)) if signed else ""
-            return self.part("comments", author + self.block("p", 3, 80), tag)
+            text = author + self.block(wording, 3, 80)
+            return self.part("comments", text, tag) if wrapped else text
 
         heading = self.some(lambda: self.block("h3", 1, 2))
         outer = "section" if self.chance(self.tag_chance / 2) else "div"
