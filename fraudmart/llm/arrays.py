@@ -96,6 +96,11 @@ class Ragged:
         """Other values in the same shape."""
         return Ragged(values, self.offsets)
 
+    def view(self, kind: np.dtype | type) -> Ragged:
+        """The same bytes as values of another type."""
+        values = self.values.view(kind)
+        return Ragged(values, self.offsets * self.values.itemsize // values.itemsize)
+
     def at(self, positions: np.ndarray, values: np.ndarray | None = None) -> Ragged:
         """One value for each of some ascending positions; by default, the one that is there."""
         values = self.values[positions] if values is None else values

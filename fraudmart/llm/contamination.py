@@ -9,8 +9,8 @@ Items of nearly the same length share one window size, and an item is indexed by
 that size. A verbatim copy is therefore always found, at distance 0.
 
 Words are runs of letters and digits, whatever their case. A null text matches nothing, and so does
-an item shorter than a shingle. The corpus is not shuffled: the benchmark goes to the tasks in shards
-of bounded size, one scan for each.
+an item shorter than a shingle. The corpus is not shuffled: the benchmark goes to the tasks in
+shards of bounded size, one scan for each.
 """
 
 from __future__ import annotations
@@ -101,9 +101,8 @@ def decontaminate(
 def _shards(benchmark: DataFrame, settings: LeakSettings) -> Iterator[_Shard]:
     def describe(batch: pa.RecordBatch) -> Sequence:
         words = plain_words(batch["text"])
-        both = (words, shingle_sets(words, settings.shingle_words))
-        signed = (each.having(each.values.view(np.int64)).to_lists() for each in both)
-        return batch["key"], batch["item_id"], *signed
+        hashes = (words, shingle_sets(words, settings.shingle_words))
+        return batch["key"], batch["item_id"], *(each.view(np.int64).to_lists() for each in hashes)
 
     texts = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
     keyed = texts.withColumn("key", F.xxhash64("item_id", "text"))
@@ -129,8 +128,8 @@ class _Shard:
     def __init__(self, settings: LeakSettings, items: pa.Table):
         self.settings, self.ids = settings, items["item_id"].to_pylist()
         shingles = items["shingles"].combine_chunks()
-        signed = Ragged.of_lists(items["words"].combine_chunks()), Ragged.of_lists(shingles, "shingle")
-        self.words, self.shingles = (each.having(each.values.astype(np.uint64)) for each in signed)
+        self.words = Ragged.of_lists(items["words"].combine_chunks()).view(np.uint64)
+        self.shingles = Ragged.of_lists(shingles, "shingle").view(np.uint64)
         self.weights = Ragged.of_lists(shingles, "weight")
 
     def leaks_in(self, text: Column | str) -> Column:
@@ -163,7 +162,7 @@ class _Shard:
         return [[(self.ids[item], score) for item, score in found.items()] for found in best]
 
     def _candidates(self, words: Ragged, origin: int) -> set[tuple[int, int, int]]:
-        """Text, item and the word where the item would start, for the windows from ``origin`` on."""
+        """Text, item and the word where the item would start, for a block of windows."""
         found = set()
         block = words.values[origin : origin + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
         for size, queries in zip(self._indexes, window_fingerprints(block, self._indexes)):
@@ -176,7 +175,7 @@ class _Shard:
         return found
 
     def _similarity(self, text: np.ndarray, item: int, start: int) -> float:
-        """Compare an item with its place in a text, widened a little to allow for inserted words."""
+        """Compare an item with its place in a text, widened to allow for inserted words."""
         length = len(self.words[item])
         slack = length // 8 + 1
         place = text[max(start - slack, 0) : start + length + slack]

@@ -64,7 +64,7 @@ def _landmarks(symbols: Ragged) -> np.ndarray:
     """Where phrases start: at each text's head and at local maxima of the tossed labels."""
     labels, heads = symbols.values, symbols.heads
     for _ in range(1 + _FURTHER_TOSSES):
-        # A label is the lowest bit in which a symbol differs from its left neighbour, and its value.
+        # A label is the lowest bit where a symbol differs from the one before, and its value.
         differs = labels ^ np.roll(labels, 1)
         differs[heads] = 1
         lowest = differs & -differs

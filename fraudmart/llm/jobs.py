@@ -50,7 +50,7 @@ def held_out() -> Column:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Archive the pages as WARC files, equal payloads once, and list what the archive reads back."""
+    """Archive the pages as WARC files, equal payloads once, and list what is read back."""
     out = out or new_folder(spark, "archive")
     write_archive(read_table(spark, data_dir, "pages"), out)
     size = F.length("payload").cast("long")

@@ -171,9 +171,7 @@ def _draw_examples(labelled: DataFrame, limit: int, max_languages: int) -> tuple
     drawn = worded.join(F.broadcast(small_frame(labelled.sparkSession, cuts, last.schema)), "lang")
 
     def describe(batch: pa.RecordBatch) -> Sequence:
-        vectors = text_vectors(batch["text"])
-        packed = Ragged(vectors.values.view(np.uint8), vectors.offsets * _ENTRY.itemsize)
-        return batch["lang"], batch["lot"], packed.to_binary()
+        return batch["lang"], batch["lot"], text_vectors(batch["text"]).view(np.uint8).to_binary()
 
     drawn = drawn.where(F.col("lot") <= F.col("last"))
     examples = map_slices(drawn, "text", describe, "lang string, lot long, vector binary")
@@ -195,8 +193,7 @@ def _fit_machines(examples: DataFrame, duels: Sequence[tuple], limit: int) -> li
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("rank", "ascending"), ("sign", "ascending")])
-        packed = Ragged.of_bytes(table["vector"].combine_chunks())
-        vectors = Ragged(packed.values.view(_ENTRY), packed.offsets // _ENTRY.itemsize)
+        vectors = Ragged.of_bytes(table["vector"].combine_chunks()).view(_ENTRY)
         machine = fit_svm(vectors, table["sign"].to_pylist())
         return pa.table({"duel": table["duel"][:1], "machine": [machine.astype("<f2").tobytes()]})
 

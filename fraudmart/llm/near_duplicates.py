@@ -87,9 +87,8 @@ class NearDuplicates:
             .where(doc_id != F.col("least"))
             .select("doc_id", "digest", "least")
         )
-        entries = worded.join(copies.hint("shuffle_hash"), ["doc_id", "digest"], "left_anti").select(
-            "doc_id", "n_shingles", F.explode("buckets").alias("bucket")
-        )
+        unique = worded.join(copies.hint("shuffle_hash"), ["doc_id", "digest"], "left_anti")
+        entries = unique.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
         members = store(_with_least(entries, "bucket"))
         involved = members.select("doc_id").distinct().hint("shuffle_hash")
         texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
@@ -124,7 +123,9 @@ class NearDuplicates:
             return F.least(F.ceil(weight / self.block_weight), F.count_if(chosen))
 
         # The blocks of the core are numbered after the others.
-        sizes = groups.groupBy("group").agg(blocks(~core).alias("outer"), blocks(core).alias("inner"))
+        sizes = groups.groupBy("group").agg(
+            blocks(~core).alias("outer"), blocks(core).alias("inner")
+        )
         outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
         block = F.when(core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
         partners = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)

@@ -1,8 +1,8 @@
 """Ranking documents by quality with a Bradley-Terry model, and cutting at a quantile of the scores.
 
 A document's *strength* is linear in features of its whole text, and one document is preferred to
-another with the logistic of their difference in strength. The weights are fitted on a bounded sample
-of preferences. The quantile is taken over every document.
+another with the logistic of their difference in strength. The weights are fitted on a bounded
+sample of preferences. The quantile is taken over every document.
 
 Only the text enters a score. Null counts as empty, so every row gets one.
 """
@@ -159,7 +159,8 @@ def _features_of(documents: DataFrame, drawn: DataFrame) -> tuple[np.ndarray, np
     """The ids, ascending, and the features of the documents that a bounded frame names."""
 
     def describe(batch: pa.RecordBatch) -> Sequence:
-        return batch["doc_id"], [row.tobytes() for row in text_features(batch["text"]).astype("<f4")]
+        features = text_features(batch["text"]).astype("<f4")
+        return batch["doc_id"], [row.tobytes() for row in features]
 
     named = F.broadcast(drawn.select("doc_id"))
     texts = documents.select("doc_id", "text").join(named, "doc_id", "left_semi")
@@ -172,7 +173,7 @@ def _features_of(documents: DataFrame, drawn: DataFrame) -> tuple[np.ndarray, np
 
 
 def _fit_weights(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
-    """Minimize the logistic loss of the winners' features less the losers', without an intercept."""
+    """Minimize the logistic loss of the winners' features less the losers'."""
     rows, pairs = len(features), max(len(winners), 1)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -14,11 +14,11 @@ _CANDIDATES_AT_ONCE = 1 << 20
 
 
 def window_fingerprints(words: np.ndarray, sizes: Iterable[int]) -> Iterator[np.ndarray]:
-    """For each size, the bitwise majority of the 64-bit hashes in every window of that many words."""
+    """For each size, the bitwise majority of the 64-bit hashes in every window of that size."""
     bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
     totals = {}
     for size in sizes:
-        # Several counters share a 64-bit word. Their carries cancel in the difference of two totals.
+        # Several counters share a 64-bit word. Their carries cancel when totals are subtracted.
         counter = np.min_scalar_type(size)
         if counter not in totals:
             lanes = bits.astype(counter, copy=False).view(np.uint64)

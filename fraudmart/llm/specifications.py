@@ -37,7 +37,8 @@ WITH RECURSIVE worded AS (
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS place
           FROM worded WHERE len(words) > 0)
 ), sizes AS (

@@ -70,7 +70,7 @@ def valid_text(text: Column | str) -> Column:
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain lists of columns in the order of ``schema``."""
+    """``mapInArrow`` for a function that yields lists of columns in the order of ``schema``."""
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,7 @@ def token_pieces(
                 counts = ids.sizes // capacity + 1
                 owners, pieces = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
                 lengths = np.minimum(ids.sizes[owners] + 1 - pieces * capacity, capacity)
-                packed = Ragged(ended.view(np.uint8), 4 * offsets_of(lengths)).to_binary()
+                packed = Ragged(ended, offsets_of(lengths)).view(np.uint8).to_binary()
                 doc_ids = batch["doc_id"].take(first_row + owners)
                 yield doc_ids, pieces, pieces * capacity, lengths, packed
 
