@@ -1,7 +1,7 @@
 """From raw documents to a plan of packed training sequences, in five stages.
 
-Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they
-were given, extra ones included, and an empty table passes through each as an empty table.
+Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that
+they were given, extra ones included, and an empty table passes through each as an empty table.
 """
 
 from __future__ import annotations
