@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.runtime import distinct_days, path_exists, small_frame
+from fraudmart.runtime import distinct_days, materialize, path_exists, small_frame
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -59,18 +59,24 @@ class Table:
         fields = [field for field in self.schema if field.name != column]
         return Table(self.spark, f"{self.path}/{column}={value}", StructType(fields), tuple(inner))
 
-    def replace_partitions(self, values: Sequence[date | int], rows: DataFrame) -> None:
-        """Replace some values of the first partition column with ``rows``, keeping all others.
+    def replace_partitions(self, days: Sequence[date], rows: DataFrame) -> None:
+        """Replace some days of the first partition column with ``rows``, keeping all others.
 
-        Unlike Spark's dynamic overwrite, this also empties a partition that gets no new rows.
+        No stored row is touched until every new one is computed and written. A day that gets no new
+        rows is emptied last, which Spark's dynamic overwrite alone would not do.
         """
-        partitions = [self.partition(value) for value in values]
-        if len(partitions) == 1:
-            (only,) = partitions
-            only.replace(rows if only.partition_by else rows.hint("rebalance"))
-        elif partitions:
-            for stale in filter(Table.exists, partitions):
-                stale.replace(self._no_rows())
+        stale = [day for day in days if self.partition(day).exists()]
+        if not stale:
+            if days:
+                self.append(rows)
+            return
+        rows = materialize(rows)
+        if len(self.partition_by) == 1:
+            self._write(rows, "overwrite", "dynamic")
+            self._empty(set(stale).difference(distinct_days(rows, self.partition_by[0])))
+        else:
+            # Dynamic overwrite would spare the inner partitions that get no new rows.
+            self._empty(stale)
             self.append(rows)
 
     def replace_after(self, mark: date, days: Sequence[date], rows: DataFrame) -> None:
@@ -84,10 +90,14 @@ class Table:
             days = sorted({*days, *distinct_days(left_over, column)})
         self.replace_partitions(days, rows)
 
+    def _empty(self, days: Iterable[date]) -> None:
+        for day in days:
+            self.partition(day).replace(self._no_rows())
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
         given = {field.name: field.dataType for field in rows.schema}
         typed = rows.select(
             *[
@@ -100,11 +110,11 @@ class Table:
         if self.partition_by:
             # Gives each folder few files, while a large partition is still split among tasks.
             typed = typed.hint("rebalance", *self.partition_by)
-        writer = typed.write.option("partitionOverwriteMode", "static")
+        writer = typed.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, mode, list(self.partition_by))
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new table and read it back."""
-    rows.write.parquet(path)
+def save(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as a new table, or in the place of one, and read it back."""
+    rows.write.parquet(path, "overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
