@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
+from fraudmart.fraud.master_data import MasterData
 from fraudmart.functions.values import has_value, is_overlong, is_true, total_amount
 from fraudmart.operators.frames import having, union_all
 from fraudmart.operators.incremental import flag_known
 from fraudmart.operators.skew import salted_join, splittable
+from fraudmart.operators.versions import live_rows
 from fraudmart.runtime import materialize
-from fraudmart.schemas import Dimension
+from fraudmart.schemas import NEVER, Dimension
 from fraudmart.sources.landing import of_feed
 from fraudmart.sources.transaction_files import accepted_rows, check_lines
 
@@ -76,11 +78,17 @@ def snapshot_faults(snapshots: Mapping[Dimension, DataFrame], offending: DataFra
     )
 
 
-def key_turnover(snapshots: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """How many keys each snapshot adds to, and drops from, the one before it."""
-    sightings = _named_keys(snapshots).replace("", None, "entity_key").distinct()
+def key_turnover(snapshots: Mapping[Dimension, DataFrame], master: MasterData) -> DataFrame:
+    """How many keys each snapshot adds to, and drops from, the one before it.
+
+    The earliest is compared with the live keys of the history, into which it will be merged next.
+    """
+    dawn = {"update_dt": F.lit(NEVER)}
+    live = {each: live_rows(master.history(each), each).withColumns(dawn) for each in snapshots}
+    keys = _named_keys(snapshots).unionByName(_named_keys(live))
+    sightings = keys.replace("", None, "entity_key").distinct()
     compared = _compare_consecutive(sightings, "entity", "entity_key", "entity_key")
-    return compared.select(
+    return compared.where(F.col("update_dt") > F.lit(NEVER)).select(
         "entity",
         "update_dt",
         F.col("listed_count").alias("key_count"),

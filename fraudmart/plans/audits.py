@@ -31,9 +31,12 @@ def snapshot_validation(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def snapshot_key_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expose a cut-off snapshot by the share of keys it drops, before a merge deletes them all."""
+    """Expose a cut-off snapshot by the share of keys it drops, before a merge deletes them all.
+
+    The earliest snapshot is held against the history's live keys, each later one against the last.
+    """
     tables = BankTables(spark, data_dir)
-    return feeds.key_turnover({each: tables.snapshots(each) for each in DIMENSIONS})
+    return feeds.key_turnover({each: tables.snapshots(each) for each in DIMENSIONS}, tables)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.analytics import activity, portfolio
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
+from fraudmart.warehouse.opening import Preview
 
 
 def live_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,13 @@ def expiry_watchlist(
 
 
 def cards_to_block(spark: SparkSession, data_dir: str, mark: date = DEFAULT_MARK) -> DataFrame:
-    """List the cards whose every operation tomorrow would be a hit, to stop them beforehand."""
-    return portfolio.cards_to_block(BankTables(spark, data_dir), mark + timedelta(days=1))
+    """List the cards whose every operation tomorrow would be a hit, to stop them beforehand.
+
+    Tomorrow's snapshots and blacklist sheet count as far as they have been delivered, so the list
+    agrees with the next daily run. Nothing is loaded.
+    """
+    tomorrow = mark + timedelta(days=1)
+    return portfolio.cards_to_block(Preview(BankTables(spark, data_dir), tomorrow), tomorrow)
 
 
 def card_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

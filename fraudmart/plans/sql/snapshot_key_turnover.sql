@@ -5,6 +5,10 @@ WITH snapshots AS (
         UNION ALL SELECT 'accounts', update_dt, account_num FROM {{accounts_snapshots}}
         UNION ALL SELECT 'cards', update_dt, card_num FROM {{cards_snapshots}}
         UNION ALL SELECT 'terminals', update_dt, terminal_id FROM {{terminals_snapshots}}
+        UNION ALL SELECT 'clients', DATE '-infinity', client_id FROM {{live client_history}}
+        UNION ALL SELECT 'accounts', DATE '-infinity', account_num FROM {{live account_history}}
+        UNION ALL SELECT 'cards', DATE '-infinity', card_num FROM {{live card_history}}
+        UNION ALL SELECT 'terminals', DATE '-infinity', terminal_id FROM {{live terminal_history}}
     )
     GROUP BY ALL
 ), pairs AS (
@@ -16,3 +20,4 @@ SELECT entity, update_dt, len(keys) AS key_count,
        len(previous_keys) - len(list_intersect(keys, previous_keys)) AS dropped_count,
        dropped_count / nullif(len(previous_keys), 0) AS dropped_share
 FROM pairs
+WHERE isfinite(update_dt)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.frames import delivered_on
+from fraudmart.operators.history import apply_changes, change_set
 from fraudmart.operators.incremental import new_rows
-from fraudmart.schemas import ENTITY_KEYS
+from fraudmart.runtime import materialize
+from fraudmart.schemas import ENTITY_KEYS, Dimension
 from fraudmart.sources.tables import BankTables
 from fraudmart.warehouse.store import Warehouse
 
@@ -32,3 +37,22 @@ def open_on(
                 warehouse.attach(entity, tables.stored_locations()[entity])
             warehouse.advance(entity, mark)
     return warehouse
+
+
+@dataclass(frozen=True)
+class Preview:
+    """The master data of stored tables as it will be once the next ``day`` is loaded."""
+
+    tables: BankTables
+    day: date
+
+    def history(self, dimension: Dimension) -> DataFrame:
+        history = self.tables.history(dimension)
+        snapshot = delivered_on(self.tables.snapshots(dimension), self.day)
+        if snapshot.isEmpty():
+            return history
+        changes = materialize(change_set(history, snapshot, dimension))
+        return apply_changes(history, changes, dimension, self.day)
+
+    def blacklist(self) -> DataFrame:
+        return self.tables.blacklist().where(F.col("update_dt") <= F.lit(self.day))
