@@ -76,7 +76,7 @@ def distance_to_blacklist(master: MasterData, max_sharers: int = MAX_SHARERS) ->
         listed_passports(master.blacklist()), "passport_num", "left_semi"
     )
     sources = listed.select(F.col("client_id").alias("node")).distinct()
-    return nearest_sources(materialize(memberships), sources).select(
+    return nearest_sources(memberships, sources).select(
         F.col("node").alias("client_id"), "hops", F.col("source").alias("nearest_listed")
     )
 

@@ -10,10 +10,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fraudmart.operators.frames import union_all
 from fraudmart.operators.skew import splittable
 from fraudmart.runtime import materialize
 
-_LEVELS_PER_UNION = 32
+_HOPS_PER_STEP = 8
 
 
 def _store_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -65,24 +66,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from many sources at once, where nodes that share a group are linked.
 
+    Several hops make one stored step. They share one shuffle of the links, and each adds one of the
+    nodes met in that step. Nodes that were settled in earlier steps take no further part.
+
     Args:
-        memberships: a stored table of ``node`` and ``group``; groups must be of bounded size.
+        memberships: ``node`` and ``group``; groups must be of bounded size.
         sources: the distinct starting nodes, in ``node``.
 
     Returns:
         Every reachable ``node`` with its ``hops`` and the least ``source`` at that distance.
     """
-    least_source = F.min("source").alias("source")
-    start = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops"))
-    reached = frontier = behind = materialize(start)
-    for hops in count(1):
-        groups = memberships.join(frontier, "node").groupBy("group").agg(least_source)
-        candidates = memberships.join(groups, "group").groupBy("node").agg(least_source)
-        # Links work both ways, so a candidate that is not new lies in one of the last two levels.
-        fresh = candidates.join(frontier.unionByName(behind), "node", "left_anti")
-        level, size = _store_and_count(fresh.withColumn("hops", F.lit(hops)), F.lit(True))
-        if not size:
-            return reached
-        behind, frontier, reached = frontier, level, reached.unionByName(level)
-        if hops % _LEVELS_PER_UNION == 0:
-            reached = materialize(reached)
+    groups = memberships.groupBy("group").agg(F.collect_set("node").alias("members"))
+    links = materialize(groups.select(F.explode("members").alias("member"), "members"))
+    node, hops = F.col("node"), F.col("hops")
+    step = materialize(sources.select("node", F.lit(0).alias("hops"), node.alias("source")))
+    reached = [step]
+    for first in count(0, _HOPS_PER_STEP):
+        # Links work both ways, so a node that is met again lies in one of the last two levels.
+        step = step.where(hops >= first - 1)
+        for level in range(first, first + _HOPS_PER_STEP):
+            met = F.explode(F.coalesce("members", F.array(node))).alias("met")
+            distance = F.when(F.col("met") == node, hops).otherwise(hops + 1).alias("hops")
+            step = (
+                step.join(links, (node == F.col("member")) & (hops == level), "left")
+                .select("node", "hops", "source", met)
+                .groupBy(F.col("met").alias("node"))
+                .agg(F.min(F.struct(distance, "source")).alias("nearest"))
+                .select("node", "nearest.*")
+            )
+        step, frontier = _store_and_count(step, hops == first + _HOPS_PER_STEP)
+        reached.append(step.where(hops > first))
+        if not frontier:
+            return union_all(reached)

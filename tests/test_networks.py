@@ -44,6 +44,18 @@ def test_the_nearest_source_is_the_least_of_the_nearest(spark):
     }
 
 
+def test_a_long_chain_is_searched_to_its_end_in_few_jobs(spark, cluster_like):
+    members = [(node + side, node) for node in range(40) for side in (0, 1)]
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    reached = graph.nearest_sources(
+        small_frame(spark, members, schema(node=LONG, group=LONG)),
+        small_frame(spark, [(0,)], schema(node=LONG)),
+    )
+    assert sorted(rows_of(reached, "node", "hops", "source")) == [(n, n, 0) for n in range(41)]
+    assert scheduler.numTotalJobs() - jobs_before <= 80
+
+
 def test_a_value_links_fifty_clients_but_not_fifty_one(spark, tmp_path):
     people = [
         version(*client(f"{phone}{number:02}", phone=phone))
