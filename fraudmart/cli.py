@@ -17,9 +17,11 @@ from fraudmart.plans.catalog import JOBS
 from fraudmart.runtime import session_builder
 from fraudmart.sources.database import Database
 from fraudmart.sources.deliveries import LandingFeeds
+from fraudmart.sources.landing import all_workbooks
 from fraudmart.sources.tables import BankTables
+from fraudmart.warehouse.branches import load_workbooks
 from fraudmart.warehouse.daily import DailyRun, report_again
-from fraudmart.warehouse.id_index import IdIndex
+from fraudmart.warehouse.late import load_late_arrivals
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
 
@@ -42,21 +44,32 @@ def _init(args: argparse.Namespace) -> None:
         raise SystemExit("--stored and --mark go together")
     if args.stored:
         open_on(BankTables(_session(), args.stored), args.warehouse, args.mark)
-    warehouse = Warehouse(_session(), args.warehouse)
-    warehouse.create()
-    if args.id_buckets:
-        IdIndex(warehouse).build(args.id_buckets)
+    Warehouse(_session(), args.warehouse).create()
 
 
 def _daily(args: argparse.Namespace) -> None:
-    """Load and report the pending business days from a landing folder and the source database."""
+    """Load files that came late for closed days, then load and report the pending days."""
     spark = _session()
     feeds = LandingFeeds(spark, args.landing, _database(args))
     run = DailyRun(Warehouse(spark, args.warehouse), feeds, _rules(args), args.delete_day)
+    if late_days := load_late_arrivals(run.warehouse, feeds, run.rules):
+        print("loaded late:", ", ".join(map(str, late_days)))
     days = run.run(args.max_days)
     print("loaded:", ", ".join(map(str, days)) or "nothing was pending")
 
 
+def _branches(args: argparse.Namespace) -> None:
+    """Load the terminal and blacklist workbooks of branches that keep their own terminal ids."""
+    spark = _session()
+    load_workbooks(Warehouse(spark, args.warehouse), all_workbooks(spark, args.landing))
+
+
+def _obsolete(args: argparse.Namespace) -> None:
+    """List the folders that only earlier states of the warehouse need. Nothing is removed."""
+    for path in Warehouse(_session(), args.warehouse).obsolete_paths():
+        print(path)
+
+
 def _report(args: argparse.Namespace) -> None:
     """Rebuild one day of the fraud mart, taking in rows that arrived late."""
     report_again(Warehouse(_session(), args.warehouse), args.day, _rules(args))
@@ -107,10 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     init = command("init", _init)
     init.add_argument("--stored", help="folder of bank tables to start from, left where it is")
     init.add_argument("--mark", type=date.fromisoformat, help="last day that those tables hold")
-    init.add_argument("--id-buckets", type=int, help="index transaction ids in this many buckets")
 
-    daily = command("daily", _daily)
-    daily.add_argument("--landing", required=True, help="folder below which files arrive")
+    daily, branches = command("daily", _daily), command("branches", _branches)
+    for each in (daily, branches):
+        each.add_argument("--landing", required=True, help="folder below which files arrive")
     daily.add_argument("--max-days", type=int, help="stop after this many days")
     daily.add_argument("--delete-day", type=date.fromisoformat, help="date deletions by this day")
 
@@ -124,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--rules", type=Path, help="settings of the rules, as a JSON file")
 
     command("status", _status)
+    command("obsolete", _obsolete)
     command("jobs", _jobs, on_warehouse=False)
 
     run = command("run", _run, on_warehouse=False)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -13,7 +14,7 @@ from fraudmart.fraud.master_data import AllVersions, MasterData, Spans
 from fraudmart.functions.times import transaction_day
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import KeyedSequence
-from fraudmart.operators.skew import HotKeys
+from fraudmart.operators.skew import Draw, HotKeys
 from fraudmart.operators.versions import ALWAYS, Period
 from fraudmart.runtime import materialize
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
@@ -27,9 +28,9 @@ def card_order(transactions: DataFrame) -> list[str]:
     return sorted(columns, key=lambda name: (name != "trans_date", name != "trans_id"))
 
 
-def card_sequence(transactions: DataFrame, row_count: int | None = None) -> KeyedSequence:
+def card_sequence(transactions: DataFrame, draw: Draw | None = None) -> KeyedSequence:
     """The order of operations on each card, with busy cards cut into parts."""
-    return KeyedSequence.plan(transactions, "card_num", card_order(transactions), row_count)
+    return KeyedSequence.plan(transactions, "card_num", card_order(transactions), draw)
 
 
 def earlier_operations(count: int) -> dict[str, tuple[str, int]]:
@@ -52,12 +53,14 @@ class Enricher:
     """Looks up ``transactions``, or rows derived from them, in the versions in force on their day.
 
     Attributes:
-        transactions: a frame that is cheap to scan; it is profiled for its days and hot keys.
+        transactions: a frame that is cheap to scan. One pass finds its size and days, and if it is
+            large, another draws the sample that shows its hot cards and terminals.
+        master: the tables to look in, or spans that were prepared from them.
         only_period: look up only these days, if the rest merely serve as neighbours.
     """
 
     transactions: DataFrame
-    master: MasterData
+    master: MasterData | Spans
     only_period: Period | None = None
 
     @cached_property
@@ -66,21 +69,32 @@ class Enricher:
             F.count("*").alias("rows"),
             F.min("trans_date").cast("date").alias("first"),
             F.max("trans_date").cast("date").alias("last"),
+            F.collect_set("update_dt").alias("load_days"),
         ).first()
 
+    @cached_property
+    def _draw(self) -> Draw:
+        keys = self.transactions.select("card_num", "trans_date", "terminal")
+        return Draw.of(keys, self._extent.rows).stored()
+
+    @property
+    def load_days(self) -> list[date]:
+        return sorted(self._extent.load_days)
+
     @cached_property
     def spans(self) -> Spans:
         """The master data, for just the days that occur."""
         occurring = Period(self._extent.first, self._extent.last) if self._extent.first else ALWAYS
-        return Spans(self.master, self.only_period or occurring)
+        spans = self.master if isinstance(self.master, Spans) else Spans(self.master)
+        return replace(spans, period=self.only_period or occurring)
 
     @cached_property
     def cards(self) -> KeyedSequence:
-        return card_sequence(self.transactions, self._extent.rows)
+        return card_sequence(self.transactions, self._draw)
 
     @cached_property
     def hot_terminals(self) -> HotKeys:
-        return HotKeys.find(self.transactions, "terminal", self._extent.rows)
+        return HotKeys.among(self._draw, "terminal")
 
     def dated(self) -> DataFrame:
         """The transactions that have a time."""
@@ -112,7 +126,7 @@ class Enricher:
         ``rows`` are all dated transactions, or any selections of them told apart by ``within``. The
         holder is attached last, so the sort carries narrow rows and the join reuses it.
         """
-        located = self.with_terminal(rows)
+        located = rows if "terminal_city" in rows.columns else self.with_terminal(rows)
         in_sequence = self.cards.shift(located, neighbours(lags), within, complete=not within)
         return self.by_card(in_sequence, self.spans.holders(with_blacklist))
 
@@ -139,13 +153,15 @@ class AllVersionsEnricher(Enricher):
     def features(
         self, rows: DataFrame, lags: int, with_blacklist: bool, within: Sequence[str] = ()
     ) -> DataFrame:
-        """Each combination of versions counts as an operation of its own on the card."""
+        """Each combination of versions counts as an operation of its own on the card.
+
+        Cards are cut into parts after they are multiplied, as many versions can make any card hot.
+        """
         located = self.by_terminal(rows, self.spans.terminals())
-        combinations = self.by_card(located, self.spans.holders(with_blacklist))
+        combinations = materialize(self.by_card(located, self.spans.holders(with_blacklist)))
         versions = [f"{entity.name}_version" for entity in (TERMINALS, CARDS, ACCOUNTS, CLIENTS)]
-        return self.cards.shift(
-            combinations, neighbours(lags), within, then_by=versions, complete=not within
-        )
+        sequence = KeyedSequence.plan(combinations, "card_num", [*self.cards.order, *versions])
+        return sequence.shift(combinations, neighbours(lags), within, complete=not within)
 
 
 def feature_view(transactions: DataFrame, master: MasterData, lags: int = 3) -> DataFrame:

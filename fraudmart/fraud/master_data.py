@@ -6,6 +6,7 @@ only one join by terminal and one by card.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -80,6 +81,28 @@ class Spans:
         return spans.withColumnRenamed("deleted_flg", f"{dimension.name}_deleted_flg")
 
 
+@dataclass(frozen=True, kw_only=True)
+class StoredSpans(Spans):
+    """Spans for a job that looks up batch after batch, cut from tables that cover all days.
+
+    Attributes:
+        load: given a name and a way to compute a table, returns its stored copy.
+    """
+
+    load: Callable[[str, Callable[[], DataFrame]], DataFrame]
+
+    def terminals(self) -> DataFrame:
+        return self._in_period(self.load("terminals", Spans(self.master).terminals))
+
+    def holders(self, with_blacklist: bool = False) -> DataFrame:
+        name = "screened_holders" if with_blacklist else "holders"
+        return self._in_period(self.load(name, lambda: Spans(self.master).holders(with_blacklist)))
+
+    def _in_period(self, spans: DataFrame) -> DataFrame:
+        first, last = map(any_day, self.period)
+        return spans.where((F.col("from_dt") <= last) & (F.col("to_dt") >= first))
+
+
 class AllVersions(Spans):
     """Every stored version, as if each applied at all times, whole in ``<entity>_version``."""
 

@@ -6,6 +6,7 @@ A *hit* is an enriched transaction with its ``event_type`` and ``report_dt``.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight, seconds, transaction_day
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import first_rows
-from fraudmart.operators.skew import salted_join
+from fraudmart.operators.skew import MAX_BROADCAST_ROWS
 from fraudmart.operators.versions import Period
-from fraudmart.runtime import distinct_days, materialize
+from fraudmart.runtime import materialize
 from fraudmart.schemas import REJECT
 
 
@@ -61,20 +62,55 @@ def recent_operations(transactions: DataFrame, since: Column, rules: Rules) -> D
     return current.unionByName(last_operations(transactions, since, rules.rejects))
 
 
-def context_of_day(transactions: DataFrame, day: date, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Cut a whole fact down to one day's operations and the neighbours that can affect them.
+def reach_of(days: Period, rules: Rules) -> Period:
+    """``days`` and the following ones that a city change can reach into."""
+    reach = min(timedelta(days=1, seconds=rules.city_seconds), date.max - days.last)
+    return Period(days.first, days.last + reach)
+
+
+def _within_reach(days: Period, rules: Rules) -> Column:
+    end = midnight(days.last) + seconds(86400 + rules.city_seconds)
+    return (F.col("trans_date") >= midnight(days.first)) & (F.col("trans_date") < end)
+
+
+def of_active_cards(recent: DataFrame, days: Period, rules: Rules) -> DataFrame:
+    """Cut ``recent_operations`` down to what can affect some days; idle cards are left out."""
+    current = recent.where(_within_reach(days, rules))
+    return _with_earlier(current, recent, current.select("card_num").distinct(), days, rules)
+
+
+def context_of_days(
+    transactions: DataFrame,
+    days: Period,
+    rules: Rules = STANDARD_RULES,
+    nearby: DataFrame | None = None,
+) -> DataFrame:
+    """Cut a whole fact down to some days' operations and the neighbours that can affect them.
 
     A success may follow its rejects after any time, so no fixed look-back is enough. But only a
     card whose last rejects came quickly needs its earlier operations, and only those are sorted.
+    ``nearby`` may be a cheaper source of the rows dated within ``reach_of`` the days.
     """
-    time, start = F.col("trans_date"), midnight(day)
-    end = start + seconds(86400 + rules.city_seconds)
-    current = transactions.where((time >= start) & (time < end))
+    source = transactions if nearby is None else nearby
+    current = materialize(source.where(_within_reach(days, rules)))
     cards = current.select("card_num").distinct()
     if not rules.extra:
-        cards = cards.join(_cards_after_rejects(transactions, start, rules), "card_num")
-    past = salted_join(transactions, materialize(cards), "card_num", "left_semi")
-    return materialize(current.unionByName(last_operations(past, start, rules.rejects)))
+        suspects = _cards_after_rejects(transactions, midnight(days.first), rules)
+        cards = cards.join(suspects, "card_num")
+    return _with_earlier(current, transactions, materialize(cards), days, rules)
+
+
+def _with_earlier(
+    current: DataFrame, transactions: DataFrame, cards: DataFrame, days: Period, rules: Rules
+) -> DataFrame:
+    """``current`` and the last operations before ``days`` of some ``cards``, as a stored table."""
+    last_before = partial(last_operations, before=midnight(days.first), count=rules.rejects)
+    if cards.count() <= MAX_BROADCAST_ROWS:
+        earlier = last_before(transactions.join(F.broadcast(cards), "card_num", "left_semi"))
+    else:
+        # Every task passes on only a few rows of each card, and the join reuses that shuffle.
+        earlier = last_before(transactions).join(cards, "card_num", "left_semi")
+    return materialize(current.unionByName(earlier))
 
 
 def _cards_after_rejects(transactions: DataFrame, start: Column, rules: Rules) -> DataFrame:
@@ -97,10 +133,9 @@ def day_hits(
     """The hits dated ``day``, given the blacklist sheets up to that day.
 
     ``context`` holds the day's operations and their neighbours: the whole fact, or better its
-    ``context_of_day`` or ``recent_operations``.
+    ``context_of_days`` or ``of_active_cards``.
     """
-    reach = min(timedelta(days=1, seconds=rules.city_seconds), date.max - day)
-    enricher = Enricher(context, master, Period(day, day + reach))
+    enricher = Enricher(context, master, reach_of(Period(day, day), rules))
     features = enricher.features(enricher.dated(), rules.rejects, with_blacklist=True)
     return _hits_of_report_day(features.withColumn("report_dt", F.lit(day)), rules)
 
@@ -115,21 +150,34 @@ def replayed_hits(enricher: Enricher, days: list[date], rules: Rules = STANDARD_
     * for a reject, the day on which its run of rejects is ended by another result. That is the only
       later day on which it can be part of a guessing chain, however far away that day is.
     """
+    rows = _ready_for_replay(enricher, rules)
+    # The parts of a hot card borrow rows from each other, which takes a second look at the rows.
+    return _replay(enricher, materialize(rows) if enricher.cards.hot.values else rows, days, rules)
+
+
+def _precedes_from() -> Column:
+    """The first day whose report sees a row as an earlier day's."""
+    return F.greatest(F.date_add(transaction_day(), 1), "update_dt")
+
+
+def _ready_for_replay(enricher: Enricher, rules: Rules) -> DataFrame:
+    """The operations on cards, each with its city and the day that ends its run of rejects."""
     if rules.extra:
         raise ValueError("a replay knows the reach of the built-in rules only; use day_hits")
+    ends_run = F.when(~F.col("oper_result").eqNullSafe(REJECT), _precedes_from())
+    on_cards = having(enricher.dated(), "card_num")
+    return enricher.with_terminal(enricher.cards.least_from_here(on_cards, _run_ended_by=ends_run))
+
+
+def _replay(enricher: Enricher, rows: DataFrame, days: list[date], rules: Rules) -> DataFrame:
     own_day, loaded = transaction_day(), F.col("update_dt")
     is_reject = F.col("oper_result").eqNullSafe(REJECT)
-    precedes_from = F.greatest(F.date_add(own_day, 1), loaded)
-    rows = enricher.cards.least_from_here(
-        having(enricher.dated(), "card_num"), _run_ended_by=F.when(~is_reject, precedes_from)
-    )
-
     follows_from = F.greatest(
         loaded, (F.col("trans_date") - seconds(rules.city_seconds)).cast("date")
     )
     until_own_day = F.when(loaded <= own_day, F.sequence(follows_from, own_day))
     run_ends = F.date_sub("_run_ended_by", 1)
-    later_day = F.when(is_reject & (precedes_from <= run_ends), run_ends)
+    later_day = F.when(is_reject & (_precedes_from() <= run_ends), run_ends)
     affected = F.array_append(F.coalesce(until_own_day, F.array()), later_day)
     views = (
         rows.withColumn("report_dt", F.explode(affected))
@@ -154,10 +202,13 @@ def corrections(fact: DataFrame, master: MasterData, rules: Rules = STANDARD_RUL
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
     enricher = Enricher(fact.withColumn("row_id", place), master)
     identity = ["row_id", "trans_id", "trans_date", "card_num", "update_dt"]
-    daily = replayed_hits(enricher, distinct_days(fact), rules).select(
+    rows = materialize(_ready_for_replay(enricher, rules))
+    daily = _replay(enricher, rows, enricher.load_days, rules).select(
         *identity, F.col("event_type").alias("daily_event_type")
     )
-    final = all_hits(enricher, rules).select(*identity, "event_type")
+    in_hindsight = enricher.features(rows, rules.rejects, with_blacklist=True)
+    labelled = in_hindsight.select(*identity, rules.event_type().alias("event_type"))
+    final = having(labelled, "event_type")
     return (
         daily.unionByName(final, allowMissingColumns=True)
         .groupBy(*identity)

@@ -44,19 +44,17 @@ class Cuts:
     margins: tuple[dict, ...] = ()
 
     @classmethod
-    def draw(cls, rows: DataFrame, key: str, columns: Sequence[str], rate: float) -> Cuts:
-        """Take evenly spaced positions from a random draw, whose size ``rate`` bounds."""
+    def among(cls, drawn: DataFrame, key: str, columns: Sequence[str]) -> Cuts:
+        """Take evenly spaced positions from the rows of a ``Draw``."""
 
         def spaced(positions: Column | str, *offsets: int) -> Column:
             wanted = [DRAWS_PER_PART // 2 + offset for offset in offsets]
             picked = F.filter(positions, lambda _, index: (index % DRAWS_PER_PART).isin(wanted))
             return F.to_json(picked, _EXACT_JSON)
 
-        untied = F.filter("draws", lambda drawn, at: ~drawn.eqNullSafe(F.get("draws", at - 1)))
+        untied = F.filter("draws", lambda one, at: ~one.eqNullSafe(F.get("draws", at - 1)))
         found = (
-            rows.select(key, *columns)
-            .sample(rate, seed=1)
-            .groupBy(key)
+            drawn.groupBy(key)
             .agg(F.sort_array(F.collect_list(position(key, columns))).alias("draws"))
             .where(F.size("draws") >= DRAWS_OF_HOT_KEY)
             .select(key, spaced("draws", 0), spaced(untied, -MARGIN_ROWS, 0, MARGIN_ROWS))
@@ -76,7 +74,7 @@ class Cuts:
         """Whether one position alone would fill a part, as many copies of one row do."""
         return not _all_differ(self.points)
 
-    def in_parts(self, rows: DataFrame, split_ties: bool = True) -> DataFrame:
+    def in_parts(self, rows: DataFrame) -> DataFrame:
         """Add each row's part as ``hot.part``, unless the rows already have it.
 
         A mass of tied rows is dealt out at random, as they are interchangeable. The deal is stored
@@ -84,7 +82,7 @@ class Cuts:
         """
         if self.hot.part in rows.columns:
             return rows
-        if split_ties and self.has_mass_ties:
+        if self.has_mass_ties:
             return materialize(self._search(rows, self.points, F.rand(seed=1)))
         return self._search(rows, self.points, F.lit(0.0))
 

@@ -187,6 +187,15 @@ def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
     return versions.select(*dimension.history_schema.names)
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The whole rows that were ``removed`` or ``added``, told in ``correction``; copies count."""
+    signed = before.withColumn("gain", F.lit(-1)).unionByName(after.withColumn("gain", F.lit(1)))
+    gain = F.sum("gain")
+    kinds = F.array_repeat(F.when(gain > 0, "added").otherwise("removed"), F.abs(gain).cast("int"))
+    counted = signed.groupBy(*before.columns).agg(kinds.alias("kinds"))
+    return counted.select(F.explode("kinds").alias("correction"), *before.columns)
+
+
 def rewind(history: DataFrame, day: date) -> DataFrame:
     """The history as it stood at the close of ``day``: later versions go, ended ones reopen."""
     started = F.col("start_dt").isNull() | (F.col("start_dt") <= F.lit(day))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.operators.cuts import MARGIN_ROWS, Cuts, position
-from fraudmart.operators.skew import HotKeys, draw_rate
+from fraudmart.operators.skew import Draw, HotKeys
 
 _HOME = "_home_part"
 
@@ -33,16 +33,19 @@ class KeyedSequence:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, key: str, order: Sequence[str], row_count: int | None = None
+        cls, rows: DataFrame, key: str, order: Sequence[str], draw: Draw | None = None
     ) -> KeyedSequence:
-        """Find the hot keys of ``rows`` and the cuts that divide them evenly."""
-        rate = draw_rate(rows, row_count)
-        if not rate:
+        """Find the hot keys of ``rows`` and the cuts that divide them evenly.
+
+        A given ``draw`` needs only the key and the leading order column.
+        """
+        draw = draw or Draw.of(rows.select(key, order[0]))
+        if not draw.rate:
             return cls(tuple(order), Cuts(HotKeys(key)))
         # The leading column nearly always suffices, and is much cheaper to read and compare.
-        cuts = Cuts.draw(rows, key, order[:1], rate)
+        cuts = Cuts.among(draw.rows, key, order[:1])
         if cuts.has_mass_ties and len(order) > 1:
-            cuts = Cuts.draw(rows, key, order, rate)
+            cuts = Cuts.among(rows.select(key, *order).sample(draw.rate, seed=1), key, order)
         return cls(tuple(order), cuts)
 
     @property
@@ -58,7 +61,6 @@ class KeyedSequence:
         rows: DataFrame,
         columns: Mapping[str, tuple[str, int]],
         within: Sequence[str] = (),
-        then_by: Sequence[str] = (),
         complete: bool = False,
     ) -> DataFrame:
         """Add values of neighbouring rows. A row without a key has no neighbours.
@@ -66,17 +68,16 @@ class KeyedSequence:
         Args:
             columns: new name -> (source column, offset); -1 is the row before, 1 the row after.
             within: further columns that divide a key's rows into separate sequences.
-            then_by: further sort columns, for rows that are equal in the planned order.
             complete: promises that ``rows`` still has every planned row with a key and a value in
                 the first order column. Parts then simply overlap, which saves a pass over the rows.
         """
-        order = [F.asc_nulls_last(name) for name in (*self.order, *then_by)]
+        order = [F.asc_nulls_last(name) for name in self.order]
         if self.hot.values:
             reach = max(abs(offset) for _, offset in columns.values())
             if complete and not within and self.cuts.margins and reach <= MARGIN_ROWS:
                 rows = self.cuts.in_overlapping_parts(rows, _HOME)
             else:
-                rows = self.cuts.in_parts(rows, split_ties=not then_by)
+                rows = self.cuts.in_parts(rows)
                 rows = self._with_borrowed_edges(rows, order, within, reach)
                 order = [F.col(_HOME), *order]
         if within:

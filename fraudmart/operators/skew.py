@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.runtime import materialize
+
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.fraudmart.hotKey.minRows"
 MIN_HOT_ROWS = 50_000
-# A hot key holds at least this fraction of a table, which bounds the size of the draw.
-SMALLEST_HOT_SHARE = 1 / 4096
 # A key is hot when it is drawn this often, and gets one part for every few draws.
 DRAWS_OF_HOT_KEY = 128
 DRAWS_PER_PART = 32
@@ -26,15 +26,33 @@ MAX_BROADCAST_ROWS = 100_000
 def draw_rate(rows: DataFrame, row_count: int | None = None) -> float:
     """The chance with which to draw each row so that hot keys show; 0 if none can be hot.
 
-    A key is hot if it would fill an average shuffle partition on its own.
+    A key is hot if it has more rows than a task should get, which is an average shuffle partition.
+    The draw therefore grows with the number of partitions and not with the rows.
     """
     settings = rows.sparkSession.conf
     row_count = rows.count() if row_count is None else row_count
-    share = max(1 / int(settings.get("spark.sql.shuffle.partitions")), SMALLEST_HOT_SHARE)
-    hot_rows = max(int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), share * row_count)
+    task_rows = row_count / int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = max(int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), task_rows)
     return min(1.0, DRAWS_OF_HOT_KEY / hot_rows) if row_count > hot_rows else 0.0
 
 
+@dataclass(frozen=True)
+class Draw:
+    """Rows drawn at the ``draw_rate`` of their table."""
+
+    rows: DataFrame
+    rate: float
+
+    @classmethod
+    def of(cls, table: DataFrame, row_count: int | None = None) -> Draw:
+        rate = draw_rate(table, row_count)
+        return cls(table.sample(rate, seed=1), rate)
+
+    def stored(self) -> Draw:
+        """The same draw, to be looked at several times for one scan of the table."""
+        return Draw(materialize(self.rows), self.rate) if self.rate else self
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of one column that are too frequent for one task, null possibly among them."""
@@ -46,10 +64,13 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
         """Scan the key column of ``rows``, which should be cheap to read, such as a table."""
-        rate = draw_rate(rows, row_count)
-        if not rate:
+        return cls.among(Draw.of(rows.select(key), row_count), key)
+
+    @classmethod
+    def among(cls, draw: Draw, key: str) -> HotKeys:
+        if not draw.rate:
             return cls(key)
-        draws = rows.select(key).sample(rate, seed=1).groupBy(key).count()
+        draws = draw.rows.groupBy(key).count()
         hot = dict(draws.where(F.col("count") >= DRAWS_OF_HOT_KEY).collect())
         return cls(key, tuple(hot), max(hot.values(), default=0) // DRAWS_PER_PART + 1)
 

@@ -31,7 +31,7 @@ def trailing_sums(
         {_IS_ROW: F.lit(True), **{name: value for name, (value, _) in sums.items()}}
     )
     sequence = KeyedSequence.plan(rows, key, [time, _IS_ROW])
-    if not sequence.cuts:
+    if not sequence.hot.values:
         return _by_difference(rows, key, time, lengths).drop(_IS_ROW)
     hot = sequence.hot.is_hot()
     ordinary = _by_difference(rows.where(~hot), key, time, lengths)

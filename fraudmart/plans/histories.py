@@ -53,6 +53,23 @@ def terminals_history_merge(
     return _merge(BankTables(spark, data_dir), out, TERMINALS)
 
 
+def late_snapshot_backfill(
+    spark: SparkSession, data_dir: str, out: str | None = None, day: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Fit a terminal snapshot into the history after later ones were merged without it.
+
+    The snapshot of ``day`` is the one that comes late. Afterwards the history is as if it had been
+    on time. Returns the versions that this removed and added, for whoever relied on the old ones.
+    """
+    tables = BankTables(spark, data_dir)
+    warehouse, snapshots = _open(tables, out, TERMINALS), tables.snapshots(TERMINALS)
+    loads.load_snapshots(warehouse, TERMINALS, snapshots.where(F.col("update_dt") != F.lit(day)))
+    before = warehouse.history(TERMINALS)
+    if not delivered_on(snapshots, day).isEmpty():
+        loads.backfill_snapshots(warehouse, TERMINALS, snapshots, day)
+    return history.differences(before, warehouse.history(TERMINALS))
+
+
 def terminal_history_from_workbooks(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -118,13 +135,17 @@ def history_repair(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def history_rewind(
-    spark: SparkSession, data_dir: str, out: str | None = None, day: date = date(2024, 1, 31)
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    day: date = date(2024, 1, 31),
+    mark: date = DEFAULT_MARK,
 ) -> DataFrame:
     """Reset the account history and its mark to the evening of ``day``.
 
     Later versions are removed and the ones they ended are reopened, so corrected snapshots can be
-    merged again. The previous history stays on disk.
+    merged again. The previous history, loaded up to ``mark``, stays on disk.
     """
-    warehouse = _open(BankTables(spark, data_dir), out, ACCOUNTS, DEFAULT_MARK)
+    warehouse = _open(BankTables(spark, data_dir), out, ACCOUNTS, mark)
     loads.rewind_history(warehouse, ACCOUNTS, day)
     return warehouse.history(ACCOUNTS)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudmart.runtime import concurrently, new_folder
+from fraudmart.schemas import TERMINALS
 from fraudmart.sources.landing import delivery_days, file_status, of_days
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.sources.transaction_files import accepted_rows, check_lines, rejected_lines
 from fraudmart.sources.workbooks import Sheets, read_blacklist_workbooks, read_terminal_workbooks
-from fraudmart.warehouse import loads
-from fraudmart.warehouse.id_index import IdIndex
+from fraudmart.warehouse import branches, loads
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.table import save
@@ -38,7 +39,7 @@ def transactions_file_ingest(
     """
     checked = check_lines(BankTables(spark, data_dir).transaction_lines())
     folder = out or new_folder(spark, "ingest")
-    return save(accepted_rows(checked), f"{folder}/staging/transactions")
+    return save(accepted_rows(checked), f"{folder}/staging/transactions", replace=True)
 
 
 def transactions_quarantine(
@@ -51,7 +52,8 @@ def transactions_quarantine(
     """
     checked = check_lines(BankTables(spark, data_dir).transaction_lines())
     rejected = rejected_lines(checked).drop("update_dt")
-    return save(rejected, f"{out or new_folder(spark, 'ingest')}/quarantine/transactions")
+    folder = out or new_folder(spark, "ingest")
+    return save(rejected, f"{folder}/quarantine/transactions", replace=True)
 
 
 def _stage_sheets(sheets: Sheets, out: str | None, name: str) -> DataFrame:
@@ -60,8 +62,8 @@ def _stage_sheets(sheets: Sheets, out: str | None, name: str) -> DataFrame:
     staged, _ = concurrently(
         spark,
         [
-            lambda: save(sheets.rows, f"{folder}/staging/{name}"),
-            lambda: save(sheets.rejected, f"{folder}/quarantine/{name}"),
+            lambda: save(sheets.rows, f"{folder}/staging/{name}", replace=True),
+            lambda: save(sheets.rejected, f"{folder}/quarantine/{name}", replace=True),
         ],
     )
     return staged
@@ -104,9 +106,8 @@ def transactions_indexed_load(
     tables = BankTables(spark, data_dir)
     lines = tables.transaction_lines()
     warehouse = open_on(tables, out or new_folder(spark, "warehouse"), mark, ["transactions"])
-    IdIndex(warehouse).build(int(spark.conf.get("spark.sql.shuffle.partitions")))
     for day in loads.pending(warehouse, "transactions", delivery_days(lines, "transactions")):
-        loads.load_transactions(warehouse, of_days(lines, "transactions", [day]))
+        loads.load_transactions(warehouse, of_days(lines, "transactions", [day]), indexed=True)
     return warehouse.transactions_loaded_since(mark)
 
 
@@ -118,3 +119,19 @@ def blacklist_load(spark: SparkSession, data_dir: str, out: str | None = None) -
     warehouse = Warehouse(spark, out or new_folder(spark, "warehouse"))
     loads.load_blacklist(warehouse, BankTables(spark, data_dir).blacklist())
     return warehouse.blacklist().select("passport_num", "entry_dt")
+
+
+def branch_workbooks_load(
+    spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
+) -> DataFrame:
+    """Load the branches' workbooks day by day into the stored terminal history and blacklist.
+
+    A workbook affects only its own branch's terminals, so one that is missing or broken harms
+    nothing. Returns both tables, told apart by ``entity``; head office's terminals have no folder.
+    """
+    tables, root = BankTables(spark, data_dir), out or new_folder(spark, "warehouse")
+    warehouse = open_on(tables, root, mark, [TERMINALS.name, "passports"])
+    branches.load_workbooks(warehouse, tables.workbooks())
+    terminals = branches.terminal_history(warehouse).select(F.lit("terminals").alias("entity"), "*")
+    passports = warehouse.blacklist().withColumn("entity", F.lit("passports")).drop("update_dt")
+    return terminals.unionByName(passports, allowMissingColumns=True)

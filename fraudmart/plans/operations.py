@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,10 @@ from fraudmart.operators.incremental import mark_progress
 from fraudmart.runtime import materialize, new_folder, small_frame
 from fraudmart.schemas import DAY, DIMENSIONS, ENTITY_KEYS, LONG, NEVER, TEXT, schema
 from fraudmart.sources.deliveries import TableFeeds
-from fraudmart.sources.landing import of_feed
+from fraudmart.sources.landing import file_name, of_days, of_feed
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.sources.transaction_files import accepted_rows, check_lines
-from fraudmart.warehouse import staging
+from fraudmart.warehouse import late, staging
 from fraudmart.warehouse.daily import DailyRun
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
@@ -95,6 +97,52 @@ def daily_run_restart(
     return run.warehouse.inventory()
 
 
+@dataclass(frozen=True)
+class _BeforeLateArrivals(BankTables):
+    """The tables while a day's blacklist sheet and all but one centre's file are on the way."""
+
+    day: date
+    punctual_folder: str | None
+
+    def transaction_lines(self) -> DataFrame:
+        other_day = F.col("file_name") != file_name("transactions", self.day)
+        punctual = F.col("folder") == self.punctual_folder
+        return super().transaction_lines().where(other_day | punctual)
+
+    def blacklist(self) -> DataFrame:
+        return super().blacklist().where(F.col("update_dt") != F.lit(self.day))
+
+
+def late_delivery_load(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    mark: date = DEFAULT_MARK,
+    day: date = date(2024, 2, 29),
+) -> DataFrame:
+    """Close all pending days, then load what lands late for one of them and correct the mart.
+
+    Of ``day``, only the first folder's transaction file is on time. Returns the transactions and
+    passports appended late and the new reports from that day on, told apart by ``entity``.
+    """
+    tables, root = BankTables(spark, data_dir), out or new_folder(spark, "warehouse")
+    files = of_days(tables.transaction_lines(), "transactions", [day])
+    early = _BeforeLateArrivals(spark, data_dir, day, files.agg(F.min("folder")).first()[0])
+    DailyRun(open_on(early, root, mark), TableFeeds(early)).run()
+
+    warehouse = Warehouse(spark, root)
+    late.load_late_arrivals(warehouse, TableFeeds(tables), days=[day])
+    operations = late.appended(warehouse, "transactions")
+    passports = late.appended(warehouse, "passports").withColumnRenamed("passport_num", "passport")
+    parts = {
+        "transactions": operations.drop("oper_type", "oper_result", "terminal"),
+        "passports": passports.drop("update_dt"),
+        "report": warehouse.report().where(F.col("report_dt") >= F.lit(day)),
+    }
+    named = (rows.select(F.lit(entity).alias("entity"), "*") for entity, rows in parts.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+
+
 def staging_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, mark: date = DEFAULT_MARK
 ) -> DataFrame:

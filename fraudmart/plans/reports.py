@@ -11,7 +11,8 @@ from fraudmart import schemas
 from fraudmart.fraud import report
 from fraudmart.fraud.enrichment import AllVersionsEnricher, Enricher, feature_view
 from fraudmart.fraud.rules import Rules
-from fraudmart.runtime import distinct_days, new_folder
+from fraudmart.operators.versions import Period
+from fraudmart.runtime import new_folder
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.warehouse.table import Table
 
@@ -37,7 +38,7 @@ def fraud_report_day(
 ) -> DataFrame:
     """Report one business day, and put it into the mart in place of that day's earlier rows."""
     tables, mart = BankTables(spark, data_dir), _mart(spark, out)
-    context = report.context_of_day(tables.transactions(), day)
+    context = report.context_of_days(tables.transactions(), Period(day, day))
     mart.replace_partitions([day], report.mart_rows(report.day_hits(context, tables, day)))
     return mart.read().where(F.col("report_dt") == F.lit(day))
 
@@ -49,9 +50,9 @@ def fraud_mart_replay(spark: SparkSession, data_dir: str, out: str | None = None
     arrived late is therefore never reported, though later days see it as a neighbour.
     """
     tables, mart = BankTables(spark, data_dir), _mart(spark, out)
-    days = distinct_days(tables.transactions())
-    hits = report.replayed_hits(Enricher(tables.transactions(), tables), days)
-    mart.replace_partitions(days, report.mart_rows(hits))
+    enricher = Enricher(tables.transactions(), tables)
+    hits = report.replayed_hits(enricher, enricher.load_days)
+    mart.replace_partitions(enricher.load_days, report.mart_rows(hits))
     return mart.read()
 
 

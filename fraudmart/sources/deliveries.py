@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.operators.frames import delivered_on
+from fraudmart.operators.frames import delivered_on, union_all
+from fraudmart.operators.skew import broadcast_if_small
+from fraudmart.runtime import distinct_days
 from fraudmart.schemas import DIMENSIONS, SOURCE_TABLES, TERMINALS, Dimension
 from fraudmart.sources import landing
 from fraudmart.sources.database import Database
@@ -21,13 +24,20 @@ from fraudmart.sources.workbooks import read_blacklist_workbooks, read_terminal_
 
 @dataclass(frozen=True)
 class Delivery:
-    """Everything that arrived for one day. A feed that sent nothing has no rows."""
+    """Everything that arrived for one day. A feed that sent nothing has no rows.
+
+    Attributes:
+        snapshots: terminal rows tell their ``folder`` if they came as workbooks.
+        blacklist: its rows tell the ``folder`` of their sheet, which is empty for a captured one.
+        silent_folders: for workbooks, the folders that send terminals but gave no rows that day.
+    """
 
     day: date
     transaction_lines: DataFrame
     snapshots: Mapping[Dimension, DataFrame]
     blacklist: DataFrame
     rejected_workbooks: DataFrame | None = None
+    silent_folders: DataFrame | None = None
 
 
 class Feeds(Protocol):
@@ -39,6 +49,22 @@ class Feeds(Protocol):
     def delivery(self, day: date) -> Delivery:
         """The six feeds of one of those days."""
 
+    def arrivals(self) -> DataFrame:
+        """``feed``, ``folder`` and ``update_dt`` of every transaction file and blacklist sheet."""
+
+    def contents(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The transaction lines and the blacklist rows of some ``arrivals``."""
+
+
+def arrivals_of(feed: str, rows: DataFrame) -> DataFrame:
+    """Each file once that ``rows``, which have ``folder`` and ``update_dt``, came from."""
+    return rows.select(F.lit(feed).alias("feed"), "folder", "update_dt").distinct()
+
+
+def _among(feed: str, rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    files = broadcast_if_small(arrivals.where(F.col("feed") == feed))
+    return rows.join(files, ["folder", "update_dt"], "left_semi")
+
 
 @dataclass(frozen=True)
 class TableFeeds:
@@ -54,17 +80,32 @@ class TableFeeds:
             day,
             landing.of_days(self.tables.transaction_lines(), "transactions", [day]),
             {entity: delivered_on(self.tables.snapshots(entity), day) for entity in DIMENSIONS},
-            delivered_on(self.tables.blacklist(), day),
+            delivered_on(self._sheets(), day),
+        )
+
+    def arrivals(self) -> DataFrame:
+        files = self.tables.transaction_lines().select(*schemas.FILE.names).distinct()
+        sheets = arrivals_of("passport_blacklist", self._sheets())
+        return arrivals_of("transactions", landing.of_feed(files, "transactions")).union(sheets)
+
+    def contents(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        days = distinct_days(arrivals)
+        lines = landing.of_days(self.tables.transaction_lines(), "transactions", days)
+        return (
+            _among("transactions", landing.of_feed(lines, "transactions"), arrivals),
+            _among("passport_blacklist", self._sheets(), arrivals),
         )
 
+    def _sheets(self) -> DataFrame:
+        return self.tables.blacklist().withColumn("folder", F.lit(""))
+
 
 @dataclass(frozen=True)
 class LandingFeeds:
     """Text files and workbooks below a landing folder, plus the operational database.
 
-    Files are never moved or renamed: the load marks alone keep them from being loaded twice. A
-    day's terminal workbooks together form one full snapshot. If one of them is unreadable the
-    snapshot counts as not delivered, because merging the rest would delete the missing terminals.
+    The folder is listed once, so files that land afterwards wait for the next run. Files are never
+    moved or renamed: the warehouse alone keeps them from being loaded twice.
     """
 
     spark: SparkSession
@@ -72,25 +113,44 @@ class LandingFeeds:
     database: Database
 
     def days(self) -> list[date]:
-        return landing.delivery_days(landing.list_files(self.spark, self.root), "transactions")
+        return landing.delivery_days(self._listing, "transactions")
 
     def delivery(self, day: date) -> Delivery:
-        spark = self.spark
-        listing = landing.list_files(spark, self.root)
-
-        def paths(feed: str) -> list[str]:
-            return [file.path for file in landing.of_days(listing, feed, [day]).collect()]
+        def files(feed: str) -> DataFrame:
+            return landing.of_days(self._listing, feed, [day])
 
-        terminals = read_terminal_workbooks(landing.read_workbook_files(spark, paths("terminals")))
-        passports = read_blacklist_workbooks(
-            landing.read_workbook_files(spark, paths("passport_blacklist"))
-        )
+        terminals = read_terminal_workbooks(self._workbooks(files("terminals")))
+        passports = read_blacklist_workbooks(self._workbooks(files("passport_blacklist")))
         snapshots = {entity: self.database.snapshot(entity, day) for entity in SOURCE_TABLES}
-        complete = terminals.rows.where(F.lit(terminals.rejected.isEmpty()))
+        senders = landing.of_feed(self._listing, "terminals").select("folder")
         return Delivery(
             day,
-            landing.read_lines(spark, paths("transactions")),
-            {**snapshots, TERMINALS: complete.select(*TERMINALS.snapshot_schema.names)},
-            passports.rows.select(*schemas.BLACKLIST.names),
+            landing.read_lines(self.spark, _paths(files("transactions"))),
+            {**snapshots, TERMINALS: terminals.rows.drop("row_no")},
+            passports.rows.drop("row_no"),
             terminals.rejected.unionByName(passports.rejected),
+            senders.subtract(terminals.rows.select("folder")),
         )
+
+    def arrivals(self) -> DataFrame:
+        feeds = ("transactions", "passport_blacklist")
+        return union_all(arrivals_of(feed, landing.of_feed(self._listing, feed)) for feed in feeds)
+
+    def contents(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def files(feed: str) -> DataFrame:
+            return _among(feed, landing.of_feed(self._listing, feed), arrivals)
+
+        sheets = read_blacklist_workbooks(self._workbooks(files("passport_blacklist")))
+        return landing.read_lines(self.spark, _paths(files("transactions"))), sheets.rows
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return landing.list_files(self.spark, self.root)
+
+    def _workbooks(self, files: DataFrame) -> DataFrame:
+        return landing.read_workbook_files(self.spark, _paths(files))
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """Spark's readers take paths. A folder has at most one file of a feed and day."""
+    return [path for (path,) in files.select("path").collect()]

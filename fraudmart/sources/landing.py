@@ -14,7 +14,7 @@ from fraudmart.functions.parsing import parse_day_first_date
 from fraudmart.functions.values import first_match
 from fraudmart.operators.frames import having
 from fraudmart.operators.skew import broadcast_if_small
-from fraudmart.runtime import small_frame
+from fraudmart.runtime import materialize, small_frame
 
 # The name of each feed's daily file.
 FILE_NAMES = {
@@ -83,7 +83,7 @@ def _place(path: Column) -> list[Column]:
     ]
 
 
-def _literal_paths(paths: Sequence[str]) -> list[str]:
+def literal_paths(paths: Sequence[str]) -> list[str]:
     """Keep Spark from reading characters in the paths as wildcards."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
@@ -95,32 +95,47 @@ def named_files(files: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """All files below a landing folder, without opening them."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return named_files(reader.load(root))
+    return named_files(_below(spark, root))
+
+
+def all_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``read_workbook_files``, for every workbook below a landing folder."""
+    return _unopened(_below(spark, root, "*.xlsx"))
 
 
 def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Unopened workbooks as ``folder``, ``file_name`` and ``file_bytes``."""
     if not paths:
         return small_frame(spark, [], schemas.WORKBOOKS)
-    files = spark.read.format("binaryFile").load(_literal_paths(paths))
-    return files.select(*_place(F.col("path")), F.col("content").alias("file_bytes"))
+    return _unopened(spark.read.format("binaryFile").load(literal_paths(paths)))
+
+
+def _below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def _unopened(files: DataFrame) -> DataFrame:
+    """The name comes from the file's metadata, so that a filter on it opens no other file."""
+    folder, _ = _place(F.col("path"))
+    return files.select(folder, "_metadata.file_name", F.col("content").alias("file_bytes"))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Text files as ``folder``, ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read in many blocks at once. Lines are numbered within their block and shifted
-    by the counted lines of the blocks before it, so no file has to pass through one task.
+    by the counted lines of the blocks before it, so no file has to pass through one task. The text
+    is read once; the result is a stored table, in which a filter finds the headers without a scan.
     """
     if not paths:
         return small_frame(spark, [], schemas.LINES)
-    lines = spark.read.text(_literal_paths(paths)).select(
+    lines = spark.read.text(literal_paths(paths)).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(lines)
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     blocks = (
@@ -128,6 +143,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
         .select("uri", "block", *_place(path), (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(blocks), ["uri", "block"]).select(
+    numbered = lines.join(broadcast_if_small(materialize(blocks)), ["uri", "block"]).select(
         "folder", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
+    return materialize(numbered)

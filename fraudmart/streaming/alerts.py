@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
 from fraudmart.fraud.enrichment import Enricher, neighbours
-from fraudmart.fraud.master_data import MasterData
-from fraudmart.fraud.report import mart_rows, recent_operations, replayed_hits
+from fraudmart.fraud.master_data import MasterData, Spans, StoredSpans
+from fraudmart.fraud.report import (
+    mart_rows,
+    of_active_cards,
+    reach_of,
+    recent_operations,
+    replayed_hits,
+)
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight, seconds, transaction_day
 from fraudmart.functions.values import all_matches, first_match
 from fraudmart.operators.frames import having
+from fraudmart.operators.skew import broadcast_if_small
 from fraudmart.operators.versions import Period
-from fraudmart.runtime import concurrently, distinct_days, materialize
-from fraudmart.schemas import DAY, FLAG, NEVER, TEXT, TIME, schema
-from fraudmart.streaming.base import CarriedRows, StreamingJob
-from fraudmart.warehouse.table import Table
+from fraudmart.runtime import concurrently, distinct_days, materialize, small_frame
+from fraudmart.schemas import DAY, NEVER, TEXT, TIME, schema
+from fraudmart.streaming.base import CarriedRows, Handover, StreamingJob
+from fraudmart.warehouse.table import Table, save
 
 # A row loaded more than this many days after its transaction day is too late for live alerts.
 MAX_DELAY_DAYS = 2
 
+_CLOCK = schema(update_dt=DAY)
 _OPERATION = schema(trans_id=TEXT, trans_date=TIME, card_num=TEXT)
 SEQUENCE_ALERTS = schema(_OPERATION, event_type=TEXT)
 DOCUMENT_ALERTS = schema(_OPERATION, update_dt=DAY, passport=TEXT, phone=TEXT, event_type=TEXT)
@@ -35,19 +44,32 @@ def is_too_late(max_delay_days: int) -> Column:
 
 
 class _RuleJob(StreamingJob):
+    """The master data is read once, at the first micro-batch; a new job picks up later changes."""
+
     def __init__(
         self, spark: SparkSession, folder: str, master: MasterData, rules: Rules = STANDARD_RULES
     ) -> None:
         super().__init__(spark, folder)
         self.master = master
         self.rules = rules
+        self._carried = CarriedRows(spark, f"{folder}/carried", schemas.TRANSACTIONS)
+        self._stored: dict[str, DataFrame] = {}
+
+    @cached_property
+    def _spans(self) -> Spans:
+        return StoredSpans(self.master, load=self._stored_spans)
+
+    def _stored_spans(self, name: str, spans: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._stored:
+            self._stored[name] = save(spans(), f"{self.folder}/spans/{name}", replace=True)
+        return self._stored[name]
 
 
 class DocumentScreening(_RuleJob):
     """Applies the passport and contract rules to each transaction at once, in any order."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        enricher = Enricher(batch, self.master)
+        enricher = Enricher(batch, self._spans)
         event_type = first_match(self.rules.document_rules(known_by=F.col("update_dt")))
         holders = enricher.spans.holders(with_blacklist=True)
         suspects = holders.where(
@@ -72,21 +94,20 @@ class FraudReport(_RuleJob):
         return Table(self.spark, f"{self.folder}/fraud_mart", schemas.FRAUD_MART, ("report_dt",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        carried = CarriedRows(self.spark, f"{self.folder}/carried", schemas.TRANSACTIONS)
-        known = carried.read_before(batch_id).unionByName(batch.select(*schemas.TRANSACTIONS.names))
-        days = distinct_days(batch)
-        if not days:
-            carried.write(known, batch_id)
-            return
-        hits = replayed_hits(Enricher(known, self.master, Period(days[0])), days, self.rules)
-        still_needed = recent_operations(known, midnight(days[-1]), self.rules)
-        concurrently(
-            self.spark,
-            [
-                lambda: self.mart.replace_partitions(days, mart_rows(hits)),
-                lambda: carried.write(still_needed, batch_id),
-            ],
-        )
+        arrived, days = batch.select(*schemas.TRANSACTIONS.names), distinct_days(batch)
+        known = self._carried.read_before(batch_id).unionByName(arrived)
+        since = midnight(max(days, default=NEVER))
+
+        def report() -> None:
+            if days:
+                period = Period(days[0], days[-1])
+                context = of_active_cards(known, period, self.rules)
+                enricher = Enricher(context, self._spans, reach_of(period, self.rules))
+                hits = replayed_hits(enricher, days, self.rules)
+                self.mart.replace_partitions(days, mart_rows(hits))
+
+        needed = partial(recent_operations, since=since, rules=self.rules)
+        concurrently(self.spark, [report, lambda: self._carried.add(arrived, batch_id, needed)])
 
     def result(self) -> DataFrame:
         return self.mart.read()
@@ -96,8 +117,9 @@ class SequenceAlerts(_RuleJob):
     """Raises city-change and amount-guessing alerts although rows arrive out of order.
 
     An alert appears at once as *provisional*. It is *settled* when no row that may still arrive can
-    come between the operation and its neighbours; a late row may withdraw it until then. Only the
-    unsettled operations and each card's last few are carried on.
+    come between the operation and its neighbours; a late row may withdraw it until then. A
+    micro-batch looks only at the cards that it brings; the alerts of other cards settle as time
+    passes.
     """
 
     def __init__(
@@ -113,31 +135,37 @@ class SequenceAlerts(_RuleJob):
         self.settled = self.sink("settled_alerts", SEQUENCE_ALERTS)
         self.provisional = Table(spark, f"{folder}/provisional_alerts", SEQUENCE_ALERTS)
         self.too_late = self.sink("too_late", schemas.TRANSACTIONS)
-        self._carried = CarriedRows(
-            spark, f"{folder}/carried", schema(schemas.TRANSACTIONS, settled=FLAG)
-        )
+        self._unsettled = Handover(spark, f"{folder}/unsettled", SEQUENCE_ALERTS)
+        self._clock = Handover(spark, f"{folder}/clock", _CLOCK)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         late = is_too_late(self.max_delay_days)
-        arrived = having(batch, "card_num").where(~late).withColumn("settled", F.lit(False))
-        earlier = self._carried.read_before(batch_id)
-        known = earlier.unionByName(arrived.select(*earlier.columns))
-        horizon = self._horizon(max(distinct_days(batch), default=NEVER))
-        settles = F.col("trans_date") < horizon
+        arrived = having(batch, "card_num").where(~late).select(*schemas.TRANSACTIONS.names)
+        previous_day = max(distinct_days(self._clock.read_before(batch_id)), default=NEVER)
+        today = max([previous_day, *distinct_days(batch)])
+        settles = F.col("trans_date") < self._horizon(today)
 
         def raise_alerts() -> None:
-            alerts = materialize(self._alerts(known))
+            cards = broadcast_if_small(arrived.select("card_num").distinct())
+            earlier = self._carried.read_before(batch_id).join(cards, "card_num", "left_semi")
+            was_settled = F.col("trans_date") < self._horizon(previous_day)
+            known = earlier.withColumn("settled", was_settled).unionByName(
+                arrived.withColumn("settled", F.lit(False))
+            )
+            standing = self._unsettled.read_before(batch_id).join(cards, "card_num", "left_anti")
+            alerts = materialize(self._alerts(materialize(known)).unionByName(standing))
             self.settled.write(alerts.where(settles), batch_id)
+            self._unsettled.write(alerts.where(~settles), batch_id)
             self.provisional.replace(alerts.where(~settles))
 
-        kept = recent_operations(known, horizon, self.rules)
-        kept = kept.withColumn("settled", F.col("settled") | settles)
+        needed = partial(recent_operations, since=self._horizon(today), rules=self.rules)
         concurrently(
             self.spark,
             [
                 raise_alerts,
                 lambda: self.too_late.write(batch.where(late), batch_id),
-                lambda: self._carried.write(kept, batch_id),
+                lambda: self._carried.add(arrived, batch_id, needed),
+                lambda: self._clock.write(small_frame(self.spark, [(today,)], _CLOCK), batch_id),
             ],
         )
 
@@ -147,7 +175,7 @@ class SequenceAlerts(_RuleJob):
         return earliest_to_come - seconds(self.rules.city_seconds)
 
     def _alerts(self, known: DataFrame) -> DataFrame:
-        enricher = Enricher(known, self.master)
+        enricher = Enricher(known, self._spans)
         event_type = F.explode(all_matches(self.rules.sequence_rules()))
         located = enricher.with_terminal(known)
         return (

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fraudmart.operators.frames import union_all
 from fraudmart.runtime import work_scope
 from fraudmart.schemas import LONG, schema
 from fraudmart.warehouse.table import Table
@@ -68,18 +70,46 @@ class BatchSink:
         return self._table.read().drop("batch_id")
 
 
-class CarriedRows:
-    """Rows that each micro-batch hands to the next.
+class Handover:
+    """A small table that each micro-batch writes whole for the next.
 
-    A per-key state store would put all pending rows of a busy card into one task; a table does not.
     Two slots take turns, so a repeated batch still finds what its predecessor left.
     """
 
     def __init__(self, spark: SparkSession, path: str, declared: StructType) -> None:
         self._slots = [Table(spark, f"{path}/{name}", declared) for name in ("even", "odd")]
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        return self._slots[(batch_id - 1) % 2].read()
+    def read_before(self, number: int) -> DataFrame:
+        return self._slots[(number - 1) % 2].read()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._slots[batch_id % 2].replace(rows)
+    def write(self, rows: DataFrame, number: int) -> None:
+        self._slots[number % 2].replace(rows)
+
+
+class CarriedRows:
+    """Rows that micro-batches keep for later ones, at the cost of what each brings.
+
+    A batch writes only its own rows. The last of every ``cycle`` batches folds those into the older
+    rows instead, and drops what is no longer needed. A per-key state store would put all pending
+    rows of a busy card into one task; a table does not.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, declared: StructType, cycle: int = 16
+    ) -> None:
+        self._cycle = cycle
+        self._folded = Handover(spark, f"{path}/folded", declared)
+        self._added = [Table(spark, f"{path}/added/{slot}", declared) for slot in range(cycle - 1)]
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        cycles, place = divmod(batch_id, self._cycle)
+        added = [table.read() for table in self._added[:place]]
+        return union_all([self._folded.read_before(cycles), *added])
+
+    def add(self, rows: DataFrame, batch_id: int, needed: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep ``rows``. Of any rows, ``needed`` must select at least those that matter later."""
+        cycles, place = divmod(batch_id, self._cycle)
+        if place < len(self._added):
+            self._added[place].replace(needed(rows))
+        else:
+            self._folded.write(needed(self.read_before(batch_id).unionByName(rows)), cycles)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from fraudmart.runtime import concurrently, distinct_days, materialize
 from fraudmart.schemas import Dimension
 from fraudmart.sources.transaction_files import accepted_rows, check_lines, rejected_lines
 from fraudmart.streaming.base import StreamingJob
-from fraudmart.streaming.sources import lines_of
-from fraudmart.warehouse.loads import load_snapshots
+from fraudmart.streaming.sources import lines_of, snapshots_of
+from fraudmart.warehouse.id_index import IdIndex
+from fraudmart.warehouse.loads import backfill_snapshots, load_snapshots
 from fraudmart.warehouse.store import Warehouse
 
 
@@ -44,7 +45,7 @@ class FileIngest(StreamingJob):
 class TransactionLoad(StreamingJob):
     """Appends transaction files dated after ``since`` to the fact, arriving in order of date.
 
-    The fact itself is the memory of ids, because a watermark would forget old ones. The files of
+    The fact's index is the memory of ids, because a watermark would forget old ones. The files of
     one day may come in different micro-batches and still count as one batch.
     """
 
@@ -68,13 +69,13 @@ class TransactionLoad(StreamingJob):
 
     def _append(self, staged: DataFrame, days: list[date], batch_id: int) -> None:
         table = self.warehouse.streamed_transactions
-        same_days = table.read().where(
-            (F.col("batch_id") < batch_id) & (F.col("update_dt") >= F.lit(days[0]))
-        )
+        # Earlier batches of the first day are not in the index yet, and count for the later days.
+        unindexed = (F.col("update_dt") >= F.lit(days[0])) & (F.col("update_dt") < F.lit(days[-1]))
+        same_days = table.read().where((F.col("batch_id") < batch_id) & unindexed)
         arrived = staged.withColumns({"trans_day": transaction_day(), "batch_id": F.lit(batch_id)})
-        earlier_days = self.warehouse.transactions(through=days[0] - timedelta(days=1))
-        appended = new_rows(same_days.unionByName(arrived), earlier_days, "trans_id")
         with self.warehouse.update():
+            known = IdIndex(self.warehouse).known_ids(staged, days[0])
+            appended = new_rows(same_days.unionByName(arrived), known, "trans_id")
             table.partition(batch_id).replace(appended.where(F.col("batch_id") == batch_id))
             self.warehouse.advance("transactions", days[-1])
 
@@ -84,15 +85,42 @@ class TransactionLoad(StreamingJob):
 
 
 class HistoryMerge(StreamingJob):
-    """Merges whole daily snapshots, arriving in order of date, into a dimension's history."""
+    """Merges daily snapshots into a dimension's history.
+
+    Feed it ``finished_snapshots``, so that none is merged while it is still being written. If more
+    rows of a day arrive all the same, or a whole day comes late, the history is merged anew from
+    that day on. Rows of days that were loaded before the stream began are set aside.
+    """
 
     def __init__(self, warehouse: Warehouse, dimension: Dimension) -> None:
         super().__init__(warehouse.spark, f"{warehouse.root}/streams/{dimension.name}")
         self.warehouse = warehouse
         self.dimension = dimension
+        self.received = self.sink("received", dimension.snapshot_schema)
+        self.too_old = self.sink("too_old", dimension.snapshot_schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        load_snapshots(self.warehouse, self.dimension, batch)
+        rows = snapshots_of(batch, self.dimension.snapshot_schema)
+        in_time = F.col("update_dt") > F.lit(self._starting_mark())
+        concurrently(
+            self.spark,
+            [
+                lambda: self.received.write(rows.where(in_time), batch_id),
+                lambda: self.too_old.write(rows.where(~in_time), batch_id),
+            ],
+        )
+        first_day = min(distinct_days(rows.where(in_time)), default=date.max)
+        if first_day > self.warehouse.mark(self.dimension.name):
+            load_snapshots(self.warehouse, self.dimension, rows)
+        else:
+            backfill_snapshots(self.warehouse, self.dimension, self.received.read(), first_day)
+
+    def _starting_mark(self) -> date:
+        warehouse, entity = self.warehouse, f"{self.dimension.name}_before_stream"
+        if entity not in warehouse.entities():
+            with warehouse.update():
+                warehouse.set_mark(entity, warehouse.mark(self.dimension.name))
+        return warehouse.mark(entity)
 
     def result(self) -> DataFrame:
         return self.warehouse.history(self.dimension)

@@ -14,19 +14,40 @@ from fraudmart.sources import landing
 from fraudmart.streaming.base import StreamingJob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FINISHED = ".done"
 
+# The most files that one micro-batch takes; the others wait for the next.
+MAX_FILES = 1000
 
-def arriving_files(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the names of transaction files as they land below ``root``."""
+
+def _landing(spark: SparkSession, root: str, pattern: str, max_files: int) -> DataFrame:
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, pathGlobFilter="transactions_*.txt")
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=max_files)
         .load(root)
     )
     return landing.named_files(files)
 
 
+def arriving_files(spark: SparkSession, root: str, max_files: int = MAX_FILES) -> DataFrame:
+    """A stream of the names of transaction files as they land below ``root``, oldest first."""
+    return _landing(spark, root, "transactions_*.txt", max_files)
+
+
+def finished_snapshots(spark: SparkSession, root: str, max_files: int = MAX_FILES) -> DataFrame:
+    """A stream of markers: a non-empty file ``X.done`` follows the Parquet folder ``X``."""
+    return _landing(spark, root, f"*{_FINISHED}", max_files)
+
+
+def snapshots_of(batch: DataFrame, declared: StructType) -> DataFrame:
+    """The rows of a micro-batch that holds either snapshot rows or ``finished_snapshots``."""
+    if "update_dt" in batch.columns:
+        return batch
+    folders = [marker.path.removesuffix(_FINISHED) for marker in batch.collect()]
+    return batch.sparkSession.read.schema(declared).parquet(*landing.literal_paths(folders))
+
+
 def lines_of(batch: DataFrame) -> DataFrame:
     """The lines of a micro-batch that holds either whole files' lines or ``arriving_files``."""
     if "line_text" in batch.columns:

@@ -11,19 +11,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fraudmart import schemas
-from fraudmart.fraud.report import context_of_day, day_hits, mart_rows, recent_operations
+from fraudmart.fraud.report import (
+    context_of_days,
+    day_hits,
+    mart_rows,
+    of_active_cards,
+    reach_of,
+    recent_operations,
+)
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight
+from fraudmart.operators.versions import Period
 from fraudmart.runtime import concurrently, work_scope
-from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, NEVER
-from fraudmart.sources.deliveries import Feeds
+from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, NEVER, TERMINALS
+from fraudmart.sources.deliveries import Delivery, Feeds
 from fraudmart.warehouse import loads
-from fraudmart.warehouse.id_index import IdIndex
+from fraudmart.warehouse.branches import unaccounted_terminals
+from fraudmart.warehouse.ledger import Ledger
 from fraudmart.warehouse.staging import stage_delivery
 from fraudmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How the names end of the helper tables that carry each card's latest operations.
+CONTEXT_SUFFIX = "_operations"
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -55,36 +67,49 @@ class DailyRun:
         if day <= previous:
             raise ValueError(f"{day} is not after the transactions mark, {previous}")
         with work_scope(self.warehouse.spark), self.warehouse.update():
-            self.load(day, ENTITY_KEYS)
-            context = self.warehouse.generation(self._context_name, schemas.TRANSACTIONS)
-            hits = day_hits(context, self.warehouse, day, self.rules)
-            self.warehouse.mart.replace_after(previous, [day], mart_rows(hits))
-        IdIndex(self.warehouse).catch_up()
+            delivery = self.load(day, ENTITY_KEYS)
+            concurrently(
+                self.warehouse.spark,
+                [
+                    partial(self._report, day, previous),
+                    partial(Ledger(self.warehouse).close_day, delivery, previous),
+                ],
+            )
         log.info("loaded and reported %s", day)
 
-    def load(self, day: date, entities: Iterable[str]) -> None:
+    def load(self, day: date, entities: Iterable[str]) -> Delivery:
         """The first half of a day: stage its feeds and write the tables of ``entities``."""
-        warehouse = self.warehouse
-        stage_delivery(warehouse, self.feeds.delivery(day))
+        warehouse, delivery = self.warehouse, self.feeds.delivery(day)
+        stage_delivery(warehouse, delivery)
         behind = [entity for entity in entities if warehouse.mark(entity) < day]
-        concurrently(warehouse.spark, [partial(self._load_staged, each, day) for each in behind])
+        concurrently(warehouse.spark, [partial(self._load_staged, one, delivery) for one in behind])
+        return delivery
 
-    def _load_staged(self, entity: str, day: date) -> None:
-        staged = self.warehouse.staging(entity).read()
+    def _load_staged(self, entity: str, delivery: Delivery) -> None:
+        warehouse, day = self.warehouse, delivery.day
+        staged = warehouse.staging(entity).read()
         if entity == "transactions":
             self._append_transactions(staged, day)
         elif entity == "passports":
-            loads.append_passports(self.warehouse, staged, [day])
+            loads.append_passports(warehouse, staged, [day])
         elif staged.isEmpty():
             log.warning("no %s were delivered for %s; their history stays as it is", entity, day)
-            self.warehouse.advance(entity, day)
+            warehouse.advance(entity, day)
         else:
             dimension = next(each for each in DIMENSIONS if each.name == entity)
-            loads.merge_snapshot(self.warehouse, dimension, staged, day, self.delete_day)
+            by_folder = dimension is TERMINALS and delivery.silent_folders is not None
+            spared = unaccounted_terminals(warehouse, delivery) if by_folder else None
+            loads.merge_snapshot(warehouse, dimension, staged, day, self.delete_day, spared)
+
+    def _report(self, day: date, previous: date) -> None:
+        carried = self.warehouse.generation(self._context_name, schemas.TRANSACTIONS)
+        context = of_active_cards(carried, Period(day, day), self.rules)
+        hits = day_hits(context, self.warehouse, day, self.rules)
+        self.warehouse.mart.replace_after(previous, [day], mart_rows(hits))
 
     @property
     def _context_name(self) -> str:
-        return f"last_{self.rules.rejects}_operations"
+        return f"last_{self.rules.rejects}{CONTEXT_SUFFIX}"
 
     def _append_transactions(self, staged: DataFrame, day: date) -> None:
         """Append the day's rows, and roll each card's latest operations forward over them.
@@ -105,5 +130,11 @@ class DailyRun:
 
 def report_again(warehouse: Warehouse, day: date, rules: Rules = STANDARD_RULES) -> None:
     """Rebuild one day of the mart from the whole fact, including rows that arrived late."""
-    context = context_of_day(warehouse.transactions(), day, rules)
+    context = stored_context(warehouse, Period(day, day), rules)
     warehouse.mart.replace_partitions([day], mart_rows(day_hits(context, warehouse, day, rules)))
+
+
+def stored_context(warehouse: Warehouse, days: Period, rules: Rules) -> DataFrame:
+    """``context_of_days``, reading the days' own rows from their folders alone."""
+    nearby = warehouse.transactions(dated=reach_of(days, rules))
+    return context_of_days(warehouse.transactions(), days, rules, nearby)

@@ -1,85 +1,93 @@
-"""An optional index of the fact's ids, bucketed so that a load need not shuffle them.
+"""An index of the fact's ids, bucketed so that a load neither shuffles nor sorts them.
 
-A load must recognise ids of any age. While a day's ids are few enough to broadcast, that costs one
-scan of the fact's id column. Beyond that, all stored ids would be shuffled every day. With the
-index, only the day's own ids move.
-
-The index is a set that only ever receives ids of finished loads. A repeated or interrupted append
-therefore does no harm, and whatever it still lacks is read from the fact's latest partitions.
+A load must recognise ids of any age. Its own ids are sent to the buckets and hashed there, and the
+stored ids stream past. The index is a set that only ever receives ids of finished loads, so a
+repeated or interrupted append does no harm.
 """
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fraudmart import schemas
 from fraudmart.operators.frames import having
-from fraudmart.runtime import absolute_path, small_frame
-from fraudmart.schemas import INT, schema
+from fraudmart.runtime import absolute_path
 from fraudmart.warehouse.store import Warehouse
 
-_ENTITY = "transaction_id_index"
-_SETTINGS = schema(buckets=INT)
+# Session setting: the ids that one bucket, and so one task, should hold.
+BUCKET_IDS_SETTING = "spark.fraudmart.idIndex.bucketIds"
+BUCKET_IDS = 4_000_000
+# Each load adds a file to every bucket. After this time they are merged and the buckets resized.
+COMPACT_AFTER = timedelta(days=30)
+
+# The helper table of rows that were appended out of turn, and whose ids the index still lacks.
+UNINDEXED = "unindexed_transactions"
+
+_INDEX, _COMPACTED = "transaction_ids", "transaction_ids_compacted"
+_ONE_DAY = timedelta(days=1)
 
 
 @dataclass(frozen=True)
 class IdIndex:
-    """The id index of a warehouse, which may or may not have been built."""
+    """The id index of a warehouse. Its first use builds it."""
 
     warehouse: Warehouse
 
     def exists(self) -> bool:
-        return self.warehouse.has_started(_ENTITY)
+        return self.warehouse.has_started(_INDEX)
 
-    def build(self, buckets: int) -> None:
-        """Index the whole fact, unless that was done. Each bucket is read by one task."""
-        warehouse = self.warehouse
-        if not self.exists():
-            with warehouse.update():
-                warehouse.replace(_ENTITY, small_frame(warehouse.spark, [(buckets,)], _SETTINGS))
-                self._add(warehouse.transactions())
-
-    def catch_up(self) -> None:
-        """Add the ids of loads that have finished since, if there is an index."""
-        last_day = self.warehouse.mark("transactions")
-        if self.exists() and self.warehouse.mark(_ENTITY) < last_day:
-            with self.warehouse.update():
-                self._add(self._latest_loads().where(F.col("update_dt") < F.lit(last_day)))
-
-    def stored_ids(self, batch: DataFrame) -> DataFrame:
-        """Ids of the fact, among them all that occur in ``batch``."""
-        if not self.exists():
-            return self.warehouse.transactions().select("trans_id")
-        indexed = self.warehouse.spark.table(self._table)
-        matches = indexed.join(batch.select("trans_id").distinct(), "trans_id", "left_semi")
-        return matches.unionByName(self._latest_loads().select("trans_id"))
-
-    def _latest_loads(self) -> DataFrame:
-        """Rows that may not be indexed. The last day stays out, as a stream can add to it."""
-        return self.warehouse.transactions_loaded_since(self.warehouse.mark(_ENTITY))
+    @property
+    def buckets(self) -> int:
+        return int(self.warehouse.parts(_INDEX)[0].rpartition("-")[2])
 
-    def _add(self, transactions: DataFrame) -> None:
-        ids = having(transactions, "trans_id").select("trans_id").distinct()
-        ids.repartition(self._buckets, "trans_id").write.insertInto(self._table)
-        self.warehouse.advance(_ENTITY, self.warehouse.mark("transactions"))
+    def known_ids(self, batch: DataFrame, day: date) -> DataFrame:
+        """The ids of ``batch`` that were loaded before ``day``; a step in ``Warehouse.update``."""
+        self._bring_up_to(day - _ONE_DAY, batch.count())
+        arriving = having(batch, "trans_id").select("trans_id").distinct()
+        wanted = arriving.repartition(self.buckets, "trans_id").hint("shuffle_hash")
+        return self.warehouse.spark.table(self._table()).join(wanted, "trans_id", "left_semi")
 
-    @cached_property
-    def _buckets(self) -> int:
-        return self.warehouse.generation(_ENTITY, _SETTINGS).first().buckets
+    def _bring_up_to(self, last_day: date, arriving: int) -> None:
+        warehouse, indexed_to = self.warehouse, self.warehouse.mark(_INDEX)
+        if not self.exists():
+            self._rebuild(warehouse.transactions(through=last_day), last_day, arriving)
+        else:
+            if indexed_to < last_day or warehouse.parts(UNINDEXED):
+                loaded = warehouse.transactions_loaded_since(indexed_to + _ONE_DAY, last_day)
+                self._add(loaded.unionByName(warehouse.generation(UNINDEXED, schemas.TRANSACTIONS)))
+            aged = last_day - warehouse.mark(_COMPACTED) >= COMPACT_AFTER
+            if aged or self._buckets_for(arriving) > self.buckets:
+                self._rebuild(warehouse.spark.table(self._table()), last_day, arriving)
+        warehouse.set_parts(UNINDEXED, [])
+        warehouse.advance(_INDEX, last_day)
+
+    def _rebuild(self, rows: DataFrame, last_day: date, arriving: int) -> None:
+        buckets = self._buckets_for(rows.count() + arriving)
+        self.warehouse.set_parts(_INDEX, [f"{self.warehouse.new_part(_INDEX)}-{buckets}"])
+        self.warehouse.set_mark(_COMPACTED, last_day)
+        self._add(rows)
+
+    def _buckets_for(self, ids: int) -> int:
+        """A power of two, so that the number seldom changes and a rebuild seldom shuffles."""
+        per_bucket = int(self.warehouse.spark.conf.get(BUCKET_IDS_SETTING, str(BUCKET_IDS)))
+        return max(2, 1 << (ids // per_bucket).bit_length())
+
+    def _add(self, rows: DataFrame) -> None:
+        ids = having(rows, "trans_id").select("trans_id")
+        ids.repartition(self.buckets, "trans_id").write.insertInto(self._table())
 
-    @cached_property
     def _table(self) -> str:
         """The index's name in the catalog, which is where Spark learns of buckets."""
         spark = self.warehouse.spark
-        path = absolute_path(spark, f"{self.warehouse.root}/fact/ids_in_{self._buckets}_buckets")
+        path = absolute_path(spark, self.warehouse.path(*self.warehouse.parts(_INDEX)))
         name = f"fraudmart_ids_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} (trans_id STRING) USING parquet "
-            f"CLUSTERED BY (trans_id) INTO {self._buckets} BUCKETS LOCATION :path",
+            f"CLUSTERED BY (trans_id) INTO {self.buckets} BUCKETS LOCATION :path",
             args={"path": path},
         )
         spark.catalog.refreshTable(name)

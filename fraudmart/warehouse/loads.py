@@ -1,13 +1,14 @@
 """Loading one entity. Days up to its mark are skipped, so a repeated load changes nothing.
 
 ``merge_snapshot`` and the ``append_`` functions are steps for use inside ``Warehouse.update``. The
-``load_`` functions are whole updates.
+other functions are whole updates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from fraudmart.operators.history import apply_changes, change_set, repair, rewin
 from fraudmart.operators.incremental import new_rows
 from fraudmart.operators.versions import is_live
 from fraudmart.runtime import concurrently, distinct_days, materialize
-from fraudmart.schemas import Dimension
+from fraudmart.schemas import NEVER, Dimension
 from fraudmart.sources.landing import delivery_days
 from fraudmart.warehouse.id_index import IdIndex
 from fraudmart.warehouse.staging import stage_transactions
-from fraudmart.warehouse.store import Warehouse
+from fraudmart.warehouse.store import State, Warehouse
 
 
 def pending(warehouse: Warehouse, entity: str, days: Iterable[date]) -> list[date]:
@@ -36,27 +37,37 @@ def merge_snapshot(
     snapshot: DataFrame,
     day: date,
     delete_day: date | None = None,
+    spared: DataFrame | None = None,
 ) -> None:
-    """Merge one full snapshot into its history, and quarantine keyless and conflicting rows."""
-    history = warehouse.history(dimension)
-    changes = materialize(change_set(history, snapshot, dimension))
-    merged = apply_changes(history, changes, dimension, day, delete_day)
+    """Merge one full snapshot into its history, and quarantine keyless and conflicting rows.
+
+    The keys in ``spared`` are not deleted if the snapshot lacks them.
+    """
+    changes = change_set(warehouse.history(dimension), snapshot, dimension)
+    if spared is not None:
+        spared = spared.select(F.col(dimension.key).alias("spared"))
+        excused = (F.col(dimension.key) == F.col("spared")) & (F.col("change_kind") == "deleted")
+        changes = changes.join(spared, excused, "left_anti")
+    changes = materialize(changes)
+    merged = apply_changes(warehouse.open_versions(dimension), changes, dimension, day, delete_day)
     conflicts = changes.where(F.col("change_kind") == "conflicting").select(dimension.key)
     quarantine = warehouse.quarantine(dimension.name).partition(day)
     concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.replace(dimension.name, merged),
+            lambda: warehouse.replace_open_versions(dimension, merged),
             lambda: quarantine.replace(unmergeable_rows(snapshot, conflicts, dimension.key)),
         ],
     )
     warehouse.advance(dimension.name, day)
 
 
-def append_transactions(warehouse: Warehouse, staged: DataFrame, days: Sequence[date]) -> None:
+def append_transactions(
+    warehouse: Warehouse, staged: DataFrame, days: Sequence[date], indexed: bool = True
+) -> None:
     """Append the staged rows of some pending days whose ids no earlier day has loaded."""
-    appended = new_rows(staged, IdIndex(warehouse).stored_ids(staged), "trans_id")
-    by_day = appended.withColumn("trans_day", transaction_day())
+    stored = IdIndex(warehouse).known_ids(staged, days[0]) if indexed else warehouse.transactions()
+    by_day = new_rows(staged, stored, "trans_id").withColumn("trans_day", transaction_day())
     warehouse.loaded_transactions.replace_after(warehouse.mark("transactions"), days, by_day)
     warehouse.advance("transactions", max(days))
 
@@ -75,12 +86,40 @@ def load_snapshots(warehouse: Warehouse, dimension: Dimension, snapshots: DataFr
             merge_snapshot(warehouse, dimension, delivered_on(snapshots, day), day)
 
 
-def load_transactions(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load all pending transaction files, with one scan of the fact however many days they span."""
+def backfill_snapshots(
+    warehouse: Warehouse, dimension: Dimension, snapshots: DataFrame, day: date
+) -> None:
+    """Merge anew from ``day`` on, because its snapshot came late, in parts or corrected.
+
+    The history returns to its stored state before that day, and ``snapshots`` must hold every
+    snapshot merged since. Repairs made in between are undone. Readers see the old history until the
+    corrected one is complete, and the mark never moves back.
+    """
+    lineage, mark = warehouse.lineage(dimension.name), warehouse.mark(dimension.name)
+    origin = State(NEVER, ())
+    start = max((state for state in lineage if state.mark < day), default=origin)
+    days = [each for each in distinct_days(snapshots) if each > start.mark]
+    merged = (now.mark for then, now in pairwise([origin, *lineage]) if now.parts != then.parts)
+    if lacking := [str(each) for each in merged if each > start.mark and each not in days]:
+        raise ValueError(f"the {dimension.name} snapshots of {', '.join(lacking)} are needed too")
+    with warehouse.update():
+        warehouse.set_parts(dimension.name, start.parts)
+        warehouse.set_mark(dimension.name, start.mark)
+        for each in days:
+            merge_snapshot(warehouse, dimension, delivered_on(snapshots, each), each)
+            warehouse.waypoint()
+        warehouse.advance(dimension.name, mark)
+
+
+def load_transactions(warehouse: Warehouse, lines: DataFrame, indexed: bool = False) -> None:
+    """Load all pending transaction files in one pass, however many days they span.
+
+    An existing id index is used. With ``indexed``, one is started for the loads to come.
+    """
     if days := pending(warehouse, "transactions", delivery_days(lines, "transactions")):
         with warehouse.update():
-            append_transactions(warehouse, stage_transactions(warehouse, lines, days), days)
-        IdIndex(warehouse).catch_up()
+            staged = stage_transactions(warehouse, lines, days)
+            append_transactions(warehouse, staged, days, indexed or IdIndex(warehouse).exists())
 
 
 def load_blacklist(warehouse: Warehouse, sheets: DataFrame) -> None:
@@ -97,11 +136,12 @@ def load_deletions(
 
     Returns the rows that took the place of their live rows. An empty snapshot deletes nothing.
     """
-    history = warehouse.history(dimension)
+    history = warehouse.open_versions(dimension)
     vanished = (F.col("change_kind") == "deleted") & F.lit(not snapshot.isEmpty())
     deletions = materialize(change_set(history, snapshot, dimension).where(vanished))
     with warehouse.update():
-        warehouse.replace(dimension.name, apply_changes(history, deletions, dimension, delete_day))
+        ended = apply_changes(history, deletions, dimension, delete_day)
+        warehouse.replace_open_versions(dimension, ended)
     replaced = materialize(history.where(is_live()).join(deletions, dimension.key, "left_semi"))
     return apply_changes(replaced, deletions, dimension, delete_day)
 

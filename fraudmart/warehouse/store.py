@@ -2,7 +2,8 @@
 
 Parquet cannot be updated in place, so two conventions make every load safe to repeat:
 
-* A table that changes, such as a history, is written anew as a *generation* beside the old one.
+* A table that changes consists of *parts* that are never altered. A new part is written beside the
+  old ones, and replaces or joins them. The current list of parts is the table's *generation*.
 * An insert-only table gets one partition per load day, and days after its mark are not read.
 
 Marks and current generations are stored together in one small write that ends an update. A run that
@@ -13,18 +14,22 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudmart import schemas
+from fraudmart.functions.times import any_day, transaction_day
 from fraudmart.operators.frames import union_all
-from fraudmart.runtime import absolute_path, concurrently, small_frame
+from fraudmart.operators.versions import ALWAYS, Period, is_open
+from fraudmart.runtime import absolute_path, concurrently, path_exists, small_frame
 from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, LONG, NEVER, TEXT, Dimension, schema
 from fraudmart.warehouse.table import Table
 
@@ -45,6 +50,19 @@ QUARANTINE_SCHEMAS = {
     "workbooks": schemas.REJECTED_WORKBOOKS,
 }
 
+# Rows that were appended after their day had been closed. No mark hides or shows them.
+LATE_ROWS = {"transactions": "late_transactions", "passports": "late_passports"}
+
+_BY_DAY = schema(schemas.TRANSACTIONS, trans_day=schemas.DAY)
+_DAY_FOLDERS = ("update_dt", "trans_day")
+
+
+class State(NamedTuple):
+    """An entity's mark and generation at some time."""
+
+    mark: date
+    parts: tuple[str, ...]
+
 
 class Warehouse:
     """A warehouse below ``root``, on any file system that Spark can write to."""
@@ -52,16 +70,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        by_day = schema(schemas.TRANSACTIONS, trans_day=schemas.DAY)
-        self.loaded_transactions = self.table("fact/transactions", by_day, "update_dt", "trans_day")
+        self.loaded_transactions = self.table("fact/transactions", _BY_DAY, *_DAY_FOLDERS)
         self.streamed_transactions = self.table(
-            "fact/streamed_transactions", schema(by_day, batch_id=LONG), "batch_id", "trans_day"
+            "fact/streamed_transactions", schema(_BY_DAY, batch_id=LONG), "batch_id", "trans_day"
         )
         self.loaded_passports = self.table("fact/passports", schemas.BLACKLIST, "update_dt")
         self.mart = self.table("fraud_mart", schemas.FRAUD_MART, "report_dt")
         self._log = self.table(
             "load_marks", schema(schemas.LOAD_MARKS, generation=TEXT, revision=LONG)
         )
+        self._waypoints: list[dict[str, State]] = []
         self._load_marks()
 
     def table(self, name: str, declared: StructType, *partition_by: str) -> Table:
@@ -77,35 +95,61 @@ class Warehouse:
         """The latest day loaded for an entity."""
         return self._marks.get(entity, NEVER)
 
+    def entities(self) -> list[str]:
+        """The six feeds' tables and every helper table that has a mark or a generation."""
+        return sorted({*self._marks, *self._generations})
+
+    def parts(self, entity: str) -> tuple[str, ...]:
+        """Where an entity's current generation lies; see ``path``."""
+        return self._generations.get(entity, ())
+
+    def path(self, part: str) -> str:
+        """Own parts are named from the root, so that a warehouse can be moved."""
+        return part if _is_attached(part) else posixpath.join(self.root, part)
+
     def has_started(self, entity: str) -> bool:
         """Whether an entity was ever created, attached or loaded."""
-        return entity in self._generations or self.mark(entity) > NEVER
+        return bool(self.parts(entity)) or self.mark(entity) > NEVER
 
     def generation(self, entity: str, declared: StructType) -> DataFrame:
         """The rows of an entity's current generation; none if it has none yet."""
-        location = self._generations.get(entity)
-        if location is None:
-            return small_frame(self.spark, [], declared)
-        path = location if ":" in location else posixpath.join(self.root, location)
-        return self.spark.read.schema(declared).parquet(path).select(*declared.names)
+        return self._read(self.parts(entity), declared)
 
     def history(self, dimension: Dimension) -> DataFrame:
-        return self.generation(dimension.name, dimension.history_schema)
+        """All versions: those in the newest part, and the closed ones in the parts before it."""
+        parts, declared = self.parts(dimension.name), dimension.history_schema
+        closed = [self._read(parts[:-1], declared).where(~is_open())] if parts[:-1] else []
+        return union_all([self._read(parts[-1:], declared), *closed])
 
-    def transactions(self, through: date | None = None) -> DataFrame:
-        """The rows that were taken over, and those loaded up to the mark or an earlier day."""
-        loaded = self._loads("transactions", NEVER, through or date.max)
-        return union_all([self.generation("transactions", schemas.TRANSACTIONS), *loaded])
+    def open_versions(self, dimension: Dimension) -> DataFrame:
+        newest = self.parts(dimension.name)[-1:]
+        return self._read(newest, dimension.history_schema).where(is_open())
 
-    def transactions_loaded_since(self, day: date) -> DataFrame:
-        """The rows loaded on or after ``day``, without those that were taken over."""
-        loaded = self._loads("transactions", day, date.max)
-        return union_all([small_frame(self.spark, [], schemas.TRANSACTIONS), *loaded])
+    def transactions(self, through: date = date.max, dated: Period = ALWAYS) -> DataFrame:
+        """The rows that were taken over or came late, and those loaded up to the mark.
+
+        Args:
+            through: leave out the regular loads of later days.
+            dated: open only the folders of these transaction days; other rows may come too.
+        """
+        stored = self._read(self.parts("transactions"), _BY_DAY)
+        late = self._late("transactions", _BY_DAY)
+        rows = union_all([stored, *late, *self._loads("transactions", NEVER, through)])
+        if dated != ALWAYS:
+            day = F.col("trans_day")
+            rows = rows.where(day.isNull() | day.between(*map(any_day, dated)))
+        return rows.drop("trans_day")
+
+    def transactions_loaded_since(self, day: date, through: date = date.max) -> DataFrame:
+        """The rows of the regular loads from ``day`` on."""
+        loaded = self._loads("transactions", day, through)
+        return union_all(loaded or [small_frame(self.spark, [], _BY_DAY)]).drop("trans_day")
 
     def blacklist(self) -> DataFrame:
-        """The passports that were taken over, and those loaded up to the mark."""
-        loaded = self._loads("passports", NEVER, date.max)
-        return union_all([self.generation("passports", schemas.BLACKLIST), *loaded])
+        """The passports that were taken over or came late, and those loaded up to the mark."""
+        stored = self.generation("passports", schemas.BLACKLIST)
+        late = self._late("passports", schemas.BLACKLIST)
+        return union_all([stored, *late, *self._loads("passports", NEVER, date.max)])
 
     def report(self) -> DataFrame:
         """The fraud mart for all finished days."""
@@ -125,12 +169,21 @@ class Warehouse:
     def take_over(self, stored: Mapping[str, DataFrame], mark: date) -> None:
         """Copy in another warehouse's rows by column name, as loaded up to ``mark``.
 
-        An entity that has already reached that mark is left alone.
+        The fact is laid out in day folders. An entity that has reached that mark is left alone.
         """
+        dimensions = {dimension.name: dimension for dimension in DIMENSIONS}
 
         def copy(entity: str) -> None:
-            present = self.generation(entity, STORED_SCHEMAS[entity])
-            self.replace(entity, present.unionByName(stored[entity].to(present.schema)))
+            if entity in dimensions:
+                present = self.history(dimensions[entity])
+            else:
+                present = self.generation(entity, STORED_SCHEMAS[entity])
+            rows = present.unionByName(stored[entity].to(present.schema))
+            if entity == "transactions":
+                by_day = rows.withColumn("trans_day", transaction_day())
+                self.replace(entity, by_day.hint("rebalance", *_DAY_FOLDERS), *_DAY_FOLDERS)
+            else:
+                self.replace(entity, rows)
             self.advance(entity, mark)
 
         behind = [entity for entity in stored if self.mark(entity) < mark]
@@ -139,13 +192,31 @@ class Warehouse:
 
     def attach(self, entity: str, path: str) -> None:
         """Start an entity from a Parquet table where it lies. That table is only ever read."""
-        self._generations[entity] = absolute_path(self.spark, path)
+        self.set_parts(entity, [absolute_path(self.spark, path)])
+
+    def new_part(self, entity: str) -> str:
+        """An unused place for a part."""
+        return f"generations/{entity}/{self._revision + 1:06}-{uuid.uuid4().hex[:8]}"
+
+    def set_parts(self, entity: str, parts: Sequence[str]) -> None:
+        self._generations[entity] = tuple(parts)
 
-    def replace(self, entity: str, rows: DataFrame) -> None:
-        """Write an entity's next generation. ``rows`` may be read from the current one."""
-        location = f"generations/{entity}/{self._revision + 1:06}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(posixpath.join(self.root, location))
-        self._generations[entity] = location
+    def replace(self, entity: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write an entity's next generation whole. ``rows`` may be read from the current one."""
+        self.set_parts(entity, [self._write(entity, rows, *partition_by)])
+
+    def extend(self, entity: str, rows: DataFrame, also: Sequence[str] = ()) -> None:
+        """Write ``rows`` as one more part of an entity, and of the entities named in ``also``."""
+        part = self._write(entity, rows)
+        for each in (entity, *also):
+            self.set_parts(each, [*self.parts(each), part])
+
+    def replace_open_versions(self, dimension: Dimension, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of a history's open versions; closed ones are not written."""
+        part = self._write(dimension.name, rows.withColumn("open", is_open()), "open")
+        parts = self.parts(dimension.name)
+        closed = [kept for newest in parts[-1:] for kept in self._closed_within(newest)]
+        self.set_parts(dimension.name, [*parts[:-1], *closed, part])
 
     def advance(self, entity: str, day: date) -> None:
         """Move a mark to ``day``, unless it is already later."""
@@ -158,15 +229,47 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[None]:
         """Store the marks and generations set inside the block all at once, or not at all."""
-        before, stored = (dict(self._marks), dict(self._generations)), self._entries()
+        before, self._waypoints = (dict(self._marks), dict(self._generations)), [self._states()]
         try:
             yield
-            if changed := self._entries() - stored:
-                self._store_marks(changed)
+            self.waypoint()
+            steps = [now.items() - then.items() for then, now in pairwise(self._waypoints)]
+            if any(steps):
+                self._store_marks(steps)
         except BaseException:
             self._marks, self._generations = before
             raise
 
+    def waypoint(self) -> None:
+        """Within an update, have the present state logged too, so that it can be returned to."""
+        self._waypoints.append(self._states())
+
+    def lineage(self, entity: str) -> list[State]:
+        """The stored states that led to an entity's present one, the last at each mark."""
+        logged = self._log.read().where(F.col("entity") == entity).collect()
+        states: list[State] = []
+        for entry in sorted(logged, key=lambda entry: -entry.revision):
+            if not states or entry.max_update_dt < states[-1].mark:
+                states.append(State(entry.max_update_dt, _parts_of(entry.generation)))
+        return states[::-1]
+
+    def obsolete_paths(self) -> list[str]:
+        """The own folders that only earlier states need, for a retention policy to remove.
+
+        Without them, a history can no longer be corrected by a late snapshot of those days.
+        """
+        each_part = F.explode(F.split("generation", "\n"))
+        logged = {part for (part,) in self._log.read().select(each_part).distinct().collect()}
+        current = {part for parts in self._generations.values() for part in parts}
+        half_used = {posixpath.dirname(part) for part in current}
+        unused = {part for part in logged - current if not _is_attached(part)}
+        folders = (
+            self.path(f"{part}/open=true" if part in half_used else part)
+            for part in unused
+            if posixpath.dirname(part) not in (unused | current) - half_used
+        )
+        return sorted(folder for folder in folders if path_exists(self.spark, folder))
+
     def inventory(self) -> DataFrame:
         """Rows, distinct keys and mark of the six entities and of the mart, named ``report``."""
         tables = {
@@ -179,6 +282,31 @@ class Warehouse:
         marks = F.create_map(*[F.lit(item) for name in tables for item in (name, self.mark(name))])
         return counts.withColumn("max_update_dt", marks[F.col("entity")])
 
+    def _read(self, parts: Sequence[str], declared: StructType) -> DataFrame:
+        """An attached table may have a layout of its own, so it gets a scan of its own."""
+        scans = [
+            self.spark.read.schema(declared).parquet(*map(self.path, alike)).select(*declared.names)
+            for _, alike in groupby(parts, _is_attached)
+        ]
+        return union_all(scans or [small_frame(self.spark, [], declared)])
+
+    def _write(self, entity: str, rows: DataFrame, *partition_by: str) -> str:
+        part = self.new_part(entity)
+        rows.write.parquet(self.path(part), partitionBy=list(partition_by))
+        return part
+
+    def _closed_within(self, part: str) -> list[str]:
+        """The least that must still be read of a history's part once its open versions are old."""
+        folders = [f"{part}/open={flag}" for flag in ("false", "true")]
+        has_closed, has_open = (path_exists(self.spark, self.path(each)) for each in folders)
+        if has_closed:
+            return folders[:1]
+        return [] if has_open else [part]
+
+    def _late(self, entity: str, declared: StructType) -> list[DataFrame]:
+        parts = self.parts(LATE_ROWS[entity])
+        return [self._read(parts, declared)] if parts else []
+
     def _loads(self, entity: str, first: date, last: date) -> list[DataFrame]:
         """The finished loads of an insert-only entity within a range of load days."""
         tables = {
@@ -186,15 +314,11 @@ class Warehouse:
             "passports": [self.loaded_passports],
         }
         wanted = F.col("update_dt").between(first, min(last, self.mark(entity)))
-        return [
-            table.read().where(wanted).select(*STORED_SCHEMAS[entity].names)
-            for table in tables[entity]
-            if table.exists()
-        ]
+        written = filter(Table.exists, tables[entity])
+        return [table.read().where(wanted).drop("batch_id") for table in written]
 
-    def _entries(self) -> set[tuple[str, date, str | None]]:
-        entities = {*self._marks, *self._generations}
-        return {(entity, self.mark(entity), self._generations.get(entity)) for entity in entities}
+    def _states(self) -> dict[str, State]:
+        return {entity: State(self.mark(entity), self.parts(entity)) for entity in self.entities()}
 
     def _load_marks(self) -> None:
         """Read the latest entry of each entity from the log of marks."""
@@ -203,13 +327,25 @@ class Warehouse:
         entries = per_entity.collect() if self._log.exists() else []
         self._revision = max((entry.revision for entry in entries), default=0)
         self._marks = {entry.entity: entry.max_update_dt for entry in entries}
-        self._generations = {each.entity: each.generation for each in entries if each.generation}
+        self._generations = {entry.entity: _parts_of(entry.generation) for entry in entries}
 
-    def _store_marks(self, entries: set[tuple[str, date, str | None]]) -> None:
+    def _store_marks(self, steps: Sequence[set[tuple[str, State]]]) -> None:
         """Append to the log in a single file, which becomes visible whole or not at all."""
-        rows = [(*entry, self._revision + 1) for entry in entries]
+        rows = [
+            (entity, state.mark, "\n".join(state.parts) or None, revision)
+            for revision, step in enumerate(steps, self._revision + 1)
+            for entity, state in step
+        ]
         self._log.append(small_frame(self.spark, rows, self._log.schema).coalesce(1))
-        self._revision += 1
+        self._revision += len(steps)
+
+
+def _parts_of(logged: str | None) -> tuple[str, ...]:
+    return tuple(logged.split("\n")) if logged else ()
+
+
+def _is_attached(part: str) -> bool:
+    return ":" in part
 
 
 def key_counts(key_columns: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -1,13 +1,12 @@
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import pytest
 
 from tests.support.bank import write_bank
 from tests.support.hostile import hostile_tables
-from tests.support.session import CLUSTER_LIKE, local_session, settings
+from tests.support.session import CLUSTER_LIKE, local_session, sample_data, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +16,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_data()
 
 
 @pytest.fixture(scope="session")

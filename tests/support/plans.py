@@ -8,7 +8,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tests.support.session import settings
 
 # All pairs, row-at-a-time Python, and everything in one task.
 _UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition"
@@ -36,3 +38,26 @@ def plan_of(frame: DataFrame) -> str:
 
 def unscalable_steps(frames: list[DataFrame]) -> list[str]:
     return [step for frame in frames for step in re.findall(_UNSCALABLE, plan_of(frame))]
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """When the block ends, the operators of the final plan of every query that ran inside it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = latest()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    for number in range(before + 1, latest() + 1):
+        tree, *details = history.execution(number).get().physicalPlanDescription().split("\n\n")
+        ran = set(re.findall(r"\(\d+\)", tree.partition("== Initial Plan ==")[0]))
+        plans.append("\n\n".join(each for each in details if each.strip().partition(" ")[0] in ran))
+
+
+def scans_of(table: str, plans: list[str]) -> int:
+    return sum(len(re.findall(rf"Location: .*{table}", plan)) for plan in plans)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import sys
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
 from fraudmart.operators.skew import MIN_HOT_ROWS_SETTING
@@ -19,6 +22,12 @@ CLUSTER_LIKE = {
 }
 
 
+def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def local_session() -> SparkSession:
     """A session tuned for many tiny queries. Whatever affects results keeps its default."""
     # Without native libraries, Hadoop starts a process for every local file that it writes.
@@ -31,7 +40,7 @@ def local_session() -> SparkSession:
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="catalog-"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.retainedExecutions", "200")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -8,13 +8,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fraudmart.fraud.enrichment import AllVersionsEnricher
+from fraudmart.fraud.report import classify
 from fraudmart.operators.cuts import Cuts
 from fraudmart.operators.sequence import KeyedSequence
-from fraudmart.operators.skew import HotKeys, salted_join, splittable
+from fraudmart.operators.skew import DRAWS_OF_HOT_KEY, HotKeys, draw_rate, salted_join, splittable
 from fraudmart.operators.trailing import trailing_sums
+from fraudmart.plans.catalog import JOBS, specification
 from fraudmart.runtime import materialize, small_frame
 from fraudmart.schemas import LONG, TEXT, TIME, schema
-from tests.support.compare import bag, rows_of
+from fraudmart.sources.tables import BankTables
+from tests.support.bank import operation, version, write_bank
+from tests.support.compare import assert_matches_sql, bag, rows_of
 from tests.support.plans import plan_of
 from tests.support.session import settings
 
@@ -156,3 +161,32 @@ def test_adaptive_execution_can_split_a_join_to_a_splittable_aggregate(spark):
         joined = rows.join(splittable(rows.groupBy("key").count(), "key"), "key")
         assert len(rows_of(joined)) == 20_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_key_is_hot_once_it_outgrows_a_task_however_many_tasks_there_are(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200000"}):
+        rate = draw_rate(spark.range(1), row_count=10**12)
+    assert DRAWS_OF_HOT_KEY / rate == pytest.approx(5_000_000)
+
+
+def test_without_hot_keys_trailing_sums_read_their_rows_once(spark):
+    frame = materialize(small_frame(spark, [(str(key), START, 1) for key in range(500)], ROWS))
+    assert plan_of(trailing_sums(frame, "key", "at", {"n": (F.lit(1), 60)})).count("FileScan") == 1
+
+
+def test_a_card_that_only_its_versions_make_hot_is_split(spark, tmp_path):
+    starts = [START.date() - timedelta(days=back) for back in range(40)]
+    bank = write_bank(
+        tmp_path,
+        stored_transactions=[operation("1", "01-10 10:00"), *[operation("2", "01-10 10:10")] * 2],
+        card_history=[version("K", "A", start=start) for start in starts],
+        terminal_history=[
+            version("T", "POS", str(start.day % 3), None, start=start) for start in starts
+        ],
+    )
+    tables = BankTables(spark, bank)
+    features = classify(AllVersionsEnricher(tables.transactions(), tables))
+    parts = bag(features, "_card_num_part")
+    assert parts.total() == 3 * 40 * 40 and max(parts.values()) < 500
+    name = "fraud_report_all_versions"
+    assert assert_matches_sql(JOBS[name](spark, bank), specification(name), bank) > 0

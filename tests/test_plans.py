@@ -2,11 +2,23 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from fraudmart.fraud.enrichment import Enricher
 from fraudmart.fraud.report import all_hits
-from fraudmart.plans import ingest, operations
-from fraudmart.sources.tables import BankTables
-from tests.support.plans import plan_of, written_frames
+from fraudmart.operators.versions import Period
+from fraudmart.plans import operations, reports
+from fraudmart.sources.landing import of_days, read_lines
+from fraudmart.sources.tables import DEFAULT_MARK, BankTables
+from fraudmart.streaming.loading import TransactionLoad
+from fraudmart.warehouse import daily
+from fraudmart.warehouse.opening import open_on
+from fraudmart.warehouse.staging import stage_transactions
+from fraudmart.warehouse.store import Warehouse
+from tests.support.bank import HEADER, day
+from tests.support.compare import rows_of
+from tests.support.plans import executed_plans, plan_of, scans_of
 from tests.support.session import settings
 
 
@@ -20,24 +32,74 @@ def test_the_report_joins_holders_on_the_shuffle_of_its_window(spark, sample_ban
     assert shuffles == ["card_num", "terminal"]
 
 
-def test_after_the_first_day_a_run_reads_only_the_ids_of_the_fact(spark, hostile_bank, tmp_path):
-    operations.daily_run(spark, hostile_bank, str(tmp_path))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        with written_frames() as written:
-            operations.daily_run(spark, hostile_bank, str(tmp_path))
-        plans = "".join(map(plan_of, written))
-    scans = re.findall(r"FileScan parquet \[(.*?)#\d+\].*stored_transactions", plans)
-    assert scans == ["trans_id"]
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        (reports.fraud_report_all_days, 3),
+        (reports.fraud_report_day, 3),
+        (reports.fraud_mart_replay, 4),
+        (reports.missed_fraud_hits, 4),
+    ],
+)
+def test_reads_of_the_fact_with_hot_keys_split(spark, cluster_like, sample_bank, job, most):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), executed_plans(spark) as plans:
+        job(spark, sample_bank).toArrow()
+    assert job is reports.fraud_report_day or any("_card_num_part" in plan for plan in plans)
+    assert 0 < scans_of("stored_transactions", plans) <= most
+
+
+def assert_only_the_index_is_read(plans: list[str]) -> None:
+    """The stored ids go from their scan straight into a hash join."""
+    assert scans_of("stored_transactions", plans) == 0
+    readers = [plan for plan in plans if scans_of("transaction_ids", [plan])]
+    assert readers
+    for plan in readers:
+        from_scan = re.split("Location: .*transaction_ids", plan)
+        (stored,) = re.findall(r"Output \[1\]: \[(.*?)\]", from_scan[0])[-1:]
+        before_join = from_scan[1].partition(") ShuffledHashJoin")
+        assert before_join[1] and "Bucketed: true" in plan
+        assert not re.search(rf"\) (Exchange|Sort).*\nInput \[1\]: \[{stored}\]", before_join[0])
 
 
-def test_an_indexed_load_neither_reads_the_fact_nor_shuffles_the_index(
-    spark, cluster_like, hostile_bank, tmp_path
+def test_a_later_day_touches_neither_the_fact_nor_idle_cards(
+    spark, cluster_like, sample_bank, tmp_path, monkeypatch
 ):
-    root = str(tmp_path / "the bank's warehouse")
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        with written_frames() as written:
-            ingest.transactions_indexed_load(spark, hostile_bank, root)
-        plans = "".join(map(plan_of, written))
-    assert "stored_transactions" not in plans
-    above_the_index = re.findall(r"LeftSemi\n((?:.*\n){1,3}).*fraudmart_ids.*Bucketed: true", plans)
-    assert len(above_the_index) == 4 and "Exchange" not in "".join(above_the_index)
+    root, contexts, day_hits = str(tmp_path / "the bank's warehouse"), [], daily.day_hits
+    operations.daily_run(spark, sample_bank, root)
+
+    def recorded(context, *arguments):
+        contexts.append(rows_of(context, "card_num", F.to_date("trans_date")))
+        return day_hits(context, *arguments)
+
+    monkeypatch.setattr(daily, "day_hits", recorded)
+    with executed_plans(spark) as plans:
+        operations.daily_run(spark, sample_bank, root)
+    assert_only_the_index_is_read(plans)
+    (context,) = contexts
+    assert {card for card, _ in context} == {card for card, on in context if on >= day("03-01")}
+
+
+def test_a_later_micro_batch_reads_only_the_index(spark, cluster_like, hostile_bank, tmp_path):
+    tables = BankTables(spark, hostile_bank)
+    job = TransactionLoad(open_on(tables, str(tmp_path), DEFAULT_MARK), DEFAULT_MARK)
+    for batch_id, text in enumerate(["02-29", "03-01"]):
+        with executed_plans(spark) as plans:
+            job.process(of_days(tables.transaction_lines(), "transactions", [day(text)]), batch_id)
+    assert_only_the_index_is_read(plans)
+
+
+def test_one_day_of_a_taken_over_fact_is_read_from_its_own_folders(spark, hostile_bank, tmp_path):
+    operations.warehouse_init(spark, hostile_bank, str(tmp_path))
+    rows = Warehouse(spark, str(tmp_path)).transactions(dated=Period(day("02-27"), day("02-27")))
+    assert re.search(r"PartitionFilters: \[\(isnull\(trans_day", plan_of(rows))
+    assert set(rows_of(rows, F.to_date("trans_date"))) == {(day("02-27"),), (None,)}
+
+
+def test_a_landed_file_is_read_once(spark, tmp_path):
+    path = tmp_path / "transactions_01032024.txt"
+    path.write_text("\n".join([HEADER, "junk", *[f"{number};;;;;;" for number in range(3000)]]))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    small_blocks = settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"})
+    with small_blocks, executed_plans(spark) as plans:
+        staged = stage_transactions(warehouse, read_lines(spark, [str(path)]), [day("03-01")])
+    assert staged.count() == 3000 and scans_of(path.name, plans) == 1

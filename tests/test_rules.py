@@ -7,6 +7,7 @@ from fraudmart.fraud import report
 from fraudmart.fraud.enrichment import AllVersionsEnricher, Enricher
 from fraudmart.fraud.rules import Rules
 from fraudmart.plans import reports
+from fraudmart.operators.versions import Period
 from fraudmart.runtime import distinct_days
 from fraudmart.sources.tables import BankTables
 from tests.support.bank import chain, client, day, operation, version, write_bank
@@ -136,7 +137,7 @@ def test_each_day_sees_only_what_was_loaded(bank):
 
 
 def test_one_day_looks_back_any_distance_but_keeps_few_rows(bank):
-    context = report.context_of_day(bank.transactions(), day("01-20"))
+    context = report.context_of_days(bank.transactions(), Period(day("01-20"), day("01-20")))
     assert context.count() == 10
     assert labels(report.day_hits(context, bank, day("01-20"))) == {
         "all at once": "1",

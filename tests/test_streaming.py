@@ -1,5 +1,8 @@
 """Streams give the same result however rows are delivered, and whenever they are stopped."""
 
+from operator import methodcaller
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,14 +14,17 @@ from fraudmart.runtime import distinct_days, small_frame
 from fraudmart.schemas import ACCOUNTS, NEVER
 from fraudmart.sources.landing import file_date
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
+from fraudmart.sources.transaction_files import check_lines, rejected_lines
 from fraudmart.streaming.alerts import DocumentScreening, FraudReport, SequenceAlerts
+from fraudmart.streaming.base import CarriedRows
 from fraudmart.streaming.loading import FileIngest, HistoryMerge, TransactionLoad
-from fraudmart.streaming.sources import arriving_files, arriving_rows
+from fraudmart.streaming.sources import arriving_files, arriving_rows, finished_snapshots
 from fraudmart.streaming.terminals import RejectBursts
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import Warehouse
 from tests.support.bank import HEADER, chain, day, operation, version, write_bank
 from tests.support.compare import assert_matches_sql, bag, rows_of
+from tests.support.plans import executed_plans, scans_of
 
 
 def deliver(job, rows):
@@ -151,3 +157,68 @@ def test_real_files_are_loaded_once_as_they_land(spark, tmp_path):
         job = TransactionLoad(warehouse, DEFAULT_MARK)
         job.start(arriving_files(spark, str(landing))).awaitTermination()
     assert bag(warehouse.transactions(), "trans_id") == {("1",): 1, ("2",): 2, ("3",): 1}
+
+
+def test_files_beyond_a_trigger_wait_for_the_next(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"landing/{number}").mkdir(parents=True)
+        path = tmp_path / f"landing/{number}/transactions_01032024.txt"
+        path.write_text(f"{HEADER}\n{number};;;;;;")
+    job = FileIngest(spark, str(tmp_path / "job"))
+    query = job.start(arriving_files(spark, str(tmp_path / "landing"), max_files=2))
+    query.awaitTermination()
+    assert sorted(rows_of(job.result(), "trans_id")) == list(zip("012"))
+    assert len(query.recentProgress) == 2
+
+
+@pytest.mark.parametrize("name", ["stream_file_ingest", "stream_transactions_load"])
+def test_bad_lines_are_quarantined(spark, hostile_bank, tmp_path, name):
+    job, rows, _ = new_job(name, BankTables(spark, hostile_bank), str(tmp_path))
+    deliver(job, rows.where(file_date("transactions") > F.lit(DEFAULT_MARK)))
+    refused = rejected_lines(check_lines(rows)).where(F.col("update_dt") > F.lit(DEFAULT_MARK))
+    assert bag(job.quarantine.read()) == bag(refused) != {}
+
+
+def test_snapshots_that_land_in_halves_give_the_same_history(spark, hostile_bank, tmp_path):
+    name = "stream_history_merge"
+    job, rows, _ = new_job(name, BankTables(spark, hostile_bank), str(tmp_path))
+    for half in (0, 1):
+        deliver(job, rows.where(F.pmod(F.hash("account_num"), F.lit(2)) == half))
+    assert_matches_sql(job.result(), specification(name), hostile_bank)
+
+
+def test_a_snapshot_waits_for_its_marker_and_an_old_one_is_set_aside(spark, tmp_path):
+    bank = write_bank(tmp_path / "bank", account_history=[version(key, None, "C") for key in "AB"])
+    warehouse = open_on(BankTables(spark, bank), str(tmp_path / "warehouse"), DEFAULT_MARK)
+    job, landing = HistoryMerge(warehouse, ACCOUNTS), tmp_path / "landing"
+    for key, sent in [("A", day("02-29")), ("B", day("02-29")), ("old", DEFAULT_MARK)]:
+        row = small_frame(spark, [(key, None, "C", None, sent)], ACCOUNTS.snapshot_schema)
+        row.write.mode("append").parquet(str(landing / "snapshot"))
+        job.start(finished_snapshots(spark, str(landing))).awaitTermination()
+        assert warehouse.mark(ACCOUNTS.name) == DEFAULT_MARK
+    (landing / "snapshot.done").write_text("3 rows")
+    job.start(finished_snapshots(spark, str(landing))).awaitTermination()
+    assert warehouse.mark(ACCOUNTS.name) == day("02-29")
+    assert sorted(rows_of(job.result())) == [version(key, None, "C") for key in "AB"]
+    assert rows_of(job.too_old.read(), "account_num") == [("old",)]
+
+
+@pytest.mark.parametrize("kind", [FraudReport, SequenceAlerts, DocumentScreening])
+def test_one_row_writes_one_row_of_state_and_joins_no_history(spark, hostile_bank, tmp_path, kind):
+    tables = BankTables(spark, hostile_bank)
+    job = kind(spark, str(tmp_path), tables)
+    job.process(tables.transactions(), 0)
+    before = set(tmp_path.glob("carried/**/*.parquet"))
+    with executed_plans(spark) as plans:
+        job.process(transactions(spark, operation("new", "04-01 10:00", "K1", "T1")), 1)
+    written = set(tmp_path.glob("carried/**/*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == bool(before)
+    assert scans_of("_history", plans) == 0 < scans_of("spans", plans)
+
+
+def test_carried_rows_are_folded_and_a_repeated_batch_finds_the_same(spark, tmp_path):
+    carried = CarriedRows(spark, str(tmp_path), schemas.schema(id=schemas.LONG), cycle=3)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 5, 6):
+        recent = methodcaller("where", f"id > {batch_id} - 2")
+        carried.add(spark.range(batch_id, batch_id + 1), batch_id, recent)
+    assert sorted(rows_of(carried.read_before(7))) == [(4,), (5,), (6,)]

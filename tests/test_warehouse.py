@@ -1,21 +1,26 @@
 """Loads can be repeated, and a run that fails at any step leaves nothing behind."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.plans import audits, ingest, operations
+from fraudmart.fraud import report
+from fraudmart.plans import audits, histories, ingest, operations, reports
 from fraudmart.runtime import distinct_days, small_frame
 from fraudmart.schemas import ACCOUNTS, DIMENSIONS, ENTITY_KEYS, NEVER
 from fraudmart.sources.deliveries import TableFeeds
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.warehouse import daily, loads
 from fraudmart.warehouse.daily import DailyRun
+from fraudmart.warehouse.id_index import BUCKET_IDS_SETTING, IdIndex
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.store import QUARANTINE_SCHEMAS, STAGING_SCHEMAS, Warehouse
 from fraudmart.warehouse.table import Table
-from tests.support.bank import day
+from tests.support.bank import HEADER, day, file_lines
 from tests.support.compare import bag, rows_of
+from tests.support.session import settings
 
 
 def contents(spark, root) -> dict:
@@ -141,3 +146,66 @@ def test_validation_quarantines_the_rows_it_counts(spark, hostile_bank, tmp_path
     assert set_aside.where("keyless").count() == keyless > 0
     assert len(bag(set_aside.where("conflicting"), *set_aside.columns[:3])) == conflicting > 0
     assert all("x" * 45 in record for (record,) in rows_of(set_aside.where("overlong"), "record"))
+
+
+@pytest.mark.parametrize("job", [reports.fraud_mart_replay, reports.fraud_report_day])
+def test_a_failed_report_leaves_the_mart_intact(spark, hostile_bank, tmp_path, monkeypatch, job):
+    before, mart_rows = bag(job(spark, hostile_bank, str(tmp_path))), report.mart_rows
+    lost = F.raise_error("lost").isNull()
+    monkeypatch.setattr(report, "mart_rows", lambda hits: mart_rows(hits).where(lost))
+    with pytest.raises(Exception, match="lost"):
+        job(spark, hostile_bank, str(tmp_path))
+    assert before and bag(Warehouse(spark, str(tmp_path)).mart.read()) == before
+
+
+def test_a_merge_writes_no_version_that_was_closed_before(spark, hostile_bank, tmp_path):
+    tables = BankTables(spark, hostile_bank)
+    warehouse = open_on(tables, str(tmp_path), NEVER, [ACCOUNTS.name])
+    loads.load_snapshots(warehouse, ACCOUNTS, tables.snapshots(ACCOUNTS))
+    _, *merges = warehouse.lineage(ACCOUNTS.name)
+    for mark, parts in merges:
+        written = spark.read.parquet(warehouse.path(parts[-1]))
+        assert distinct_days(written, "end_dt") == [mark - timedelta(days=1), schemas.OPEN]
+    assert warehouse.obsolete_paths() == sorted(
+        warehouse.path(f"{parts[-1]}/open=true") for _, parts in merges[:-1]
+    )
+
+
+def test_the_id_index_grows_with_the_fact_and_is_compacted(spark, tmp_path):
+    warehouse, buckets = Warehouse(spark, str(tmp_path)), []
+    arrivals = {"01012024": 30, "02012024": 50, "03012024": 70, "15022024": 75, "16022024": 900}
+    with settings(spark, {BUCKET_IDS_SETTING: "20"}):
+        for digits, count in arrivals.items():
+            texts = [HEADER, *(f"{number};;;;;;" for number in range(count))]
+            lines = file_lines("a", f"transactions_{digits}.txt", *texts)
+            loads.load_transactions(
+                warehouse, small_frame(spark, lines, schemas.LINES), indexed=True
+            )
+            buckets.append(IdIndex(warehouse).buckets)
+    assert buckets == [2, 4, 4, 8, 64]
+    assert bag(warehouse.transactions(), "trans_id") == {(str(n),): 1 for n in range(900)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.transactions_file_ingest,
+        ingest.transactions_quarantine,
+        ingest.terminals_workbook_ingest,
+    ],
+)
+def test_ingesting_again_replaces_staging(spark, hostile_bank, tmp_path, job):
+    first = bag(job(spark, hostile_bank, str(tmp_path)))
+    assert bag(job(spark, hostile_bank, str(tmp_path))) == first
+
+
+def test_the_last_marks_of_the_feeds_are_stored(spark, hostile_bank, tmp_path):
+    progress = operations.load_marks_advance(spark, hostile_bank, str(tmp_path))
+    last = dict(sorted(rows_of(progress, "entity", "max_update_dt")))
+    assert dict(rows_of(spark.read.parquet(str(tmp_path / "feed_marks")))) == last
+    assert set(last) == set(ENTITY_KEYS)
+
+
+def test_a_rewind_sets_the_mark_to_its_day(spark, hostile_bank, tmp_path):
+    histories.history_rewind(spark, hostile_bank, str(tmp_path), day("06-01"), mark=day("07-01"))
+    assert Warehouse(spark, str(tmp_path)).mark(ACCOUNTS.name) == day("06-01")
