@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fraudmart.llm.samples import is_drawn
+
 _DRAWS_PER_RANGE = 32
-_LOTS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class KeyRanges:
         """
         total = rows.agg(F.sum("weight")).first()[0] or 1
         chance = F.col("weight") * (wanted * _DRAWS_PER_RANGE / total)
-        drawn = rows.where(F.pmod(F.xxhash64("key"), F.lit(_LOTS)) < chance * _LOTS)
+        drawn = rows.where(is_drawn(F.xxhash64("key"), chance))
         ordered = F.transform(F.array_sort(F.collect_set("key")), lambda key: F.to_json(key))
         keys = drawn.agg(ordered).first()[0]
         places = sorted({len(keys) * cut // wanted for cut in range(wanted)} - {0})

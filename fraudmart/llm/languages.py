@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from fraudmart.llm.arrays import LETTER, Ragged, word_hashes
 from fraudmart.llm.optimize import sigmoid
+from fraudmart.llm.samples import is_drawn
 from fraudmart.llm.tasks import map_slices, store, text_function, valid_text
 from fraudmart.runtime import small_frame
 
@@ -161,21 +162,20 @@ def _draw_examples(labelled: DataFrame, limit: int, max_languages: int) -> tuple
     labelled = labelled.where(F.isnotnull("lang")).select("lang", valid_text("text").alias("text"))
     worded = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
 
-    # The greatest lot that is drawn comes from the lots alone, so no text is shuffled.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = worded.select("lang", "lot").distinct().withColumn("rank", rank)
-    last = lots.where(F.col("rank") <= limit).groupBy("lang").agg(F.max("lot").alias("last"))
-    cuts = sorted(last.take(max_languages + 1))
-    if len(cuts) > max_languages:
+    # Each language's chance comes from a sketch of its distinct texts, so no text is shuffled.
+    chance = (limit / F.approx_count_distinct("lot")).alias("chance")
+    by_language = worded.groupBy("lang").agg(chance)
+    chances = sorted(by_language.take(max_languages + 1))
+    if len(chances) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
-    drawn = worded.join(F.broadcast(small_frame(labelled.sparkSession, cuts, last.schema)), "lang")
+    listed = F.broadcast(small_frame(labelled.sparkSession, chances, by_language.schema))
+    drawn = worded.join(listed, "lang").where(is_drawn(F.col("lot"), F.col("chance")))
 
     def describe(batch: pa.RecordBatch) -> Sequence:
         return batch["lang"], batch["lot"], text_vectors(batch["text"]).view(np.uint8).to_binary()
 
-    drawn = drawn.where(F.col("lot") <= F.col("last"))
     examples = map_slices(drawn, "text", describe, "lang string, lot long, vector binary")
-    return store(examples.distinct()), [language for language, _ in cuts]
+    return store(examples.distinct()), [language for language, _ in chances]
 
 
 def _fit_machines(examples: DataFrame, duels: Sequence[tuple], limit: int) -> list[np.ndarray]:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fraudmart.llm.crf import Chain, ChainModel
 from fraudmart.llm.html_blocks import block_features, block_ties, leaf_blocks
 from fraudmart.llm.page_layouts import layout_examples
-from fraudmart.llm.tasks import map_slices, text_function, valid_text
+from fraudmart.llm.samples import draw
+from fraudmart.llm.tasks import map_slices, store, text_function, valid_text
 from fraudmart.runtime import small_frame
 
 MAX_PAGES = 1000
@@ -46,8 +47,9 @@ class MainTextExtractor:
             pages = zip(batch["html"].to_pylist(), batch["main_text"].to_pylist())
             return batch["lot"], *zip(*(labelled_chain(*page, max_blocks) for page in pages))
 
-        columns = [valid_text(name).alias(name) for name in ("html", "main_text")]
-        drawn = _draw(labelled.select("html", "main_text").dropna().select(columns), max_pages)
+        columns = ("html", "main_text")
+        valid = labelled.select(*columns).dropna().select(*map(valid_text, columns)).toDF(*columns)
+        drawn = draw(valid, max_pages, *columns)
         schema = "lot long, features array<array<string>>, ties array<int>, labels array<boolean>"
         table = map_slices(drawn, "html", describe, schema).toArrow().sort_by("lot")
         chains = (Chain(**row) for row in table.drop_columns("lot").to_pylist())
@@ -67,11 +69,11 @@ class MainTextExtractor:
             return ["\n".join(_marked_blocks(html)) or None for html in htmls.to_pylist()]
 
         candidates = pages.select("html").where(F.col("html").contains("<article"))
-        own = _draw(candidates, max_pages).select(
+        own = draw(candidates, max_pages, "html").select(
             "html", text_function(marked, "string")("html").alias("main_text")
         )
         built_in = small_frame(pages.sparkSession, layout_examples(layouts), own.schema)
-        return cls.fit(own.unionByName(built_in), max_pages + layouts)
+        return cls.fit(store(own.unionByName(built_in)), max_pages + layouts)
 
     def main_text(self, html: Column | str) -> Column:
         """The main blocks of an html column in page order, joined by one space.
@@ -101,10 +103,6 @@ def labelled_chain(html: str, main_text: str, max_blocks: int = MAX_TRAINING_BLO
     return Chain(block_features(blocks), block_ties(blocks), labels)
 
 
-def _draw(pages: DataFrame, limit: int) -> DataFrame:
-    return pages.withColumn("lot", F.xxhash64(*pages.columns)).orderBy("lot").limit(limit)
-
-
 def _marked_blocks(html: str) -> list[str]:
     """The text of a page's only article, less its furniture; nothing if there are several."""
     if html.count("<article") != 1:

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import DIGIT, LETTER, NOT_SPACE, Ragged, shingle_sets, word_hashes
 from fraudmart.llm.optimize import minimize, sigmoid
+from fraudmart.llm.samples import draw
 from fraudmart.llm.tasks import map_slices, store, text_function
 
 MAX_EXAMPLES = 10_000
 
+_SIDES = ("winner_id", "loser_id")
 _WORD_BUCKETS = 256
 _OPPONENTS = 8
 _RIDGE = 1e-4
@@ -78,8 +80,8 @@ class Ranker:
 
         Pairs with a null or unknown id are ignored. Without any, all documents are equally strong.
         """
-        pairs = _draw(preferences.select("winner_id", "loser_id").dropna(), max_pairs)
-        named = pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
+        pairs = draw(preferences.select(*_SIDES).dropna(), max_pairs, *_SIDES).drop("lot")
+        named = pairs.select(F.explode(F.array(*_SIDES)).alias("doc_id"))
         ids, features = _features_of(documents, named)
         sides = np.array([column.to_numpy() for column in pairs.toArrow().columns])
         winners, losers = np.searchsorted(ids, sides[:, np.isin(sides, ids).all(axis=0)])
@@ -96,7 +98,8 @@ class Ranker:
         """
         usable = labels.where(F.col("quality").isin(0, 1) & F.isnotnull("doc_id"))
         known = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
-        drawn = _draw(known.groupBy("doc_id").agg(F.min("quality").alias("good")), max_examples)
+        settled = known.groupBy("doc_id").agg(F.min("quality").alias("good"))
+        drawn = draw(settled, max_examples, "doc_id")
         _, features = _features_of(documents, drawn)
         good = drawn.toArrow().sort_by("doc_id")["good"].to_numpy() == 1
         random, count = np.random.default_rng(0), _OPPONENTS * len(good)
@@ -150,11 +153,6 @@ def _logistic(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
 
-def _draw(rows: DataFrame, limit: int) -> DataFrame:
-    ids = [name for name in rows.columns if name.endswith("_id")]
-    return store(rows.orderBy(F.xxhash64(*ids), *ids).limit(limit))
-
-
 def _features_of(documents: DataFrame, drawn: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ids, ascending, and the features of the documents that a bounded frame names."""
 
