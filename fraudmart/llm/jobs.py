@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fraudmart.llm.contamination import find_leaks
 from fraudmart.llm.fingerprints import likeness, splice_with_next
@@ -24,7 +23,7 @@ from fraudmart.llm.tasks import store
 from fraudmart.llm.tokens import token_pieces
 from fraudmart.llm.url_rules import judge_urls, pattern_rules, site_rules
 from fraudmart.llm.warc import read_archive, write_archive
-from fraudmart.runtime import new_folder, small_frame
+from fraudmart.runtime import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 QUALITY_BOUNDARY = 0.3
@@ -125,12 +124,12 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL by the site rules, or else by the blocked patterns."""
-    site_columns = StructType.fromDDL("host string, path string, verdict string")
-    sites = site_rules(small_frame(spark, SITE_RULES, site_columns))
-    blocked = [(pattern, "block") for pattern in BLOCKED_PATTERNS]
-    patterns = small_frame(spark, blocked, StructType.fromDDL("pattern string, verdict string"))
+    listed = spark.tvf.explode(F.lit([list(rule) for rule in SITE_RULES]))
+    sites = listed.select([F.col("col")[n] for n in range(3)]).toDF("host", "path", "verdict")
+    words = spark.tvf.explode(F.lit(list(BLOCKED_PATTERNS))).toDF("pattern")
+    patterns = words.withColumn("verdict", F.lit("block"))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, sites.unionByName(pattern_rules(patterns)))
+    judged = judge_urls(pages, site_rules(sites).unionByName(pattern_rules(patterns)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 
