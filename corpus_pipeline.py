@@ -14,7 +14,8 @@ from fraudmart.llm.jobs import held_out, packing_plan, read_table
 from fraudmart.llm.languages import LanguageModel
 from fraudmart.llm.near_duplicates import NearDuplicates
 from fraudmart.llm.repeats import without_repeats
-from fraudmart.llm.tasks import store
+from fraudmart.runtime import new_folder, work_scope
+from fraudmart.warehouse.table import save
 
 # Below this, the predicted language is likelier wrong than right.
 MIN_LANGUAGE_SCORE = 0.5
@@ -69,9 +70,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet.
+
+    Every stage's output stays in a folder of its name below ``out``, by default on shared storage.
+    """
+    out, docs = out or new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with work_scope(spark):
+            docs = save(stage(spark, docs, sf_dir), f"{out}/{name}")
     return docs
