@@ -14,6 +14,7 @@ from tests.support.session import settings
 
 # All pairs, row-at-a-time Python, and everything in one task.
 _UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition"
+_IN_FULL = {"spark.sql.ui.explainMode": "formatted", "spark.sql.maxMetadataStringLength": "2000"}
 
 
 @contextmanager
@@ -51,7 +52,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
     spark.range(1).collect()
     before = latest()
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with settings(spark, _IN_FULL):
         yield plans
     for number in range(before + 1, latest() + 1):
         tree, *details = history.execution(number).get().physicalPlanDescription().split("\n\n")

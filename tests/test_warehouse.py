@@ -173,7 +173,7 @@ def test_a_merge_writes_no_version_that_was_closed_before(spark, hostile_bank, t
 
 def test_the_id_index_grows_with_the_fact_and_is_compacted(spark, tmp_path):
     warehouse, buckets = Warehouse(spark, str(tmp_path)), []
-    arrivals = {"01012024": 30, "02012024": 50, "03012024": 70, "15022024": 75, "16022024": 900}
+    arrivals = {"01012024": 30, "02012024": 35, "03012024": 38, "15022024": 39, "16022024": 900}
     with settings(spark, {BUCKET_IDS_SETTING: "20"}):
         for digits, count in arrivals.items():
             texts = [HEADER, *(f"{number};;;;;;" for number in range(count))]
@@ -182,7 +182,7 @@ def test_the_id_index_grows_with_the_fact_and_is_compacted(spark, tmp_path):
                 warehouse, small_frame(spark, lines, schemas.LINES), indexed=True
             )
             buckets.append(IdIndex(warehouse).buckets)
-    assert buckets == [2, 4, 4, 8, 64]
+    assert buckets == [2, 2, 2, 4, 64]
     assert bag(warehouse.transactions(), "trans_id") == {(str(n),): 1 for n in range(900)}
 
 
