@@ -40,6 +40,9 @@ from fraudmart.operators.frames import union_all
 from fraudmart.operators.skew import splittable
 
 _WINDOWS_AT_ONCE = 1 << 14
+_CEILING_SLOTS = 1 << 20
+# More than the error of a running total of weights.
+_ROUNDING = 1e-3
 
 
 def plain_words(texts: pa.Array) -> Ragged:
@@ -150,35 +153,48 @@ class _Shard:
             indexes[size] = index, np.repeat(items, counts), ranges(0, counts)
         return indexes
 
+    @cached_property
+    def _weight_ceilings(self) -> np.ndarray:
+        """By the low bits of a shingle's hash, an upper bound on its weight."""
+        ceilings = np.zeros(_CEILING_SLOTS)
+        np.maximum.at(ceilings, self.shingles.values % _CEILING_SLOTS, self.weights.values)
+        return ceilings
+
     def _search(self, texts: pa.Array) -> list[list[tuple]]:
-        words = plain_words(texts)
+        words, least = plain_words(texts), self.settings.min_similarity
+        width, needed = self.settings.shingle_words, least * self.weights.sums() - _ROUNDING
+        shingles = gram_hashes(words.values, width)
+        ceilings = self._weight_ceilings.take((shingles % _CEILING_SLOTS).view(np.int64))
+        attainable = np.concatenate([[0], np.cumsum(ceilings)])
         best: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        for origin in range(0, len(words.values), _WINDOWS_AT_ONCE):
-            for row, item, start in self._candidates(words, origin):
+        for places in self._candidates(words):
+            # Windows full of frequent words lie close by chance. Running totals refute most.
+            _, items, starts, ends = places.T
+            possible = attainable[ends - width + 1] - attainable[starts] >= needed[items]
+            for row, item, start, end in places[possible].tolist():
                 known = best[row].get(item, 0)
-                similarity = self._similarity(words[row], item, start) if known < 1 else 0
-                if similarity >= max(known, self.settings.min_similarity):
-                    best[row][item] = similarity
+                if known < 1:
+                    similarity = self._similarity(item, shingles[start : end - width + 1])
+                    if similarity >= max(known, least):
+                        best[row][item] = similarity
         return [[(self.ids[item], score) for item, score in found.items()] for found in best]
 
-    def _candidates(self, words: Ragged, origin: int) -> set[tuple[int, int, int]]:
-        """Text, item and the word where the item would start, for a block of windows."""
-        found = set()
-        block = words.values[origin : origin + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
-        for size, queries in zip(self._indexes, window_fingerprints(block, self._indexes)):
-            index, items, offsets = self._indexes[size]
-            for windows, entries in index.search(queries[:_WINDOWS_AT_ONCE]):
-                rows = words.owner_of(origin + windows)
-                starts = origin + windows - words.offsets[rows]
-                hits = np.column_stack([rows, items[entries], starts - offsets[entries]])
-                found.update(map(tuple, hits[starts + size <= words.sizes[rows]].tolist()))
-        return found
-
-    def _similarity(self, text: np.ndarray, item: int, start: int) -> float:
-        """Compare an item with its place in a text, widened to allow for inserted words."""
-        length = len(self.words[item])
-        slack = length // 8 + 1
-        place = text[max(start - slack, 0) : start + length + slack]
-        present = set(gram_hashes(place, self.settings.shingle_words).tolist())
+    def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
+        """Rows of text, item, and the words where it would lie, widened to allow for insertions."""
+        for origin in range(0, len(words.values), _WINDOWS_AT_ONCE):
+            block = words.values[origin : origin + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
+            for size, queries in zip(self._indexes, window_fingerprints(block, self._indexes)):
+                index, items, offsets = self._indexes[size]
+                for windows, entries in index.search(queries[:_WINDOWS_AT_ONCE]):
+                    windows, lengths = origin + windows, self.words.sizes[items[entries]]
+                    rows, slack = words.owner_of(windows), lengths // 8 + 1
+                    aligned, text_ends = windows - offsets[entries], words.offsets[rows + 1]
+                    starts = np.maximum(aligned - slack, words.offsets[rows])
+                    ends = np.minimum(aligned + lengths + slack, text_ends)
+                    places = np.column_stack([rows, items[entries], starts, ends])
+                    yield places[windows + size <= text_ends]
+
+    def _similarity(self, item: int, shingles: np.ndarray) -> float:
+        present = set(shingles.tolist())
         shared = [shingle in present for shingle in self.shingles[item].tolist()]
         return float(self.weights[item][shared].sum() / self.weights[item].sum())
