@@ -19,9 +19,9 @@ texts under one id are ordered by their hash.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, repeat
+from itertools import chain, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,15 @@ from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import GOLDEN, Ragged, changes, mix, offsets_of, ranges
 from fraudmart.llm.suffix_sort import common_prefixes, sort_suffixes
-from fraudmart.llm.tasks import map_groups, map_slices, slice_bounds, store
+from fraudmart.llm.tasks import (
+    map_groups,
+    map_partitions,
+    map_slices,
+    size_bounds,
+    slice_bounds,
+    slices,
+    store,
+)
 from fraudmart.operators.frames import union_all
 from fraudmart.operators.skew import splittable
 
@@ -141,9 +149,8 @@ def _shared_segments(texts: DataFrame, length: int, width: int, shard_windows: i
         .groupBy(*key)
         .agg(F.collect_set(F.struct("skip", "windows", "shard", "split")).alias("segments"))
     )
-    return map_slices(
+    return map_partitions(
         texts.join(wanted.hint("shuffle_hash"), key),
-        "data",
         partial(_cut_segments, length=length),
         "shard long, split boolean, doc_id long, variant int, start int, data binary",
     )
@@ -198,18 +205,22 @@ def _list_segments(batch: pa.RecordBatch, length: int, width: int) -> Sequence:
     )
 
 
-def _cut_segments(batch: pa.RecordBatch, length: int) -> Sequence:
-    texts, skips = Ragged.of_bytes(batch["data"]), Ragged.of_lists(batch["segments"], "skip")
-    segments, owners = batch["segments"].flatten(), skips.owners
-    sizes = segments.field("windows").to_numpy() + length - 1
-    return (
-        segments.field("shard"),
-        segments.field("split"),
-        batch["doc_id"].take(owners),
-        batch["variant"].take(owners),
-        batch["start"].to_numpy()[owners] + skips.values,
-        texts.cut(texts.offsets[owners] + skips.values, sizes).to_binary(),
-    )
+def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Sequence]:
+    """Segments overlap and so outgrow their text; even one text's are cut a few at a time."""
+    for batch in slices(batches, "data"):
+        texts, skips = Ragged.of_bytes(batch["data"]), Ragged.of_lists(batch["segments"], "skip")
+        segments, owners = batch["segments"].flatten(), skips.owners
+        sizes = segments.field("windows").to_numpy() + length - 1
+        for some in starmap(slice, size_bounds(sizes)):
+            rows, skipped = owners[some], skips.values[some]
+            yield (
+                segments.field("shard")[some],
+                segments.field("split")[some],
+                batch["doc_id"].take(rows),
+                batch["variant"].take(rows),
+                batch["start"].to_numpy()[rows] + skipped,
+                texts.cut(texts.offsets[rows] + skipped, sizes[some]).to_binary(),
+            )
 
 
 def _judge_shards(batch: pa.RecordBatch, length: int) -> Sequence:

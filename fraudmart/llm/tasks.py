@@ -26,11 +26,15 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BatchFunction = Callable[[pa.RecordBatch], Sequence]
 
 
-def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold at most ``limit`` bytes of ``texts`` before their last row."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+def size_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges whose ``sizes`` add up to at most ``limit`` before the last one."""
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit))
-    return pairwise([*starts.tolist(), len(texts)])
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
+def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold about ``limit`` bytes of ``texts``."""
+    return size_bounds(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
 def slices(
