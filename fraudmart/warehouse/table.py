@@ -62,22 +62,19 @@ class Table:
     def replace_partitions(self, days: Sequence[date], rows: DataFrame) -> None:
         """Replace some days of the first partition column with ``rows``, keeping all others.
 
-        No stored row is touched until every new one is computed and written. A day that gets no new
-        rows is emptied last, which Spark's dynamic overwrite alone would not do.
+        No stored row is touched until every new one is computed. A day that gets no new rows is
+        emptied last, which Spark's dynamic overwrite alone would not do.
         """
-        stale = [day for day in days if self.partition(day).exists()]
-        if not stale:
-            if days:
-                self.append(rows)
-            return
-        rows = materialize(rows)
-        if len(self.partition_by) == 1:
-            self._write(rows, "overwrite", "dynamic")
-            self._empty(set(stale).difference(distinct_days(rows, self.partition_by[0])))
-        else:
+        stale = {day for day in days if self.partition(day).exists()}
+        if stale:
+            rows = materialize(rows)
+        if len(self.partition_by) > 1:
             # Dynamic overwrite would spare the inner partitions that get no new rows.
             self._empty(stale)
-            self.append(rows)
+        if days:
+            self._write(rows, "overwrite", "dynamic")
+        if stale:
+            self._empty(stale.difference(distinct_days(rows, self.partition_by[0])))
 
     def replace_after(self, mark: date, days: Sequence[date], rows: DataFrame) -> None:
         """Make ``rows``, which belong to ``days``, all that lies between ``mark`` and the last day.
