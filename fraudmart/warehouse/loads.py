@@ -102,12 +102,12 @@ def backfill_snapshots(
     merged = (now.mark for then, now in pairwise([origin, *lineage]) if now.parts != then.parts)
     if lacking := [str(each) for each in merged if each > start.mark and each not in days]:
         raise ValueError(f"the {dimension.name} snapshots of {', '.join(lacking)} are needed too")
-    with warehouse.update():
+    with warehouse.update() as log_state:
         warehouse.set_parts(dimension.name, start.parts)
         warehouse.set_mark(dimension.name, start.mark)
         for each in days:
             merge_snapshot(warehouse, dimension, delivered_on(snapshots, each), each)
-            warehouse.waypoint()
+            log_state()
         warehouse.advance(dimension.name, mark)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -79,7 +79,6 @@ class Warehouse:
         self._log = self.table(
             "load_marks", schema(schemas.LOAD_MARKS, generation=TEXT, revision=LONG)
         )
-        self._waypoints: list[dict[str, State]] = []
         self._load_marks()
 
     def table(self, name: str, declared: StructType, *partition_by: str) -> Table:
@@ -227,23 +226,22 @@ class Warehouse:
         self._marks[entity] = day
 
     @contextmanager
-    def update(self) -> Iterator[None]:
-        """Store the marks and generations set inside the block all at once, or not at all."""
-        before, self._waypoints = (dict(self._marks), dict(self._generations)), [self._states()]
+    def update(self) -> Iterator[Callable[[], None]]:
+        """Store the marks and generations set inside the block all at once, or not at all.
+
+        Yields a function that has the state of the moment logged too, so it can be returned to.
+        """
+        before, states = (dict(self._marks), dict(self._generations)), [self._states()]
         try:
-            yield
-            self.waypoint()
-            steps = [now.items() - then.items() for then, now in pairwise(self._waypoints)]
+            yield lambda: states.append(self._states())
+            states.append(self._states())
+            steps = [now.items() - then.items() for then, now in pairwise(states)]
             if any(steps):
                 self._store_marks(steps)
         except BaseException:
             self._marks, self._generations = before
             raise
 
-    def waypoint(self) -> None:
-        """Within an update, have the present state logged too, so that it can be returned to."""
-        self._waypoints.append(self._states())
-
     def lineage(self, entity: str) -> list[State]:
         """The stored states that led to an entity's present one, the last at each mark."""
         logged = self._log.read().where(F.col("entity") == entity).collect()
