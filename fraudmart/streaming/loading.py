@@ -46,7 +46,8 @@ class TransactionLoad(StreamingJob):
     """Appends transaction files dated after ``since`` to the fact, arriving in order of date.
 
     The fact's index is the memory of ids, because a watermark would forget old ones. The files of
-    one day may come in different micro-batches and still count as one batch.
+    one day may come in different micro-batches and still count as one batch. A file that comes
+    after later days adds only ids that none of the finished days has.
     """
 
     def __init__(self, warehouse: Warehouse, since: date) -> None:
@@ -57,11 +58,14 @@ class TransactionLoad(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         checked = check_lines(lines_of(batch)).where(F.col("update_dt") > F.lit(self.since))
-        staged, _ = concurrently(
+        # Only now is it certain that the previous batch will not be repeated.
+        previous = self.warehouse.streamed_transactions.partition(batch_id - 1).read()
+        staged, *_ = concurrently(
             self.spark,
             [
                 lambda: materialize(accepted_rows(checked).select(*schemas.TRANSACTIONS.names)),
                 lambda: self.quarantine.write(rejected_lines(checked), batch_id),
+                lambda: IdIndex(self.warehouse).add_stragglers(previous),
             ],
         )
         if days := distinct_days(staged):

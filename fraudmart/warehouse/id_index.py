@@ -51,6 +51,12 @@ class IdIndex:
         wanted = arriving.repartition(self.buckets, "trans_id").hint("shuffle_hash")
         return self.warehouse.spark.table(self._table()).join(wanted, "trans_id", "left_semi")
 
+    def add_stragglers(self, loaded: DataFrame) -> None:
+        """Index those rows of a finished load that belong to days which are indexed already."""
+        stragglers = loaded.where(loaded["update_dt"] <= self.warehouse.mark(_INDEX))
+        if not stragglers.isEmpty():
+            self._add(stragglers)
+
     def _bring_up_to(self, last_day: date, arriving: int) -> None:
         warehouse, indexed_to = self.warehouse, self.warehouse.mark(_INDEX)
         if not self.exists():

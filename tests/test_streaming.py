@@ -150,13 +150,14 @@ def test_real_files_are_loaded_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     arrivals = [("a", "29022024", "12"), ("b", "29022024", "2"), ("a", "01032024", "23")]
+    arrivals += [("late", "29022024", "14"), ("a", "02032024", "4")]
     for folder, digits, ids in arrivals:
         (landing / folder).mkdir(parents=True, exist_ok=True)
         lines = [HEADER, *[f"{trans_id};;;;;;" for trans_id in ids]]
         (landing / folder / f"transactions_{digits}.txt").write_text("\n".join(lines))
         job = TransactionLoad(warehouse, DEFAULT_MARK)
         job.start(arriving_files(spark, str(landing))).awaitTermination()
-    assert bag(warehouse.transactions(), "trans_id") == {("1",): 1, ("2",): 2, ("3",): 1}
+    assert sorted(rows_of(warehouse.transactions(), "trans_id")) == list(zip("12234"))
 
 
 def test_files_beyond_a_trigger_wait_for_the_next(spark, tmp_path):
