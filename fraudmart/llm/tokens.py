@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
@@ -19,7 +20,8 @@ SEQUENCE_TOKENS = 2048
 
 # Text whose distinct words are encoded together. The more, the fewer words are encoded again.
 _VOCABULARY_BYTES = 36 << 20
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 64
+_BEFORE_STOP = r"(\pL)([.,!?:;])"
 
 
 def token_pieces(
@@ -36,7 +38,7 @@ def token_pieces(
             empty text gives one piece that holds only ``end_id``.
         tokenizer_file: a ``tokenizers`` JSON file. It is read here and sent along with the tasks.
         by_word: encode each distinct word once, which is several times faster. It is right only
-            for a tokenizer that drops white space and never merges across it.
+            for a tokenizer that drops white space and takes each run of letters as one word.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -72,19 +74,40 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int,
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, Ragged]]:
     words, vocabulary = _numbered_words(texts)
-    ids, sizes = [], []
-    for start in range(0, len(vocabulary), _WORDS_AT_ONCE):
-        some = vocabulary[start : start + _WORDS_AT_ONCE].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    spellings = Ragged(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
-    lengths = spellings.sizes
+    # A word is encoded once, and not again with every stop that may follow it.
+    parts, stems = _numbered_words(pc.replace_substring_regex(vocabulary, _BEFORE_STOP, r"\1 \2"))
+    spellings = _spell(parts, _encode_each(tokenizer, stems))
     for start, end in slice_bounds(texts):
-        bounds = words.offsets[start : end + 1]
-        numbers = words.values[bounds[0] : bounds[-1]]
-        spelt = spellings.cut(spellings.offsets[numbers], lengths[numbers])
-        yield start, Ragged(spelt.values, spelt.offsets[bounds - bounds[0]])
+        yield start, _spell(words.take(np.arange(start, end)), spellings)
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    """ASCII letters need no pre-tokenizing, the costliest step, and go straight to the model."""
+    is_plain = pc.ascii_is_alpha(words)
+    ids, sizes, merge = array("I"), array("q"), tokenizer.model.tokenize
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    for some in _chunks(words.filter(pc.invert(is_plain))):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.extend(encoding.ids)
+        sizes.extend(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+    for some in _chunks(words.filter(is_plain)):
+        for tokens in map(merge, normalize(" ".join(some)).split(" ")):
+            ids.extend([token.id for token in tokens])
+            sizes.append(len(tokens))
+    encoded = Ragged(np.array(ids), offsets_of(np.array(sizes)))
+    return encoded.take(np.argsort(pc.sort_indices(is_plain).to_numpy()))
+
+
+def _chunks(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        yield words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+
+
+def _spell(texts: Ragged, spellings: Ragged) -> Ragged:
+    """Replace every number in ``texts`` with the ids of that spelling."""
+    starts = spellings.offsets[texts.values]
+    spelt = spellings.cut(starts, spellings.offsets[texts.values + 1] - starts)
+    return Ragged(spelt.values, spelt.offsets[texts.offsets])
 
 
 def _numbered_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

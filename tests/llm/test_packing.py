@@ -26,7 +26,7 @@ def tokenizer_file(name: str) -> str:
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_pieces_spell_the_ids_of_the_whole_text(spark, name, by_word):
-    awkward = "It's ΟΔΟΣ İ e\u0301 \u0301x\xa0y\x1cz\x0bw<|endoftext|>12 'll\u2003!"
+    awkward = "It's ΟΔΟΣ İ e\u0301 \u0301x\xa0y\x1cz\x0bw<|endoftext|>12 'll\u2003! é.,x!'s."
     texts = [*ODD_TEXTS, awkward, "a " * 63, "a " * 64, prose(Random(1), 50_000, "fr")]
     rows, tokenizer = [*enumerate(texts), (None, "no id"), (3, "x")], tokenizer_file(name)
     expected, encoder = Counter(), Tokenizer.from_file(tokenizer)
