@@ -27,6 +27,7 @@ from fraudmart.schemas import DIMENSIONS, ENTITY_KEYS, NEVER, TERMINALS
 from fraudmart.sources.deliveries import Delivery, Feeds
 from fraudmart.warehouse import loads
 from fraudmart.warehouse.branches import unaccounted_terminals
+from fraudmart.warehouse.id_index import IdIndex
 from fraudmart.warehouse.ledger import Ledger
 from fraudmart.warehouse.staging import stage_delivery
 from fraudmart.warehouse.store import Warehouse
@@ -80,7 +81,8 @@ class DailyRun:
     def load(self, day: date, entities: Iterable[str]) -> Delivery:
         """The first half of a day: stage its feeds and write the tables of ``entities``."""
         warehouse, delivery = self.warehouse, self.feeds.delivery(day)
-        stage_delivery(warehouse, delivery)
+        staging, index = partial(stage_delivery, warehouse, delivery), IdIndex(warehouse)
+        concurrently(warehouse.spark, [staging, partial(index.prepare, day)])
         behind = [entity for entity in entities if warehouse.mark(entity) < day]
         concurrently(warehouse.spark, [partial(self._load_staged, one, delivery) for one in behind])
         return delivery

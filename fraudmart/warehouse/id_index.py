@@ -46,7 +46,7 @@ class IdIndex:
 
     def known_ids(self, batch: DataFrame, day: date) -> DataFrame:
         """The ids of ``batch`` that were loaded before ``day``; a step in ``Warehouse.update``."""
-        self._bring_up_to(day - _ONE_DAY, batch.count())
+        self.prepare(day, batch.count())
         arriving = having(batch, "trans_id").select("trans_id").distinct()
         wanted = arriving.repartition(self.buckets, "trans_id").hint("shuffle_hash")
         return self.warehouse.spark.table(self._table()).join(wanted, "trans_id", "left_semi")
@@ -57,8 +57,10 @@ class IdIndex:
         if not stragglers.isEmpty():
             self._add(stragglers)
 
-    def _bring_up_to(self, last_day: date, arriving: int) -> None:
-        warehouse, indexed_to = self.warehouse, self.warehouse.mark(_INDEX)
+    def prepare(self, day: date, arriving: int = 0) -> None:
+        """Index all that was loaded before ``day``, in enough buckets for the rows ``arriving``."""
+        warehouse, last_day = self.warehouse, day - _ONE_DAY
+        indexed_to = warehouse.mark(_INDEX)
         if not self.exists():
             self._rebuild(warehouse.transactions(through=last_day), last_day, arriving)
         else:
