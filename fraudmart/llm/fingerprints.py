@@ -11,22 +11,16 @@ among all its longer phrases. Those are a uniform sample, from which likeness is
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import GOLDEN, Ragged, mix, ranges
-from fraudmart.llm.key_ranges import KeyRanges
-from fraudmart.llm.tasks import (
-    map_partitions,
-    shuffle_partitions,
-    slices,
-    text_function,
-    valid_text,
-)
+from fraudmart.llm.tasks import size_bounds, slice_bounds, text_function, valid_text
 
 SAMPLED_NAMES = 64
 # Shorter phrases are single words or less, which unrelated texts share.
@@ -35,6 +29,8 @@ MIN_PHRASE_BYTES = 12
 # Tosses after the first, which leaves labels below 128: they leave labels below 14, 8 and 6.
 _FURTHER_TOSSES = 3
 _PARSED_AT_ONCE = 1 << 16
+# Bytes of text among which copies are recognised and parsed once.
+_MATCHED_AT_ONCE = 1 << 23
 
 
 def parse_levels(texts: Ragged) -> Iterator[tuple[Ragged, np.ndarray]]:
@@ -98,6 +94,35 @@ def fingerprint(text: Column | str) -> Column:
     return text_function(fingerprints_of, "string")(text)
 
 
+def fingerprint_columns(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with some text ``columns``, such as a page's revisions, replaced by fingerprints.
+
+    Null counts as empty, and all other columns stay as they are. A text that nearby rows have in
+    several places is parsed once. Nothing is shuffled.
+    """
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in columns)
+            for start, end in size_bounds(sizes, _MATCHED_AT_ONCE):
+                yield _fingerprinted(batch[start:end], columns)
+
+    valid = rows.withColumns({name: valid_text(name) for name in columns})
+    return valid.mapInArrow(replace, valid.schema)
+
+
+def _fingerprinted(batch: pa.RecordBatch, columns: tuple[str, ...]) -> pa.RecordBatch:
+    texts = pa.concat_arrays([batch[name] for name in columns]).dictionary_encode()
+    distinct, prints = texts.dictionary, []
+    for start, end in slice_bounds(distinct, _PARSED_AT_ONCE):
+        prints += fingerprints_of(distinct[start:end])
+    found = pa.array(prints, distinct.type).take(texts.indices)
+    for number, name in enumerate(columns):
+        own = found.slice(number * len(batch), len(batch))
+        batch = batch.set_column(batch.schema.get_field_index(name), batch.field(name), own)
+    return batch
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The estimated share of their phrases that two fingerprinted texts have in common.
 
@@ -110,65 +135,3 @@ def likeness(left: Column, right: Column) -> Column:
     shared = F.array_intersect(least, F.array_intersect(own, other))
     estimate = F.size(shared) / F.greatest(F.size(least), F.lit(1))
     return F.when(left == right, 1.0).otherwise(estimate)
-
-
-def splice_with_next(documents: DataFrame) -> DataFrame:
-    """Fingerprint each text, the next one, and a splice of the two, to calibrate ``likeness``.
-
-    The next document is that with the next smaller ``doc_id``; after the least comes the greatest.
-    The ``edited`` text has the second half of its code points replaced by as many from the start of
-    the next. A null text is empty, a null id is the least, and equal ids go by their texts' hashes.
-
-    Texts are shuffled once, into ranges of ids. The last row of a range is also lent to the range
-    above, where it is the first row's neighbour.
-    """
-    text = valid_text("text")
-    key = F.struct("doc_id", F.xxhash64(text).alias("variant")).alias("key")
-    rows = documents.select(key, text.alias("text"))
-    cuts = KeyRanges.of(rows.select("key", F.lit(1).alias("weight")), shuffle_partitions(rows))
-    key, number = F.col("key"), F.col("number")
-    greatest = rows.agg(F.max("key")).scalar()
-
-    def seat(target: Column, lent: bool) -> Column:
-        return F.struct(target.alias("target"), F.lit(lent).alias("lent"))
-
-    seats = F.array(
-        seat(number, False),
-        F.when(cuts.closes(key, number), seat(number + 1, True)),
-        F.when(key == greatest, seat(F.lit(0), True)),
-    )
-    ordered = (
-        rows.withColumn("number", cuts.number(key))
-        .select("key", "text", F.inline(F.array_compact(seats)))
-        .repartitionById(cuts.count, "target")
-        .sortWithinPartitions("target", F.desc("lent"), "key")
-        .select("key.doc_id", "text", "lent")
-    )
-    schema = (
-        "doc_id long, n_chars long, edited string, "
-        "fingerprint string, edited_fingerprint string, next_fingerprint string"
-    )
-    return map_partitions(ordered, _splice, schema)
-
-
-def _splice(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    """Rows arrive in ascending order, so each one's next document is the row before it."""
-    texts, prints = [""], [""]
-    for batch in slices(batches, "text", _PARSED_AT_ONCE):
-        texts = [texts[-1], *batch["text"].to_pylist()]
-        prints = [prints[-1], *fingerprints_of(batch["text"])]
-        own = np.flatnonzero(~batch["lent"].to_numpy(zero_copy_only=False))
-        sizes = [len(texts[row + 1]) for row in own]
-        spliced = (
-            texts[row + 1][: size - size // 2] + texts[row][: size // 2]
-            for row, size in zip(own, sizes)
-        )
-        edited = pa.array(spliced, pa.string())
-        yield (
-            batch["doc_id"].take(own),
-            sizes,
-            edited,
-            [prints[row + 1] for row in own],
-            fingerprints_of(edited),
-            [prints[row] for row in own],
-        )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.llm.contamination import find_leaks
-from fraudmart.llm.fingerprints import likeness, splice_with_next
+from fraudmart.llm.fingerprints import fingerprint_columns
 from fraudmart.llm.languages import LanguageModel
 from fraudmart.llm.main_text import MainTextExtractor
 from fraudmart.llm.near_duplicates import NearDuplicates
@@ -103,17 +103,9 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each document, and show how like it a half-replaced and another text look."""
-    own = F.col("fingerprint")
-    return splice_with_next(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(own, F.col("next_fingerprint")).alias("near_next"),
-    )
+    """Fingerprint each document, so that texts can later be compared without being read again."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fingerprint_columns(texts, "text").withColumnRenamed("text", "fingerprint")
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

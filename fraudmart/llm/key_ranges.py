@@ -47,7 +47,3 @@ class KeyRanges:
             return F.when(F.get(self.bounds, low + step - 1) < key, low + step).otherwise(low)
 
         return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def closes(self, key: Column, number: Column) -> Column:
-        """Whether ``key`` is the bound of the range ``number``."""
-        return F.get(self.bounds, number).eqNullSafe(key)

@@ -1,5 +1,6 @@
 """Parsing is locally consistent, and fingerprints tell how much text two documents share."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from fraudmart.llm.arrays import Ragged
 from fraudmart.llm.fingerprints import (
     fingerprint,
+    fingerprint_columns,
     fingerprints_of,
     likeness,
     parse_levels,
-    splice_with_next,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import bag, rows_of
@@ -68,21 +69,14 @@ def test_likeness_follows_the_shared_text_wherever_it_stands(spark):
     assert all(0.18 < half < 0.55 for half in halves)
 
 
-def test_each_text_is_spliced_with_the_next_across_ranges_and_around_the_end(spark):
+def test_text_columns_are_replaced_in_place_whatever_repeats_among_them(spark):
     random = Random(4)
-    ids = sorted(random.sample(range(-(1 << 61), 1 << 61), 300))
-    texts = [*ODD_TEXTS, *(prose(random, random.randrange(40), "es") for _ in range(290))]
-    spliced = sorted(rows_of(splice_with_next(documents(spark, list(zip(ids, texts))))))
-    texts = [text or "" for text in texts]
-    for place, (doc_id, n_chars, edited, *prints) in enumerate(spliced):
-        text, following, half = texts[place], texts[place - 1], len(texts[place]) // 2
-        assert (doc_id, n_chars) == (ids[place], len(text))
-        assert edited == text[: n_chars - half] + following[:half]
-        assert prints == fingerprints_of(pa.array([text, edited, following]))
-    assert len(spliced) == 300
-
-
-def test_a_lone_document_repeated_rows_and_a_null_id(spark):
-    assert rows_of(splice_with_next(documents(spark, {5: "abcd"})), "edited") == [("abab",)]
-    rows = documents(spark, [(None, "nnnn"), (1, "abcd"), (1, "abcd"), (2, "zzzz")])
-    assert set(bag(splice_with_next(rows), "edited")) == set(zip(["nnzz", "abnn", "abab", "zzab"]))
+    texts = [*ODD_TEXTS, prose(random, 30_000), *(prose(random, size, "es") for size in range(40))]
+    rows = [(None, texts[-1]), *enumerate(texts)] * 2
+    revisions = documents(spark, rows).withColumn("draft", F.substring("text", 1, 100))
+    found = fingerprint_columns(revisions, "text", "draft")
+    assert found.dtypes == revisions.dtypes
+    assert bag(found, "doc_id", "key", "text", "draft") == Counter(
+        (doc_id, "key", *fingerprints_of(pa.array([text or "", (text or "")[:100]])))
+        for doc_id, text in rows
+    )
