@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.master_data import MasterData, Spans
+from fraudmart.fraud.master_data import BusyOwners, MasterData, Spans
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight, seconds
 from fraudmart.functions.values import all_matches, full_name
@@ -29,11 +29,14 @@ def _live(master: MasterData) -> tuple[DataFrame, DataFrame, DataFrame]:
 def live_cards(master: MasterData) -> DataFrame:
     """Every live card with its live account and client."""
     cards, accounts, clients = _live(master)
-    return (
-        cards.join(accounts, "account_num", "left")
-        .join(clients, F.col("client") == F.col("client_id"), "left")
-        .withColumn("fio", full_name())
-        .select("card_num", "account_num", "valid_to", "client_id", "fio", "passport_num", "phone")
+    busy = BusyOwners(master)
+    accounts = accounts.withColumnRenamed("client", "client_id")
+    cards = busy.accounts.join(busy.accounts.salt(cards, "card_num"), accounts, "left")
+    clients = clients.withColumns({"live_client": F.col("client_id"), "fio": full_name()})
+    cards = busy.clients.join(busy.clients.salt(cards, "card_num"), clients, "left")
+    client_id = F.col("live_client").alias("client_id")
+    return cards.select(
+        "card_num", "account_num", "valid_to", client_id, "fio", "passport_num", "phone"
     )
 
 
@@ -62,7 +65,7 @@ def ownership_periods(master: MasterData) -> DataFrame:
     owners = close_runs(
         accounts.withColumnRenamed("from_dt", "start_dt"), ["account_num"], ["client"]
     ).toDF("account_num", "client_id", "from_dt", "to_dt")
-    spans = chain_spans(cards, splittable(owners, "account_num"), "account_num")
+    spans = chain_spans(cards, "card_num", owners, BusyOwners(master).accounts)
     starts = spans.withColumnRenamed("from_dt", "start_dt")
     periods = close_runs(starts, ["card_num"], ["account_num", "client_id"])
     return periods.select("card_num", "start_dt", "end_dt", "account_num", "client_id")

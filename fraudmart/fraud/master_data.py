@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import any_day
 from fraudmart.functions.values import full_name
 from fraudmart.operators.frames import having
-from fraudmart.operators.skew import splittable
+from fraudmart.operators.skew import Draw, HotKeys, splittable
 from fraudmart.operators.versions import ALWAYS, Period, chain_spans, version_order, version_spans
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
 
@@ -41,6 +42,30 @@ def listed_passports(blacklist: DataFrame) -> DataFrame:
     return splittable(listed, "passport_num")
 
 
+@dataclass(frozen=True)
+class BusyOwners:
+    """The accounts and clients, null among them, that hold too many cards for one task."""
+
+    master: MasterData
+
+    @cached_property
+    def accounts(self) -> HotKeys:
+        return HotKeys.among(self._cards, "account_num")
+
+    @cached_property
+    def clients(self) -> HotKeys:
+        """Clients are weighed by their cards, since one large account is enough to make one hot."""
+        cards, accounts = self._cards.rows, self.master.history(ACCOUNTS)
+        named = accounts.join(cards, "account_num", "left_semi")
+        owners = named.select("account_num", F.col("client").alias("client_id")).distinct()
+        held = Draw(cards.join(owners, "account_num", "left"), self._cards.rate)
+        return HotKeys.among(held, "client_id")
+
+    @cached_property
+    def _cards(self) -> Draw:
+        return Draw.of(self.master.history(CARDS).select("account_num"))
+
+
 @dataclass(frozen=True)
 class Spans:
     """The versions in force during ``period``, as runs of days from ``from_dt`` through ``to_dt``.
@@ -58,7 +83,7 @@ class Spans:
     def accounts(self) -> DataFrame:
         """Spans per card, with its account and the account's ``client_id``."""
         accounts = self._of(ACCOUNTS).withColumnRenamed("client", "client_id")
-        return chain_spans(self._of(CARDS), accounts, "account_num")
+        return chain_spans(self._of(CARDS), "card_num", accounts, self._busy.accounts)
 
     def holders(self, with_blacklist: bool = False) -> DataFrame:
         """Spans per card, with its account, its client and, if asked, the passport's listing."""
@@ -66,7 +91,7 @@ class Spans:
         if with_blacklist:
             listed = listed_passports(self.master.blacklist())
             clients = clients.join(listed, "passport_num", "left")
-        return chain_spans(self.accounts(), clients, "client_id")
+        return chain_spans(self.accounts(), "card_num", clients, self._busy.clients)
 
     def covers(self, day: Column) -> Column:
         """Whether a span applies on a day."""
@@ -76,6 +101,10 @@ class Spans:
         """Whether a span's document ends early enough for a transaction to find it expired."""
         return F.col(valid_to) <= F.least("to_dt", any_day(self.period.last))
 
+    @cached_property
+    def _busy(self) -> BusyOwners:
+        return BusyOwners(self.master)
+
     def _of(self, dimension: Dimension) -> DataFrame:
         spans = version_spans(self.master.history(dimension), dimension, self.period)
         return spans.withColumnRenamed("deleted_flg", f"{dimension.name}_deleted_flg")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import any_day
+from fraudmart.operators.skew import HotKeys
 from fraudmart.schemas import OPEN, PRESENT, Dimension
 
 
@@ -92,27 +93,22 @@ def version_spans(
     )
 
 
-def chain_spans(spans: DataFrame, parent_spans: DataFrame, key: str) -> DataFrame:
-    """Split ``spans`` wherever the parent they name in ``key`` changes, and add its columns.
+def chain_spans(spans: DataFrame, key: str, parent_spans: DataFrame, parent: HotKeys) -> DataFrame:
+    """Split each ``key``'s ``spans`` wherever its parent changes, and add the parent's columns.
 
-    A span whose parent is null or unknown stays whole, with nulls in the parent's columns.
+    A span whose parent is null or unknown stays whole, with nulls in the parent's columns. The
+    children of a hot ``parent`` are dealt out to many tasks.
     """
-    parents = parent_spans.withColumnsRenamed(
-        {key: "_parent", "from_dt": "_parent_from", "to_dt": "_parent_to"}
-    )
-    overlap = [
-        F.col(key) == F.col("_parent"),
-        F.col("_parent_from") <= F.col("to_dt"),
-        F.col("_parent_to") >= F.col("from_dt"),
-    ]
+    parents = parent_spans.withColumnsRenamed({"from_dt": "_parent_from", "to_dt": "_parent_to"})
+    overlap = (F.col("_parent_from") <= F.col("to_dt")) & (F.col("_parent_to") >= F.col("from_dt"))
     shared_days = {
         "from_dt": F.greatest("from_dt", "_parent_from"),
         "to_dt": F.least("to_dt", "_parent_to"),
     }
     return (
-        spans.join(parents, overlap, "left")
+        parent.join(parent.salt(spans, key), parents, "left", overlap)
         .withColumns(shared_days)
-        .drop("_parent", "_parent_from", "_parent_to")
+        .drop("_parent_from", "_parent_to", parent.part)
     )
 
 

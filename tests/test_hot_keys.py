@@ -8,7 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fraudmart.analytics.portfolio import live_cards
 from fraudmart.fraud.enrichment import AllVersionsEnricher
+from fraudmart.fraud.master_data import BusyOwners, Spans
 from fraudmart.fraud.report import classify
 from fraudmart.operators.cuts import Cuts
 from fraudmart.operators.sequence import KeyedSequence
@@ -18,7 +20,7 @@ from fraudmart.plans.catalog import JOBS, specification
 from fraudmart.runtime import materialize, small_frame
 from fraudmart.schemas import LONG, TEXT, TIME, schema
 from fraudmart.sources.tables import BankTables
-from tests.support.bank import operation, version, write_bank
+from tests.support.bank import client, operation, version, write_bank
 from tests.support.compare import assert_matches_sql, bag, rows_of
 from tests.support.plans import plan_of
 from tests.support.session import settings
@@ -190,3 +192,23 @@ def test_a_card_that_only_its_versions_make_hot_is_split(spark, tmp_path):
     assert parts.total() == 3 * 40 * 40 and max(parts.values()) < 500
     name = "fraud_report_all_versions"
     assert assert_matches_sql(JOBS[name](spark, bank), specification(name), bank) > 0
+
+
+def test_the_cards_of_a_busy_or_missing_owner_are_split_without_adaptive_execution(spark, tmp_path):
+    accounts = [*["fleet", None] * 800, *map(str, range(800))]
+    owned = {"fleet": "firm", **{str(number): str(number) for number in range(800)}}
+    bank = write_bank(
+        tmp_path,
+        card_history=[version(f"K{number}", account) for number, account in enumerate(accounts)],
+        account_history=[version(account, None, owner) for account, owner in owned.items()],
+        client_history=[version(*client(owner)) for owner in ("firm", "1")],
+    )
+    tables = BankTables(spark, bank)
+    busy = BusyOwners(tables)
+    assert ({*busy.accounts.values}, {*busy.clients.values}) == ({"fleet", None}, {"firm", None})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for cards in (Spans(tables).accounts(), Spans(tables).holders(), live_cards(tables)):
+            tasks = Counter(row[-1] for row in rows_of(cards.select("*", F.spark_partition_id())))
+            assert tasks.total() == len(accounts) and max(tasks.values()) < 700
+    for name in ("live_card_portfolio", "card_ownership_timeline"):
+        assert assert_matches_sql(JOBS[name](spark, bank), specification(name), bank) > 0
