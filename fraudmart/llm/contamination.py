@@ -39,7 +39,8 @@ from fraudmart.llm.tasks import map_slices, store, text_function, valid_text
 from fraudmart.operators.frames import union_all
 from fraudmart.operators.skew import splittable
 
-_WINDOWS_AT_ONCE = 1 << 14
+# An index answers many windows at once, while its tables are in the CPU cache.
+_BYTES_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 20, 1 << 18
 _CEILING_SLOTS = 1 << 20
 # More than the error of a running total of weights.
 _ROUNDING = 1e-3
@@ -136,7 +137,8 @@ class _Shard:
         self.weights = Ragged.of_lists(shingles, "weight")
 
     def leaks_in(self, text: Column | str) -> Column:
-        return text_function(self._search, "array<struct<item_id: long, similarity: double>>")(text)
+        leaks = "array<struct<item_id: long, similarity: double>>"
+        return text_function(self._search, leaks, _BYTES_AT_ONCE)(text)
 
     @cached_property
     def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:

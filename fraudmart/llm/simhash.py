@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 
 from fraudmart.llm.arrays import offsets_of, ranges
 
 _BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
+_BLOCK_BITS = 16
+_BLOCK_VALUES = 1 << _BLOCK_BITS
+# Each group of fingerprints has one byte of a 64-bit word.
+_GROUPS = 8
+_EVERY_BYTE = 0x0101010101010101
+# The counters of this many windows fit in the CPU cache.
+_VOTED_AT_ONCE = 1 << 11
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
-def window_fingerprints(words: np.ndarray, sizes: Iterable[int]) -> Iterator[np.ndarray]:
+def window_fingerprints(words: np.ndarray, sizes: Collection[int]) -> Iterator[np.ndarray]:
     """For each size, the bitwise majority of the 64-bit hashes in every window of that size."""
+    longest = max(sizes, default=0)
+    step = max(_VOTED_AT_ONCE, longest)
+    stretches = (words[start : start + step + longest] for start in range(0, len(words) + 1, step))
+    found = [list(_majorities(stretch, sizes, step)) for stretch in stretches]
+    return map(np.concatenate, zip(*found))
+
+
+def _majorities(words: np.ndarray, sizes: Collection[int], count: int) -> Iterator[np.ndarray]:
+    """For each size, the fingerprints of the first ``count`` windows."""
     bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
     totals = {}
     for size in sizes:
@@ -25,7 +40,7 @@ def window_fingerprints(words: np.ndarray, sizes: Iterable[int]) -> Iterator[np.
             totals[counter] = np.zeros((len(words) + 1, lanes.shape[1]), np.uint64)
             np.cumsum(lanes, axis=0, out=totals[counter][1:])
         votes = (totals[counter][size:] - totals[counter][:-size]).view(counter)
-        yield np.packbits(votes > size // 2).view(np.uint64)
+        yield np.packbits(votes[:count] > size // 2).view(np.uint64)
 
 
 class HammingIndex:
@@ -33,26 +48,26 @@ class HammingIndex:
 
     Fingerprints within ``radius`` of each other differ by at most ``radius // 4`` bits in some
     block. Each is listed under every block value that close to its own, so a search misses none.
+
+    Every block value also knows its least distance to each of a few groups of the fingerprints. A
+    query whose four distances add up to more than the radius in all groups need not open its lists.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self.fingerprints, self.radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self.tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+        self.floors, self.tables = _least_distances(fingerprints), []
+        for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
             entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            self.tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
+            self.tables.append((offsets_of(counts).astype(np.int32), entries))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The numbers of queries and of fingerprints within the radius; a pair may come twice."""
-        blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T
-        for keys, (occupied, offsets, entries) in zip(blocks, self.tables):
-            keys = keys.astype(np.intp)
-            asking = np.flatnonzero(occupied.take(keys))
-            keys = keys.take(asking)
+        asking = self._within_reach(queries)
+        for keys, (offsets, entries) in zip(_blocks(queries.take(asking)), self.tables):
             starts = offsets.take(keys)
             counts = offsets[1:].take(keys) - starts
             step = max(1, _CANDIDATES_AT_ONCE // counts.max(initial=1))
@@ -64,3 +79,27 @@ class HammingIndex:
                 near = np.flatnonzero(distances <= self.radius)
                 if len(near):
                     yield query[near], found[near]
+
+    def _within_reach(self, queries: np.ndarray) -> np.ndarray:
+        """The numbers of the queries that some group's lower bound leaves within the radius."""
+        # A byte starts so high that its top bit turns on just when its sum exceeds the radius.
+        totals = np.full(len(queries), (127 - min(self.radius, 64)) * _EVERY_BYTE, np.uint64)
+        for keys, floors in zip(_blocks(queries), self.floors):
+            totals += floors.take(keys)
+        all_beyond = np.uint64(128 * _EVERY_BYTE)
+        return np.flatnonzero(totals & all_beyond != all_beyond)
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+
+
+def _least_distances(fingerprints: np.ndarray) -> np.ndarray:
+    """By block and value, a byte per group of neighbouring fingerprints: the closest one's bits."""
+    groups = np.arange(len(fingerprints)) * _GROUPS // max(len(fingerprints), 1)
+    least = np.full((_BLOCK_VALUES, _BLOCKS, _GROUPS), _BLOCK_BITS, np.uint8)
+    least[_blocks(fingerprints), np.arange(_BLOCKS)[:, None], groups] = 0
+    for bit in range(_BLOCK_BITS):
+        halves = least.reshape(1 << bit, 2, -1)
+        np.minimum(halves, halves[:, ::-1] + 1, out=halves)
+    return np.ascontiguousarray(least.view(np.uint64)[:, :, 0].T)

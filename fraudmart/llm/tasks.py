@@ -51,16 +51,17 @@ def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:
 
 
 def text_function(
-    function: Callable[[pa.Array], Sequence], returns: str
+    function: Callable[[pa.Array], Sequence], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """Make a column function from one that maps an array of texts to as many values.
 
-    The texts that it sees are valid UTF-8, and null arrives as the empty text.
+    It sees about ``limit`` bytes of valid UTF-8 at a time, and null arrives as the empty text.
     """
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [_typed(function(texts[start:end]), kind) for start, end in slice_bounds(texts)]
+        bounds = slice_bounds(texts, limit)
+        parts = [_typed(function(texts[start:end]), kind) for start, end in bounds]
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return lambda text: F.arrow_udf(apply, returns)(valid_text(text))

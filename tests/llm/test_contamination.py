@@ -11,20 +11,22 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, reworded
 from tests.support.compare import bag, rows_of
 
 
-def test_window_fingerprints_are_bitwise_majorities():
-    words = np.random.default_rng(1).integers(0, 1 << 64, 400, np.uint64)
+@pytest.mark.parametrize(("count", "longest"), [(0, 401), (400, 401), (4096, 401), (5000, 2100)])
+def test_window_fingerprints_are_bitwise_majorities(count, longest):
+    words = np.random.default_rng(1).integers(0, 1 << 64, count, np.uint64)
     words[50:350] = np.iinfo(np.uint64).max
-    places, sizes = np.arange(64, dtype=np.uint64), [1, 6, 255, 256, 400, 401]
+    places, sizes = np.arange(64, dtype=np.uint64), [1, 6, 255, 256, 400, longest]
     for size, found in zip(sizes, window_fingerprints(words, sizes)):
         windows = (words[start : start + size, None] for start in range(len(words) - size + 1))
         votes = ((window >> places & 1).sum(axis=0) for window in windows)
         assert found.tolist() == [int((1 << places[2 * each > size]).sum()) for each in votes]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 4, 11])
-def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
+@pytest.mark.parametrize("radius", [0, 3, 4, 11, 20])
+@pytest.mark.parametrize("count", [1, 100])
+def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius, count):
     random = Random(radius)
-    stored = [random.getrandbits(64) for _ in range(100)] * 2
+    stored = [random.getrandbits(64) for _ in range(count)] * 2
     flips = (random.sample(range(64), random.randint(0, radius + 1)) for _ in range(3000))
     queries = np.array(
         [random.choice(stored) ^ sum(1 << bit for bit in own) for own in flips], "u8"
@@ -47,7 +49,7 @@ def test_copies_are_found_anywhere_and_lookalikes_are_not(spark, settings):
     leaking = [
         items[0],
         around("“" + items[1].upper().replace(" ", ",\n") + "”"),
-        around(items[2], words=2 * 16_384 - 100),
+        around(items[2], words=2**18 - 100),
         *(around(reworded(random, item, 1)) for item in items[3:]),
     ]
     words = items[3].split()
