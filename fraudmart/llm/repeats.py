@@ -226,33 +226,27 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Se
 def _judge_shards(batch: pa.RecordBatch, length: int) -> Sequence:
     """Spans to remove, without ``data``, and spans that other shards must yet see, with it."""
     batch = batch.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
-    segments, origins = Ragged.of_bytes(batch["data"]), batch["start"].to_numpy()
-    windows = segments.sizes - length + 1
-    positions = ranges(segments.offsets[:-1], windows)
-    data = np.concatenate([segments.values, np.zeros(length + 1, np.uint8)])
-    window_at = np.full(len(data), -1, np.int32)
-    window_at[positions] = np.arange(len(positions))
-
-    suffixes = sort_suffixes(data, window_at >= 0, length)
-    classes = np.flatnonzero(common_prefixes(data, suffixes, length) < length)
-    order, class_sizes = window_at[suffixes], np.diff(classes, append=len(suffixes))
+    # Each distinct segment enters the suffix array once, and its copies point to it.
+    encoded = batch["data"].dictionary_encode()
+    segments, numbers = Ragged.of_bytes(encoded.dictionary), encoded.indices.to_numpy()
+    windows = segments.sizes[numbers] - length + 1
+    positions = ranges(segments.offsets[numbers], windows)
+    classes = _window_classes(segments, length)[positions]
 
     # A window's place in the corpus: the rank of its document, then its offset there.
     ranks = np.cumsum(changes(batch["doc_id"].to_numpy()) | changes(batch["variant"].to_numpy()))
-    places = ranges((ranks << 32) + origins, windows)
-    earliest = np.minimum.reduceat(places[order], classes)
-    later = places[order] > np.repeat(earliest, class_sizes)
-    owners = np.repeat(np.arange(len(segments), dtype=np.int32), windows)
-    firsts = np.minimum.reduceat(np.where(later, len(order), order), classes)
+    places = ranges((ranks << 32) + batch["start"].to_numpy(), windows)
+    later = places > _least_by_class(places, classes)[classes]
+    owners = np.repeat(np.arange(len(batch), dtype=np.int32), windows)
+    firsts = _least_by_class(np.flatnonzero(~later), classes[~later])
     undecided = firsts[batch["split"].to_numpy(zero_copy_only=False)[owners[firsts]]]
 
     def spans(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first window and the bytes of each run of neighbouring windows."""
-        chosen = np.sort(chosen)
         heads = np.flatnonzero(changes(chosen - np.arange(len(chosen))) | changes(owners[chosen]))
         return chosen[heads], np.diff(heads, append=len(chosen)) + length - 1
 
-    removed, passed_on = spans(order[later]), spans(undecided)
+    removed, passed_on = spans(np.flatnonzero(later)), spans(np.sort(undecided))
     heads, sizes = map(np.concatenate, zip(removed, passed_on))
     starts = places[heads] & 0xFFFFFFFF
     carried = segments.cut(positions[passed_on[0]], passed_on[1]).to_binary()
@@ -265,6 +259,23 @@ def _judge_shards(batch: pa.RecordBatch, length: int) -> Sequence:
     )
 
 
+def _window_classes(segments: Ragged, length: int) -> np.ndarray:
+    """By position, the rank of the window that starts there among the distinct windows."""
+    data = np.concatenate([segments.values, np.zeros(length + 1, np.uint8)])
+    is_window = np.zeros(len(data), bool)
+    is_window[ranges(segments.offsets[:-1], segments.sizes - length + 1)] = True
+    suffixes = sort_suffixes(data, is_window, length)
+    classes = np.zeros(len(data), np.intp)
+    classes[suffixes] = np.cumsum(common_prefixes(data, suffixes, length) < length) - 1
+    return classes
+
+
+def _least_by_class(values: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    least = np.full(classes.max() + 1, values.max())
+    np.minimum.at(least, classes, values)
+    return least
+
+
 def _merged_spans(
     texts: Ragged, spans: pa.ListArray, whole_characters: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:

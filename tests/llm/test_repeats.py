@@ -4,6 +4,7 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +31,34 @@ def test_suffixes_come_out_sorted_with_their_common_prefixes(cells, depth):
     assert list(common_prefixes(data, order, depth)) == shared
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.text("ab", min_size=4, max_size=9), min_size=1, max_size=5), st.randoms())
+def test_a_split_shard_full_of_copies_passes_on_each_earliest_window_once(distinct, random):
+    texts = random.choices(distinct, k=12)
+    rows = [
+        {"doc_id": number, "variant": 0, "start": 0, "split": True, "data": text.encode()}
+        for number, text in enumerate(texts)
+    ]
+    random.shuffle(rows)
+    windows = {
+        (number, start): text[start : start + 4].encode()
+        for number, text in enumerate(texts)
+        for start in range(len(text) - 3)
+    }
+    earliest = {window: place for place, window in reversed(windows.items())}
+
+    removed, passed_on = [], []
+    verdicts = repeats._judge_shards(pa.RecordBatch.from_pylist(rows), 4)
+    for doc_id, _, start, end, data in zip(*(column.tolist() for column in verdicts)):
+        for skip in range(end - start - 3):
+            if data is None:
+                removed.append((doc_id, start + skip))
+            else:
+                passed_on.append((data[skip : skip + 4], (doc_id, start + skip)))
+    assert sorted(passed_on) == sorted(earliest.items())
+    assert sorted(removed) == sorted(windows.keys() - earliest.values())
+
+
 def assert_exact(spark, texts, length, **options):
     spans = plain.repeat_spans(texts, length)
     found = rows_of(cut_repeats(documents(spark, texts), length, **options))
