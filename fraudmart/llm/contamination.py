@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents.
 
-A window as long as an item slides over every document. Its SimHash fetches the items within a
-Hamming radius, and each such candidate is verified exactly: its *similarity* is the weight of the
-item's shingles found at that place over the weight of all of them. A shingle weighs less the more
-items have it, so the wording of a common prompt counts for little.
+An item's *similarity* to a place in a document is the weight of its shingles found there over the
+weight of all of them. A shingle weighs less the more items have it, so the wording of a common
+prompt counts for little. A place is any stretch of up to the item's length and about a quarter
+more, which allows for insertions.
 
-Items of nearly the same length share one window size, and an item is indexed by all its windows of
-that size. A verbatim copy is therefore always found, at distance 0.
+The search is exact. An item is indexed by its *keys*: so many of its heaviest shingles that the
+others together fall short of a leak. Every leak thus holds a key, and all places around the keys
+found in a document are verified.
 
 Words are runs of letters and digits, whatever their case. A null text matches nothing, and so does
 an item shorter than a shingle. The corpus is not shuffled: the benchmark goes to the tasks in
@@ -29,21 +30,23 @@ from fraudmart.llm.arrays import (
     DIGIT,
     LETTER,
     Ragged,
+    changes,
     gram_hashes,
     ranges,
     shingle_sets,
     word_hashes,
 )
-from fraudmart.llm.simhash import HammingIndex, window_fingerprints
-from fraudmart.llm.tasks import map_slices, store, text_function, valid_text
+from fraudmart.llm.tasks import map_slices, size_bounds, store, text_function, valid_text
 from fraudmart.operators.frames import union_all
 from fraudmart.operators.skew import splittable
 
-# An index answers many windows at once, while its tables are in the CPU cache.
-_BYTES_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 20, 1 << 18
+# An index answers many shingles at once, while its tables are in the CPU cache.
+_BYTES_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 20, 1 << 18
 _CEILING_SLOTS = 1 << 20
 # More than the error of a running total of weights.
 _ROUNDING = 1e-3
+# Similarities are rounded, so that the error of a sum cannot hide a leak right at the threshold.
+_DECIMALS = 12
 
 
 def plain_words(texts: pa.Array) -> Ragged:
@@ -54,20 +57,18 @@ def plain_words(texts: pa.Array) -> Ragged:
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """What counts as a leak, and how far the search for one reaches.
+    """What counts as a leak, and how the search for one is divided.
 
     Attributes:
         shingle_words: words per shingle.
         min_similarity: the least similarity of a leak.
-        radius: bits of 64 in which the fingerprints of a window and a candidate may differ.
-        size_tolerance: the share by which a window may be shorter than its item; 0 gives every
-            length its own window and takes longest.
+        size_tolerance: the share by which items that are searched together may differ in length;
+            0 gives every length its own pass. It affects the time only.
         shard_words: benchmark words per shard, which bounds what is sent to the tasks.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
     size_tolerance: float = 0.15
     shard_words: int = 200_000
 
@@ -141,19 +142,29 @@ class _Shard:
         return text_function(self._search, leaks, _BYTES_AT_ONCE)(text)
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size: the index, and each fingerprint's item and offset within that item."""
+    def _needed(self) -> np.ndarray:
+        """By item, a lower bound on the weight of a leak."""
+        return self.settings.min_similarity * self.weights.sums() - _ROUNDING
+
+    @cached_property
+    def _spans(self) -> np.ndarray:
+        """By item, the number of shingles in its longest place."""
+        lengths = self.words.sizes
+        return lengths + 2 * (lengths // 8 + 1) - self.settings.shingle_words + 1
+
+    @cached_property
+    def _indexes(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each group of nearly equal lengths: the keys, ascending, and each key's item."""
+        items, totals = self.weights.owners, self.weights.sums()
+        lightest_first = np.lexsort((self.weights.values, items))
+        earlier = np.cumsum(totals) - totals
+        running = np.cumsum(self.weights.values[lightest_first]) - earlier[items]
+        chosen = lightest_first[running >= self._needed[items]]
+        chosen = chosen[np.argsort(self.shingles.values[chosen])]
+        keys, owners = self.shingles.values[chosen], items[chosen]
         sizes = np.array([self.settings.window_size(words) for words in self.words.sizes.tolist()])
-        indexes = {}
-        for size in np.unique(sizes).tolist():
-            items = np.flatnonzero(sizes == size)
-            words = self.words.take(items)
-            (fingerprints,) = window_fingerprints(words.values, [size])
-            counts = words.sizes - size + 1
-            inside = fingerprints[ranges(words.offsets[:-1], counts)]
-            index = HammingIndex(inside, self.settings.radius)
-            indexes[size] = index, np.repeat(items, counts), ranges(0, counts)
-        return indexes
+        groups = (sizes[owners] == size for size in np.unique(sizes))
+        return [(keys[group], owners[group]) for group in groups]
 
     @cached_property
     def _weight_ceilings(self) -> np.ndarray:
@@ -164,39 +175,60 @@ class _Shard:
 
     def _search(self, texts: pa.Array) -> list[list[tuple]]:
         words, least = plain_words(texts), self.settings.min_similarity
-        width, needed = self.settings.shingle_words, least * self.weights.sums() - _ROUNDING
-        shingles = gram_hashes(words.values, width)
-        ceilings = self._weight_ceilings.take((shingles % _CEILING_SLOTS).view(np.int64))
-        attainable = np.concatenate([[0], np.cumsum(ceilings)])
+        shingles = gram_hashes(words.values, self.settings.shingle_words)
         best: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        for places in self._candidates(words):
-            # Windows full of frequent words lie close by chance. Running totals refute most.
-            _, items, starts, ends = places.T
-            possible = attainable[ends - width + 1] - attainable[starts] >= needed[items]
-            for row, item, start, end in places[possible].tolist():
+        for stretches in self._candidates(words, shingles):
+            for row, item, start, end in _merged(stretches).tolist():
                 known = best[row].get(item, 0)
                 if known < 1:
-                    similarity = self._similarity(item, shingles[start : end - width + 1])
+                    similarity = self._similarity(item, shingles[start:end])
                     if similarity >= max(known, least):
                         best[row][item] = similarity
         return [[(self.ids[item], score) for item, score in found.items()] for found in best]
 
-    def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
-        """Rows of text, item, and the words where it would lie, widened to allow for insertions."""
-        for origin in range(0, len(words.values), _WINDOWS_AT_ONCE):
-            block = words.values[origin : origin + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
-            for size, queries in zip(self._indexes, window_fingerprints(block, self._indexes)):
-                index, items, offsets = self._indexes[size]
-                for windows, entries in index.search(queries[:_WINDOWS_AT_ONCE]):
-                    windows, lengths = origin + windows, self.words.sizes[items[entries]]
-                    rows, slack = words.owner_of(windows), lengths // 8 + 1
-                    aligned, text_ends = windows - offsets[entries], words.offsets[rows + 1]
-                    starts = np.maximum(aligned - slack, words.offsets[rows])
-                    ends = np.minimum(aligned + lengths + slack, text_ends)
-                    places = np.column_stack([rows, items[entries], starts, ends])
-                    yield places[windows + size <= text_ends]
+    def _candidates(self, words: Ragged, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, item, and the stretch of shingles that covers all places around a key."""
+        ceilings = self._weight_ceilings.take((shingles % _CEILING_SLOTS).view(np.int64))
+        attainable = np.concatenate([[0], np.cumsum(ceilings)])
+        text_ends = words.offsets[1:] - self.settings.shingle_words + 1
+        hits = np.flatnonzero(ceilings)
+        hits = hits[hits < text_ends[words.owner_of(hits)]]
+        rows = words.owner_of(hits)
+        for keys, owners in self._indexes:
+            span = self._spans[owners].max()
+            starts = np.maximum(hits - span + 1, words.offsets[rows])
+            ends = np.minimum(hits + span, text_ends[rows])
+            # Single shingles match by chance. Running totals refute most before any list is opened.
+            bounds = attainable[ends] - attainable[starts]
+            asking = np.flatnonzero(bounds >= self._needed[owners].min())
+            firsts = np.searchsorted(keys, shingles[hits[asking]])
+            counts = np.searchsorted(keys, shingles[hits[asking]], "right") - firsts
+            for low, high in size_bounds(counts, _CANDIDATES_AT_ONCE):
+                found = np.repeat(asking[low:high], counts[low:high])
+                items = owners[ranges(firsts[low:high], counts[low:high])]
+                stretches = np.column_stack([rows[found], items, starts[found], ends[found]])
+                yield stretches[bounds[found] >= self._needed[items]]
 
     def _similarity(self, item: int, shingles: np.ndarray) -> float:
-        present = set(shingles.tolist())
-        shared = [shingle in present for shingle in self.shingles[item].tolist()]
-        return float(self.weights[item][shared].sum() / self.weights[item].sum())
+        """The similarity of the best place in a stretch that holds a shingle of the item."""
+        own, weights, span = self.shingles[item], self.weights[item], self._spans[item]
+        # Spark sorted the item's shingles as signed numbers.
+        numbers = np.searchsorted(own.view(np.int64), shingles.view(np.int64))
+        hits = np.flatnonzero(own.take(numbers, mode="clip") == shingles)
+        hits = hits[np.argsort(numbers[hits], kind="stable")]
+        numbers = numbers[hits]
+        # A hit counts for the places that reach it and start after its shingle's previous hit.
+        firsts = np.maximum(hits - span + 1, np.where(changes(numbers), 0, np.roll(hits, 1) + 1))
+        gained = np.bincount(firsts, weights[numbers], len(shingles) + 1)
+        lost = np.bincount(hits + 1, weights[numbers], len(shingles) + 1)
+        start = np.cumsum(gained - lost).argmax()
+        shared = numbers[(firsts <= start) & (start <= hits)]
+        return round(float(weights[shared].sum() / weights.sum()), _DECIMALS)
+
+
+def _merged(stretches: np.ndarray) -> np.ndarray:
+    """Rows of text, item, start and end, with the overlapping stretches of each item made one."""
+    stretches = stretches[np.lexsort((stretches[:, 2], stretches[:, 1]))]
+    _, items, starts, ends = stretches.T
+    heads = np.flatnonzero(changes(items) | (starts >= np.roll(ends, 1)))
+    return np.column_stack([stretches[heads, :3], np.maximum.reduceat(ends, heads)])

@@ -1,5 +1,7 @@
 """The Hamming index misses nothing, and leaks are found while clean documents stay."""
 
+from collections import Counter
+from math import log1p
 from random import Random
 
 import numpy as np
@@ -84,3 +86,53 @@ def test_a_prompt_that_all_items_share_is_no_leak(spark):
     kept = decontaminate(corpus, frame(spark, [(None, item) for item in items], "benchmark"))
     assert kept.columns == corpus.columns
     assert bag(kept, "doc_id", "text") == dict.fromkeys(rows[::2], 2)
+
+
+def leaks_by_brute_force(texts: list[str], items: list[str], least: float = 0.8) -> dict:
+    """The similarity by text and item, from trying every place."""
+
+    def shingles(text: str) -> list[tuple]:
+        return list(zip(*(text.split()[skip:] for skip in range(5))))
+
+    counts = Counter(shingle for item in items for shingle in set(shingles(item)))
+    shingled, leaks = list(map(shingles, texts)), {}
+    for number, item in enumerate(items):
+        weights = {shingle: log1p(len(items) / counts[shingle]) for shingle in shingles(item)}
+        span = len(shingles(item)) + 2 * (len(item.split()) // 8 + 1)
+        for row, own in enumerate(shingled):
+            places = (weights.keys() & own[start : start + span] for start in range(len(own)))
+            best = max((sum(map(weights.get, place)) for place in places), default=0)
+            if (similarity := best / sum(weights.values())) >= least - 1e-12:
+                leaks[row, number] = similarity
+    return leaks
+
+
+def leaks_found(spark, texts: list[str], items: list[str], settings=LeakSettings()) -> dict:
+    benchmark = frame(spark, enumerate(items), "benchmark")
+    leaks = rows_of(find_leaks(documents(spark, enumerate(texts)), benchmark, settings))
+    assert len({row[:2] for row in leaks}) == len(leaks)
+    return {row[:2]: row[2] for row in leaks}
+
+
+def test_every_interrupted_or_cut_item_is_found(spark):
+    # The items and their damaged copies are made up for the test.
+    random = Random(3)
+    items, texts = [prose(random, length, "fr") for length in range(40, 60)], []
+    for words in map(str.split, items):
+        for inserted in (8, 12):
+            interrupted = [*words[:20], prose(random, inserted), *words[20:]]
+            texts.append(" ".join([prose(random, 30), *interrupted, prose(random, 30)]))
+        texts.append(" ".join([prose(random, 30), *words[: -((len(words) - 4) // 5)]]))
+    expected = leaks_by_brute_force(texts, items)
+    assert len(expected) == len(texts)
+    assert leaks_found(spark, texts, items) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8, 1])
+def test_repeated_and_shared_shingles_give_what_trying_every_place_gives(spark, least):
+    random = Random(4)
+    items = [" ".join(random.choices("ab", k=random.randint(5, 40))) for _ in range(25)]
+    texts = [" ".join(random.choices("aaabbbc", k=random.randint(0, 150))) for _ in range(60)]
+    expected = leaks_by_brute_force(texts, items, least)
+    found = leaks_found(spark, texts, items, LeakSettings(min_similarity=least))
+    assert found == pytest.approx(expected) and len(expected) > 20
