@@ -7,7 +7,7 @@ more, which allows for insertions.
 
 The search is exact. An item is indexed by its *keys*: so many of its heaviest shingles that the
 others together fall short of a leak. Every leak thus holds a key, and all places around the keys
-found in a document are verified.
+found in a document are verified, also if the document is shorter than the item.
 
 Words are runs of letters and digits, whatever their case. A null text matches nothing, and so does
 an item shorter than a shingle. The corpus is not shuffled: the benchmark goes to the tasks in

@@ -136,3 +136,16 @@ def test_repeated_and_shared_shingles_give_what_trying_every_place_gives(spark,
     expected = leaks_by_brute_force(texts, items, least)
     found = leaks_found(spark, texts, items, LeakSettings(min_similarity=least))
     assert found == pytest.approx(expected) and len(expected) > 20
+
+
+def test_a_document_shorter_than_its_item_is_found(spark):
+    # The items and their shortened copies are made up for the test.
+    random = Random(5)
+    lengths = (15, 18, 22, 26, 31, 37, 44, 52)
+    items = [prose(random, length, "fr") for length in lengths]
+    texts = [item.rsplit(" ", 1)[0] for item in items]
+    expected = {(row, row): (length - 5) / (length - 4) for row, length in enumerate(lengths)}
+    # Of 40 shingles, 32 are a leak. 31 are none, even if the next document goes on with the rest.
+    words = items[6].split()
+    texts += [" ".join(part) for part in (words[:36], words[:35], words[35:])]
+    assert leaks_found(spark, texts, items) == pytest.approx({**expected, (8, 6): 0.8})
