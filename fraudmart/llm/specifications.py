@@ -7,7 +7,7 @@ WITH rules(host, path, verdict) AS (
 ), patterns(word) AS (
     VALUES ('bets'), ('betting'), ('casino'), ('pills'), ('poker'), ('porn'), ('viagra'), ('xxx')
 ), parsed AS (
-    SELECT page_id,
+    SELECT page_id, url,
            translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
@@ -20,7 +20,7 @@ WITH rules(host, path, verdict) AS (
             WHERE ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)) AS site,
            (SELECT arg_max(word, (length(word), word))
             FROM patterns
-            WHERE word IN regexp_extract_all(lower(p.host || p.path), '[a-z0-9]+')) AS word
+            WHERE word IN regexp_extract_all(lower(p.url), '[a-z0-9]+')) AS word
     FROM parsed p
 )
 SELECT page_id, host, path, site.name AS rule,

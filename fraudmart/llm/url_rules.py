@@ -46,7 +46,7 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Compile rows of ``pattern`` and ``verdict``.
 
-    A pattern fits anywhere in host and path, whatever the case of A-Z, but does not start or end
+    A pattern fits anywhere in the whole URL, whatever the case of A-Z, but does not start or end
     within a word. ``*`` stands for any text: ``bet`` fits ``/bet/1``, and ``bet*`` also ``/bets``.
     """
     pattern = F.col("pattern")
@@ -63,8 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     then the greater verdict, so block beats allow. Rules with a null name or verdict are ignored.
     Every row of ``pages`` comes back once; earlier columns of the new names are replaced.
     """
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
-    subject = F.concat(host, path).alias("subject")
+    subject = F.coalesce("url", F.lit("")).alias("subject")
+    site = F.concat(host_of(F.col("subject")), path_of(F.col("subject")))
     own_tokens = F.array_distinct(F.array_append(_tokens(F.col("subject")), _ANY_URL))
     subjects = materialize(pages.select(subject).distinct())
     tokens = subjects.select("subject", F.explode(own_tokens).alias("token"))
@@ -73,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     rank = F.struct("is_site", F.length("name").alias("length"), "name", "verdict")
     winners = (
         tokens.join(index, "token")
-        .where(F.regexp_like("subject", "regex"))
+        .where(F.regexp_like(F.when(F.col("is_site"), site).otherwise(F.col("subject")), "regex"))
         .groupBy("subject")
         .agg(F.max(rank).alias("winner"))
     )

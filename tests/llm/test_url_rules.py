@@ -60,14 +60,15 @@ def test_many_patterns_give_what_trying_each_one_gives(spark):
         return bool(re.search(edge + middle + edge, subject.lower()))
 
     rules = pattern_rules(frame(spark, [(pattern, "block") for pattern in patterns], PATTERNS))
-    judged = judge_urls(frame(spark, [(f"x://{each}",) for each in subjects], "url string"), rules)
+    urls = [*subjects, *(f"x://{each}" for each in subjects)]
+    judged = judge_urls(frame(spark, zip(urls), "url string"), rules)
     expected = {
-        f"x://{subject}": max(
-            (pattern for pattern in patterns if fits(pattern, subject)),
+        url: max(
+            (pattern for pattern in patterns if fits(pattern, url)),
             key=lambda pattern: (len(pattern), pattern),
             default=None,
         )
-        for subject in subjects
+        for url in urls
     }
     assert dict(rows_of(judged, "url", "pattern")) == expected and len(set(expected.values())) > 20
 
@@ -78,3 +79,26 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     seen = frame(spark, zip(["www"] * 5 + ["com"] * 9 + ["shop"]), "token string")
     index = dict(rows_of(rarest_token_index(rules, seen), "name", "token"))
     assert index == dict(zip(patterns, ["shop", "unseen", "com", ""]))
+
+
+def test_patterns_see_the_whole_url_and_site_rules_only_host_and_path(spark):
+    # The addresses are made up for the test.
+    sites = [("example.org", None, "block"), ("example.net", "/en/", "allow")]
+    patterns = [("casino", "block"), ("go?to=*poker", "block"), ("ftp://", "block")]
+    expected = {
+        "https://a.example.com/go?site=casino": (None, "casino", "block"),
+        "https://a.example.com/go#Casino": (None, "casino", "block"),
+        "https://a.example.com/go?to=videopoker": (None, "go?to=*poker", "block"),
+        "https://a.example.com/go?site=casinos": (None, None, "allow"),
+        "https://a.example.com/go": (None, None, "allow"),
+        "ftp://a.example.com/go": (None, "ftp://", "block"),
+        "casino.example.com/go": (None, "casino", "block"),
+        "https://a.example.com?from=www.example.org": (None, None, "allow"),
+        "https://example.org?page=1": ("example.org", None, "block"),
+        "https://example.net/en/?site=casino": ("example.net/en/", None, "allow"),
+    }
+    rules = site_rules(frame(spark, sites, SITES))
+    rules = rules.unionByName(pattern_rules(frame(spark, patterns, PATTERNS)))
+    judged = judge_urls(frame(spark, zip(expected), "url string"), rules)
+    found = rows_of(judged, "url", "rule", "pattern", "verdict")
+    assert {row[0]: row[1:] for row in found} == expected and len(found) == len(expected)
