@@ -145,9 +145,10 @@ def duplicate_clients(client_history: DataFrame, edits: int = 2) -> DataFrame:
     listed = people.select("block", "last_name", "client_id", proof.alias("proof")).distinct()
     first = listed.withColumnRenamed("client_id", "client_a")
     second = listed.withColumnsRenamed({"client_id": "client_b", "last_name": "other"})
+    # Every side grows with the clients and is larger than its estimate, so none may be broadcast.
     return (
-        first.join(names, ["block", "last_name"])
-        .join(splittable(second, "block"), ["block", "other", "proof"])
+        first.join(names.hint("merge"), ["block", "last_name"])
+        .join(splittable(second, "block").hint("merge"), ["block", "other", "proof"])
         .where(F.col("client_a") < F.col("client_b"))
         .groupBy("client_a", "client_b")
         .agg(

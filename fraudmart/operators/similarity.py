@@ -61,8 +61,12 @@ def similar_texts(rows: DataFrame, block: Sequence[str], column: str, edits: int
         F.when(length > SHORT_TEXT, _segments(text, edits)).otherwise(nothing),
     )
     signed = rows.select(*block, column).distinct().withColumn("signature", F.explode(signatures))
+    # A hash is short and quick to sort. A collision only adds a pair for the distance to refuse.
+    signed = signed.withColumn("signature", F.xxhash64(*block, "signature"))
+    # The planner takes exploded rows to be as few as their source, and would broadcast them all.
+    others = signed.withColumnRenamed(column, "other").hint("merge")
     return (
-        signed.join(signed.withColumnRenamed(column, "other"), [*block, "signature"])
+        signed.join(others, ["signature", *block])
         .select(*block, column, "other", F.levenshtein(text, "other", edits).alias("distance"))
         .where((text != F.col("other")) & (F.col("distance") > 0))
         .distinct()

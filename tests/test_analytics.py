@@ -5,6 +5,7 @@ from decimal import Decimal
 from fraudmart.plans import cards, investigations
 from tests.support.bank import client, day, operation, version, write_bank
 from tests.support.compare import rows_of
+from tests.support.plans import plan_of
 
 
 def test_a_card_on_two_accounts_of_one_client_counts_once(spark, tmp_path):
@@ -46,3 +47,14 @@ def test_the_look_back_covers_thirty_whole_days_before_the_block(spark, tmp_path
     assert rows_of(investigations.blacklist_lookback(spark, bank)) == [
         ("P", day("02-10"), 2, Decimal(110), 1, Decimal(1000))
     ]
+
+
+def test_duplicate_clients_are_matched_without_broadcasting_their_names(spark, tmp_path):
+    people = [("1", "P", "Orlov"), ("2", "P", "orlova"), ("3", "Q", "Arlov"), ("4", "P", "Belkin")]
+    history = [version(*client(key, passport, last=last)) for key, passport, last in people]
+    bank = write_bank(tmp_path, client_history=history)
+    matches = investigations.duplicate_client_matches(spark, bank)
+    expected = [("1", "2", 1, True), ("1", "3", 1, False), ("2", "3", 2, False)]
+    assert sorted(map(tuple, matches.collect())) == expected
+    plan = plan_of(matches)
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
