@@ -10,17 +10,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fraudmart.fraud.master_data import AllVersions, MasterData, Spans
+from fraudmart.fraud.master_data import AllVersions, MasterData, RankedVersions, Spans
 from fraudmart.functions.times import transaction_day
+from fraudmart.operators.cuts import Cuts
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import KeyedSequence
-from fraudmart.operators.skew import Draw, HotKeys
+from fraudmart.operators.skew import DRAWS_OF_HOT_KEY, Draw, HotKeys, draw_rate
 from fraudmart.operators.versions import ALWAYS, Period
 from fraudmart.runtime import materialize
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 
 NEXT_OPERATION = {"next_trans_date": ("trans_date", 1), "next_city": ("terminal_city", 1)}
 
+# The combinations of versions that one task should sort.
+TASK_COMBINATIONS = 500_000
+
 
 def card_order(transactions: DataFrame) -> list[str]:
     """The columns that put a card's operations in one repeatable order: time, id, the rest."""
@@ -155,13 +159,50 @@ class AllVersionsEnricher(Enricher):
     ) -> DataFrame:
         """Each combination of versions counts as an operation of its own on the card.
 
-        Cards are cut into parts after they are multiplied, as many versions can make any card hot.
+        A card is multiplied by its holders in the task that sorts it, so its combinations are never
+        stored. Only those of hot cards are, to be cut into parts; many versions can make any card
+        hot. Versions are told apart by ``<entity>_rank``.
         """
-        located = self.by_terminal(rows, self.spans.terminals())
-        combinations = materialize(self.by_card(located, self.spans.holders(with_blacklist)))
-        versions = [f"{entity.name}_version" for entity in (TERMINALS, CARDS, ACCOUNTS, CLIENTS)]
-        sequence = KeyedSequence.plan(combinations, "card_num", [*self.cards.order, *versions])
-        return sequence.shift(combinations, neighbours(lags), within, complete=not within)
+        ranked = RankedVersions(self.master)
+        terminals = materialize(ranked.terminals())
+        # Repeated versions compress so well that the stored size would invite a huge broadcast.
+        holders = materialize(ranked.holders(with_blacklist)).hint("merge")
+        ranks = [f"{entity.name}_rank" for entity in (TERMINALS, CARDS, ACCOUNTS, CLIENTS)]
+        order = (*card_order(self.transactions), *ranks)
+        hot, tasks = self._weigh_cards(rows, terminals, holders)
+
+        uncut = KeyedSequence(order, Cuts(HotKeys("card_num")))
+        located = self.by_terminal(rows.where(~hot.is_hot()), terminals)
+        ordinary = self._attach(located.repartition(tasks, "card_num"), uncut.hot, holders, "left")
+        features = uncut.shift(ordinary, neighbours(lags), within)
+        if not hot.values:
+            return features
+
+        located = self.by_terminal(rows.where(hot.is_hot()), terminals)
+        crowded = materialize(self.by_card(located, holders.where(hot.is_hot())))
+        cut = KeyedSequence.plan(crowded, "card_num", order)
+        in_parts = cut.shift(crowded, neighbours(lags), within, complete=not within)
+        return features.unionByName(in_parts, allowMissingColumns=True)
+
+    def _weigh_cards(
+        self, rows: DataFrame, terminals: DataFrame, holders: DataFrame
+    ) -> tuple[HotKeys, int]:
+        """Count combinations without forming them: the hot cards, and the tasks that all need."""
+        places = terminals.groupBy("terminal").agg(F.count("*").alias("places"))
+        owners = holders.groupBy("card_num").agg(F.count("*").alias("owners"))
+        weights = materialize(
+            self.by_terminal(rows, places)
+            .groupBy("card_num")
+            .agg(F.sum(F.coalesce("places", F.lit(1))).alias("visits"))
+            .join(owners, "card_num", "left")
+            .select("card_num", (F.col("visits") * F.coalesce("owners", F.lit(1))).alias("weight"))
+        )
+        (total,) = weights.agg(F.zeroifnull(F.sum("weight"))).first()
+        hot = weights.where(F.col("weight") * draw_rate(weights, total) >= DRAWS_OF_HOT_KEY)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # A hot card fills a partition, so there are no more of them than partitions.
+        cards = HotKeys("card_num", tuple(row.card_num for row in hot.collect()))
+        return cards, max(partitions, total // TASK_COMBINATIONS + 1)
 
 
 def feature_view(transactions: DataFrame, master: MasterData, lags: int = 3) -> DataFrame:

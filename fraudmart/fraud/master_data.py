@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import any_day
@@ -145,3 +145,16 @@ class AllVersions(Spans):
             any_day(ALWAYS.first).alias("from_dt"),
             any_day(ALWAYS.last).alias("to_dt"),
         )
+
+
+class RankedVersions(AllVersions):
+    """Every stored version with its place among its key's, ``<entity>_rank``, instead of a copy.
+
+    Equal versions share a rank, so ranks sort exactly as the versions do.
+    """
+
+    def _of(self, dimension: Dimension) -> DataFrame:
+        version = f"{dimension.name}_version"
+        rank = F.dense_rank().over(Window.partitionBy(dimension.key).orderBy(version))
+        keyed = having(super()._of(dimension), dimension.key)
+        return keyed.withColumn(f"{dimension.name}_rank", rank).drop(version)

@@ -9,6 +9,7 @@ from fraudmart.fraud.enrichment import Enricher
 from fraudmart.fraud.report import all_hits
 from fraudmart.operators.versions import Period
 from fraudmart.plans import operations, reports
+from fraudmart.plans.catalog import specification
 from fraudmart.sources.landing import of_days, read_lines
 from fraudmart.sources.tables import DEFAULT_MARK, BankTables
 from fraudmart.streaming.loading import TransactionLoad
@@ -16,9 +17,9 @@ from fraudmart.warehouse import daily
 from fraudmart.warehouse.opening import open_on
 from fraudmart.warehouse.staging import stage_transactions
 from fraudmart.warehouse.store import Warehouse
-from tests.support.bank import HEADER, day
-from tests.support.compare import rows_of
-from tests.support.plans import executed_plans, plan_of, scans_of
+from tests.support.bank import HEADER, day, operation, version, write_bank
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.plans import executed_plans, plan_of, scans_of, written_frames
 from tests.support.session import settings
 
 
@@ -103,3 +104,21 @@ def test_a_landed_file_is_read_once(spark, tmp_path):
     with small_blocks, executed_plans(spark) as plans:
         staged = stage_transactions(warehouse, read_lines(spark, [str(path)]), [day("03-01")])
     assert staged.count() == 3000 and scans_of(path.name, plans) == 1
+
+
+def test_the_version_combinations_of_ordinary_cards_are_not_stored_or_shuffled(spark, tmp_path):
+    starts = [day("01-02"), None, day("01-01"), day("01-01")]
+    payments = [operation(str(minute), f"01-10 10:0{minute}") for minute in (1, 2, 2)]
+    bank = write_bank(
+        tmp_path,
+        stored_transactions=payments,
+        terminal_history=[version("T", "POS", str(start), None, start=start) for start in starts],
+        card_history=[version("K", str(start), start=start) for start in starts],
+        account_history=[version("None", day("01-05"), None)],
+    )
+    with written_frames() as written:
+        hits = reports.fraud_report_all_versions(spark, bank)
+    assert all(frame.count() <= len(starts) for frame in written)
+    above_the_join, join, _ = plan_of(hits).partition("Join [card_num")
+    assert join and "Exchange" not in above_the_join
+    assert assert_matches_sql(hits, specification("fraud_report_all_versions"), bank) > 0
