@@ -13,7 +13,7 @@ from fraudmart.fraud.master_data import MasterData
 from fraudmart.functions.values import has_value, is_overlong, is_true, total_amount
 from fraudmart.operators.frames import having, union_all
 from fraudmart.operators.incremental import flag_known
-from fraudmart.operators.skew import salted_join, splittable
+from fraudmart.operators.skew import key_filter, salted_join, splittable
 from fraudmart.operators.versions import live_rows
 from fraudmart.runtime import materialize
 from fraudmart.schemas import NEVER, Dimension
@@ -136,7 +136,7 @@ def resent_conflicts(lines: DataFrame, fact: DataFrame) -> DataFrame:
     resent_ids = materialize(resent.select("trans_id").distinct())
     loaded = fact.unionByName(flagged.where(~F.col("known")).select(*fact.columns))
     originals = (
-        salted_join(loaded, resent_ids, "trans_id", "left_semi")
+        salted_join(loaded, key_filter(resent_ids, resent_ids.count()), "trans_id", "left_semi")
         .groupBy(operation)
         .agg(F.min("update_dt").alias("update_dt"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.values import is_true
 from fraudmart.operators.frames import having
-from fraudmart.operators.skew import salted_join
+from fraudmart.operators.skew import key_filter, salted_join, splittable
 from fraudmart.schemas import NEVER
 
 
@@ -15,15 +15,16 @@ def flag_known(batches: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Add ``known``: whether a row's key is in ``target`` or in a batch of an earlier day.
 
     A batch is one ``update_dt``. Null keys and repeats within a batch are not known. Any number of
-    batches takes one scan of the target's key column. ``batches`` should be a stored table: when
-    its size allows, Spark then filters the target by broadcast instead of shuffling it.
+    batches takes one scan of the target's key column, which streams past the arriving keys, so a
+    task's memory does not depend on the target's size. ``batches`` should be a stored table.
     """
     arrivals = (
         having(batches, key)
         .groupBy(key)
         .agg(F.min("update_dt").alias("_first_dt"), F.max("update_dt").alias("_last_dt"))
     )
-    stored = target.select(key).distinct().join(arrivals, key, "left_semi")
+    arriving = key_filter(arrivals.select(key), batches.count())
+    stored = target.select(key).join(arriving, key, "left_semi")
     resent = arrivals.where(F.col("_first_dt") < F.col("_last_dt"))
     seen_twice = (
         stored.withColumn("_stored", F.lit(True))
@@ -32,7 +33,7 @@ def flag_known(batches: DataFrame, target: DataFrame, key: str) -> DataFrame:
         .agg(F.max("_stored").alias("_stored"), F.min("_first_dt").alias("_first_dt"))
     )
     known = is_true(F.col("_stored") | (F.col("_first_dt") < F.col("update_dt")))
-    return salted_join(batches, seen_twice, key, "left").select(
+    return salted_join(batches, splittable(seen_twice, key), key, "left").select(
         *batches.columns, known.alias("known")
     )
 

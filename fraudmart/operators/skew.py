@@ -22,6 +22,10 @@ DRAWS_PER_PART = 32
 
 MAX_BROADCAST_ROWS = 100_000
 
+# Session setting: the keys that one task may hold in order to filter a table by them.
+TASK_KEYS_SETTING = "spark.fraudmart.keyFilter.taskKeys"
+TASK_KEYS = 250_000
+
 
 def draw_rate(rows: DataFrame, row_count: int | None = None) -> float:
     """The chance with which to draw each row so that hot keys show; 0 if none can be hot.
@@ -137,3 +141,17 @@ def splittable(lookup: DataFrame, key: str) -> DataFrame:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a narrow frame if its counted rows allow; else it is joined by shuffle."""
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
+def key_filter(keys: DataFrame, at_most: int) -> DataFrame:
+    """Prepare ``at_most`` distinct keys for a semi join that does not sort or hold its rows.
+
+    Few keys are broadcast. More are dealt out to so many tasks that each hashes a bounded share,
+    while the rows stream past.
+    """
+    settings = keys.sparkSession.conf
+    task_keys = int(settings.get(TASK_KEYS_SETTING, str(TASK_KEYS)))
+    if at_most <= task_keys:
+        return F.broadcast(keys)
+    tasks = max(int(settings.get("spark.sql.shuffle.partitions")), at_most // task_keys + 1)
+    return keys.repartition(tasks, *keys.columns).hint("shuffle_hash")
