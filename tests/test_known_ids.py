@@ -36,3 +36,14 @@ def semi_joins(plans: str) -> set[str]:
 def test_resent_lines_find_their_originals_without_sorting_the_fact(spark, tmp_path):
     plans = plans_over_the_fact(spark, tmp_path, "resent_transaction_conflicts", task_keys=4)
     assert semi_joins(plans) == {"ShuffledHashJoin"}
+
+
+def test_a_large_load_takes_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    plans = plans_over_the_fact(spark, tmp_path, "transactions_load", task_keys=4)
+    assert semi_joins(plans) == {"ShuffledHashJoin"}
+    assert max(map(int, re.findall(r"hashpartitioning\(trans_id#\d+, (\d+)\)", plans))) >= 48 / 4
+
+
+def test_a_small_load_does_not_shuffle_the_fact(spark, tmp_path):
+    plans = plans_over_the_fact(spark, tmp_path, "transactions_load", task_keys=48)
+    assert semi_joins(plans) == {"BroadcastHashJoin"}
