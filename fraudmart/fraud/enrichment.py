@@ -130,10 +130,14 @@ class Enricher:
         ``rows`` are all dated transactions, or any selections of them told apart by ``within``. The
         holder is attached last, so the sort carries narrow rows and the join reuses it.
         """
-        located = rows if "terminal_city" in rows.columns else self.with_terminal(rows)
-        in_sequence = self.cards.shift(located, neighbours(lags), within, complete=not within)
+        in_sequence = self.with_neighbours(rows, lags, within)
         return self.by_card(in_sequence, self.spans.holders(with_blacklist))
 
+    def with_neighbours(self, rows: DataFrame, lags: int, within: Sequence[str] = ()) -> DataFrame:
+        """The ``features`` that need no holder."""
+        located = rows if "terminal_city" in rows.columns else self.with_terminal(rows)
+        return self.cards.shift(located, neighbours(lags), within, complete=not within)
+
     def _attach(self, rows: DataFrame, hot: HotKeys, spans: DataFrame, how: str) -> DataFrame:
         if how == "inner":
             # Few spans are asked for. Stored, their true size lets Spark spare the fact a shuffle.

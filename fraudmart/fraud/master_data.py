@@ -6,7 +6,7 @@ only one join by terminal and one by card.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import any_day
 from fraudmart.functions.values import full_name
 from fraudmart.operators.frames import having
-from fraudmart.operators.skew import Draw, HotKeys, splittable
+from fraudmart.operators.skew import Draw, HotKeys, of_keys, splittable
 from fraudmart.operators.versions import ALWAYS, Period, chain_spans, version_order, version_spans
+from fraudmart.runtime import materialize
 from fraudmart.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
 
 
@@ -42,6 +43,51 @@ def listed_passports(blacklist: DataFrame) -> DataFrame:
     return splittable(listed, "passport_num")
 
 
+def doubtful_cards(master: MasterData, day: date) -> DataFrame:
+    """Each card once that any versions tie to a blocked passport or a document ended by ``day``.
+
+    No other card can break a document rule on that day. The column ``_doubtful`` is always true.
+    """
+
+    def marked(rows: DataFrame, column: str, key: str) -> DataFrame:
+        keys = having(rows, column).select(F.col(column).alias(key)).distinct()
+        return splittable(keys, key).withColumn("_doubtful", F.lit(True))
+
+    def in_doubt(dimension: Dimension, parents: DataFrame, valid_to: str) -> DataFrame:
+        versions = master.history(dimension).join(parents, parents.columns[0], "left")
+        return versions.where(F.col("_doubtful") | (F.col(valid_to) <= any_day(day)))
+
+    passports = marked(master.blacklist(), "passport_num", "passport_num")
+    clients = marked(in_doubt(CLIENTS, passports, "passport_valid_to"), "client_id", "client")
+    accounts = marked(in_doubt(ACCOUNTS, clients, "valid_to"), "account_num", "account_num")
+    cards = master.history(CARDS).join(accounts, "account_num", "left_semi")
+    return marked(cards, "card_num", "card_num")
+
+
+@dataclass(frozen=True)
+class Excerpt:
+    """Master data in which some histories hold only the keys that a lookup will ask for."""
+
+    master: MasterData
+    histories: Mapping[Dimension, DataFrame]
+
+    @classmethod
+    def for_cards(cls, master: MasterData, transactions: DataFrame) -> Excerpt:
+        """All versions of a stored table's cards, and of every account and client they lead to."""
+        cards = materialize(of_keys(master.history(CARDS), transactions.select("card_num")))
+        accounts = materialize(of_keys(master.history(ACCOUNTS), cards.select("account_num")))
+        clients = of_keys(master.history(CLIENTS), accounts.select("client").toDF("client_id"))
+        return cls(master, {CARDS: cards, ACCOUNTS: accounts, CLIENTS: clients})
+
+    def history(self, dimension: Dimension) -> DataFrame:
+        if dimension in self.histories:
+            return self.histories[dimension]
+        return self.master.history(dimension)
+
+    def blacklist(self) -> DataFrame:
+        return self.master.blacklist()
+
+
 @dataclass(frozen=True)
 class BusyOwners:
     """The accounts and clients, null among them, that hold too many cards for one task."""

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.enrichment import Enricher, MasterData, card_order
+from fraudmart.fraud.master_data import Excerpt, Spans, doubtful_cards
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight, seconds, transaction_day
+from fraudmart.functions.values import any_of
 from fraudmart.operators.frames import having
 from fraudmart.operators.sequence import first_rows
-from fraudmart.operators.skew import MAX_BROADCAST_ROWS
+from fraudmart.operators.skew import MAX_BROADCAST_ROWS, worth_screening
 from fraudmart.operators.versions import Period
 from fraudmart.runtime import materialize
 from fraudmart.schemas import REJECT
@@ -136,10 +138,26 @@ def day_hits(
     ``context_of_days`` or ``of_active_cards``.
     """
     enricher = Enricher(context, master, reach_of(Period(day, day), rules))
-    features = enricher.features(enricher.dated(), rules.rejects, with_blacklist=True)
+    if not rules.extra and worth_screening(context):
+        features = _features_of_suspects(enricher, day, rules)
+    else:
+        features = enricher.features(enricher.dated(), rules.rejects, with_blacklist=True)
     return _hits_of_report_day(features.withColumn("report_dt", F.lit(day)), rules)
 
 
+def _features_of_suspects(enricher: Enricher, day: date, rules: Rules) -> DataFrame:
+    """The features of those operations of ``day`` that a built-in rule can flag.
+
+    Only their holders' versions are put in order and chained, instead of the whole bank's.
+    """
+    rows = enricher.with_neighbours(enricher.dated(), rules.rejects)
+    marked = enricher.cards.hot.join(rows, doubtful_cards(enricher.master, day), "left")
+    suspect = any_of([F.col("_doubtful"), *(broken for _, broken in rules.sequence_rules())])
+    suspects = materialize(marked.where((transaction_day() == day) & suspect).drop("_doubtful"))
+    spans = Spans(Excerpt.for_cards(enricher.master, suspects), enricher.only_period)
+    return enricher.by_card(suspects, spans.holders(with_blacklist=True))
+
+
 def replayed_hits(enricher: Enricher, days: list[date], rules: Rules = STANDARD_RULES) -> DataFrame:
     """The hits of each of ``days`` as its own run found them, from the rows loaded by then.
 

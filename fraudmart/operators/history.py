@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.values import any_of, first_match, has_value, is_true
+from fraudmart.functions.values import all_of, any_of, first_match, has_value, is_true
 from fraudmart.operators.frames import having
 from fraudmart.operators.skew import salted_join
 from fraudmart.operators.versions import close_runs, is_live, is_open, version_order
@@ -67,6 +67,32 @@ def change_set(history: DataFrame, snapshot: DataFrame, dimension: Dimension) ->
     return having(keys.select(key, kind.alias("change_kind"), "delivered"), "change_kind")
 
 
+def unsettled_keys(history: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys that can be in a ``change_set``: all but those sent once, just as they are live.
+
+    Only the key and two 64-bit digests of its tracked values are shuffled, and nothing is sorted.
+    """
+    key = dimension.key
+    # A hash skips nulls, so their places are hashed too.
+    values = [part for name in dimension.tracked for part in (F.isnull(name), F.col(name))]
+    digests = {"forward": F.xxhash64(*values), "backward": F.xxhash64(key, *values[::-1])}
+
+    def digested(rows: DataFrame, sent: bool) -> DataFrame:
+        return rows.withColumns(digests).select(key, *digests, F.lit(sent).alias("sent"))
+
+    one_of_each = (F.count("*") == 2) & (F.count_if("sent") == 1)
+    equal = all_of(F.bit_xor(name) == 0 for name in digests)
+    return (
+        digested(snapshot, True)
+        .unionByName(digested(history.where(is_live()), False))
+        .where(has_value(key))
+        .groupBy(key)
+        .agg((one_of_each & equal).alias("settled"))
+        .where(~F.col("settled"))
+        .select(key)
+    )
+
+
 def apply_changes(
     history: DataFrame,
     changes: DataFrame,

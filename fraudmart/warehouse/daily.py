@@ -11,14 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fraudmart import schemas
-from fraudmart.fraud.report import (
-    context_of_days,
-    day_hits,
-    mart_rows,
-    of_active_cards,
-    reach_of,
-    recent_operations,
-)
+from fraudmart.fraud.report import context_of_days, day_hits, mart_rows, reach_of, recent_operations
 from fraudmart.fraud.rules import STANDARD_RULES, Rules
 from fraudmart.functions.times import midnight
 from fraudmart.operators.versions import Period
@@ -36,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # How the names end of the helper tables that carry each card's latest operations.
 CONTEXT_SUFFIX = "_operations"
+# Each load adds a part to such a table. With this many parts, it is cut down again.
+CONTEXT_PARTS = 7
 
 
 @dataclass(frozen=True)
@@ -105,7 +100,7 @@ class DailyRun:
 
     def _report(self, day: date, previous: date) -> None:
         carried = self.warehouse.generation(self._context_name, schemas.TRANSACTIONS)
-        context = of_active_cards(carried, Period(day, day), self.rules)
+        context = context_of_days(carried, Period(day, day), self.rules)
         hits = day_hits(context, self.warehouse, day, self.rules)
         self.warehouse.mart.replace_after(previous, [day], mart_rows(hits))
 
@@ -114,19 +109,25 @@ class DailyRun:
         return f"last_{self.rules.rejects}{CONTEXT_SUFFIX}"
 
     def _append_transactions(self, staged: DataFrame, day: date) -> None:
-        """Append the day's rows, and roll each card's latest operations forward over them.
+        """Append the day's rows to the fact and to the cards' latest operations.
 
         The report reads those and not the fact. They are rebuilt from the fact only if the previous
-        day was not loaded by a daily run.
+        day was not loaded by a daily run. Older operations among them do no harm, so they are
+        sorted out only once in ``CONTEXT_PARTS`` loads.
         """
         warehouse, name = self.warehouse, self._context_name
-        if NEVER < warehouse.mark(name) == warehouse.mark("transactions"):
+        carried = NEVER < warehouse.mark(name) == warehouse.mark("transactions")
+        if carried:
             earlier = warehouse.generation(name, schemas.TRANSACTIONS)
         else:
             earlier = warehouse.transactions()
         loads.append_transactions(warehouse, staged, [day])
-        known = earlier.unionByName(warehouse.transactions_loaded_since(day))
-        warehouse.replace(name, recent_operations(known, midnight(day), self.rules))
+        loaded = warehouse.transactions_loaded_since(day)
+        if carried and len(warehouse.parts(name)) < CONTEXT_PARTS:
+            warehouse.extend(name, loaded)
+        else:
+            known = earlier.unionByName(loaded)
+            warehouse.replace(name, recent_operations(known, midnight(day), self.rules))
         warehouse.set_mark(name, day)
 
 

@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import transaction_day
 from fraudmart.operators.frames import delivered_on
-from fraudmart.operators.history import apply_changes, change_set, repair, rewind, unmergeable_rows
+from fraudmart.operators.history import (
+    apply_changes,
+    change_set,
+    repair,
+    rewind,
+    unmergeable_rows,
+    unsettled_keys,
+)
 from fraudmart.operators.incremental import new_rows
+from fraudmart.operators.skew import key_filter, worth_screening
 from fraudmart.operators.versions import is_live
 from fraudmart.runtime import concurrently, distinct_days, materialize
 from fraudmart.schemas import NEVER, Dimension
@@ -43,7 +51,7 @@ def merge_snapshot(
 
     The keys in ``spared`` are not deleted if the snapshot lacks them.
     """
-    changes = change_set(warehouse.history(dimension), snapshot, dimension)
+    changes = _changes(warehouse, dimension, snapshot)
     if spared is not None:
         spared = spared.select(F.col(dimension.key).alias("spared"))
         excused = (F.col(dimension.key) == F.col("spared")) & (F.col("change_kind") == "deleted")
@@ -62,6 +70,16 @@ def merge_snapshot(
     warehouse.advance(dimension.name, day)
 
 
+def _changes(warehouse: Warehouse, dimension: Dimension, snapshot: DataFrame) -> DataFrame:
+    """The ``change_set``. Of a large snapshot, only the unsettled keys are compared in full."""
+    sides = [warehouse.history(dimension), snapshot]
+    if worth_screening(snapshot):
+        keys = materialize(unsettled_keys(warehouse.open_versions(dimension), snapshot, dimension))
+        wanted = key_filter(keys, keys.count())
+        sides = [rows.join(wanted, dimension.key, "left_semi") for rows in sides]
+    return change_set(*sides, dimension)
+
+
 def append_transactions(
     warehouse: Warehouse, staged: DataFrame, days: Sequence[date], indexed: bool = True
 ) -> None:

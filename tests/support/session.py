@@ -12,11 +12,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fraudmart.operators.skew import MIN_HOT_ROWS_SETTING
+from fraudmart.operators.skew import MIN_HOT_ROWS_SETTING, MIN_SCREENED_ROWS_SETTING
 
-# Hot keys are split and nothing is broadcast by size. The zone's clocks changed on 2024-03-01.
+# Hot keys are split, tables are screened and nothing is broadcast by size.
+# The zone's clocks changed on 2024-03-01.
 CLUSTER_LIKE = {
     MIN_HOT_ROWS_SETTING: "10",
+    MIN_SCREENED_ROWS_SETTING: "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Almaty",
 }
